@@ -4,28 +4,32 @@ A merge looks at what is stored before it appends, so repeating it after a stop
 is still missing. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.functions.days import month_name, month_of_day, on_days
 from curbside.operators.skew import BROADCAST_ROWS
-from curbside.schemas import COORDINATE, LONG, PARTITION, extended
+from curbside.schemas import COORDINATE, LONG, PARTITION, TEXT, extended
 from curbside.session import cached
 from curbside.sources import files
 
 
 class AppendTable:
-    """A plain Parquet folder with a fixed schema, optionally laid out by one of its columns."""
+    """A plain Parquet folder with a fixed schema.
+
+    Rows that agree in the `layout` columns are written together, in folders by the first.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, laid_out_by: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType, layout: Sequence[str] = ()
     ):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
-        self.layout = [laid_out_by] if laid_out_by else []
+        self.layout = list(layout)
         files.make_folder(spark, path)
 
     def is_new(self) -> bool:
@@ -44,13 +48,27 @@ class AppendTable:
         conformed = rows.withColumns(values).to(self.schema)
         if self.layout:
             conformed = conformed.hint("rebalance", *self.layout)
-        conformed.write.mode("append").partitionBy(*self.layout).parquet(self.path)
+        conformed.write.mode("append").partitionBy(self.layout[:1]).parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored. Stored rows never change."""
         self.append(rows if self.is_new() else rows.join(self.read(), list(key), "left_anti"))
 
 
+class DayLog:
+    """Rows with a `day`, appended in folders of a month and read back some days at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._table = AppendTable(spark, path, extended(schema, month=TEXT), ["month", "day"])
+
+    def append(self, rows: DataFrame) -> None:
+        self._table.append(rows.withColumn("month", month_name("day")))
+
+    def read(self, days: Collection[str]) -> DataFrame:
+        in_months = F.col("month").isin(sorted({month_of_day(day) for day in days}))
+        return self._table.read().where(in_months & on_days("day", days)).drop("month")
+
+
 class OffsetTable:
     """Rows identified by their topic coordinate, in folders of neighbouring offsets.
 
@@ -62,8 +80,8 @@ class OffsetTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.path = path
-        self.schema = schema
-        self._table = AppendTable(spark, path, extended(schema, offset_block=LONG), "offset_block")
+        blocked = extended(schema, offset_block=LONG)
+        self._table = AppendTable(spark, path, blocked, ["offset_block"])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("offset_block")

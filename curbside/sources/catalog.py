@@ -9,8 +9,9 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from curbside.schemas import TEXT, extended
 from curbside.sources import files
-from curbside.sources.versioned import NO_DAY, VersionedTable
+from curbside.sources.versioned import NULL_FOLDER, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,18 @@ def _pairs(keyword: str, values: Mapping[str, str]) -> str:
     return f"{keyword} ({pairs})" if values else ""
 
 
+def _folder_values(folder: str) -> dict[str, str]:
+    return dict(part.split("=") for part in folder.split("/"))
+
+
+def _partition(folder: str) -> str:
+    values = (
+        f"{column} = {'null' if value == NULL_FOLDER else _literal(value)}"
+        for column, value in _folder_values(folder).items()
+    )
+    return f"PARTITION ({', '.join(values)})"
+
+
 class Catalog:
     """One database of the session's catalog. Publishing a name again replaces what it shows."""
 
@@ -89,37 +102,35 @@ class Catalog:
         return table
 
     def publish_table(self, name: str, stored: VersionedTable, tags: Tags = UNTAGGED) -> str:
-        """Name the current version of a stored table, and return the table's full name."""
+        """Point a name at the current version of a stored table, and return the full name.
+
+        A table that is kept by day spans several writes. Their folders become partitions of a
+        second table, and the name is a view of its current rows, so that it changes in one step.
+        """
         version = stored.version()
         schema = StructType.fromJson(version.schema)
-        paths = {day: f"{stored.path}/{folder}" for day, folder in version.folders.items()}
+        folders = sorted(set(version.folders.values()))
         if stored.day_column is None:
-            (path,) = paths.values()
-            return self.publish_files(name, path, schema, tags)
-        table = self.full_name(name)
+            return self.publish_files(name, f"{stored.path}/{folders[0]}", schema, tags)
+
+        table = self.full_name(f"{name}_writes")
+        layout = ["write", stored.folder_column]
+        hidden = {column: TEXT for column in ["stamp", *layout] if column not in schema.names}
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet "
-            f"PARTITIONED BY ({stored.day_column}) LOCATION {_literal(stored.path)}"
+            f"CREATE TABLE IF NOT EXISTS {table} ({extended(schema, **hidden).toNullable().toDDL()})"
+            f" USING parquet PARTITIONED BY ({', '.join(layout)}) LOCATION {_literal(stored.path)}"
         )
-        self._point_days_at(table, stored.day_column, paths)
+        if folders:
+            partitions = " ".join(map(_partition, folders))
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self._tag(table, tags)
-        return table
-
-    def _point_days_at(self, table: str, day_column: str, paths: Mapping[str, str]) -> None:
-        def partition(day: str) -> str:
-            return f"PARTITION ({day_column} = {'null' if day == NO_DAY else _literal(day)})"
-
-        listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
-        known = {row[0].partition("=")[2] for row in listed}
-        if new_days := sorted(paths.keys() - known):
-            added = (f"{partition(day)} LOCATION {_literal(paths[day])}" for day in new_days)
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
-        for day in sorted(known):
-            if day in paths:
-                change = f"{partition(day)} SET LOCATION {_literal(paths[day])}"
-            else:
-                change = f"DROP {partition(day)}"
-            self.spark.sql(f"ALTER TABLE {table} {change}")
+        writes = sorted({_literal(_folder_values(folder)["write"]) for folder in folders})
+        query = (
+            f"SELECT {', '.join(schema.names)} FROM {table}"
+            f" WHERE write IN ({', '.join(writes) or 'null'})"
+            f" AND {version.row_filter(version.folders)}"
+        )
+        return self.publish_view(name, query, tags)
 
     def _tag(self, table: str, tags: Tags) -> None:
         if tags != UNTAGGED:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbside.functions.days import days_in
 from curbside.functions.numbers import or_zero
 from curbside.functions.times import day_of
 from curbside.schemas import COORDINATE, LONG, READING, extended
 from curbside.sources import files
-from curbside.sources.versioned import VersionedTable, days_in
+from curbside.sources.versioned import VersionedTable
 
 LOADED_READING = extended(READING, load_id=LONG)
 
@@ -27,7 +28,7 @@ class Lake:
         self.spark = spark
         self.file_format = file_format
         self.loads_path = f"{path}/loads"
-        self.compacted = VersionedTable(spark, f"{path}/compacted", "event_date")
+        self.compacted = VersionedTable(spark, f"{path}/compacted", "event_date", day_folders=True)
         files.make_folder(spark, self.loads_path)
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:

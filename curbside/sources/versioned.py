@@ -1,8 +1,8 @@
 """Parquet tables that are replaced, in full or day by day, without ever being half written.
 
 Overwriting a Parquet folder in place loses the old rows before the new ones are safe. Here each
-write goes to a new folder, and a small version file written last says which folders make up the
-table. A stop at any point leaves the previous version readable. A table has one writer at a time.
+write goes to a new folder, and a small version file written last says which write holds each day.
+A stop at any point leaves the previous version readable. A table has one writer at a time.
 """
 
 import json
@@ -12,48 +12,56 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.functions.days import NO_DAY, day_name, days_in, month_name, month_of_day
+from curbside.schemas import TEXT, extended
 from curbside.session import no_rows
 from curbside.sources import files
 
-# Days are handled as Spark names their folders: ISO dates, and this name for the null day.
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Spark's name for the partition folder of null values.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "all"
 
 
-def _day_name(day_column: str) -> Column:
-    return F.coalesce(F.col(day_column).cast("string"), F.lit(NO_DAY))
-
-
-def on_days(day_column: str, days: Collection[str]) -> Column:
-    return _day_name(day_column).isin(sorted(days))
-
-
-def days_in(rows: DataFrame, day_column: str) -> set[str]:
-    """The days on which the rows fall. The calendar bounds this set, not the number of rows."""
-    return {row[0] for row in rows.select(_day_name(day_column)).distinct().collect()}
-
-
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folder for each day, and how far its source had been read."""
+    """One state of a table: the folder that holds each day, and how far its source was read."""
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     position: Any = None
 
+    def row_filter(self, days: Collection[str]) -> str:
+        """The SQL condition for this version's rows of some days.
+
+        A folder can also hold days that a later write replaced, so each row is stamped with its
+        day and its write.
+        """
+        stamps = (f"'{day} {self.folders[day].partition('/')[0]}'" for day in sorted(days))
+        return f"stamp IN ({', '.join(stamps)})" if days else "false"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at `path`, laid out by `day_column` if it has one."""
+    """A table at `path`, whose days can be replaced singly if it has a `day_column`.
+
+    Its folders are months, or days with `day_folders`. Within a month a busy day fills files of
+    its own, which other days' readers skip, and quiet days share one instead of each making a
+    tiny file.
+    """
 
     spark: SparkSession
     path: str
     day_column: str | None = None
+    day_folders: bool = False
+
+    @property
+    def folder_column(self) -> str:
+        return self.day_column if self.day_folders else "month"
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the current one. Number 0 means no table yet."""
@@ -79,11 +87,12 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
         wanted = version.folders.keys() if days is None else version.folders.keys() & days
-        if not wanted:
+        paths = sorted({f"{self.path}/{version.folders[day]}" for day in wanted})
+        if not paths:
             return no_rows(self.spark, schema)
-        paths = [f"{self.path}/{version.folders[day]}" for day in sorted(wanted)]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        if _WHOLE_TABLE in wanted:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return self._stamped(schema, paths).where(version.row_filter(wanted)).select(*schema.names)
 
     def days_changed_since(self, number: int) -> set[str]:
         """The days that were written or emptied after that version."""
@@ -122,15 +131,33 @@ class VersionedTable:
         return sorted(f"{self.path}/{folder}" for folder in used - {*current.folders.values()})
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        """Write the rows to a new folder, and return where each of their days went."""
+        write = f"write=w{uuid.uuid4().hex[:16]}"
+        target = f"{self.path}/{write}"
         if self.day_column is None:
             rows.write.parquet(target)
-            return {_WHOLE_TABLE: folder}
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(target)
-        names = files.data_entries(self.spark, target)
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+            return {_WHOLE_TABLE: write}
+        folder = F.col(self.day_column) if self.day_folders else month_name(self.day_column)
+        stamp = F.concat(day_name(self.day_column), F.lit(f" {write}"))
+        (
+            rows.hint("rebalance", self.day_column)
+            .withColumn(self.folder_column, folder)
+            .sortWithinPartitions(self.folder_column, self.day_column)
+            .withColumn("stamp", stamp)
+            .write.partitionBy(self.folder_column)
+            .parquet(target)
+        )
+        days = days_in(self._stamped(rows.schema, [target]), self.day_column)
+        return {day: f"{write}/{self.folder_column}={self._folder_value(day)}" for day in days}
+
+    def _folder_value(self, day: str) -> str:
+        if not self.day_folders:
+            return month_of_day(day)
+        return NULL_FOLDER if day == NO_DAY else day
+
+    def _stamped(self, schema: StructType, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(extended(schema, stamp=TEXT))
+        return reader.option("basePath", self.path).parquet(*paths)
 
     def _commit(self, version: Version) -> None:
         description = json.dumps(asdict(version))

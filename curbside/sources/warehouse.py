@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from curbside.schemas import BRONZE, READING
 from curbside.session import shared_folder
 from curbside.sources import files
-from curbside.sources.appended import AppendTable, OffsetTable
+from curbside.sources.appended import AppendTable, DayLog, OffsetTable
 from curbside.sources.catalog import Catalog
 from curbside.sources.lake import Lake
 from curbside.sources.versioned import VersionedTable
@@ -62,10 +62,11 @@ class Warehouse:
     def table(self, name: str, day_column: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), day_column)
 
-    def append_table(
-        self, name: str, schema: StructType, laid_out_by: str | None = None
-    ) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schema, laid_out_by)
+    def append_table(self, name: str, schema: StructType) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), schema)
+
+    def day_log(self, name: str, schema: StructType) -> DayLog:
+        return DayLog(self.spark, self.path(name), schema)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.functions.days import days_in
 from curbside.functions.numbers import exact_sum, ratio
 from curbside.functions.times import day_of, slot_of, slot_start
 from curbside.operators.ordered import running_total
@@ -16,7 +17,6 @@ from curbside.schemas import COORDINATE, EVENT_FIELDS, MONEY_TOTAL
 from curbside.session import cached
 from curbside.settings import FRIDGE, IDLE, LIMITS, METRICS, Limits
 from curbside.sources.inputs import read_table, stream_table
-from curbside.sources.versioned import days_in, on_days
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.incremental import accumulate, derive
 from curbside.streaming.running import for_each_batch
@@ -163,7 +163,7 @@ def follow_idle_alerts(
         .select("truck_id", "event_ts", "amount", *COORDINATE, day_of("event_ts").alias("day"))
         .dropna()
     )
-    log = warehouse.append_table("idle_readings", idling.schema, "day")
+    log = warehouse.day_log("idle_readings", idling.schema)
     alerts = warehouse.table("idle_alerts", "day")
     alerts.declare(idle_alerts(idling).schema)
 
@@ -171,10 +171,9 @@ def follow_idle_alerts(
         with cached(batch), cached(batch.select(*_TRUCK_DAY).distinct()) as touched:
             if days := days_in(touched, "day"):
                 log.append(batch)
-                logged = log.read().where(on_days("day", days))
-                fresh = idle_alerts(lookup_join(logged, touched, _TRUCK_DAY, "left_semi"), limits)
+                logged = lookup_join(log.read(days), touched, _TRUCK_DAY, "left_semi")
                 kept = alerts.read(days).join(touched, _TRUCK_DAY, "left_anti")
-                alerts.replace(kept.unionByName(fresh), days)
+                alerts.replace(kept.unionByName(idle_alerts(logged, limits)), days)
 
     return for_each_batch(idling, apply, warehouse.checkpoint("idle_alerts"), every)
 

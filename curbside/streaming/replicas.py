@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.functions.days import days_in
 from curbside.operators.changes import (
     ChangeFeed,
     apply_changes,
@@ -15,13 +16,12 @@ from curbside.operators.changes import (
     replica_rows,
 )
 from curbside.session import cached
-from curbside.sources.versioned import days_in
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.running import for_each_batch
 
 
 class Replica:
-    """A warehouse copy of an operational table, laid out by the day of each row.
+    """A warehouse copy of an operational table, kept by the day of each row.
 
     Keys are random, so any batch would touch every bucket of a layout by key. Most changes
     concern recent rows, so it touches few days, and those are the days that gold must restate.

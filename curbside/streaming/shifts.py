@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.functions.days import days_in
 from curbside.functions.metrics import metric_sum
 from curbside.functions.numbers import exact_sum, or_zero
 from curbside.functions.times import day_of, slot_of
@@ -14,7 +15,7 @@ from curbside.schemas import EVENT_FIELDS
 from curbside.session import cached
 from curbside.settings import FUEL, IDLE
 from curbside.sources.inputs import stream_table
-from curbside.sources.versioned import VersionedTable, days_in
+from curbside.sources.versioned import VersionedTable
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.incremental import is_replay
 from curbside.streaming.running import for_each_batch

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.functions.days import days_in, shifted
 from curbside.functions.times import day_of
 from curbside.operators.asof import with_latest
 from curbside.operators.rows import filled, live_rows, stacked
 from curbside.session import cached
 from curbside.sources.inputs import stream_table
-from curbside.sources.versioned import days_in, on_days
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.incremental import shifted
 from curbside.streaming.running import for_each_batch
 
 # How long after an order a review of the same truck counts as a review of that order.
@@ -49,8 +48,8 @@ def follow_review_matches(
     )
     orders = live_rows(orders).select("order_id", *_VISIT, "order_ts").dropna()
     orders = orders.withColumn("day", day_of("order_ts"))
-    review_log = warehouse.append_table("reviews_to_match", reviews.schema, "day")
-    order_log = warehouse.append_table("orders_to_match", orders.schema, "day")
+    review_log = warehouse.day_log("reviews_to_match", reviews.schema)
+    order_log = warehouse.day_log("orders_to_match", orders.schema)
     matches = warehouse.table("review_matches", "day")
     matches.declare(match_reviews(reviews, orders).schema)
     days_after, days_before = range(REVIEW_PERIOD.days + 1), range(-REVIEW_PERIOD.days, 1)
@@ -62,8 +61,8 @@ def follow_review_matches(
             order_log.append(new_orders)
             days = days_in(new_reviews, "day") | shifted(days_in(new_orders, "day"), days_after)
         # A replayed batch is logged twice, hence the distinct.
-        due = review_log.read().where(on_days("day", days)).distinct()
-        candidates = order_log.read().where(on_days("day", shifted(days, days_before)))
+        due = review_log.read(days).distinct()
+        candidates = order_log.read(shifted(days, days_before))
         matches.replace(match_reviews(due, candidates), days)
 
     arrivals = stacked([reviews, orders])
