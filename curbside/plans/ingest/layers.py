@@ -72,7 +72,8 @@ def compact_lake(warehouse: Warehouse) -> DataFrame:
     before = warehouse.lake.read().groupBy(day_of("event_ts").alias("event_date"))
     warehouse.lake.compact()
     telemetry.publish_lake(warehouse)
-    files = warehouse.lake.compacted.read().groupBy("event_date", "_metadata.file_path")
+    file_path = F.input_file_name().alias("file_path")
+    files = warehouse.lake.compacted.read().groupBy("event_date", file_path)
     measures = stacked(
         [
             before.agg(F.count("*").alias("rows_before")),

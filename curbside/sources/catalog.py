@@ -91,6 +91,8 @@ class Catalog:
         options: Mapping[str, str] | None = None,
     ) -> str:
         """Name the files at `path` as a table, and return the table's full name."""
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(path)
         table = self.full_name(name)
         location = f"LOCATION {_literal(files.qualified(self.spark, path))}"
         if self.spark.catalog.tableExists(table):

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from curbside.schemas import INPUTS
 from curbside.session import concurrently
+from curbside.sources import files
 
 
 class SchemaMismatch(ValueError):
@@ -30,6 +31,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream that delivers each of its files once."""
+    # A pattern that matches nothing would pass for a stream that has no files yet.
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
