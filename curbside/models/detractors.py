@@ -45,7 +45,8 @@ def review_detractor_model(
     estimator = LogisticRegression(
         family="binomial", regParam=0.01, standardization=False, maxIter=25, tol=1e-4
     )
-    scored = train_and_score(warehouse, "detractors", estimator, examples, reviews.where(is_held_out))
+    held_out = reviews.where(is_held_out)
+    scored = train_and_score(warehouse, "detractors", estimator, examples, held_out)
     scores = warehouse.store(
         "detractor_scores",
         scored.select("review_id", "is_detractor", F.col("score").alias("detractor_prob")),

@@ -13,63 +13,66 @@ from curbside.functions.times import in_period
 from curbside.models.training import report_quality
 from curbside.operators.ordered import first_rows
 from curbside.operators.rows import filled, live_rows, stacked
-from curbside.operators.skew import SaltedRows
+from curbside.operators.skew import SaltedRows, lookup_join
 from curbside.session import materialize
 from curbside.sources.inputs import read_tables
 from curbside.sources.warehouse import Warehouse
 
 RECOMMENDATIONS = 5
-_CHOICE = ["customer_id", "menu_item_id"]
+_CHOICE = ["customer_id", "item_no"]
 
 
 def purchases_of(
-    lines: DataFrame, orders: DataFrame, menu: DataFrame, customers: DataFrame, held_out_from: date
+    lines: DataFrame, orders: DataFrame, customers: DataFrame, held_out_from: date
 ) -> DataFrame:
     """How many `lines` of each item each live customer bought per truck, before and from a date."""
+    is_held_out = in_period("order_ts", held_out_from).alias("is_held_out")
     return (
         lines.join(filled(live_rows(orders), "order_ts", "customer_id"), "order_id")
-        .groupBy(*_CHOICE, "truck_id", in_period("order_ts", held_out_from).alias("is_held_out"))
+        .groupBy("customer_id", "menu_item_id", "truck_id", is_held_out)
         .agg(F.count("*").alias("lines"))
-        .join(menu, "menu_item_id", "left_semi")
         .join(live_rows(customers), "customer_id", "left_semi")
     )
 
 
-def popular_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """For each customer, enough of the most widely bought items that five remain unbought."""
-    bought = purchases.select(*_CHOICE).distinct()
-    buyers = menu.join(bought.groupBy("menu_item_id").count(), "menu_item_id", "left")
+def popularity_chart(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """The menu numbered by `item_no` from the item with the most distinct buyers."""
+    buyers = purchases.groupBy("menu_item_id").agg(F.count_distinct("customer_id").alias("buyers"))
     # This window holds the menu, which does not grow with the business.
-    popularity = F.row_number().over(Window.orderBy(F.desc("count"), "menu_item_id"))
-    chart = buyers.select("menu_item_id", popularity.alias("popularity"))
-    needed = F.explode(F.sequence(F.lit(1), F.col("count") + RECOMMENDATIONS)).alias("popularity")
-    wanted = bought.groupBy("customer_id").count().select("customer_id", needed)
-    return wanted.join(chart, "popularity")
+    item_no = F.row_number().over(Window.orderBy(F.desc("buyers"), "menu_item_id"))
+    counted = menu.join(buyers, "menu_item_id", "left")
+    return counted.select("menu_item_id", item_no.alias("item_no"))
+
+
+def popular_items(purchases: DataFrame) -> DataFrame:
+    """Each customer's five most popular unbought items: the baseline, and the filler."""
+    enough = F.sequence(F.lit(1), F.size("bought") + RECOMMENDATIONS)
+    unbought = F.slice(F.array_except(enough, "bought"), 1, RECOMMENDATIONS)
+    baskets = purchases.groupBy("customer_id").agg(F.collect_set("item_no").alias("bought"))
+    return baskets.select("customer_id", F.explode(unbought).alias("item_no"))
 
 
 def items_of_visited_trucks(purchases: DataFrame) -> DataFrame:
     """A `score` for each customer, visited truck and item that the truck sells."""
     at_trucks = filled(purchases, "truck_id")
     share = F.col("count") / F.sum("count").over(Window.partitionBy("truck_id"))
-    sold = at_trucks.groupBy("truck_id", "menu_item_id").count().withColumn("share", share)
+    sold = at_trucks.groupBy("truck_id", "item_no").count().withColumn("share", share)
     visits = at_trucks.groupBy("customer_id", "truck_id").agg(F.sum("lines").alias("lines"))
     # Whole numbers, so that a score and its rank don't depend on the order of summing.
-    score = F.round(F.col("lines") * F.col("share") * 1e6).cast("long")
+    score = F.ceil(F.col("lines") * F.col("share") * 1e6)
     return SaltedRows(visits, ["truck_id"]).join(sold).select(*_CHOICE, score.alias("score"))
 
 
 def best_unbought(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each customer's top five unbought candidates: by summed score, then by popularity."""
-    bought = purchases.select(*_CHOICE, "lines", F.lit(0).alias("score"))
     unbought = (
-        stacked([candidates, bought])
+        stacked([candidates, purchases.select(*_CHOICE, "lines")])
         .groupBy(*_CHOICE)
-        .agg(*(F.sum(name).alias(name) for name in ("lines", "score", "popularity")))
+        .agg(F.sum("lines").alias("lines"), F.sum("score").alias("score"))
         .where(F.col("lines").isNull())
     )
-    order = [F.desc("score"), F.asc_nulls_last("popularity"), "menu_item_id"]
-    ranked = first_rows(unbought, ["customer_id"], order, RECOMMENDATIONS, "rec_rank")
-    return ranked.select("customer_id", "rec_rank", "menu_item_id")
+    order = [F.desc("score"), "item_no"]
+    return first_rows(unbought, ["customer_id"], order, RECOMMENDATIONS, "rec_rank")
 
 
 def _hits(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
@@ -89,14 +92,18 @@ def menu_recommendations(
 ) -> DataFrame:
     """Five new items for each customer, learned from the purchases before a date."""
     warehouse = Warehouse(spark, output_dir)
-    tables = ("order_item", "order_header", "menu_item", "fleet_customer")
-    lines, orders, menu, customers = read_tables(spark, data_dir, *tables)
-    purchases = materialize(purchases_of(lines, orders, menu, customers, held_out_from))
-    earlier, later = purchases.where(~F.col("is_held_out")), purchases.where("is_held_out")
-
-    popular = materialize(popular_items(earlier, menu))
-    candidates = stacked([items_of_visited_trucks(earlier), popular])
-    recommended = warehouse.store("menu_recommendations", best_unbought(candidates, earlier))
-    quality = _hits(recommended, best_unbought(popular, earlier), later)
-    report_quality(warehouse, "menu_recommendations", quality)
-    return recommended
+    tables = ("order_item", "order_header", "fleet_customer", "menu_item")
+    lines, orders, customers, menu = read_tables(spark, data_dir, *tables)
+    purchases = materialize(purchases_of(lines, orders, customers, held_out_from))
+    is_held_out = F.col("is_held_out")
+    chart = materialize(popularity_chart(purchases.where(~is_held_out), menu))
+    numbered = lookup_join(purchases, chart, ["menu_item_id"])
+    earlier, later = numbered.where(~is_held_out), numbered.where(is_held_out)
+
+    popular = materialize(popular_items(earlier))
+    ranked = best_unbought(stacked([items_of_visited_trucks(earlier), popular]), earlier)
+    # Numbers beyond the end of the menu rank last, and drop out here.
+    named = ranked.join(chart, "item_no").select(*_CHOICE, "rec_rank", "menu_item_id")
+    recommended = warehouse.store("menu_recommendations", named)
+    report_quality(warehouse, "menu_recommendations", _hits(recommended, popular, later))
+    return recommended.drop("item_no")

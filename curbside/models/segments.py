@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.operators.offsets import without_copies
 from curbside.operators.ordered import histogram, medians
 from curbside.operators.rows import filled, of_known_trucks
-from curbside.schemas import COORDINATE
 from curbside.session import concurrently, materialize
 from curbside.settings import FRIDGE, FUEL, IDLE, SPEED
 from curbside.sources.inputs import read_tables
@@ -24,8 +24,7 @@ _STARTS = 6
 def truck_profiles(readings: DataFrame) -> DataFrame:
     """The exact median of four metrics, for each truck that reports them all."""
     sensor = ["truck_id", "event_type"]
-    measured = filled(readings, "truck_id").where(F.col("event_type").isin(*PROFILE))
-    once = measured.select(*COORDINATE, *sensor, "amount").distinct()
+    once = filled(without_copies(readings), "truck_id").where(F.col("event_type").isin(*PROFILE))
     columns = [
         F.max(F.when(F.col("event_type") == metric, F.col("median"))).cast("double").alias(name)
         for metric, name in PROFILE.items()

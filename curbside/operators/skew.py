@@ -18,6 +18,10 @@ ROWS_PER_TASK = 2_000_000
 _SALTED_KEYS = 10_000
 
 
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROWS
+
+
 class SaltedRows:
     """Rows whose hot keys are cut into task-sized shards, ready for any number of joins."""
 
@@ -25,7 +29,8 @@ class SaltedRows:
         self._key = list(key)
         hot = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_TASK)
         shards = F.ceil(F.col("count") / ROWS_PER_TASK).alias("_shards")
-        self._hot = materialize(hot.orderBy(F.desc("count")).limit(_SALTED_KEYS).select(*key, shards))
+        hottest = hot.orderBy(F.desc("count")).limit(_SALTED_KEYS)
+        self._hot = materialize(hottest.select(*key, shards))
         self._rows = rows
         self._is_even = self._hot.isEmpty()
 
@@ -51,6 +56,6 @@ def lookup_join(
 
     `lookup` is counted first, so pass one that is stored, cached or materialized.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    if fits_broadcast(lookup.count()):
         return rows.join(F.broadcast(lookup), list(key), how)
     return SaltedRows(rows, key).join(lookup, how)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.payloads import MAPPED_KEYS, json_members, json_type, string_member
+from curbside.operators.offsets import WORD, WORD_SIZE, offset_words, with_word_no, without_copies
 from curbside.operators.ordered import first_rows
 from curbside.operators.rows import stacked
 from curbside.operators.skew import lookup_join
@@ -18,11 +19,11 @@ DEFAULT_SEARCH = r'2025-06-(2[0-9]|30)T18:|"MAINT_COST"'
 
 def partition_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Each partition's span of offsets, and how many of them lie beyond what is stored."""
-    stored_to = materialize(stored.groupBy(*PARTITION).agg(F.max("offset_no").alias("stored_offset")))
+    stored_to = stored.groupBy(*PARTITION).agg(F.max("offset_no").alias("stored_offset"))
     offsets = messages.select(*COORDINATE, "create_time").distinct()
     is_waiting = F.col("stored_offset").isNull() | (F.col("offset_no") > F.col("stored_offset"))
     return (
-        lookup_join(offsets, stored_to, PARTITION, "left")
+        lookup_join(offsets, materialize(stored_to), PARTITION, "left")
         .groupBy(*PARTITION)
         .agg(
             F.count("*").alias("messages_cnt"),
@@ -41,10 +42,11 @@ def partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_messages(messages: DataFrame, count: int) -> DataFrame:
-    """Each partition's last messages. They are chosen by coordinate, so few payloads move."""
-    coordinates = messages.select(*COORDINATE).distinct()
-    tail = materialize(first_rows(coordinates, PARTITION, [F.desc("offset_no")], count, "tail_pos"))
-    return lookup_join(messages, tail, COORDINATE).distinct()
+    """Each partition's last messages. Only those in its last words of offsets are shuffled."""
+    words = first_rows(offset_words(messages), PARTITION, [F.desc("word_no")], count, "place")
+    near_end = lookup_join(with_word_no(messages), materialize(words.select(*WORD)), WORD)
+    candidates = near_end.select(*messages.columns).distinct()
+    return first_rows(candidates, PARTITION, [F.desc("offset_no")], count, "tail_pos")
 
 
 def tail_partitions(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
@@ -58,6 +60,16 @@ def message_search(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_SE
     return messages.where(F.col("payload").rlike(pattern)).distinct()
 
 
+def _present_spans(rows: DataFrame) -> DataFrame:
+    """The present offsets as spans from `first` to `last`: a full word, or a single offset."""
+    is_full = F.col("present") == -1
+    bits = F.filter(F.lit(list(range(WORD_SIZE))), lambda bit: F.getbit("present", bit) == 1)
+    starts = F.explode(F.when(is_full, F.lit([0])).otherwise(bits))
+    first = F.col("word_no") * WORD_SIZE + F.col("bit")
+    last = F.when(is_full, first + (WORD_SIZE - 1)).otherwise(first)
+    return offset_words(rows).withColumn("bit", starts).withColumns({"first": first, "last": last})
+
+
 def missing_offsets(present: DataFrame, level_bits: int = 21) -> DataFrame:
     """The runs of absent offsets between present ones, per partition.
 
@@ -65,9 +77,7 @@ def missing_offsets(present: DataFrame, level_bits: int = 21) -> DataFrame:
     first and last offset, and the search repeats among blocks, so no task ever sorts more than
     `2 ** level_bits` rows, however long a partition is.
     """
-    spans = present.select(*COORDINATE).distinct()
-    spans = spans.withColumns({"first": F.col("offset_no"), "last": F.col("offset_no")})
-    gaps = []
+    spans, gaps = _present_spans(present), []
     for shift in [*range(level_bits, 63, level_bits), None]:
         block = F.shiftright("first", shift) if shift else F.lit(0)
         blocked = spans.withColumn("block", block)
@@ -105,7 +115,7 @@ def raw_probe(spark: SparkSession, data_dir: str, prefix: str = "2025-06") -> Da
 
 def key_profile(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the payloads: how often, when, and whether it is read."""
-    members = with_content(messages.distinct()).select(
+    members = with_content(without_copies(messages)).select(
         "create_time", F.explode(json_members(F.col("content"))).alias("json_key", "value")
     )
     return (

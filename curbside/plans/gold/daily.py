@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.operators.changes import ORDERS, REVIEWS
 from curbside.operators.daily import nps_by_day, ops_by_day, revenue_by_day
 from curbside.operators.rows import with_truck_name
-from curbside.operators.telemetry import parse_messages
 from curbside.sources.inputs import read_table, read_tables, stream_table
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.gold import DailyTables
 from curbside.streaming.replicas import Replica
-from curbside.streaming.telemetry import adopt_history, merge_into_silver
+from curbside.streaming.telemetry import adopt_history, merge_topic
 
 
 def revenue_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +68,6 @@ def ops_daily_refresh(
     adopt_history(warehouse, stream_table(spark, data_dir, "telemetry_reading"))
     tables.follow_readings(warehouse.silver.additions()).awaitTermination()
 
-    readings = parse_messages(stream_table(spark, data_dir, "telemetry_message"))
-    merge_into_silver(warehouse, readings, "topic").awaitTermination()
+    merge_topic(warehouse, stream_table(spark, data_dir, "telemetry_message")).awaitTermination()
     tables.follow_readings(warehouse.silver.additions()).awaitTermination()
     return warehouse.ops_daily.read()

@@ -7,7 +7,7 @@ from curbside.functions.numbers import exact_sum
 from curbside.functions.payloads import json_members, string_member
 from curbside.functions.times import day_of
 from curbside.operators.rows import stacked
-from curbside.operators.telemetry import from_bronze, parse_messages
+from curbside.operators.telemetry import from_bronze
 from curbside.schemas import COORDINATE
 from curbside.sources.inputs import stream_table
 from curbside.sources.warehouse import Warehouse
@@ -32,8 +32,8 @@ def telemetry_bronze_landing(
 
 
 def _merge_topic(warehouse: Warehouse, data_dir: str) -> None:
-    readings = parse_messages(stream_table(warehouse.spark, data_dir, "telemetry_message"))
-    telemetry.merge_into_silver(warehouse, readings, "topic").awaitTermination()
+    messages = stream_table(warehouse.spark, data_dir, "telemetry_message")
+    telemetry.merge_topic(warehouse, messages).awaitTermination()
 
 
 def telemetry_silver_merge(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.payloads import event_json
+from curbside.operators.offsets import without_copies
 from curbside.operators.skew import lookup_join
 from curbside.operators.telemetry import parse_messages, with_content, with_event_fields
 from curbside.schemas import COORDINATE, READING
@@ -17,11 +18,11 @@ from curbside.streaming.running import start
 
 def telemetry_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One typed reading per message on the topic. `strict` stops at an unusable amount."""
-    return parse_messages(read_table(spark, data_dir, "telemetry_message").distinct(), strict)
+    return parse_messages(without_copies(read_table(spark, data_dir, "telemetry_message")), strict)
 
 
 def with_fault(messages: DataFrame, truck: DataFrame) -> DataFrame:
-    """Each message typed, with the first `reason` not to load it; a faulty one keeps its payload."""
+    """Each message typed, with the first `reason` not to load it and, if so, its payload."""
     known = truck.select("truck_id", F.lit(True).alias("is_known"))
     is_object = F.col("content").isNotNull() & F.col("payload").rlike(r"\A\s*\{")
     typed = with_event_fields(with_content(messages)).withColumn("is_object", is_object)
@@ -45,7 +46,7 @@ def telemetry_quarantine(
     """Store the sound messages as readings and the faulty ones apart, and return the latter."""
     warehouse = Warehouse(spark, output_dir)
     messages, truck = read_tables(spark, data_dir, "telemetry_message", "truck")
-    with cached(with_fault(messages.distinct(), truck)) as judged:
+    with cached(with_fault(without_copies(messages), truck)) as judged:
         accepted = judged.where(F.col("reason").isNull()).select(*READING.names)
         faulty = judged.dropna(subset="reason").select(*COORDINATE, "reason", "payload")
         warehouse.store("telemetry_accepted", accepted)
@@ -54,12 +55,10 @@ def telemetry_quarantine(
 
 def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each distinct reading as a JSON line in the trucks' format, and return the messages."""
-    readings = read_table(spark, data_dir, "telemetry_reading").distinct()
+    readings = without_copies(read_table(spark, data_dir, "telemetry_reading"))
     messages = readings.select(*COORDINATE, event_json().alias("message"))
-    warehouse = Warehouse(spark, output_dir)
-    outbox = warehouse.store("published_events", messages)
-    append_lines(outbox, "message", warehouse.path("topic"))
-    return outbox
+    append_lines(messages, "message", Warehouse(spark, output_dir).path("topic"))
+    return messages
 
 
 def load_event_files(warehouse: Warehouse, folder: str) -> DataFrame:

@@ -58,10 +58,11 @@ def _project(extensions: DataFrame, frequent: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item")).alias("kept"))
         .select("prefix", "kept", "baskets", F.posexplode("kept").alias("index", "item"))
     )
+    longer_prefix = F.array_append("prefix", F.col("item"))
     later_items = F.slice("kept", F.col("index") + 2, F.size("kept"))
     return (
         surviving.where(F.col("index") < F.size("kept") - 1)
-        .groupBy(F.array_append("prefix", F.col("item")).alias("prefix"), later_items.alias("items"))
+        .groupBy(longer_prefix.alias("prefix"), later_items.alias("items"))
         .agg(F.sum("baskets").alias("baskets"))
     )
 

@@ -107,13 +107,14 @@ def _figures(scorecard: DataFrame, asked: DataFrame) -> DataFrame:
     period_list = periods.agg(F.collect_list(F.struct("*"))).scalar()
     in_period = F.col("day").between(F.col("first_day"), F.coalesce("last_day", "day"))
     period = ["first_day", "last_day", "measures"]
+    per_truck = [*period, "truck_id", "truck_name"]
     values = materialize(
         scorecard.withColumn("periods", period_list)
         .select("*", F.inline("periods"))
         .where(in_period)
-        .groupingSets([[*period, "truck_id", "truck_name"], period], *period, "truck_id", "truck_name")
+        .groupingSets([per_truck, period], *per_truck)
         .agg(*(measure.aggregate().alias(measure.name) for measure in MEASURES))
-        .unpivot([*period, "truck_id", "truck_name"], None, "measure", "value")
+        .unpivot(per_truck, None, "measure", "value")
         .where(F.array_contains("measures", F.col("measure")) & F.col("value").isNotNull())
         .drop("measures")
     )

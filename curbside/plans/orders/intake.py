@@ -87,7 +87,7 @@ def book(
 
 
 def order_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Book the valid requests, set the others aside, and return the headers booked from requests."""
+    """Book the valid requests, set the others aside, and return the headers booked so far."""
     warehouse = Warehouse(spark, output_dir)
     requests, menu = read_tables(spark, data_dir, "order_request", "menu_item")
     copies = [partial(stored_copy, warehouse, data_dir, name) for name in _ORIGIN_COLUMNS]

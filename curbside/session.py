@@ -18,8 +18,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where doing so costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A year of day folders is listed faster directly than by a Spark job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Let Spark discard a checkpoint once nothing uses it; a long-running stream makes many.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -4,24 +4,26 @@ A merge looks at what is stored before it appends, so repeating it after a stop
 is still missing. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.functions.days import month_name, month_of_day, on_days
-from curbside.operators.skew import BROADCAST_ROWS
+from curbside.operators.offsets import without_copies
+from curbside.operators.skew import fits_broadcast
 from curbside.schemas import COORDINATE, LONG, PARTITION, TEXT, extended
 from curbside.session import cached
 from curbside.sources import files
 
+_BLOCK_BITS = 22
+_SPAN = [*PARTITION, "offset_block"]
+_FILES_PER_TASK = 4
 
-class AppendTable:
-    """A plain Parquet folder with a fixed schema.
 
-    Rows that agree in the `layout` columns are written together, in folders by the first.
-    """
+class AppendTable:
+    """A plain Parquet folder with a fixed schema, partitioned by the `layout` columns."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, layout: Sequence[str] = ()
@@ -46,9 +48,7 @@ class AppendTable:
         """Append rows by column name. Columns that the rows lack are stored as null."""
         values = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
         conformed = rows.withColumns(values).to(self.schema)
-        if self.layout:
-            conformed = conformed.hint("rebalance", *self.layout)
-        conformed.write.mode("append").partitionBy(self.layout[:1]).parquet(self.path)
+        conformed.write.mode("append").partitionBy(self.layout).parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored. Stored rows never change."""
@@ -62,7 +62,7 @@ class DayLog:
         self._table = AppendTable(spark, path, extended(schema, month=TEXT), ["month", "day"])
 
     def append(self, rows: DataFrame) -> None:
-        self._table.append(rows.withColumn("month", month_name("day")))
+        self._table.append(rows.hint("rebalance", "day").withColumn("month", month_name("day")))
 
     def read(self, days: Collection[str]) -> DataFrame:
         in_months = F.col("month").isin(sorted({month_of_day(day) for day in days}))
@@ -76,8 +76,6 @@ class OffsetTable:
     in a few folders however much history the table holds.
     """
 
-    _BLOCK_BITS = 22
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.path = path
         blocked = extended(schema, offset_block=LONG)
@@ -89,25 +87,36 @@ class OffsetTable:
     def additions(self) -> DataFrame:
         return self._table.additions().drop("offset_block")
 
-    def merge(self, rows: DataFrame, keep_copies: bool = False) -> None:
-        """Insert one row for each coordinate that is not stored, or all of its copies."""
-        rows = rows.withColumn("offset_block", F.shiftright("offset_no", self._BLOCK_BITS))
-        candidates = rows if keep_copies else rows.dropDuplicates(COORDINATE)
-        if self._table.is_new():
-            self._table.append(candidates)
-            return
-        with cached(rows):
-            self._table.append(candidates.join(self._stored_near(rows), COORDINATE, "left_anti"))
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored coordinates that lie within the spans of offsets that `rows` cover."""
-        span_key = [*PARTITION, "offset_block"]
-        spans = rows.groupBy(*span_key).agg(
-            F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
-        )
-        spans_per_block = dict(spans.groupBy("offset_block").count().collect())
+    def merge(
+        self,
+        rows: DataFrame,
+        convert: Callable[[DataFrame], DataFrame] | None = None,
+        keep_copies: bool = False,
+    ) -> None:
+        """Insert one row for each coordinate that is not stored, or all of its copies.
+
+        `convert` gives rows the table's columns. It runs last, so a replay costs no parsing.
+        """
+        spans = self._with_block(rows).groupBy(*_SPAN)
+        bounds = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
+        with cached(spans.agg(*bounds)) as spans:
+            spans_per_block = dict(spans.groupBy("offset_block").count().collect())
+            new = rows if keep_copies else without_copies(rows)
+            if not self._table.is_new():
+                new = new.join(self._stored_within(spans, spans_per_block), COORDINATE, "left_anti")
+            new = self._with_block(convert(new) if convert else new)
+            # Each task writes a file per block, which a backfill over many would multiply.
+            is_wide = len(spans_per_block) > _FILES_PER_TASK
+            self._table.append(new.hint("rebalance", "offset_block") if is_wide else new)
+
+    def _stored_within(self, spans: DataFrame, spans_per_block: dict[int, int]) -> DataFrame:
+        """The stored coordinates within the spans or, with very many spans, within their blocks."""
         stored = self._table.read().where(F.col("offset_block").isin(list(spans_per_block)))
-        if sum(spans_per_block.values()) <= BROADCAST_ROWS:
+        if fits_broadcast(sum(spans_per_block.values())):
             in_span = F.col("offset_no").between(F.col("first"), F.col("last"))
-            stored = stored.join(F.broadcast(spans), span_key).where(in_span)
+            stored = stored.join(F.broadcast(spans), _SPAN).where(in_span)
         return stored.select(*COORDINATE)
+
+    @staticmethod
+    def _with_block(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("offset_block", F.shiftright("offset_no", _BLOCK_BITS))

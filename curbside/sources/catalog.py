@@ -118,9 +118,10 @@ class Catalog:
         table = self.full_name(f"{name}_writes")
         layout = ["write", stored.folder_column]
         hidden = {column: TEXT for column in ["stamp", *layout] if column not in schema.names}
+        columns = extended(schema, **hidden).toNullable().toDDL()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({extended(schema, **hidden).toNullable().toDDL()})"
-            f" USING parquet PARTITIONED BY ({', '.join(layout)}) LOCATION {_literal(stored.path)}"
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet"
+            f" PARTITIONED BY ({', '.join(layout)}) LOCATION {_literal(stored.path)}"
         )
         if folders:
             partitions = " ".join(map(_partition, folders))

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbside.functions.days import days_in
 from curbside.functions.numbers import or_zero
 from curbside.functions.times import day_of
-from curbside.schemas import COORDINATE, LONG, READING, extended
+from curbside.operators.offsets import count_lost, without_copies
+from curbside.schemas import LONG, READING, extended
 from curbside.sources import files
 from curbside.sources.versioned import VersionedTable
 
@@ -72,11 +73,10 @@ class Lake:
         before = self.compacted.read(days).unionByName(fresh)
 
         def require_every_coordinate(after: DataFrame) -> None:
-            lost = before.select(*COORDINATE).join(after, COORDINATE, "left_anti").first()
-            if lost:
-                raise CompactionLostRows(f"Compaction would lose {lost.asDict()}")
+            if lost := count_lost(before, after):
+                raise CompactionLostRows(f"Compaction would lose {lost} coordinates")
 
-        self.compacted.replace(before.distinct(), days, newest, require_every_coordinate)
+        self.compacted.replace(without_copies(before), days, newest, require_every_coordinate)
 
     def _loads(self) -> DataFrame:
         return self.spark.read.schema(LOADED_READING).format(self.file_format).load(self.loads_path)
