@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,8 +62,14 @@ def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """
 
     def check(name: str) -> None:
-        if read_table(spark, data_dir, name).inputFiles():
+        if not read_table(spark, data_dir, name).inputFiles():
+            return
+        try:
             stored = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
-            require_columns(name, stored.schema)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise SchemaMismatch(f"{name}: its files disagree on a column's type") from error
+        require_columns(name, stored.schema)
 
     concurrently(spark, *(partial(check, name) for name in names))

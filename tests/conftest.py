@@ -1,9 +1,10 @@
 import pytest
 
+from curbside.operators import skew
 from curbside.session import build_session
 from curbside.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import InputFolder
+from tests.support import InputFolder, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,31 @@ def awkward_dir(tmp_path_factory):
     for name, rows in awkward_tables(seed=1).items():
         folder.add(name, rows)
     return folder.path
+
+
+@pytest.fixture
+def session_conf(spark):
+    """A way to change session settings for one test."""
+    original = {}
+
+    def change(name, value):
+        original.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def beyond_broadcast(session_conf, monkeypatch):
+    """Make small tables take the plans of very large ones: no lookup fits, and keys run hot."""
+    session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, awkward_dir):
+    """Each of the two input folders in turn."""
+    return awkward_dir if request.param == "awkward" else sample_dir("sf0.01")

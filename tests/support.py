@@ -51,7 +51,9 @@ class InputFolder:
         folder = Path(self.path) / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(table, folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 
 def sql_rows(data_dir: str, sql: str, **extra: pa.Table) -> pa.Table:

@@ -4,7 +4,7 @@ import pytest
 
 from curbside.jobs import find_jobs
 from curbside.statements import statement, statement_names
-from tests.support import assert_same_rows, sample_dir, sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 JOBS = find_jobs()
 STATED_JOBS = [name for name in statement_names() if name in JOBS]
@@ -15,16 +15,10 @@ def test_every_statement_belongs_to_a_job_or_is_a_building_block():
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_the_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, statement(name)))
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_awkward_tables(spark, awkward_dir, name):
-    expected = sql_rows(awkward_dir, statement(name))
+def test_job_matches_its_statement(spark, data_dir, name):
+    expected = sql_rows(data_dir, statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
