@@ -1,23 +1,23 @@
 """Repeatable random assignment, for control groups and masked test copies."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators.ordered import running_total
 from curbside.sources.inputs import read_tables
 
-_CHOICES_PER_BLOCK = 100_000
-
 
 def assign_uniformly(rows: DataFrame, key: str, choices: DataFrame, seed: int) -> DataFrame:
     """Give each row one of the distinct values in the single column of `choices`.
 
-    The choices are numbered, and a row's hashed key picks a number, so the draw depends only on
-    the key, the seed and the set of choices.
+    The n choices are numbered in √n blocks, and a row's hashed key picks a number, so the draw
+    depends only on the key, the seed and the set of choices.
     """
     (choice,) = choices.columns
     count = max(choices.count(), 1)
-    block = F.pmod(F.xxhash64(choice), F.lit(count // _CHOICES_PER_BLOCK + 1))
+    block = F.pmod(F.xxhash64(choice), F.lit(math.isqrt(count)))
     ordered = choices.withColumns({"_place": F.struct(block, choice), "_one": F.lit(1)})
     numbered = running_total(ordered, [], "_place", block, "_one")
     drawn = rows.withColumn("_number", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(count)) + 1)

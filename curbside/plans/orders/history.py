@@ -7,7 +7,7 @@ from curbside.sources.inputs import read_table
 from curbside.sources.warehouse import Warehouse
 
 
-def status_versions(changes: DataFrame, block_bits: int = 22) -> DataFrame:
+def status_versions(changes: DataFrame, block_bits: int = 16) -> DataFrame:
     """One row per order and run of changes with the same status and delete flag.
 
     An order's changes are sorted in blocks of neighbouring sequence numbers, so that one with

@@ -20,6 +20,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark discard a checkpoint once nothing uses it; a long-running stream makes many.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch runs the same plans, so keep their generated code and share it between streams.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

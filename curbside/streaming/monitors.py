@@ -14,7 +14,7 @@ from curbside.operators.ordered import running_total
 from curbside.operators.rows import filled, of_known_trucks, with_truck_name
 from curbside.operators.skew import lookup_join
 from curbside.schemas import COORDINATE, EVENT_FIELDS, MONEY_TOTAL
-from curbside.session import cached
+from curbside.session import cached, materialize
 from curbside.settings import FRIDGE, IDLE, LIMITS, METRICS, Limits
 from curbside.sources.inputs import read_table, stream_table
 from curbside.sources.warehouse import Warehouse
@@ -150,6 +150,14 @@ def idle_alerts(idling: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     )
 
 
+def _able_to_alert(idling: DataFrame, truck_days: DataFrame, limits: Limits) -> DataFrame:
+    """The readings of those truck-days whose positive amounts alone would exceed the limit."""
+    ceilings = idling.where(F.col("amount") > 0).groupBy(*_TRUCK_DAY)
+    over = ceilings.agg(F.sum("amount").alias("most")).where(F.col("most") > limits.idle_minutes)
+    suspects = materialize(over.join(truck_days, _TRUCK_DAY, "left_semi"))
+    return lookup_join(idling, suspects, _TRUCK_DAY, "left_semi")
+
+
 def follow_idle_alerts(
     warehouse: Warehouse, readings: DataFrame, every: str | None = None, limits: Limits = LIMITS
 ) -> StreamingQuery:
@@ -171,7 +179,7 @@ def follow_idle_alerts(
         with cached(batch), cached(batch.select(*_TRUCK_DAY).distinct()) as touched:
             if days := days_in(touched, "day"):
                 log.append(batch)
-                logged = lookup_join(log.read(days), touched, _TRUCK_DAY, "left_semi")
+                logged = _able_to_alert(log.read(days), touched, limits)
                 kept = alerts.read(days).join(touched, _TRUCK_DAY, "left_anti")
                 alerts.replace(kept.unionByName(idle_alerts(logged, limits)), days)
 

@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        # Many tiny jobs: optimising compilation and call-site capture cost more than they give.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[4]", conf)
     session.sparkContext.setLogLevel("OFF")

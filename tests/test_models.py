@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from curbside.models.complaint_topics import review_complaint_topics, topic_mix
@@ -222,11 +223,9 @@ def assert_ratings_match_a_plain_loop(spark, data_dir):
         quality = by_truck.sum() / (by_truck.size() + 5)
         rest = (reviews.rating - mean - reviews.truck_id.map(quality)).groupby(reviews.customer_id)
         leniency = reviews.customer_id.map(rest.sum() / (rest.size() + 5)).fillna(0)
-    expected = [
-        pytest.approx((truck, len(ratings), ratings.mean(), mean + quality[truck]), rel=1e-12)
-        for truck, ratings in reviews.groupby("truck_id").rating
-    ]
-    assert tuples(truck_rating_debiased(spark, data_dir)) == expected
+    expected = reviews.groupby("truck_id").rating.agg(reviews_cnt="size", raw_rating="mean")
+    expected = expected.assign(adjusted_rating=mean + quality).reset_index()
+    assert_same_rows(truck_rating_debiased(spark, data_dir), pa.table(expected))
 
 
 def test_debiased_ratings_match_a_plain_loop(spark, data_dir):
