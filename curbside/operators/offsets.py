@@ -1,19 +1,16 @@
 """Sets of topic coordinates as bit masks.
 
 Offsets are dense and files hold neighbouring ones, so 64 coordinates become one row before any
-shuffle. That makes it cheap to ask which coordinates are present, repeated or lost.
+shuffle. That makes it cheap to ask which coordinates are present or lost.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.skew import fits_broadcast
-from curbside.schemas import COORDINATE, PARTITION
-from curbside.session import materialize
+from curbside.schemas import PARTITION
 
-WORD = [*PARTITION, "word_no"]
+WORD = ["word_no", *PARTITION]
 WORD_SIZE = 64
-_OFFSET_BIT = "shiftleft(1L, int(offset_no & 63))"
 
 
 def with_word_no(rows: DataFrame) -> DataFrame:
@@ -21,34 +18,13 @@ def with_word_no(rows: DataFrame) -> DataFrame:
 
 
 def offset_words(rows: DataFrame) -> DataFrame:
-    """Per word of 64 offsets, the mask of those `present` and of those that may be `repeated`."""
-    bit = F.expr(_OFFSET_BIT)
-    present = F.bit_or(bit)
-    # If the offsets seen an even number of times explain every extra row, no other is repeated.
-    even = present.bitwiseXOR(F.bit_xor(bit))
-    is_explained = F.count("*") == F.bit_count(present) + F.bit_count(even)
-    repeated = F.when(is_explained, even).otherwise(present)
-    words = with_word_no(rows).groupBy(*WORD)
-    return words.agg(present.alias("present"), repeated.alias("repeated"))
-
-
-def without_copies(rows: DataFrame) -> DataFrame:
-    """One row per coordinate. `rows` is read more than once, so it should be cheap to read.
-
-    Copies are rare. While their masks are few enough to broadcast, only the rows that have a
-    copy are shuffled; beyond that, all rows are.
-    """
-    masks = materialize(offset_words(rows).where("repeated != 0").select(*WORD, "repeated"))
-    if not fits_broadcast(masks.count()):
-        return rows.dropDuplicates(COORDINATE)
-    marked = with_word_no(rows).join(F.broadcast(masks), WORD, "left")
-    has_copy = F.expr(f"(coalesce(repeated, 0) & {_OFFSET_BIT}) != 0")
-    single, copied = (marked.where(kind).select(*rows.columns) for kind in (~has_copy, has_copy))
-    return single.unionByName(copied.dropDuplicates(COORDINATE))
+    """For each word of 64 offsets that has any, the mask of those `present`."""
+    present = F.expr("bit_or(shiftleft(1L, int(offset_no & 63)))")
+    return with_word_no(rows).groupBy(*WORD).agg(present.alias("present"))
 
 
 def count_lost(before: DataFrame, after: DataFrame) -> int:
     """The number of coordinates that `before` has and `after` lacks."""
-    kept = offset_words(after).select(*WORD, F.col("present").alias("kept"))
+    kept = offset_words(after).withColumnRenamed("present", "kept")
     lost = F.expr("bit_count(present & ~coalesce(kept, 0))")
     return offset_words(before).join(kept, WORD, "left").agg(F.sum(lost)).first()[0] or 0

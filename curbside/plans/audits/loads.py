@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from curbside.functions.numbers import exact_sum, or_zero
 from curbside.functions.times import day_of, in_period
 from curbside.operators.daily import OPS_METRICS, ops_by_day, revenue_by_day
-from curbside.operators.offsets import without_copies
 from curbside.operators.ordered import first_rows
 from curbside.operators.rows import filled, of_known_trucks
 from curbside.schemas import COORDINATE
@@ -85,7 +84,7 @@ def first_events(
 ) -> DataFrame:
     """Each truck's earliest stored events from a time on; the coordinate settles equal times."""
     readings = read_table(spark, data_dir, "telemetry_reading")
-    since = filled(without_copies(readings), "truck_id").where(in_period("event_ts", start))
+    since = filled(readings.distinct(), "truck_id").where(in_period("event_ts", start))
     return first_rows(since, ["truck_id"], ["event_ts", *COORDINATE], count, "event_pos")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import day_of, day_of_millis, epoch_millis
-from curbside.operators.offsets import without_copies
 from curbside.operators.ordered import histogram, medians
 from curbside.operators.rows import filled
 from curbside.operators.skew import lookup_join
@@ -25,7 +24,7 @@ def resends(readings: DataFrame) -> DataFrame:
     """The readings that are stored at several coordinates. Copies of one coordinate are not."""
     copies = F.count("*")
     return (
-        filled(without_copies(readings), *EVENT_FIELDS)
+        filled(readings.distinct(), *EVENT_FIELDS)
         .groupBy(*EVENT_FIELDS)
         .agg(
             copies.alias("copies"),
@@ -54,15 +53,16 @@ def lateness(readings: DataFrame) -> DataFrame:
     }
     restates = F.col("truck_id").isNotNull() & (day_of("event_ts") < F.col("sent_date"))
     sent = (
-        filled(without_copies(readings), "event_ts", "create_time")
+        filled(readings, "event_ts", "create_time")
         .withColumn("sent_date", day_of_millis("create_time"))
         .select(
-            "topic",
+            *COORDINATE,
             "sent_date",
             (F.col("create_time") - epoch_millis("event_ts")).alias("delay_ms"),
             F.when(restates, F.col("truck_id")).alias("restated_truck"),
             F.when(restates, day_of("event_ts")).alias("restated_day"),
         )
+        .distinct()
     )
     per_restated_day = sent.groupBy("topic", "sent_date", "restated_truck", "restated_day").agg(
         *(count.alias(name) for name, count in counts.items()), F.max(delay).alias("delay_ms")
@@ -81,7 +81,8 @@ def telemetry_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sensor_norms(readings: DataFrame) -> DataFrame:
     """Each sensor's exact median and median absolute deviation, where both are meaningful."""
-    amounts = materialize(histogram(readings, _SENSOR, "amount"))
+    once = readings.select(*COORDINATE, *_SENSOR, "amount").distinct()
+    amounts = materialize(histogram(once, _SENSOR, "amount"))
     centres = medians(amounts, _SENSOR, "amount", "median_amount")
     centres = materialize(centres.where(F.col("size") >= _MIN_SENSOR_READINGS).drop("size"))
     centred = [*_SENSOR, "median_amount"]
@@ -93,13 +94,13 @@ def _sensor_norms(readings: DataFrame) -> DataFrame:
 
 def outliers(readings: DataFrame, deviations: int = 8) -> DataFrame:
     """The readings further from their sensor's median than so many median absolute deviations."""
-    measured = filled(without_copies(readings), "truck_id", "amount")
-    measured = measured.where(F.col("event_type").isin(*METRICS))
+    measured = filled(readings, "truck_id", "amount").where(F.col("event_type").isin(*METRICS))
     return (
         lookup_join(measured, materialize(_sensor_norms(measured)), _SENSOR)
         .where(F.abs(F.col("amount") - F.col("median_amount")) > F.col("mad") * deviations)
         .select(*COORDINATE, *EVENT_FIELDS, "median_amount", "mad")
         .withColumns({name: F.col(name).cast("double") for name in ("median_amount", "mad")})
+        .distinct()
     )
 
 

@@ -15,7 +15,7 @@ from curbside.operators.scorecard import build_scorecard
 from curbside.operators.telemetry import parse_messages
 from curbside.plans.audits.loads import orders_per_day, summed_over_trucks
 from curbside.plans.gold.scorecard import SCORECARD_INPUTS
-from curbside.schemas import COORDINATE, EVENT_FIELDS, PARTITION
+from curbside.schemas import EVENT_FIELDS, OFFSET_FIRST, PARTITION
 from curbside.settings import AS_OF, SCORECARD_DAYS
 from curbside.sources.inputs import read_table, read_tables
 
@@ -74,11 +74,11 @@ def compare_readings(typed: DataFrame, lake: DataFrame) -> DataFrame:
     """Per partition, how many typed messages the lake lacks, repeats or holds with other values."""
 
     def per_coordinate(readings: DataFrame, layer: str) -> DataFrame:
-        return readings.groupBy(*COORDINATE).agg(
+        return readings.groupBy(*OFFSET_FIRST).agg(
             F.count("*").alias(f"{layer}_copies"), F.first(F.struct(*EVENT_FIELDS)).alias(layer)
         )
 
-    both = per_coordinate(typed, "typed").join(per_coordinate(lake, "lake"), COORDINATE, "full")
+    both = per_coordinate(typed, "typed").join(per_coordinate(lake, "lake"), OFFSET_FIRST, "full")
     lake_rows = or_zero(F.sum("lake_copies"))
     return both.groupBy(*PARTITION).agg(
         or_zero(F.sum("typed_copies")).alias("raw_rows"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.payloads import MAPPED_KEYS, json_members, json_type, string_member
-from curbside.operators.offsets import WORD, WORD_SIZE, offset_words, with_word_no, without_copies
+from curbside.operators.offsets import WORD, WORD_SIZE, offset_words, with_word_no
 from curbside.operators.ordered import first_rows
 from curbside.operators.rows import stacked
 from curbside.operators.skew import lookup_join
@@ -115,7 +115,7 @@ def raw_probe(spark: SparkSession, data_dir: str, prefix: str = "2025-06") -> Da
 
 def key_profile(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the payloads: how often, when, and whether it is read."""
-    members = with_content(without_copies(messages)).select(
+    members = with_content(messages.distinct()).select(
         "create_time", F.explode(json_members(F.col("content"))).alias("json_key", "value")
     )
     return (

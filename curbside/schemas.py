@@ -14,6 +14,8 @@ DISTANCE = T.DecimalType(10, 3)
 # A message is identified by where it sits on its topic, not by what it says.
 PARTITION = ["topic", "partition_no"]
 COORDINATE = [*PARTITION, "offset_no"]
+# The same key for grouping and joining. Spark sorts fastest when the first column tells rows apart.
+OFFSET_FIRST = COORDINATE[::-1]
 EVENT_FIELDS = ["event_ts", "truck_id", "event_type", "amount"]
 
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.functions.days import month_name, month_of_day, on_days
-from curbside.operators.offsets import without_copies
 from curbside.operators.skew import fits_broadcast
-from curbside.schemas import COORDINATE, LONG, PARTITION, TEXT, extended
+from curbside.schemas import LONG, OFFSET_FIRST, PARTITION, TEXT, extended
 from curbside.session import cached
 from curbside.sources import files
 
@@ -101,9 +100,10 @@ class OffsetTable:
         bounds = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
         with cached(spans.agg(*bounds)) as spans:
             spans_per_block = dict(spans.groupBy("offset_block").count().collect())
-            new = rows if keep_copies else without_copies(rows)
+            new = rows if keep_copies else rows.dropDuplicates(OFFSET_FIRST)
             if not self._table.is_new():
-                new = new.join(self._stored_within(spans, spans_per_block), COORDINATE, "left_anti")
+                stored = self._stored_within(spans, spans_per_block)
+                new = new.join(stored, OFFSET_FIRST, "left_anti")
             new = self._with_block(convert(new) if convert else new)
             # Each task writes a file per block, which a backfill over many would multiply.
             is_wide = len(spans_per_block) > _FILES_PER_TASK
@@ -115,7 +115,7 @@ class OffsetTable:
         if fits_broadcast(sum(spans_per_block.values())):
             in_span = F.col("offset_no").between(F.col("first"), F.col("last"))
             stored = stored.join(F.broadcast(spans), _SPAN).where(in_span)
-        return stored.select(*COORDINATE)
+        return stored.select(*OFFSET_FIRST)
 
     @staticmethod
     def _with_block(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbside.functions.days import days_in
 from curbside.functions.numbers import or_zero
 from curbside.functions.times import day_of
-from curbside.operators.offsets import count_lost, without_copies
+from curbside.operators.offsets import count_lost
 from curbside.schemas import LONG, READING, extended
 from curbside.sources import files
 from curbside.sources.versioned import VersionedTable
@@ -76,7 +76,7 @@ class Lake:
             if lost := count_lost(before, after):
                 raise CompactionLostRows(f"Compaction would lose {lost} coordinates")
 
-        self.compacted.replace(without_copies(before), days, newest, require_every_coordinate)
+        self.compacted.replace(before.distinct(), days, newest, require_every_coordinate)
 
     def _loads(self) -> DataFrame:
         return self.spark.read.schema(LOADED_READING).format(self.file_format).load(self.loads_path)

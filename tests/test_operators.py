@@ -14,7 +14,7 @@ from curbside.operators import skew
 from curbside.operators.asof import with_latest
 from curbside.operators.components import connected_components
 from curbside.operators.cusum import cusum_alarms
-from curbside.operators.offsets import count_lost, without_copies
+from curbside.operators.offsets import count_lost
 from curbside.operators.ordered import histogram, medians
 from curbside.plans.audits.topic import missing_offsets
 from curbside.plans.orders.history import status_versions
@@ -119,10 +119,10 @@ def at_offsets(spark, offsets):
     return frame(spark, "telemetry_message", rows)
 
 
-def test_copies_are_dropped_however_many_there_are(spark):
+def test_a_lost_coordinate_counts_once_however_many_copies_it_had(spark):
     copies = {-1: 2, 0: 1, 63: 2, 64: 3, 65: 1, 128: 4, 129: 2, 192: 1, 2**62: 5}
     rows = at_offsets(spark, [offset for offset, count in copies.items() for _ in range(count)])
-    assert tuples(without_copies(rows)) == tuples(rows.distinct())
+    assert count_lost(rows, rows.distinct()) == 0
     assert count_lost(rows, rows.where("offset_no NOT IN (63, 192)")) == 2
 
 

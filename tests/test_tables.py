@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 
 from curbside.plans.ingest.layers import compact_lake
 from curbside.plans.ingest.replication import operational_snapshot
-from curbside.sources import lake as lake_module
 from curbside.sources.inputs import SchemaMismatch, read_table, require_columns, stream_table
 from curbside.sources.lake import CompactionLostRows, Lake
+from curbside.sources.versioned import VersionedTable
 from curbside.streaming.running import start
 from tests.support import tuples
 
@@ -93,7 +93,8 @@ def test_the_lake_takes_appends_between_compactions(spark, inputs, warehouse, fi
 
 def test_a_compaction_that_loses_a_coordinate_is_not_published(inputs, warehouse, monkeypatch):
     load(warehouse.lake, inputs, warehouse.checkpoint("lake"), (1, "2025-05-01"), (2, "2025-05-01"))
-    monkeypatch.setattr(lake_module, "without_copies", lambda rows: rows.where("offset_no = 1"))
+    write = VersionedTable._write
+    monkeypatch.setattr(VersionedTable, "_write", lambda table, rows: write(table, rows.limit(1)))
     with pytest.raises(CompactionLostRows):
         warehouse.lake.compact()
     assert warehouse.lake.read().count() == 2
