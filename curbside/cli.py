@@ -1,24 +1,53 @@
-"""The command line: list the jobs, run one, or run the whole platform."""
+"""The command line: single jobs, the whole platform, and the chores around a warehouse."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from curbside.jobs import find_jobs
 from curbside.plans.flows.platform import Platform
+from curbside.plans.ingest.layers import compact_lake
+from curbside.plans.ingest.messages import load_event_files
+from curbside.plans.ingest.replication import copy_tables
+from curbside.plans.insights.questions import answer_questions
 from curbside.session import build_session
 from curbside.settings import AS_OF
+from curbside.sources.inputs import read_table
+from curbside.sources.jdbc import Database
+from curbside.sources.kafka import stream_topics, topic_options
 from curbside.sources.warehouse import Warehouse
 
+_SHOWN_ROWS = 50
+_OPTIONS = {
+    "job": dict(help="the job's name"),
+    "question": dict(nargs="+", help="a question on revenue, operations or reviews"),
+    "--input": dict(required=True, help="the folder to read"),
+    "--warehouse": dict(required=True, help="the folder of the stored layers"),
+    "--database": dict(default="curbside", help="where tables and views are published"),
+    "--as-of": dict(type=date.fromisoformat, help="the reporting date"),
+    "--output": dict(help="where the job keeps its tables, if it stores any"),
+    "--save": dict(help="a new folder for the whole result, instead of showing its start"),
+    "--follow": dict(action="store_true", help="keep running once caught up"),
+    "--kafka": dict(nargs=2, metavar=("SERVERS", "TOPICS"), help="take the messages from Kafka"),
+    "--jdbc": dict(required=True, metavar="URL", help="the operational database"),
+}
 
-def _list_jobs(_: argparse.Namespace) -> None:
+
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), arguments.warehouse, arguments.database)
+
+
+def _jobs(_: argparse.Namespace) -> None:
+    """List the jobs."""
     for name, job in sorted(find_jobs().items()):
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(arguments: argparse.Namespace) -> None:
+def _run(arguments: argparse.Namespace) -> None:
+    """Run one job."""
     job = find_jobs().get(arguments.job)
     if job is None:
         raise SystemExit(f"There is no job called {arguments.job}; `curbside jobs` lists them")
@@ -30,38 +59,68 @@ def _run_job(arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        result.show(truncate=40)
+        result.show(_SHOWN_ROWS, truncate=40)
 
 
-def _run_platform(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), arguments.output, arguments.database)
-    platform = Platform(warehouse, arguments.input)
+def _platform(arguments: argparse.Namespace) -> None:
+    """Catch every layer up and publish the views."""
+    warehouse, messages = _warehouse(arguments), None
+    if arguments.kafka:
+        servers, topics = arguments.kafka
+        messages = stream_topics(warehouse.spark, topic_options(servers, topics.split(",")))
+    platform = Platform(warehouse, arguments.input, messages)
     if arguments.follow:
         platform.run_continuously(arguments.as_of)
     else:
         platform.run_once(arguments.as_of or AS_OF)
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--input", required=True, help="the folder of input tables")
-    shared.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
+def _snapshot(arguments: argparse.Namespace) -> None:
+    """Copy the operational tables out of their database."""
+    warehouse = _warehouse(arguments)
+    read_source = partial(Database(arguments.jdbc).read_table, warehouse.spark)
+    copy_tables(warehouse, read_source).show(truncate=False)
+
+
+def _load_lines(arguments: argparse.Namespace) -> None:
+    """Load the new files of a folder with one JSON event per line."""
+    load_event_files(_warehouse(arguments), arguments.input).show(_SHOWN_ROWS, truncate=120)
+
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Compact the lake."""
+    report = compact_lake(_warehouse(arguments))
+    report.orderBy("event_date", ascending=False).show(_SHOWN_ROWS)
+
+
+def _ask(arguments: argparse.Namespace) -> None:
+    """Answer questions from the stored scorecard."""
+    spark = build_session()
+    asked = spark.createDataFrame(enumerate(arguments.question, 1), ["question_id", "question"])
+    scorecard = Warehouse(spark, arguments.warehouse).scorecard.read()
+    truck = read_table(spark, arguments.input, "truck")
+    answers = answer_questions(asked, scorecard, truck, arguments.as_of or AS_OF)
+    answers.orderBy("question_id", "place").drop("question").show(_SHOWN_ROWS, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbside")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", parents=[shared], help="run one job")
-    run.add_argument("job")
-    run.add_argument("--output", help="the warehouse folder, for a job that stores tables")
-    run.add_argument("--save", help="a new folder for the result, instead of showing its start")
-    run.set_defaults(command=_run_job)
-
-    platform = commands.add_parser("platform", parents=[shared], help="run every layer")
-    platform.add_argument("--output", required=True, help="the warehouse folder")
-    platform.add_argument("--database", default="curbside", help="where to publish the views")
-    platform.add_argument("--follow", action="store_true", help="keep running once caught up")
-    platform.set_defaults(command=_run_platform)
+
+    def add(name: str, command: Callable[[argparse.Namespace], None], *options: str) -> None:
+        subparser = commands.add_parser(name, help=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in options:
+            subparser.add_argument(option, **_OPTIONS[option])
+
+    stored = ("--warehouse", "--database")
+    add("jobs", _jobs)
+    add("run", _run, "job", "--input", "--output", "--as-of", "--save")
+    add("platform", _platform, "--input", *stored, "--as-of", "--follow", "--kafka")
+    add("snapshot", _snapshot, "--jdbc", *stored)
+    add("load-lines", _load_lines, "--input", *stored)
+    add("compact", _compact, *stored)
+    add("ask", _ask, "question", "--input", "--warehouse", "--as-of")
     return parser
 
 

@@ -63,6 +63,12 @@ def field_text(content: Column, field: str) -> Column:
     )
 
 
+def as_sent(text: Column, payload: Column, field: str) -> Column:
+    """A field's text without a variant's changes, which sorts object keys and turns 7.0 into 7."""
+    sent = F.coalesce(*(F.get_json_object(payload, f"$.{key}") for key in (field.upper(), field)))
+    return F.when(text.rlike(r"\A(?:[\[{]|-?\d++\z)"), sent).otherwise(text)
+
+
 def parse_time(text: Column) -> Column:
     """ISO 8601 text as a zone-less time, or null. A zone is dropped without shifting the time."""
     return F.regexp_extract(text, _WALL_CLOCK, 1).try_cast("timestamp_ntz")

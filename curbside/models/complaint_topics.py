@@ -29,8 +29,6 @@ _STOP_WORD_LANGUAGES = ("english", "spanish", "french", "german")
 _MIN_REVIEWS_PER_WORD = 5
 _VOCABULARY_SIZE = 20_000
 _TERMS_PER_TOPIC = 5
-# Online inference learns from a fresh batch of about this many sentences in each iteration.
-_SENTENCES_PER_ITERATION = 20_000
 
 
 def complaint_sentences(reviews: DataFrame) -> DataFrame:
@@ -64,8 +62,7 @@ def topic_mix(reviews: DataFrame, topics: int = 8) -> DataFrame:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     documents = counter.transform(sentences)
 
-    batch_share = min(1.0, _SENTENCES_PER_ITERATION / sentences.count())
-    learner = LDA(k=topics, seed=1, maxIter=15, learningOffset=1.0, subsamplingRate=batch_share)
+    learner = LDA(k=topics, seed=1, maxIter=15, learningOffset=1.0, subsamplingRate=1.0)
     model = learner.fit(documents)
     described = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
     labels = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.payloads import field_text, json_content, parse_amount, parse_time
+from curbside.functions.payloads import as_sent, field_text, json_content, parse_amount, parse_time
 from curbside.schemas import COORDINATE, EVENT_FIELDS, MESSAGE, READING
 
 # The key in a bronze record's metadata for each transport column.
@@ -41,6 +41,9 @@ def from_bronze(bronze: DataFrame) -> DataFrame:
 def with_event_fields(rows: DataFrame) -> DataFrame:
     """Add the four typed fields of `content`, and `bad_amount` for one given but unusable."""
     texts = rows.withColumns({name: field_text(F.col("content"), name) for name in EVENT_FIELDS})
+    if "payload" in rows.columns:
+        names = ("truck_id", "event_type")
+        texts = texts.withColumns({n: as_sent(F.col(n), F.col("payload"), n) for n in names})
     typed = texts.withColumns(
         {
             "event_ts": parse_time(F.col("event_ts")),

@@ -54,10 +54,13 @@ def tail_partitions(spark: SparkSession, data_dir: str, count: int = 100) -> Dat
     return last_messages(read_table(spark, data_dir, "telemetry_message"), count)
 
 
-def message_search(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
-    """Every message whose payload, as plain text, holds a match of a regular expression."""
+def message_search(
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_SEARCH, first: int | None = None
+) -> DataFrame:
+    """Every message whose payload holds a match of a regular expression, or the `first` few."""
     messages = read_table(spark, data_dir, "telemetry_message")
-    return messages.where(F.col("payload").rlike(pattern)).distinct()
+    matches = messages.where(F.col("payload").rlike(pattern)).distinct()
+    return matches if first is None else matches.orderBy(*COORDINATE).limit(first)
 
 
 def _present_spans(rows: DataFrame) -> DataFrame:

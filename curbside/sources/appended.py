@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from curbside.functions.days import month_name, month_of_day, on_days
 from curbside.operators.skew import fits_broadcast
 from curbside.schemas import LONG, OFFSET_FIRST, PARTITION, TEXT, extended
-from curbside.session import cached
+from curbside.session import cached, no_rows
 from curbside.sources import files
 
 _BLOCK_BITS = 22
@@ -22,15 +22,15 @@ _FILES_PER_TASK = 4
 
 
 class AppendTable:
-    """A plain Parquet folder with a fixed schema, partitioned by the `layout` columns."""
+    """A plain Parquet folder with a fixed schema, optionally partitioned by one column."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, layout: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: StructType, folder_column: str | None = None
     ):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
-        self.layout = list(layout)
+        self.folder_column = folder_column
         files.make_folder(spark, path)
 
     def is_new(self) -> bool:
@@ -39,6 +39,15 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_folders(self, values: Collection[str | int]) -> DataFrame:
+        """The rows with these values in the folder column. No other folder is even listed."""
+        wanted = {f"{self.folder_column}={value}" for value in values}
+        folders = sorted(wanted.intersection(files.data_entries(self.spark, self.path)))
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def additions(self) -> DataFrame:
         """The rows as a stream. Each consumer's checkpoint remembers what it has been given."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
@@ -47,7 +56,7 @@ class AppendTable:
         """Append rows by column name. Columns that the rows lack are stored as null."""
         values = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
         conformed = rows.withColumns(values).to(self.schema)
-        conformed.write.mode("append").partitionBy(self.layout).parquet(self.path)
+        conformed.write.mode("append").partitionBy(self.folder_column or []).parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored. Stored rows never change."""
@@ -58,14 +67,14 @@ class DayLog:
     """Rows with a `day`, appended in folders of a month and read back some days at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = AppendTable(spark, path, extended(schema, month=TEXT), ["month", "day"])
+        self._table = AppendTable(spark, path, extended(schema, month=TEXT), "month")
 
     def append(self, rows: DataFrame) -> None:
         self._table.append(rows.hint("rebalance", "day").withColumn("month", month_name("day")))
 
     def read(self, days: Collection[str]) -> DataFrame:
-        in_months = F.col("month").isin(sorted({month_of_day(day) for day in days}))
-        return self._table.read().where(in_months & on_days("day", days)).drop("month")
+        months = self._table.read_folders({month_of_day(day) for day in days})
+        return months.where(on_days("day", days)).drop("month")
 
 
 class OffsetTable:
@@ -77,8 +86,7 @@ class OffsetTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.path = path
-        blocked = extended(schema, offset_block=LONG)
-        self._table = AppendTable(spark, path, blocked, ["offset_block"])
+        self._table = AppendTable(spark, path, extended(schema, offset_block=LONG), "offset_block")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("offset_block")
@@ -111,7 +119,7 @@ class OffsetTable:
 
     def _stored_within(self, spans: DataFrame, spans_per_block: dict[int, int]) -> DataFrame:
         """The stored coordinates within the spans or, with very many spans, within their blocks."""
-        stored = self._table.read().where(F.col("offset_block").isin(list(spans_per_block)))
+        stored = self._table.read_folders(spans_per_block)
         if fits_broadcast(sum(spans_per_block.values())):
             in_span = F.col("offset_no").between(F.col("first"), F.col("last"))
             stored = stored.join(F.broadcast(spans), _SPAN).where(in_span)

@@ -100,7 +100,7 @@ class Catalog:
         else:
             storage = f"USING {file_format} {_pairs('OPTIONS', options or {})} {location}"
             self.spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) {storage}")
-        self._tag(table, tags)
+        self.tag(table, tags)
         return table
 
     def publish_table(self, name: str, stored: VersionedTable, tags: Tags = UNTAGGED) -> str:
@@ -126,7 +126,7 @@ class Catalog:
         if folders:
             partitions = " ".join(map(_partition, folders))
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        self._tag(table, tags)
+        self.tag(table, tags)
         writes = sorted({_literal(_folder_values(folder)["write"]) for folder in folders})
         query = (
             f"SELECT {', '.join(schema.names)} FROM {table}"
@@ -135,6 +135,7 @@ class Catalog:
         )
         return self.publish_view(name, query, tags)
 
-    def _tag(self, table: str, tags: Tags) -> None:
+    def tag(self, table: str, tags: Tags) -> None:
+        """Store tags with the table of that full name."""
         if tags != UNTAGGED:
             self.spark.sql(f"ALTER TABLE {table} SET {_pairs('TBLPROPERTIES', tags.properties())}")

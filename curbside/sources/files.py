@@ -6,6 +6,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file that arrives dated a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -35,7 +35,7 @@ def stream_table(
     # A pattern that matches nothing would pass for a stream that has no files yet.
     if not files.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
-    reader = spark.readStream.schema(INPUTS[name])
+    reader = spark.readStream.schema(INPUTS[name]).options(**files.ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.

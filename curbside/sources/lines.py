@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.sources.files import ANY_FILE_AGE
+
 
 def _payloads(lines: DataFrame) -> DataFrame:
     return lines.where(F.trim("value") != "").select(F.col("value").alias("payload"))
@@ -15,7 +17,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_lines`, as a stream that delivers each file once."""
-    return _payloads(spark.readStream.text(folder))
+    return _payloads(spark.readStream.options(**ANY_FILE_AGE).text(folder))
 
 
 def append_lines(rows: DataFrame, column: str, folder: str) -> None:

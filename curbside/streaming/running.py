@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Run a batch `every` so often or, without an interval, stop once the input is used up.
-
-    To pause a stream, stop the returned query; starting it on the same checkpoint resumes it.
-    """
+def scheduled(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataStreamWriter:
+    """Run a batch `every` so often or, without an interval, stop once the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream. To pause it, stop the query; starting on the same checkpoint resumes it."""
+    return scheduled(writer, checkpoint, every).start()
 
 
 def for_each_batch(

@@ -1,3 +1,5 @@
+"""The command line."""
+
 from datetime import date
 
 import pytest
@@ -31,7 +33,13 @@ def test_a_wrong_job_or_option_is_refused(awkward_dir, arguments):
         cli.main(["run", *arguments, "--input", awkward_dir])
 
 
-def test_the_platform_runs_on_empty_inputs_and_publishes_its_views(spark, inputs, tmp_path):
-    options = ["--input", inputs.path, "--output", str(tmp_path / "out"), "--database", "fleet"]
-    cli.main(["platform", *options])
-    assert spark.table("fleet.top_trucks").isEmpty()
+def test_a_warehouse_is_built_compacted_and_asked(spark, inputs, warehouse, capsys):
+    inputs.add("truck", [{"truck_id": "a"}])
+    inputs.add("order_header", [{"truck_id": "a", "order_ts": "2025-06-30", "total": "12.34"}])
+    stored = ["--warehouse", warehouse.root]
+    cli.main(["platform", "--input", inputs.path, *stored, "--database", "fleet"])
+    assert tuples(spark.table("fleet.top_trucks"), "window_days") == [(7,), (30,), (90,)]
+    cli.main(["compact", *stored, "--database", "fleet"])
+    assert spark.table("fleet.telemetry_lake").isEmpty()
+    cli.main(["ask", "What were sales today?", "--input", inputs.path, *stored])
+    assert "12.34" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Typing payloads and writing them back. The corrupted payloads are made up for these tests."""
 
 import json
+import os
 from datetime import datetime
 from decimal import Decimal
 
@@ -88,8 +89,16 @@ def test_times(spark):
 
 
 def test_ids_that_are_no_strings_become_compact_json(spark):
-    payloads = [f'{{"TRUCK_ID": {value}}}' for value in ('" a "', "4071", "true", '[1, {"a": 2}]')]
-    assert parsed(spark, payloads, "truck_id") == [" a ", "4071", "true", '[1,{"a":2}]']
+    texts = {
+        '" a "': " a ",
+        '"[1, 2]"': "[1, 2]",
+        "4071": "4071",
+        "7.0": "7.0",
+        "true": "true",
+        '[1, {"z": 2, "a": null}]': '[1,{"z":2,"a":null}]',
+    }
+    payloads = [f'{{"TRUCK_ID": null, "truck_id": {value}}}' for value in texts]
+    assert parsed(spark, payloads, "truck_id") == list(texts.values())
 
 
 def test_strict_mode_stops_only_on_an_amount_that_is_given_but_unusable(spark):
@@ -125,12 +134,13 @@ def test_every_message_is_either_accepted_or_quarantined(spark, awkward_dir, war
     assert accepted.where(F.col("amount").isNull() | F.col("event_ts").isNull()).isEmpty()
 
 
-def test_line_files_are_loaded_as_written_and_only_once(warehouse, tmp_path):
+def test_line_files_are_loaded_as_written_once_and_at_any_age(warehouse, tmp_path):
     folder = tmp_path / "lines"
     folder.mkdir()
     (folder / "one.txt").write_text('{"a":"\\"é"}\n\n   \n\t\n cut {\n', encoding="utf-8")
     load_event_files(warehouse, str(folder))
     (folder / "two.txt").write_text(" cut {", encoding="utf-8")
+    os.utime(folder / "two.txt", (1e9, 1e9))
     expected = [("\t", 1), (" cut {", 2), ('{"a":"\\"é"}', 1)]
     assert tuples(load_event_files(warehouse, str(folder))) == expected
     assert tuples(load_event_files(warehouse, str(folder))) == expected

@@ -13,6 +13,7 @@ from curbside.sources.inputs import SchemaMismatch, read_table, require_columns,
 from curbside.sources.lake import CompactionLostRows, Lake
 from curbside.sources.versioned import VersionedTable
 from curbside.streaming.running import start
+from curbside.streaming.telemetry import SILVER_TAGS, adopt_history, copy_to_table
 from tests.support import tuples
 
 MAY, JUNE, LATE_JUNE = date(2025, 5, 1), date(2025, 6, 1), date(2025, 6, 30)
@@ -100,6 +101,15 @@ def test_a_compaction_that_loses_a_coordinate_is_not_published(inputs, warehouse
     assert warehouse.lake.read().count() == 2
 
 
+def test_silver_is_copied_once_into_a_tagged_catalog_table(spark, awkward_dir, warehouse):
+    adopt_history(warehouse, stream_table(spark, awkward_dir, "telemetry_reading"))
+    table = f"{warehouse.catalog.database}.open_copy"
+    for _ in range(2):
+        copy_to_table(warehouse, table, "parquet").awaitTermination()
+    assert tuples(spark.table(table)) == tuples(warehouse.silver.read())
+    assert warehouse.catalog.tags("open_copy") == SILVER_TAGS
+
+
 def test_a_snapshot_copies_every_value_and_a_rerun_replaces_it(spark, awkward_dir, warehouse):
     first = tuples(operational_snapshot(spark, awkward_dir, warehouse.root))
     assert tuples(operational_snapshot(spark, awkward_dir, warehouse.root)) == first
