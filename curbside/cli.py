@@ -30,6 +30,7 @@ _OPTIONS = {
     "--as-of": dict(type=date.fromisoformat, help="the reporting date"),
     "--output": dict(help="where the job keeps its tables, if it stores any"),
     "--save": dict(help="a new folder for the whole result, instead of showing its start"),
+    "--every": dict(metavar="INTERVAL", help="keep a streaming job running, as in '5 minutes'"),
     "--follow": dict(action="store_true", help="keep running once caught up"),
     "--kafka": dict(nargs=2, metavar=("SERVERS", "TOPICS"), help="take the messages from Kafka"),
     "--jdbc": dict(required=True, metavar="URL", help="the operational database"),
@@ -51,7 +52,7 @@ def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs().get(arguments.job)
     if job is None:
         raise SystemExit(f"There is no job called {arguments.job}; `curbside jobs` lists them")
-    given = {"output_dir": arguments.output, "as_of": arguments.as_of}
+    given = {"output_dir": arguments.output, "as_of": arguments.as_of, "every": arguments.every}
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
@@ -115,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = ("--warehouse", "--database")
     add("jobs", _jobs)
-    add("run", _run, "job", "--input", "--output", "--as-of", "--save")
+    add("run", _run, "job", "--input", "--output", "--as-of", "--every", "--save")
     add("platform", _platform, "--input", *stored, "--as-of", "--follow", "--kafka")
     add("snapshot", _snapshot, "--jdbc", *stored)
     add("load-lines", _load_lines, "--input", *stored)

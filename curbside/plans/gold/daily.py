@@ -1,4 +1,10 @@
-"""The three daily tables: built in full, or kept current from their feeds."""
+"""The three daily tables: built in full, or kept current from their feeds.
+
+A refresh runs until it has caught up or, given an interval as `every`, until it is stopped. The
+platform refreshes operations every five minutes, and revenue and NPS every hour.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +15,7 @@ from curbside.sources.inputs import read_table, read_tables, stream_table
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.gold import DailyTables
 from curbside.streaming.replicas import Replica
+from curbside.streaming.running import run_stages
 from curbside.streaming.telemetry import adopt_history, merge_topic
 
 
@@ -38,29 +45,29 @@ def _daily_tables(warehouse: Warehouse, data_dir: str) -> DailyTables:
 
 
 def revenue_daily_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch the revenue table up with the order changes, restating the days that they touch."""
     warehouse = Warehouse(spark, output_dir)
     replica = Replica(warehouse, ORDERS).start_from(read_table(spark, data_dir, ORDERS.table))
     changes = stream_table(spark, data_dir, ORDERS.changes)
-    _daily_tables(warehouse, data_dir).follow_orders(replica, changes).awaitTermination()
+    _daily_tables(warehouse, data_dir).follow_orders(replica, changes, every).awaitTermination()
     return warehouse.revenue_daily.read()
 
 
 def nps_daily_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch the NPS table up with the review changes, restating the days that they touch."""
     warehouse = Warehouse(spark, output_dir)
     replica = Replica(warehouse, REVIEWS).start_from(read_table(spark, data_dir, REVIEWS.table))
     changes = stream_table(spark, data_dir, REVIEWS.changes)
-    _daily_tables(warehouse, data_dir).follow_reviews(replica, changes).awaitTermination()
+    _daily_tables(warehouse, data_dir).follow_reviews(replica, changes, every).awaitTermination()
     return warehouse.nps_daily.read()
 
 
 def ops_daily_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Build the operations table from the stored readings, then catch it up with the topic."""
     warehouse = Warehouse(spark, output_dir)
@@ -68,6 +75,9 @@ def ops_daily_refresh(
     adopt_history(warehouse, stream_table(spark, data_dir, "telemetry_reading"))
     tables.follow_readings(warehouse.silver.additions()).awaitTermination()
 
-    merge_topic(warehouse, stream_table(spark, data_dir, "telemetry_message")).awaitTermination()
-    tables.follow_readings(warehouse.silver.additions()).awaitTermination()
+    run_stages(
+        partial(merge_topic, warehouse, stream_table(spark, data_dir, "telemetry_message")),
+        partial(tables.follow_readings, warehouse.silver.additions()),
+        every=every,
+    )
     return warehouse.ops_daily.read()

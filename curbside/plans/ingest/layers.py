@@ -1,4 +1,10 @@
-"""Each telemetry layer on its own, run once until it has caught up."""
+"""Each telemetry layer on its own.
+
+A job runs until it has caught up or, given an interval as `every`, until it is stopped. The
+platform runs each of these stages every minute.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +18,16 @@ from curbside.schemas import COORDINATE
 from curbside.sources.inputs import stream_table
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming import telemetry
+from curbside.streaming.running import run_stages
 
 
 def telemetry_bronze_landing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Land the topic's messages in bronze, and describe each record that bronze then holds."""
     warehouse = Warehouse(spark, output_dir)
     messages = stream_table(spark, data_dir, "telemetry_message")
-    telemetry.land_in_bronze(warehouse, messages).awaitTermination()
+    telemetry.land_in_bronze(warehouse, messages, every).awaitTermination()
     content = F.col("content")
     return from_bronze(spark.table(telemetry.publish_bronze(warehouse))).select(
         *COORDINATE,
@@ -31,23 +38,19 @@ def telemetry_bronze_landing(
     )
 
 
-def _merge_topic(warehouse: Warehouse, data_dir: str) -> None:
-    messages = stream_table(warehouse.spark, data_dir, "telemetry_message")
-    telemetry.merge_topic(warehouse, messages).awaitTermination()
-
-
 def telemetry_silver_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Merge the topic's new messages into silver, insert-only, and return all of silver."""
     warehouse = Warehouse(spark, output_dir)
     telemetry.adopt_history(warehouse, stream_table(spark, data_dir, "telemetry_reading"))
-    _merge_topic(warehouse, data_dir)
+    messages = stream_table(spark, data_dir, "telemetry_message")
+    telemetry.merge_topic(warehouse, messages, every).awaitTermination()
     return spark.table(telemetry.publish_silver(warehouse))
 
 
 def telemetry_lake_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Copy what the topic adds to silver into the lake, and return the rows the lake gained.
 
@@ -61,8 +64,9 @@ def telemetry_lake_append(
         telemetry.copy_to_lake(warehouse).awaitTermination()
         starting_point.replace(warehouse.lake.newest_load())
 
-    _merge_topic(warehouse, data_dir)
-    telemetry.copy_to_lake(warehouse).awaitTermination()
+    messages = stream_table(spark, data_dir, "telemetry_message")
+    merge = partial(telemetry.merge_topic, warehouse, messages)
+    run_stages(merge, partial(telemetry.copy_to_lake, warehouse), every=every)
     telemetry.publish_lake(warehouse)
     return warehouse.lake.loaded_after(starting_point.read().first().load_id)
 

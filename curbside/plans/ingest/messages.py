@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.payloads import event_json
+from curbside.operators.rows import filled
 from curbside.operators.skew import lookup_join
 from curbside.operators.telemetry import parse_messages, with_content, with_event_fields
 from curbside.schemas import COORDINATE, READING
@@ -45,11 +46,11 @@ def telemetry_quarantine(
     """Store the sound messages as readings and the faulty ones apart, and return the latter."""
     warehouse = Warehouse(spark, output_dir)
     messages, truck = read_tables(spark, data_dir, "telemetry_message", "truck")
-    with cached(with_fault(messages.distinct(), truck)) as judged:
+    with cached(with_fault(messages, truck)) as judged:
         accepted = judged.where(F.col("reason").isNull()).select(*READING.names)
-        faulty = judged.dropna(subset="reason").select(*COORDINATE, "reason", "payload")
-        warehouse.store("telemetry_accepted", accepted)
-        return warehouse.store("telemetry_quarantine", faulty)
+        faulty = filled(judged, "reason").select(*COORDINATE, "reason", "payload")
+        warehouse.store("telemetry_accepted", accepted.distinct())
+        return warehouse.store("telemetry_quarantine", faulty.distinct())
 
 
 def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

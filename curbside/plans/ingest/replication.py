@@ -56,21 +56,21 @@ def operational_snapshot(
     return copy_tables(Warehouse(spark, output_dir), partial(read_table, spark, data_dir))
 
 
-def _synced(warehouse: Warehouse, data_dir: str, feed: ChangeFeed) -> DataFrame:
+def _synced(warehouse: Warehouse, data_dir: str, feed: ChangeFeed, every: str | None) -> DataFrame:
     replica = Replica(warehouse, feed).start_from(read_table(warehouse.spark, data_dir, feed.table))
-    replica.follow(stream_table(warehouse.spark, data_dir, feed.changes)).awaitTermination()
+    replica.follow(stream_table(warehouse.spark, data_dir, feed.changes), every).awaitTermination()
     return replica.read()
 
 
 def order_replica_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch the order replica up with its change feed, and return it."""
-    return _synced(Warehouse(spark, output_dir), data_dir, ORDERS)
+    return _synced(Warehouse(spark, output_dir), data_dir, ORDERS, every)
 
 
 def review_replica_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch the review replica up with its change feed; a deleted review keeps its last values."""
-    return _synced(Warehouse(spark, output_dir), data_dir, REVIEWS)
+    return _synced(Warehouse(spark, output_dir), data_dir, REVIEWS, every)

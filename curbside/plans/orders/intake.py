@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from curbside.operators.ordered import first_rows
 from curbside.operators.pricing import priced_lines, with_charges
+from curbside.operators.rows import filled
 from curbside.schemas import INT, LONG, MONEY, OPERATIONAL, extended
-from curbside.session import cached, concurrently
+from curbside.session import concurrently, materialize
 from curbside.sources.appended import AppendTable
 from curbside.sources.inputs import read_table, read_tables
 from curbside.sources.warehouse import Warehouse
@@ -57,7 +58,7 @@ def first_requests(requests: DataFrame) -> DataFrame:
 def delivery_candidates(requests: DataFrame) -> DataFrame:
     """The delivery row that each request for delivery offers."""
     offered = requests.where(F.col("order_channel") == "delivery")
-    return offered.select("order_id", "request_id", "delivery_info.*").dropna(subset="delivery_id")
+    return filled(offered.select("order_id", "request_id", "delivery_info.*"), "delivery_id")
 
 
 def stored_copy(warehouse: Warehouse, data_dir: str, name: str) -> AppendTable:
@@ -80,10 +81,10 @@ def book(
     Headers go in last and mark an order as done. After a stop before that, the same orders are
     chosen again, and only their missing lines and deliveries are added.
     """
-    with cached(first_requests(valid).join(headers.read(), "order_id", "left_anti")) as chosen:
-        lines.insert_missing(priced_lines(chosen, menu), ["request_id", "line_no"])
-        deliveries.insert_missing(delivery_candidates(chosen), ["order_id"])
-        headers.append(chosen.withColumn("is_deleted", F.lit(False)))
+    chosen = materialize(first_requests(valid).join(headers.read(), "order_id", "left_anti"))
+    lines.insert_missing(priced_lines(chosen, menu), ["request_id", "line_no"])
+    deliveries.insert_missing(delivery_candidates(chosen), ["order_id"])
+    headers.append(chosen.withColumn("is_deleted", F.lit(False)))
 
 
 def order_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,11 +93,10 @@ def order_intake(spark: SparkSession, data_dir: str, output_dir: str | None = No
     requests, menu = read_tables(spark, data_dir, "order_request", "menu_item")
     copies = [partial(stored_copy, warehouse, data_dir, name) for name in _ORIGIN_COLUMNS]
     headers, lines, deliveries = concurrently(spark, *copies)
-    with cached(quote(requests, menu)) as quoted:
-        rejected = quoted.dropna(subset="reason").select(*requests.columns, "reason")
-        warehouse.store("rejected_requests", rejected)
-        book(quoted.where(F.col("reason").isNull()), menu, headers, lines, deliveries)
-    return headers.read().where(F.col("request_id").isNotNull()).drop("is_deleted", "request_id")
+    quoted = materialize(quote(requests, menu))
+    warehouse.store("rejected_requests", filled(quoted, "reason").drop(*_AMOUNTS, "lines_cnt"))
+    book(quoted.where(F.col("reason").isNull()), menu, headers, lines, deliveries)
+    return filled(headers.read(), "request_id").drop("is_deleted", "request_id")
 
 
 def admit_deliveries(

@@ -47,12 +47,12 @@ def _folder_values(folder: str) -> dict[str, str]:
     return dict(part.split("=") for part in folder.split("/"))
 
 
-def _partition(folder: str) -> str:
+def _partition(root: str, folder: str) -> str:
     values = (
         f"{column} = {'null' if value == NULL_FOLDER else _literal(value)}"
         for column, value in _folder_values(folder).items()
     )
-    return f"PARTITION ({', '.join(values)})"
+    return f"PARTITION ({', '.join(values)}) LOCATION {_literal(f'{root}/{folder}')}"
 
 
 class Catalog:
@@ -124,7 +124,7 @@ class Catalog:
             f" PARTITIONED BY ({', '.join(layout)}) LOCATION {_literal(stored.path)}"
         )
         if folders:
-            partitions = " ".join(map(_partition, folders))
+            partitions = " ".join(_partition(stored.path, folder) for folder in folders)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self.tag(table, tags)
         writes = sorted({_literal(_folder_values(folder)["write"]) for folder in folders})

@@ -49,12 +49,12 @@ def follow_truck_state(
 
 
 def stream_truck_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The fleet board: every known truck's latest value of each metric."""
     warehouse = Warehouse(spark, output_dir)
     readings = stream_table(spark, data_dir, "telemetry_reading")
-    follow_truck_state(warehouse, readings).awaitTermination()
+    follow_truck_state(warehouse, readings, every).awaitTermination()
     board = warehouse.read("truck_state").select(
         "truck_id",
         "event_type",
@@ -123,12 +123,12 @@ def follow_fridge_windows(
 
 
 def stream_fridge_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Sliding hours in which a truck's fridge was warm, which a daily mean can hide."""
     warehouse = Warehouse(spark, output_dir)
     readings = stream_table(spark, data_dir, "telemetry_reading")
-    follow_fridge_windows(warehouse, readings).awaitTermination()
+    follow_fridge_windows(warehouse, readings, every).awaitTermination()
     return warehouse.read("warm_windows").drop("day")
 
 
@@ -187,10 +187,10 @@ def follow_idle_alerts(
 
 
 def stream_idle_limit_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """One alert per known truck and day, at the moment its idling passed the daily limit."""
     warehouse = Warehouse(spark, output_dir)
     readings = stream_table(spark, data_dir, "telemetry_reading")
-    follow_idle_alerts(warehouse, readings).awaitTermination()
+    follow_idle_alerts(warehouse, readings, every).awaitTermination()
     return of_known_trucks(warehouse.read("idle_alerts"), read_table(spark, data_dir, "truck"))

@@ -1,10 +1,13 @@
 """Starting a checkpointed stream, either on an interval or once until it has caught up."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scheduled(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataStreamWriter:
     """Run a batch `every` so often or, without an interval, stop once the input is used up."""
@@ -24,4 +27,29 @@ def for_each_batch(
     every: str | None = None,
 ) -> StreamingQuery:
     """Hand each batch and its id to `apply`. After a stop, the last batch can come again."""
-    return start(stream.writeStream.foreachBatch(apply), checkpoint, every)
+
+    def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # Set on the stream's own session: what a small batch caches is sized by its data, not by
+        # a partition count that was chosen for backfills.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
+        apply(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(apply_adaptively), checkpoint, every)
+
+
+def run_stages(*stages: Callable[[str | None], StreamingQuery], every: str | None = None) -> None:
+    """Run streams that feed each other; a stage starts its stream when given the interval.
+
+    Without an interval each catches up in turn. With one, all run until any of them stops.
+    """
+    if every is None:
+        for stage in stages:
+            stage(None).awaitTermination()
+        return
+    with ExitStack() as cleanup:
+        streams = []
+        for stage in stages:
+            streams.append(stage(every))
+            cleanup.callback(streams[-1].stop)
+        while not any(stream.awaitTermination(1) for stream in streams):
+            continue

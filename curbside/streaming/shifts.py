@@ -73,7 +73,7 @@ def _extend_shifts(shifts: VersionedTable, arrived: DataFrame, batch_id: int) ->
         F.col("shift_end") >= F.col("reach_from"),
         F.col("shift_start") <= F.col("reach_to"),
     ]
-    with cached(shifts.read().join(reach, in_reach, "left_semi").unionByName(arrived)) as pieces:
+    with cached(arrived.unionByName(shifts.read().join(reach, in_reach, "left_semi"))) as pieces:
         if days := days_in(pieces, "day"):
             kept = shifts.read(days).join(reach, in_reach, "left_anti")
             shifts.replace(kept.unionByName(join_up(pieces)), days, batch_id)
@@ -88,17 +88,23 @@ def follow_shifts(
     shifts.declare(join_up(stretches(placed)).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not is_replay(shifts, batch_id):
-            with cached(join_up(stretches(batch))) as arrived:
+        if is_replay(shifts, batch_id):
+            return
+        arrived = join_up(stretches(batch))
+        if shifts.version().folders:
+            with cached(arrived):
                 _extend_shifts(shifts, arrived, batch_id)
+        else:
+            shifts.replace(arrived, position=batch_id)
 
     return for_each_batch(placed, apply, warehouse.checkpoint("truck_shifts"), every)
 
 
 def stream_truck_shifts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Every truck's shifts, with the idling and fuel of each."""
     warehouse = Warehouse(spark, output_dir)
-    follow_shifts(warehouse, stream_table(spark, data_dir, "telemetry_reading")).awaitTermination()
+    readings = stream_table(spark, data_dir, "telemetry_reading")
+    follow_shifts(warehouse, readings, every).awaitTermination()
     return warehouse.read("truck_shifts").drop("day")

@@ -70,11 +70,11 @@ def follow_review_matches(
 
 
 def stream_review_order_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Every live review, marked as verified if it follows a purchase; no customer, no text."""
     warehouse = Warehouse(spark, output_dir)
     reviews = stream_table(spark, data_dir, "review")
     orders = stream_table(spark, data_dir, "order_header")
-    follow_review_matches(warehouse, reviews, orders).awaitTermination()
+    follow_review_matches(warehouse, reviews, orders, every).awaitTermination()
     return warehouse.read("review_matches").drop("day")

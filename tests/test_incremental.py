@@ -1,5 +1,7 @@
 """Batch boundaries, arrival order, replays and stops must not change what a stream stores."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +12,9 @@ from curbside.jobs import find_jobs
 from curbside.plans.flows.platform import Platform
 from curbside.schemas import INPUTS
 from curbside.sources.catalog import Tags
+from curbside.sources.inputs import stream_table
 from curbside.statements import statement
+from curbside.streaming.running import for_each_batch, run_stages
 from tests.support import assert_same_rows, sql_rows, tuples
 
 JOBS = find_jobs()
@@ -36,14 +40,14 @@ FILE_SINK_ONLY = {"telemetry_bronze_landing"}
 
 def run_and_stop_before_the_commit(run, monkeypatch):
     """Let a batch do all its writing and then fail, so that the next run is given it again."""
-    for_each_batch = DataStreamWriter.foreachBatch
+    original = DataStreamWriter.foreachBatch
 
     def failing(writer, apply):
         def apply_and_stop(batch, batch_id):
             apply(batch, batch_id)
             raise InterruptedError("stopped for the test")
 
-        return for_each_batch(writer, apply_and_stop)
+        return original(writer, apply_and_stop)
 
     with monkeypatch.context() as patch:
         patch.setattr(DataStreamWriter, "foreachBatch", failing)
@@ -125,6 +129,17 @@ def test_a_replay_starts_where_each_partition_reached_the_time(spark, inputs, wa
     assert replay_after((0, 2, start), (0, 3, None), (1, 2, start)) == [(0, 2), (0, 3), (1, 2)]
 
 
+def test_stages_on_an_interval_all_stop_when_one_fails(spark, inputs, warehouse):
+    def stage(name, apply):
+        stream = stream_table(spark, inputs.path, "truck")
+        return partial(for_each_batch, stream, apply, warehouse.checkpoint(name))
+
+    stages = stage("sound", lambda *_: None), stage("failing", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        run_stages(*stages, every="1 second")
+    assert not spark.streams.active
+
+
 def test_the_platform_publishes_tagged_layers_and_current_views(spark, awkward_dir, warehouse):
     Platform(warehouse, awkward_dir).run_once(settings.AS_OF)
     catalog, counts = warehouse.catalog, dict(tuples(warehouse.read("layer_counts")))
