@@ -89,7 +89,7 @@ def maintenance_risk_model(
     examples = cases.where(F.col("ops_date") < held_out_from - timedelta(days=HORIZON_DAYS))
     held_out = cases.where(F.col("ops_date").between(held_out_from, held_out_to))
 
-    estimator = LogisticRegression(family="binomial", regParam=0.01, maxIter=25)
+    estimator = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
     scored = train_and_score(warehouse, "maintenance_risk", estimator, examples, held_out)
     risks = warehouse.store(
         "maintenance_risks",

@@ -19,7 +19,9 @@ from curbside.session import materialize
 from curbside.settings import SCORECARD_DAYS
 
 _LONGEST_NAME_WORDS = 6
-_LONGEST_RANKING = 99
+# The length of a ranking, as in "top 5" or "the 3 slowest trucks".
+_PLACES = r" (?:(?<=top |bottom )|(?=\d+ (?:\w+ )?trucks ))(\d{1,3}) "
+_LONGEST_RANKING = 999
 _MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
@@ -76,11 +78,15 @@ def _named_trucks(questions: DataFrame, truck: DataFrame) -> DataFrame:
     return phrases.join(known, "name").select("question_id", "truck_id").distinct()
 
 
+def _truck_subject() -> Column:
+    return F.concat(F.lit("truck "), F.col("truck_id"))
+
+
 def interpret(questions: DataFrame, truck: DataFrame, as_of: date) -> DataFrame:
     """One row per question and `subject`: a truck, the fleet, or an end of the trucks' ranking."""
     padded = F.concat(F.lit(" "), F.array_join(words(F.col("question")), " "), F.lit(" "))
     text = F.col("text")
-    places = F.regexp_extract(text, r" (?:(?<=top |bottom )|(?=\d+ (?:\w+ )?trucks ))(\d\d?) ", 1)
+    places = F.regexp_extract(text, _PLACES, 1)
     ranking = _longest_match(text, RANKING_PHRASES)
     return (
         questions.withColumn("text", padded)
@@ -96,10 +102,6 @@ def interpret(questions: DataFrame, truck: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _truck_subject() -> Column:
-    return F.concat(F.lit("truck "), F.col("truck_id"))
-
-
 def _figures(scorecard: DataFrame, asked: DataFrame) -> DataFrame:
     """Each measure and period that was asked for, for every subject, computed once."""
     periods = asked.groupBy("first_day", "last_day").agg(F.collect_set("measure").alias("measures"))
@@ -155,5 +157,6 @@ def answer_questions(
         status.alias("status"),
         model.alias("model"),
         *_FIGURE,
+        F.substring_index("subject", " ", 1).alias("subject"),
         *(F.col(f"found_{name}").alias(name) for name in found),
     )

@@ -104,9 +104,8 @@ class OffsetTable:
 
         `convert` gives rows the table's columns. It runs last, so a replay costs no parsing.
         """
-        spans = self._with_block(rows).groupBy(*_SPAN)
         bounds = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
-        with cached(spans.agg(*bounds)) as spans:
+        with cached(self._with_block(rows).groupBy(*_SPAN).agg(*bounds)) as spans:
             spans_per_block = dict(spans.groupBy("offset_block").count().collect())
             new = rows if keep_copies else rows.dropDuplicates(OFFSET_FIRST)
             if not self._table.is_new():

@@ -5,12 +5,12 @@ from datetime import datetime
 from uuid import UUID
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from curbside.schemas import MESSAGE
 from curbside.sources.inputs import SchemaMismatch
 from curbside.sources.jdbc import Database, key_ranges
-from curbside.sources.kafka import as_messages, topic_options
+from curbside.sources.kafka import read_topics, send_messages, topic_options
 from tests.support import tuples
 
 
@@ -22,16 +22,24 @@ def test_topic_options_choose_partitions_and_start():
     assert not {"subscribe", "startingOffsets"} & chosen.keys()
 
 
-def test_kafka_records_become_messages(spark):
+def test_kafka_records_become_messages(spark, monkeypatch):
     records = spark.sql(
         "SELECT binary(null) AS key, binary('é') AS value, 'feed' AS topic, 2 AS partition,"
         " 7L AS offset, timestamp_millis(1234) AS timestamp"
     )
-    messages = as_messages(records)
+    monkeypatch.setattr(DataFrameReader, "load", lambda _: records)
+    messages = read_topics(spark, topic_options("broker:9092", ["feed"]))
     assert messages.schema.simpleString() == MESSAGE.simpleString()
     assert tuples(messages) == [("feed", 2, 7, 1234, "é")]
 
 
+def test_messages_are_sent_without_a_key(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.extend(writer._df.collect()))
+    send_messages(spark.sql("SELECT 7 AS offset_no, 'text' AS message"), "broker:9092", "feed")
+    assert [record.asDict() for record in sent] == [{"value": "text"}]
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_key_ranges_share_out_every_key_once_and_evenly(spark, count):
     keys = [str(UUID(int=step << 124)) for step in range(16)]

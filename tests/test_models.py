@@ -199,7 +199,7 @@ def test_recommendations_beat_the_most_popular_items(spark, warehouse):
     assert tuple(quality_of(warehouse, "menu_recommendations")) == (hits, baseline_hits)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact(spark, warehouse, scale):
     trucks = truck_segments(spark, sample_dir(scale), warehouse.root).toPandas()
     profiles = trucks.filter(like="median")
