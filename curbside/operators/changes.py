@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.times import day_of
-from curbside.operators.skew import lookup_join
+from curbside.operators.skew import broadcast_if_small
 from curbside.schemas import OPERATIONAL
 
 
@@ -97,7 +97,7 @@ def effective_changes(replica: DataFrame, net: DataFrame, feed: ChangeFeed) -> D
     index = replica.select(
         feed.key, feed.time_column, "values_seq", "last_change_seq", F.lit(True).alias("is_held")
     )
-    held = lookup_join(index, net.select(feed.key), [feed.key], "left_semi")
+    held = index.join(broadcast_if_small(net.select(feed.key)), feed.key, "left_semi")
     new_day = _value_after(feed.time_column).cast("date")
     old_day = F.when(F.col("is_held"), day_of(feed.time_column)).otherwise(new_day)
     return (

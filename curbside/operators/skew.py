@@ -22,6 +22,11 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """For a join on unique keys, where no key can be hot and a plain shuffle is the other way."""
+    return F.broadcast(lookup) if fits_broadcast(lookup.count()) else lookup
+
+
 class SaltedRows:
     """Rows whose hot keys are cut into task-sized shards, ready for any number of joins."""
 

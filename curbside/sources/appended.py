@@ -50,7 +50,7 @@ class AppendTable:
 
     def additions(self) -> DataFrame:
         """The rows as a stream. Each consumer's checkpoint remembers what it has been given."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        return files.stream_reader(self.spark).schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows by column name. Columns that the rows lack are stored as null."""

@@ -1,13 +1,19 @@
-"""The few file operations that DataFrames don't offer, on any file system Spark can reach."""
+"""File streams and the few file operations that DataFrames lack, on any of Spark's file systems."""
 
 import posixpath
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-# By default a file stream ignores a file that arrives dated a week before the newest one.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for file streams that takes a backfill in resumable batches of a terabyte.
+
+    It also takes files of any age; by default, one dated a week before the newest is ignored.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=2**40, maxFileAge="36500d")
 
 
 def _resolve(spark: SparkSession, path: str):

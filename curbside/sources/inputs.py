@@ -28,16 +28,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream that delivers each of its files once."""
     # A pattern that matches nothing would pass for a stream that has no files yet.
     if not files.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
-    reader = spark.readStream.schema(INPUTS[name]).options(**files.ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = files.stream_reader(spark).schema(INPUTS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.functions.days import days_in
-from curbside.functions.numbers import or_zero
 from curbside.functions.times import day_of
 from curbside.operators.offsets import count_lost
 from curbside.schemas import LONG, READING, extended
@@ -40,12 +39,13 @@ class Lake:
 
     def additions(self) -> DataFrame:
         """The appended rows as a stream, which compaction does not disturb."""
-        reader = self.spark.readStream.schema(LOADED_READING).format(self.file_format)
+        reader = files.stream_reader(self.spark).schema(LOADED_READING).format(self.file_format)
         return reader.load(self.loads_path).select(*READING.names)
 
-    def newest_load(self) -> DataFrame:
-        """One row with the `load_id` of the newest load that holds rows, or 0."""
-        return self._loads().agg(or_zero(F.max("load_id")).alias("load_id"))
+    def newest_load(self, known: int = 0) -> DataFrame:
+        """One row with the `load_id` of the newest load that holds rows, at least `known`."""
+        later = self._loads().where(F.col("load_id") > known)
+        return later.agg(F.coalesce(F.max("load_id"), F.lit(known)).alias("load_id"))
 
     def loaded_after(self, load_id: int) -> DataFrame:
         return self._loads().where(F.col("load_id") > load_id).select(*READING.names)
@@ -65,7 +65,7 @@ class Lake:
         """
         self.compacted.declare(self._dated(self._loads()).schema)
         folded = self.compacted.version().position or 0
-        newest = self.newest_load().first().load_id
+        newest = self.newest_load(folded).first().load_id
         if newest <= folded:
             return
         fresh = self._dated(self._loads().where(F.col("load_id").between(folded + 1, newest)))

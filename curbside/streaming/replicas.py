@@ -15,6 +15,7 @@ from curbside.operators.changes import (
     net_changes,
     replica_rows,
 )
+from curbside.operators.skew import broadcast_if_small
 from curbside.session import cached
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.running import for_each_batch
@@ -48,7 +49,7 @@ class Replica:
             cached(effective_changes(self.table.read(), net, self.feed)) as effective,
         ):
             if days := days_in(effective.select(F.explode("days").alias("day")), "day"):
-                self.table.replace(apply_changes(self.table.read(days), effective, self.feed), days)
+                self.table.replace(self._merged(self.table.read(days), effective), days)
 
     def follow(
         self,
@@ -64,3 +65,10 @@ class Replica:
                 after_batch()
 
         return for_each_batch(changes, apply, self._checkpoint, every)
+
+    def _merged(self, rows: DataFrame, net: DataFrame) -> DataFrame:
+        """The rows after the changes. Those that a small batch leaves alone skip the join."""
+        key = self.feed.key
+        changed_keys = broadcast_if_small(net.select(key))
+        changed = apply_changes(rows.join(changed_keys, key, "left_semi"), net, self.feed)
+        return rows.join(changed_keys, key, "left_anti").unionByName(changed)
