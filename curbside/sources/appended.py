@@ -4,6 +4,7 @@ A merge looks at what is stored before it appends, so repeating it after a stop
 is still missing. A table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,11 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows by column name. Columns that the rows lack are stored as null."""
         values = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
-        conformed = rows.withColumns(values).to(self.schema)
-        conformed.write.mode("append").partitionBy(self.folder_column or []).parquet(self.path)
+        writer = rows.withColumns(values).to(self.schema).write.mode("append")
+        # By default all writes share one staging folder, and each publishes whatever lies in it,
+        # including the finished tasks of an earlier write that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.partitionBy(self.folder_column or []).parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored. Stored rows never change."""

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -67,6 +68,16 @@ def test_a_published_name_follows_the_table(spark, warehouse, table):
     assert published() == []
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, warehouse, tmp_path):
+    rows = spark.range(2)
+    table = warehouse.append_table("numbers", rows.schema)
+    finished_task = tmp_path / "warehouse/numbers/_temporary/0/task_1_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    pq.write_table(rows.toArrow(), finished_task / "part-00000.parquet")
+    table.insert_missing(rows, ["id"])
+    assert tuples(table.read()) == [(0,), (1,)]
+
+
 def load(lake, inputs, checkpoint, *readings):
     columns = ("topic", "partition_no", "offset_no", "event_ts")
     inputs.add("telemetry_reading", [dict(zip(columns, ("feed", 0, *row))) for row in readings])
