@@ -73,11 +73,8 @@ def ops_daily_refresh(
     warehouse = Warehouse(spark, output_dir)
     tables = _daily_tables(warehouse, data_dir)
     adopt_history(warehouse, stream_table(spark, data_dir, "telemetry_reading"))
-    tables.follow_readings(warehouse.silver.additions()).awaitTermination()
+    tables.follow_silver().awaitTermination()
 
-    run_stages(
-        partial(merge_topic, warehouse, stream_table(spark, data_dir, "telemetry_message")),
-        partial(tables.follow_readings, warehouse.silver.additions()),
-        every=every,
-    )
+    messages = stream_table(spark, data_dir, "telemetry_message")
+    run_stages(partial(merge_topic, warehouse, messages), tables.follow_silver, every=every)
     return warehouse.ops_daily.read()

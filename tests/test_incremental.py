@@ -36,6 +36,12 @@ FEEDS = {
     "platform_full_run": ["telemetry_message", "order_change", "review_change"],
 }
 FILE_SINK_ONLY = {"telemetry_bronze_landing"}
+LONG_IDLE = {
+    "topic": "feed",
+    "partition_no": 0,
+    "offset_no": 1,
+    "payload": '{"EVENT_TS":"2025-06-30","TRUCK_ID":"a","EVENT_TYPE":"IDLE_MIN","AMOUNT":300}',
+}
 
 
 def run_and_stop_before_the_commit(run, monkeypatch):
@@ -106,6 +112,13 @@ def test_a_truck_registered_late_brings_its_history_along(spark, inputs, warehou
     assert tuples(revenue, "truck_name", "revenue") == [("New", 10)]
 
 
+def test_two_jobs_that_share_a_warehouse_count_each_reading_once(spark, inputs, warehouse):
+    inputs.add("truck", [{"truck_id": "a"}])
+    inputs.add("telemetry_message", [LONG_IDLE])
+    for name in ("ops_daily_refresh", "telemetry_to_exceptions"):
+        assert tuples(JOBS[name](spark, inputs.path, warehouse.root), "idle_minutes") == [(300,)]
+
+
 def test_a_late_reading_joins_two_shifts_across_midnight(spark, inputs, warehouse):
     def shifts_after(*times):
         inputs.add("telemetry_reading", [{"truck_id": "a", "event_ts": time} for time in times])
@@ -160,15 +173,13 @@ def test_the_running_platform_carries_new_input_to_the_views(inputs, warehouse,
         monkeypatch.setattr(settings, interval, "1 second")
     monkeypatch.setattr(settings, "SCORECARD_INTERVAL_SECONDS", 2)
     inputs.add("truck", [{"truck_id": "a"}])
-    payload = '{"EVENT_TS":"2025-06-30","TRUCK_ID":"a","EVENT_TYPE":"IDLE_MIN","AMOUNT":300}'
     seen = []
 
     class Watched(Platform):
         def start_streams(self):
             self.streams = super().start_streams()
             inputs.add("order_change", [order("new", "2025-06-30", change_seq=1, op="I")])
-            message = dict(topic="feed", partition_no=0, offset_no=1, payload=payload)
-            inputs.add("telemetry_message", [message])
+            inputs.add("telemetry_message", [LONG_IDLE])
             return self.streams
 
         def publish(self, as_of):
