@@ -28,7 +28,7 @@ def running_total(
 ) -> DataFrame:
     """Add `running_total` of `amount` along `order` within each group, and its `group_total`.
 
-    `block` must never fall as `order` rises, and neither may be null. Each block is summed on
+    `block` must never fall as `order` rises, and no key may be null. Each block is summed on
     its own; only one row per block meets the rest of its group, to learn what came before it.
     Rows that are equal in `order` enter the total together.
     """

@@ -41,9 +41,10 @@ def from_bronze(bronze: DataFrame) -> DataFrame:
 def with_event_fields(rows: DataFrame) -> DataFrame:
     """Add the four typed fields of `content`, and `bad_amount` for one given but unusable."""
     texts = rows.withColumns({name: field_text(F.col("content"), name) for name in EVENT_FIELDS})
+    # Messages still have the text that was sent; bronze records only have the variant.
     if "payload" in rows.columns:
-        names = ("truck_id", "event_type")
-        texts = texts.withColumns({n: as_sent(F.col(n), F.col("payload"), n) for n in names})
+        for name in ("truck_id", "event_type"):
+            texts = texts.withColumn(name, as_sent(F.col(name), F.col("payload"), name))
     typed = texts.withColumns(
         {
             "event_ts": parse_time(F.col("event_ts")),
