@@ -1,12 +1,12 @@
-"""The recurring themes in what detractors write, found by latent Dirichlet allocation.
+"""The recurring themes in what detractors write, found by clustering their sentences.
 
 No review text leaves this module. A theme is described only by words that many different
 reviews use, and addresses, links and anything with a digit are removed before words are counted.
 """
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -28,7 +28,7 @@ _SENTENCE_END = r"[.!?;\n。！？]+"
 _STOP_WORD_LANGUAGES = ("english", "spanish", "french", "german")
 _MIN_REVIEWS_PER_WORD = 5
 _VOCABULARY_SIZE = 20_000
-_TERMS_PER_TOPIC = 5
+_TERMS_PER_TOPIC = 4
 
 
 def complaint_sentences(reviews: DataFrame) -> DataFrame:
@@ -53,32 +53,36 @@ def common_words(sentences: DataFrame) -> list[str]:
     return [row.word for row in top if row.word not in stop_words]
 
 
-def topic_mix(reviews: DataFrame, topics: int = 8) -> DataFrame:
-    """Each truck's share of complaint sentences on each theme; a truck's shares add up to 1."""
+def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
+    strongest = np.argsort(-centre, kind="stable")[:_TERMS_PER_TOPIC]
+    return " ".join(vocabulary[index] for index in strongest if centre[index] > 0)
+
+
+def topic_mix(reviews: DataFrame, topics: int = 12) -> DataFrame:
+    """Each truck's number and share of complaint sentences on each theme.
+
+    A sentence without any common word has no theme and is not counted.
+    """
     sentences = materialize(complaint_sentences(reviews))
     vocabulary = common_words(sentences)
     if not vocabulary:
         return no_rows(reviews.sparkSession, TOPIC_MIX)
+    common = ", ".join(f"'{word}'" for word in vocabulary)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    documents = counter.transform(sentences)
+    documents = counter.transform(sentences.where(f"exists(words, word -> word IN ({common}))"))
 
-    learner = LDA(k=topics, seed=1, maxIter=15, learningOffset=1.0, subsamplingRate=1.0)
+    learner = KMeans(k=topics, seed=1, distanceMeasure="cosine", predictionCol="topic_no")
     model = learner.fit(documents)
-    described = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
-    labels = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])
-
-    # A sentence without a common word has weight 0 on every theme.
-    weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "weight")
-    per_truck = (
+    labels = F.lit([_label(centre, vocabulary) for centre in model.clusterCenters()])
+    count = F.col("sentences_cnt")
+    return (
         model.transform(documents)
-        .select("truck_id", weights)
-        .where(F.col("weight") > 0)
         .groupBy("truck_id", "topic_no")
-        .agg(F.count("*").alias("sentences_cnt"), F.sum("weight").alias("weight"))
+        .agg(F.count("*").alias("sentences_cnt"))
+        .withColumn("topic_terms", labels[F.col("topic_no")])
+        .withColumn("topic_share", count / F.sum(count).over(Window.partitionBy("truck_id")))
+        .select(*TOPIC_MIX.names)
     )
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("truck_id"))
-    described_mix = {"topic_terms": labels[F.col("topic_no")], "topic_share": share}
-    return per_truck.withColumns(described_mix).select(*TOPIC_MIX.names)
 
 
 def review_complaint_topics(
