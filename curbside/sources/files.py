@@ -37,6 +37,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, source = _resolve(spark, path)
+    if not system.rename(source, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def data_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, less the bookkeeping entries that Spark's readers skip."""
     system, target = _resolve(spark, folder)
