@@ -25,10 +25,10 @@ from curbside.operators.skew import lookup_join
 from curbside.session import materialize
 
 _STEM_LETTERS = 5
-# A term is a feature if chance would give toxic texts that many of its uses once in e^9 times,
+# A term is a feature if chance would give toxic texts that many of its uses once in e^8 times,
 # and they hold at least this share of its uses beyond what their number explains.
-_LEAST_SURPRISE, _LEAST_PURITY = 9.0, 0.25
-_BATCH_ROWS, _STEPS, _LEARNING_RATE, _L1 = 512, 1500, 0.5, 1e-4
+_LEAST_SURPRISE, _LEAST_PURITY = 8.0, 0.25
+_BATCH_ROWS, _STEPS, _LEARNING_RATE, _L1 = 512, 1000, 0.5, 1e-6
 
 
 @dataclass(frozen=True)
@@ -96,13 +96,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def risk_gradient(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The direction in which the non-negative logistic risk rises, by each of the logits."""
-    clean_risk = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, positive).mean()
-    by_positive = -prior * _sigmoid(positive) / len(positive)
-    by_unlabelled = _sigmoid(unlabelled) / len(unlabelled)
-    if clean_risk < 0:
+    """The slope of the risk under the sigmoid loss, by each of the two kinds' logits.
+
+    While the estimated loss on clean text is negative, it is the slope that raises that loss.
+    """
+    toxic, mixed = _sigmoid(positive), _sigmoid(unlabelled)
+    by_positive = -prior * toxic * (1 - toxic) / len(toxic)
+    by_unlabelled = mixed * (1 - mixed) / len(mixed)
+    if mixed.mean() < prior * toxic.mean():
         return -by_positive, -by_unlabelled
-    return by_positive - prior * _sigmoid(-positive) / len(positive), by_unlabelled
+    return 2 * by_positive, by_unlabelled
 
 
 def fit_non_negative_pu(
