@@ -32,8 +32,8 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    reach_below: float = 4.0
-    reach_above: float = 4.0
+    reach_below: float = 1.5
+    reach_above: float = 1.5
 
 
 def text_statistics(text: Column) -> Column:
