@@ -192,7 +192,9 @@ def _ngram_counts(texts: pa.Array) -> SparseRows:
     margin, nothing = (pa.scalar(" " * n, texts.type) for n in (_LONGEST_NGRAM - 1, 0))
     points, lengths = code_points(pc.binary_join_element_wise(pc.utf8_lower(texts), margin, nothing))
     # Each text's margin is the next one's opening, so no n-gram holds characters of two texts.
+    # ASCII digits and punctuation say little of the language, and become spaces too.
     points = points.astype(np.uint32)
+    points[(points < ord("a")) | (points > ord("z")) & (points < 128)] = ord(" ")
     row_keys = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
     owners = np.repeat(row_keys[:-1], lengths)
     hashes, keys = np.ones_like(points), []
