@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from curbside.llm.curriculum import cycle_schedules, plan_curriculum
 from curbside.llm.embeddings import Search, near_duplicate_vectors
-from curbside.llm.kneser_ney import train_ngram_model
 from curbside.llm.language import identify_language, train_language_model
 from curbside.llm.learning import fold
 from curbside.llm.packing import pack_documents
@@ -66,9 +65,8 @@ def packed_sequences(
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics and verdict, under a model counted from the whole corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_quality(docs, train_ngram_model(docs))
+    """Each document's statistics and verdict, under character 5-grams of the whole corpus."""
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:

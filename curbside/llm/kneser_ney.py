@@ -64,14 +64,14 @@ class NgramModel:
 
 
 def train_ngram_model(
-    docs: DataFrame, order: int = 5, symbols: Symbols = code_points
+    docs: DataFrame, order: int = 5, symbols: Symbols = code_points, lang: Column | str = "lang"
 ) -> NgramModel:
     """Estimate a model for each `lang`, null being one, from all of `text`, null being empty."""
     if order < 1:
         raise ValueError("The order must be at least 1")
     names = [f"symbol_{place}" for place in range(order)]
     counted = (
-        docs.select("text", _language())
+        docs.select("text", _language(lang))
         .mapInArrow(
             partial(_count_ngrams, names=names, symbols=symbols),
             ", ".join(f"{name} long" for name in ("language", *names, "count")),
@@ -95,7 +95,9 @@ def train_ngram_model(
     return NgramModel(materialize(_sorted_shards(entries, size)), size, order, symbols)
 
 
-def with_log_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
+def with_log_perplexity(
+    docs: DataFrame, model: NgramModel, lang: Column | str = "lang"
+) -> DataFrame:
     """`docs` with `log_perplexity`: the mean surprise, in nats, of `text` under its `lang`.
 
     The end of the text counts as a symbol, so null and empty texts get a score too. It is null for
@@ -103,7 +105,7 @@ def with_log_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     order, symbols = model.order, model.symbols
     if model.entries > BROADCAST_ENTRIES:
-        return _score_in_blocks(docs, model)
+        return _score_in_blocks(docs, model, lang)
     shards = model.shards.toArrow().sort_by("shard")
     arrays = tuple(from_lists(shards[name])[0] for name in ("keys", "values"))
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
@@ -111,7 +113,7 @@ def with_log_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(texts: pa.Array, languages: pa.Array) -> pa.Array:
         return _log_perplexities(_ngrams(texts, languages, order, symbols), *shared.value)
 
-    return docs.withColumn("log_perplexity", text_udf(score, "double")("text", _language()))
+    return docs.withColumn("log_perplexity", text_udf(score, "double")("text", _language(lang)))
 
 
 class _Ngrams(NamedTuple):
@@ -123,8 +125,8 @@ class _Ngrams(NamedTuple):
     lengths: np.ndarray
 
 
-def _language() -> Column:
-    return F.xxhash64("lang").alias("language")
+def _language(lang: Column | str) -> Column:
+    return F.xxhash64(lang).alias("language")
 
 
 def _ngrams(texts: pa.Array, languages: pa.Array, order: int, symbols: Symbols) -> _Ngrams:
@@ -254,7 +256,7 @@ def _log_perplexities(ngrams: _Ngrams, keys: np.ndarray, values: np.ndarray) ->
     return pa.array(-means, from_pandas=True)
 
 
-def _score_in_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
+def _score_in_blocks(docs: DataFrame, model: NgramModel, lang: Column | str) -> DataFrame:
     order, symbols = model.order, model.symbols
 
     def ngrams_of(block: pa.Table) -> Iterator[_Ngrams]:
@@ -282,7 +284,7 @@ def _score_in_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
     # The input partition spreads the copies of one text, and is the same when a task is retried.
     block = F.pmod(F.xxhash64("text", F.spark_partition_id()), F.lit(count)).alias("block")
     row = F.struct("*").dropFields("log_perplexity").alias("row")
-    blocks = materialize(docs.select(row, _language(), block))
+    blocks = materialize(docs.select(row, _language(lang), block))
     entries = model.shards.select(F.inline(F.arrays_zip("keys", "values")).alias("key", "value"))
     wanted = blocks.groupBy("block").applyInArrow(wanted_keys, "asker long, key long")
     scored = blocks.select("row", F.lit(None).cast("double").alias("log_perplexity")).schema

@@ -3,6 +3,9 @@
 Text that surprises a language's n-gram model is noise or another language; text that it predicts
 too well is a template or a loop. Each language's band comes from all its documents: the quartiles
 of the logarithm of their perplexity, widened by a multiple of the distance between them.
+
+A model finds any text that it has seen familiar, noise included. So the corpus is halved by a hash
+of the text, each half gives a model, and each document is scored by that of the other half.
 """
 
 from dataclasses import dataclass
@@ -15,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import combined_hash, ranges, run_numbers, run_starts, run_sums, windows
-from curbside.llm.kneser_ney import NgramModel, with_log_perplexity
-from curbside.llm.texts import WORD, split_words, text_udf
+from curbside.llm.kneser_ney import Symbols, train_ngram_model, with_log_perplexity
+from curbside.llm.texts import WORD, code_points, split_words, text_udf
 from curbside.operators.ordered import histogram, nearest_rank, order_statistics
 from curbside.operators.skew import lookup_join
 from curbside.session import materialize
@@ -47,17 +50,22 @@ def text_statistics(text: Column) -> Column:
 
 
 def judge_quality(
-    docs: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    order: int = 5,
+    symbols: Symbols = code_points,
 ) -> DataFrame:
-    """For each row: `doc_id`, the `STATISTICS`, `base_failed`, `kept`, and perplexity with its band.
+    """For each row: `doc_id`, the `STATISTICS`, `base_failed`, `kept`, perplexity and its band.
 
     Only `doc_id`, `text` and `lang` are read. Null and empty texts fail the base rules. A null
-    `lang` has a band of its own. A band includes its ends, and one that the model cannot score is
-    judged by the base rules alone. Repeated rows are judged alike, and copies count once in a band.
+    `lang` has a band of its own, and a band includes its ends. A text whose language the other
+    half lacks is judged by the base rules alone. Repeated rows are judged alike.
     """
+    half = F.xxhash64("text") < 0
+    model = train_ngram_model(docs, order, symbols, F.struct("lang", half))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     scored = materialize(
-        with_log_perplexity(docs.select("doc_id", "text", "lang"), model)
+        with_log_perplexity(docs.select("doc_id", "text", "lang"), model, F.struct("lang", ~half))
         .withColumn("statistics", text_statistics(F.col("text")))
         .select(
             "doc_id",
