@@ -51,7 +51,7 @@ def train_toxicity_model(
 
     All rows serve as unlabelled text, of which a share `prior` is toxic. The weights of at most
     `max_terms` terms are fitted on at most `sample_rows` distinct texts of each of the two kinds.
-    A null id is never confirmed, and a null text is empty. With no confirmed text, or a prior of
+    A null id is never confirmed, and a null text is empty. With no telling term, or a prior of
     0 or 1, the model gives every text the prior as its score.
     """
     marks = materialize(confirmed.select("doc_id", F.lit(True).alias("confirmed")).distinct())
@@ -60,10 +60,11 @@ def train_toxicity_model(
         F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
     )
     positives, total = texts.agg(F.count_if("confirmed"), F.count("*")).first()
-    if not positives or not 0 < prior < 1:
+    can_learn = positives and 0 < prior < 1
+    terms = _telling_terms(texts, positives / total, prior, max_terms) if can_learn else []
+    if len(terms) == 0:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
 
-    terms = _telling_terms(texts, positives / total, prior, max_terms)
     shared = docs.sparkSession.sparkContext.broadcast(terms)
     vectorise = text_udf(lambda chunk: _features(chunk, shared.value).to_arrow(), SPARSE_ROW)
     kinds = F.when(F.col("confirmed"), F.lit([True, False])).otherwise(F.lit([False]))
