@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,13 +8,21 @@ from pyspark.sql import functions as F
 
 from curbside.session import materialize
 
+# So many edges take a few megabytes.
+REMNANT_EDGES = 200_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, label_remnant: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Label every `node` of the undirected edges (`node`, `neighbour`) with its `component`.
 
     In each pass, every node joins the one among itself and its neighbours that hashes lowest.
     That shrinks a graph of any shape by a constant factor, so a chain of n nodes takes about
     log n passes, and finished components drop out. A label is some member of its component.
+
+    The last passes are all overhead. `label_remnant` may stand in for them: it is given at most
+    `REMNANT_EDGES` contracted edges, and returns their nodes with a `leader` per component.
     """
     contractions = []
     edges = materialize(edges)
@@ -21,7 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(edges, seed))
         contractions.append(leaders)
         edges = materialize(_contract(edges, leaders))
-        if edges.isEmpty():
+        remaining = edges.count()
+        if remaining == 0:
+            break
+        if label_remnant and remaining <= REMNANT_EDGES:
+            contractions.append(label_remnant(edges))
             break
 
     labels = contractions.pop()
