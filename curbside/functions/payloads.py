@@ -15,6 +15,10 @@ _WALL_CLOCK = (
     r"(?:Z|[+-]\d\d:\d\d)?\z"
 )
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# A variant keeps a number with an exponent, or a very long one, as a double of about 15 digits.
+_LONG_AMOUNT = r'("(?:AMOUNT|amount)"\s*:\s*)(-?[\d.]{16,}(?:[eE][+-]?\d+)?)'
+# An id or type that is a number, array or object, or an escape that could hide such a key.
+_STRUCTURED_ID = r'_(?:ID|id|TYPE|type)"\s*:\s*[-\d\[{]|\\u00[4-7]'
 
 
 def json_content(payload: Column) -> Column:
@@ -66,7 +70,18 @@ def field_text(content: Column, field: str) -> Column:
 def as_sent(text: Column, payload: Column, field: str) -> Column:
     """A field's text without a variant's changes, which sorts object keys and turns 7.0 into 7."""
     sent = F.coalesce(*(F.get_json_object(payload, f"$.{key}") for key in (field.upper(), field)))
-    return F.when(text.rlike(r"\A(?:[\[{]|-?\d++\z)"), sent).otherwise(text)
+    return F.coalesce(F.when(text.rlike(r"\A(?:[\[{]|-?\d++\z)"), sent), text)
+
+
+def amount_as_sent(text: Column, payload: Column) -> Column:
+    """The amount's text with all its digits, where those that a variant lost could tip a rounding."""
+    quoted = F.try_parse_json(F.regexp_replace(payload, _LONG_AMOUNT, '$1"$2"'))
+    return F.coalesce(F.when(text.rlike(r"\.\d{3}"), field_text(quoted, "amount")), text)
+
+
+def outgrows_variant(payload: Column) -> Column:
+    """Whether typing a payload might need its text, and not only its content as a variant."""
+    return payload.rlike(f"{_LONG_AMOUNT}|{_STRUCTURED_ID}")
 
 
 def parse_time(text: Column) -> Column:

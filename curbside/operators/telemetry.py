@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.payloads import as_sent, field_text, json_content, parse_amount, parse_time
+from curbside.functions.payloads import (
+    amount_as_sent,
+    as_sent,
+    field_text,
+    json_content,
+    outgrows_variant,
+    parse_amount,
+    parse_time,
+)
 from curbside.schemas import COORDINATE, EVENT_FIELDS, MESSAGE, READING
 
 # The key in a bronze record's metadata for each transport column.
@@ -21,37 +29,44 @@ def with_content(messages: DataFrame) -> DataFrame:
 
 
 def to_bronze(messages: DataFrame) -> DataFrame:
-    """Wrap each message as schemaless content and metadata. A malformed one has no content."""
+    """Wrap each message as schemaless content and metadata. A malformed one has no content.
+
+    The rare payload that a variant would alter also keeps its text, as `sent` in the metadata.
+    """
+    payload = F.col("payload")
     metadata = F.struct(*(F.col(name).alias(key) for name, key in _METADATA_KEYS.items()))
     return messages.select(
-        json_content(F.col("payload")).alias("record_content"),
-        F.to_variant_object(metadata).alias("record_metadata"),
+        json_content(payload).alias("record_content"),
+        F.when(outgrows_variant(payload), F.to_variant_object(metadata.withField("sent", payload)))
+        .otherwise(F.to_variant_object(metadata))
+        .alias("record_metadata"),
     )
 
 
 def from_bronze(bronze: DataFrame) -> DataFrame:
-    """Unwrap bronze records into the transport columns and `content`."""
+    """Unwrap bronze records into the transport columns, `content`, and `payload` if it was kept."""
     transport = [
         F.variant_get("record_metadata", f"$.{key}", MESSAGE[name].dataType.simpleString())
         for name, key in _METADATA_KEYS.items()
     ]
-    return bronze.select(*transport, "record_content").toDF(*_METADATA_KEYS, "content")
+    sent = F.variant_get("record_metadata", "$.sent", "string")
+    unwrapped = bronze.select(*transport, "record_content", sent)
+    return unwrapped.toDF(*_METADATA_KEYS, "content", "payload")
 
 
 def with_event_fields(rows: DataFrame) -> DataFrame:
     """Add the four typed fields of `content`, and `bad_amount` for one given but unusable."""
     texts = rows.withColumns({name: field_text(F.col("content"), name) for name in EVENT_FIELDS})
-    # Messages still have the text that was sent; bronze records only have the variant.
-    if "payload" in rows.columns:
-        for name in ("truck_id", "event_type"):
-            texts = texts.withColumn(name, as_sent(F.col(name), F.col("payload"), name))
+    payload = F.col("payload")
     typed = texts.withColumns(
         {
             "event_ts": parse_time(F.col("event_ts")),
-            "amount": parse_amount(F.col("amount")),
+            "truck_id": as_sent(F.col("truck_id"), payload, "truck_id"),
+            "event_type": as_sent(F.col("event_type"), payload, "event_type"),
+            "amount": amount_as_sent(F.col("amount"), payload),
             "has_amount": F.col("amount").isNotNull(),
         }
-    )
+    ).withColumn("amount", parse_amount(F.col("amount")))
     return typed.withColumn("bad_amount", F.col("has_amount") & F.col("amount").isNull())
 
 
