@@ -4,84 +4,75 @@ No review text leaves this module. A theme is described only by words that many
 reviews use, and addresses, links and anything with a digit are removed before words are counted.
 """
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from curbside.functions.ratings import is_detractor
 from curbside.functions.text import words
+from curbside.operators.ordered import first_rows
 from curbside.operators.rows import live_rows, with_truck_name
-from curbside.schemas import INT, LONG, TEXT, columns
-from curbside.session import materialize, no_rows
+from curbside.session import materialize
 from curbside.sources.inputs import read_tables
 from curbside.sources.warehouse import Warehouse
 
-TOPIC_MIX = columns(
-    truck_id=TEXT, topic_no=INT, topic_terms=TEXT, sentences_cnt=LONG, topic_share=DoubleType()
-)
+# The theme of sentences that have nothing but stop words.
+NO_THEME = -1
 
 _CONTACT_DETAIL = r"(?<!\S)\S*(?:[@\d]|://|www\.)\S*"
 _SENTENCE_END = r"[.!?;\n。！？]+"
 _STOP_WORD_LANGUAGES = ("english", "spanish", "french", "german")
 _MIN_REVIEWS_PER_WORD = 5
-_VOCABULARY_SIZE = 20_000
+_HASHED_FEATURES = 2**14
 _TERMS_PER_TOPIC = 4
 
 
 def complaint_sentences(reviews: DataFrame) -> DataFrame:
-    """The `words` of each sentence of each live detractor. A sentence tends to have one theme."""
+    """The meaningful `terms` of each sentence of each live detractor; a sentence has one theme."""
     text = F.regexp_replace("review_text", _CONTACT_DETAIL, " ")
     sentences = live_rows(reviews).where(is_detractor())
     sentences = sentences.withColumn("sentence", F.explode(F.split(text, _SENTENCE_END)))
     worded = sentences.select("review_id", "truck_id", words(F.col("sentence")).alias("words"))
-    return worded.where(F.size("words") > 0).distinct()
-
-
-def common_words(sentences: DataFrame) -> list[str]:
-    """The most widely used words that carry meaning, each used by enough reviews to be safe."""
-    stop_words = {
-        word
-        for language in _STOP_WORD_LANGUAGES
-        for word in StopWordsRemover.loadDefaultStopWords(language)
-    }
-    uses = sentences.select("review_id", F.explode("words").alias("word")).distinct()
-    shared = uses.groupBy("word").count().where(F.col("count") >= _MIN_REVIEWS_PER_WORD)
-    top = shared.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()
-    return [row.word for row in top if row.word not in stop_words]
+    lists = map(StopWordsRemover.loadDefaultStopWords, _STOP_WORD_LANGUAGES)
+    stop_words = F.split(F.lit(" ".join(word for listed in lists for word in listed)), " ")
+    terms = F.sort_array(F.array_except("words", stop_words)).alias("terms")
+    return worded.where(F.size("words") > 0).select("review_id", "truck_id", terms)
+
+
+def _with_themes(sentences: DataFrame, topics: int) -> DataFrame:
+    """Every sentence with its `topic_no`. Words are hashed, so there is no vocabulary to outgrow."""
+    has_terms = F.size("terms") > 0
+    themeless = sentences.where(~has_terms).withColumn("topic_no", F.lit(NO_THEME))
+    hasher = HashingTF(numFeatures=_HASHED_FEATURES, binary=True, inputCol="terms")
+    documents = hasher.setOutputCol("features").transform(sentences.where(has_terms))
+    if documents.isEmpty():
+        return themeless
+    learner = KMeans(k=topics, seed=1, distanceMeasure="cosine", predictionCol="topic_no")
+    return learner.fit(documents).transform(documents).drop("features").unionByName(themeless)
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    strongest = np.argsort(-centre, kind="stable")[:_TERMS_PER_TOPIC]
-    return " ".join(vocabulary[index] for index in strongest if centre[index] > 0)
+def _labels(themed: DataFrame) -> DataFrame:
+    """Each theme's `topic_terms`: its commonest words, of those that enough of its reviews use."""
+    uses = themed.select("topic_no", "review_id", F.explode("terms").alias("term")).distinct()
+    shared = uses.groupBy("topic_no", "term").count().where(F.col("count") >= _MIN_REVIEWS_PER_WORD)
+    leading = first_rows(shared, ["topic_no"], [F.desc("count"), "term"], _TERMS_PER_TOPIC, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy("topic_no").agg(F.array_join(in_order, " ").alias("topic_terms"))
 
 
 def topic_mix(reviews: DataFrame, topics: int = 12) -> DataFrame:
-    """Each truck's number and share of complaint sentences on each theme.
-
-    A sentence without any common word has no theme and is not counted.
-    """
-    sentences = materialize(complaint_sentences(reviews))
-    vocabulary = common_words(sentences)
-    if not vocabulary:
-        return no_rows(reviews.sparkSession, TOPIC_MIX)
-    common = ", ".join(f"'{word}'" for word in vocabulary)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    documents = counter.transform(sentences.where(f"exists(words, word -> word IN ({common}))"))
-
-    learner = KMeans(k=topics, seed=1, distanceMeasure="cosine", predictionCol="topic_no")
-    model = learner.fit(documents)
-    labels = F.lit([_label(centre, vocabulary) for centre in model.clusterCenters()])
+    """Each truck's number and share of complaint sentences on each theme. Every sentence counts."""
+    themed = materialize(_with_themes(materialize(complaint_sentences(reviews)), topics))
     count = F.col("sentences_cnt")
     return (
-        model.transform(documents)
-        .groupBy("truck_id", "topic_no")
+        themed.groupBy("truck_id", "topic_no")
         .agg(F.count("*").alias("sentences_cnt"))
-        .withColumn("topic_terms", labels[F.col("topic_no")])
+        # There is one label per theme.
+        .join(F.broadcast(_labels(themed)), "topic_no", "left")
+        .fillna({"topic_terms": ""})
         .withColumn("topic_share", count / F.sum(count).over(Window.partitionBy("truck_id")))
-        .select(*TOPIC_MIX.names)
+        .select("truck_id", "topic_no", "topic_terms", "sentences_cnt", "topic_share")
     )
 
 

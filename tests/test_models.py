@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -255,6 +256,17 @@ def test_distinct_complaints_become_distinct_themes_without_contact_details(spar
     assert not mix.topic_terms.str.contains("someone|example|555|zorblat").any()
 
 
+def test_every_complaint_is_counted_however_many_words_there_are(spark):
+    coined = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=4)][:24_000]
+    rows = [
+        dict(review_id=str(at), truck_id="rare", rating=1, review_text=" ".join(coined[at::600]))
+        for at in range(600)
+    ]
+    rows.append(dict(review_id="plain", truck_id="terse", rating=1, review_text="No. No!"))
+    mix = topic_mix(frame(spark, "review", rows), topics=2)
+    assert tuples(mix.groupBy("truck_id").sum("sentences_cnt")) == [("rare", 600), ("terse", 2)]
+
+
 def test_each_trucks_theme_shares_add_up(spark, data_dir):
     mix = review_complaint_topics(spark, data_dir).toPandas()
     assert len(mix) and np.allclose(mix.groupby("truck_id").topic_share.sum(), 1)
