@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A state is the score, the alarms so far, and the steps since the last alarm.
 _FRESH = (0, 0, 0)
+_STRETCH = 32
 
 
 def _run(steps: Sequence[int], state: Sequence[int], limit: int) -> tuple[list[tuple], tuple]:
@@ -43,20 +44,25 @@ def _run(steps: Sequence[int], state: Sequence[int], limit: int) -> tuple[list[t
     return alarms, (score, number, since)
 
 
-def _run_all(steps: Sequence[int], states: np.ndarray, limit: int) -> None:
-    """Advance many states, the columns of `states`. Once their scores meet, one run serves all."""
+def _run_all(steps: np.ndarray, states: np.ndarray, limit: int) -> None:
+    """Advance many states, the columns of `states`, a stretch of steps at a time.
+
+    A score that meets neither bound within a stretch just moves along. The others are run once
+    for each distinct score, and once all scores have met, one run serves for the rest.
+    """
     score, number, since = states
-    for index, step in enumerate(steps):
-        if score.min() == score.max():
-            _, (last_score, alarms, quiet) = _run(steps[index:], (int(score[0]), 0, 0), limit)
-            score[:], since[:] = last_score, quiet if alarms else since + quiet
-            number += alarms
-            return
-        np.maximum(score + step, 0, out=score)
-        since += 1
-        alarmed = score > limit
-        number += alarmed
-        score[alarmed] = since[alarmed] = 0
+    while len(steps):
+        length = len(steps) if score.min() == score.max() else _STRETCH
+        stretch, steps = steps[:length], steps[length:]
+        path = np.cumsum(stretch)
+        meets_bound = (score + path.min() < 0) | (score + path.max() > limit)
+        openings, which = np.unique(score[meets_bound], return_inverse=True)
+        score += path[-1]
+        since += len(stretch)
+        ends = [_run(stretch.tolist(), (opening, 0, 0), limit)[1] for opening in openings.tolist()]
+        score[meets_bound], alarms, quiet = np.array(ends, np.int64).reshape(-1, 3)[which].T
+        number[meets_bound] += alarms
+        since[meets_bound] = np.where(alarms > 0, quiet, since[meets_bound])
 
 
 def _series(batch: pa.RecordBatch) -> list[tuple[int, int]]:
@@ -73,7 +79,7 @@ def _summarise(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Rec
         if last is None or tail["key"][0] != last["key"][0]:
             states = np.zeros((3, limit + 1), np.int64)
             states[0] = np.arange(limit + 1)
-        _run_all(tail["step"].to_numpy().tolist(), states, limit)
+        _run_all(tail["step"].to_numpy(), states, limit)
         last = tail.slice(0, 1)
     if last is not None:
         outcomes = pa.array([zlib.compress(states.tobytes())])

@@ -61,4 +61,4 @@ def drift_alarms(readings: DataFrame, slices: int | None = None) -> DataFrame:
 def fridge_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms for fridges that drift warm, raised before any daily mean breaches its limit."""
     readings, truck = read_tables(spark, data_dir, "telemetry_reading", "truck")
-    return lookup_join(drift_alarms(readings), truck.select("truck_id"), ["truck_id"], "left_semi")
+    return drift_alarms(lookup_join(readings, truck.select("truck_id"), ["truck_id"], "left_semi"))
