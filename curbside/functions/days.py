@@ -9,21 +9,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The name of the day, and of the month, on which rows without a time fall.
+# The name of the day on which rows without a time fall.
 NO_DAY = "undated"
-_MONTH_LENGTH = len("2000-01")
 
 
 def day_name(day_column: str) -> Column:
     return F.coalesce(F.col(day_column).cast("string"), F.lit(NO_DAY))
 
 
-def month_name(day_column: str) -> Column:
-    return F.substring(day_name(day_column), 1, _MONTH_LENGTH)
-
-
-def month_of_day(day: str) -> str:
-    return day[:_MONTH_LENGTH]
+def day_of_folder(folder: str) -> str:
+    """The value in the name of one of Spark's partition folders."""
+    return folder.partition("=")[2].replace("__HIVE_DEFAULT_PARTITION__", NO_DAY)
 
 
 def days_in(rows: DataFrame, day_column: str) -> set[str]:

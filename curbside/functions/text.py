@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_literal(text: str) -> str:
+    """A text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def words(text: Column) -> Column:
     """The lower-case words of a text in any script. An emoji is a word of its own."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)

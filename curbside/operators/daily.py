@@ -14,6 +14,9 @@ from curbside.functions.times import day_of
 from curbside.settings import FRIDGE, FUEL, IDLE, MAINTENANCE, SPEED
 
 OPS_METRICS = ["avg_speed_kmh", "idle_minutes", "fuel_gallons", "avg_fridge_temp_c", "maint_cost"]
+REVENUE_MEASURES = ["orders_cnt", "revenue", "avg_order_value"]
+_REVIEW_CLASSES = ["promoters_cnt", "passives_cnt", "detractors_cnt"]
+NPS_MEASURES = ["reviews_cnt", *_REVIEW_CLASSES, "nps_score", "avg_rating_1_10"]
 
 
 def revenue_by_day(orders: DataFrame) -> DataFrame:
@@ -42,18 +45,18 @@ def ops_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def ops_from_totals(totals: DataFrame) -> DataFrame:
+def with_ops_means(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "avg_speed_kmh": ratio(F.col("speed_sum"), F.col("speed_cnt")),
             "avg_fridge_temp_c": ratio(F.col("fridge_sum"), F.col("fridge_cnt")),
         }
-    ).select("ops_date", "truck_id", *OPS_METRICS)
+    )
 
 
 def ops_by_day(readings: DataFrame) -> DataFrame:
     """The five operations metrics. Without readings of its type a mean is null and a sum is 0."""
-    return ops_from_totals(ops_totals(readings))
+    return with_ops_means(ops_totals(readings)).select("ops_date", "truck_id", *OPS_METRICS)
 
 
 def nps_by_day(reviews: DataFrame) -> DataFrame:

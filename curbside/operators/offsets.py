@@ -4,23 +4,44 @@ Offsets are dense and files hold neighbouring ones, so 64 coordinates become one
 shuffle. That makes it cheap to ask which coordinates are present or lost.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.text import sql_literal
 from curbside.schemas import PARTITION
 
 WORD = ["word_no", *PARTITION]
 WORD_SIZE = 64
+LAST_OFFSET = 2**63 - 1
+LISTED_SPANS = 100
 
 
 def with_word_no(rows: DataFrame) -> DataFrame:
     return rows.withColumn("word_no", F.shiftright("offset_no", 6))
 
 
-def offset_words(rows: DataFrame) -> DataFrame:
-    """For each word of 64 offsets that has any, the mask of those `present`."""
+def offset_words(rows: DataFrame, **more: Column) -> DataFrame:
+    """For each word of 64 offsets that has any, the mask of those `present`, and `more` totals."""
     present = F.expr("bit_or(shiftleft(1L, int(offset_no & 63)))")
-    return with_word_no(rows).groupBy(*WORD).agg(present.alias("present"))
+    totals = (total.alias(name) for name, total in more.items())
+    return with_word_no(rows).groupBy(*WORD).agg(present.alias("present"), *totals)
+
+
+def near_spans(spans: DataFrame) -> Column:
+    """A literal filter, for Parquet to skip by, that passes all offsets from `first` to `last`.
+
+    It names each span's partition and bounds or, for very many spans, only their outer bounds.
+    """
+    listed = spans.select(*PARTITION, "first", "last").limit(LISTED_SPANS + 1).collect()
+    if len(listed) > LISTED_SPANS:
+        return F.col("offset_no").between(*spans.agg(F.min("first"), F.max("last")).first())
+    tests = (
+        f"topic = {sql_literal(topic)} AND partition_no = {number}"
+        f" AND offset_no >= {first} AND offset_no <= {last}"
+        for topic, number, first, last in listed
+        if None not in (topic, number, first)
+    )
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def count_lost(before: DataFrame, after: DataFrame) -> int:

@@ -23,6 +23,17 @@ def first_rows(
     return rows.withColumn(position, numbered).where(F.col(position) <= count)
 
 
+def first_distinct_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, position: str
+) -> DataFrame:
+    """Like `first_rows`, counting copies once. Rows that tie in `order` must be copies.
+
+    The copies are dropped last, so that the groups are still trimmed before any shuffle.
+    """
+    ranked = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(position, ranked).where(F.col(position) <= count).distinct()
+
+
 def running_total(
     rows: DataFrame, group: Sequence[str], order: str, block: Column, amount: str
 ) -> DataFrame:

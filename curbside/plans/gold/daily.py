@@ -9,35 +9,42 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.changes import ORDERS, REVIEWS
-from curbside.operators.daily import nps_by_day, ops_by_day, revenue_by_day
-from curbside.operators.rows import with_truck_name
+from curbside.operators.daily import nps_by_day, ops_totals, revenue_by_day, with_ops_means
+from curbside.session import concurrently
+from curbside.sources.gold import DailyTable
 from curbside.sources.inputs import read_table, read_tables, stream_table
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.gold import DailyTables
 from curbside.streaming.replicas import Replica
 from curbside.streaming.running import run_stages
-from curbside.streaming.telemetry import adopt_history, merge_topic
+from curbside.streaming.telemetry import adopt_history, copy_to_lake, merge_topic
+
+
+def _rebuilt(table: DailyTable, figures: DataFrame, truck: DataFrame) -> DataFrame:
+    writes = partial(table.figures.replace, figures), partial(table.trucks.copy, truck)
+    concurrently(figures.sparkSession, *writes)
+    return table.read()
 
 
 def revenue_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table of orders, revenue and average order value per known truck and day."""
     orders, truck = read_tables(spark, data_dir, "order_header", "truck")
-    rows = with_truck_name(revenue_by_day(orders), truck)
-    return Warehouse(spark, output_dir).revenue_daily.replace(rows).read()
+    return _rebuilt(Warehouse(spark, output_dir).revenue_daily, revenue_by_day(orders), truck)
 
 
 def ops_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table of speed, idling, fuel, fridge and maintenance per known truck and day."""
     readings, truck = read_tables(spark, data_dir, "telemetry_reading", "truck")
-    rows = with_truck_name(ops_by_day(readings), truck)
-    return Warehouse(spark, output_dir).ops_daily.replace(rows).read()
+    table = Warehouse(spark, output_dir).ops_daily
+    if table.figures.version().position is not None:
+        raise ValueError(f"A stream is adding to {table.figures.path}; rebuild into another folder")
+    return _rebuilt(table, with_ops_means(ops_totals(readings)), truck)
 
 
 def nps_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table of review classes, NPS and mean rating per known truck and day."""
     reviews, truck = read_tables(spark, data_dir, "review", "truck")
-    rows = with_truck_name(nps_by_day(reviews), truck)
-    return Warehouse(spark, output_dir).nps_daily.replace(rows).read()
+    return _rebuilt(Warehouse(spark, output_dir).nps_daily, nps_by_day(reviews), truck)
 
 
 def _daily_tables(warehouse: Warehouse, data_dir: str) -> DailyTables:
@@ -49,7 +56,7 @@ def revenue_daily_refresh(
 ) -> DataFrame:
     """Catch the revenue table up with the order changes, restating the days that they touch."""
     warehouse = Warehouse(spark, output_dir)
-    replica = Replica(warehouse, ORDERS).start_from(read_table(spark, data_dir, ORDERS.table))
+    replica = Replica(warehouse, ORDERS).start(read_table(spark, data_dir, ORDERS.table))
     changes = stream_table(spark, data_dir, ORDERS.changes)
     _daily_tables(warehouse, data_dir).follow_orders(replica, changes, every).awaitTermination()
     return warehouse.revenue_daily.read()
@@ -60,7 +67,7 @@ def nps_daily_refresh(
 ) -> DataFrame:
     """Catch the NPS table up with the review changes, restating the days that they touch."""
     warehouse = Warehouse(spark, output_dir)
-    replica = Replica(warehouse, REVIEWS).start_from(read_table(spark, data_dir, REVIEWS.table))
+    replica = Replica(warehouse, REVIEWS).start(read_table(spark, data_dir, REVIEWS.table))
     changes = stream_table(spark, data_dir, REVIEWS.changes)
     _daily_tables(warehouse, data_dir).follow_reviews(replica, changes, every).awaitTermination()
     return warehouse.nps_daily.read()
@@ -73,8 +80,9 @@ def ops_daily_refresh(
     warehouse = Warehouse(spark, output_dir)
     tables = _daily_tables(warehouse, data_dir)
     adopt_history(warehouse, stream_table(spark, data_dir, "telemetry_reading"))
-    tables.follow_silver().awaitTermination()
+    onward = partial(copy_to_lake, warehouse), tables.follow_lake
+    run_stages(*onward)
 
     messages = stream_table(spark, data_dir, "telemetry_message")
-    run_stages(partial(merge_topic, warehouse, messages), tables.follow_silver, every=every)
+    run_stages(partial(merge_topic, warehouse, messages), *onward, every=every)
     return warehouse.ops_daily.read()

@@ -62,7 +62,8 @@ def telemetry_lake_append(
         stored = stream_table(spark, data_dir, "telemetry_reading")
         telemetry.adopt_history(warehouse, stored, keep_copies=True)
         telemetry.copy_to_lake(warehouse).awaitTermination()
-        starting_point.replace(warehouse.lake.newest_load())
+        newest = F.lit(warehouse.lake.newest_load()).alias("load_id")
+        starting_point.replace(spark.range(1).select(newest))
 
     messages = stream_table(spark, data_dir, "telemetry_message")
     merge = partial(telemetry.merge_topic, warehouse, messages)

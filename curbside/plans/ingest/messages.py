@@ -10,15 +10,17 @@ from curbside.operators.telemetry import parse_messages, with_content, with_even
 from curbside.schemas import COORDINATE, READING
 from curbside.session import cached
 from curbside.settings import METRICS
-from curbside.sources.inputs import read_table, read_tables
-from curbside.sources.lines import append_lines, stream_lines
+from curbside.sources.inputs import read_table, read_tables, stream_table
+from curbside.sources.lines import stream_lines
+from curbside.sources.merged import OffsetTable
+from curbside.sources.topics import BrokerTopic
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.running import start
+from curbside.streaming.running import for_each_batch, start
 
 
 def telemetry_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One typed reading per message on the topic. `strict` stops at an unusable amount."""
-    return parse_messages(read_table(spark, data_dir, "telemetry_message").distinct(), strict)
+    return parse_messages(read_table(spark, data_dir, "telemetry_message"), strict).distinct()
 
 
 def with_fault(messages: DataFrame, truck: DataFrame) -> DataFrame:
@@ -53,14 +55,33 @@ def telemetry_quarantine(
         return warehouse.store("telemetry_quarantine", faulty.distinct())
 
 
-def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each distinct reading as a JSON line in the trucks' format, and return the messages."""
-    readings = read_table(spark, data_dir, "telemetry_reading").distinct()
-    messages = readings.select(*COORDINATE, event_json().alias("message"))
+def publish_events(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: BrokerTopic | None = None,
+) -> DataFrame:
+    """Send each distinct reading once as JSON in the trucks' format, and return the messages.
+
+    They go to `topic` or, without one, as lines to the folder `topic`. A rerun sends only readings
+    that are new. To a broker, a batch that was stopped midway is sent again.
+    """
     warehouse = Warehouse(spark, output_dir)
-    outbox = warehouse.store("published_events", messages)
-    append_lines(outbox, "message", warehouse.path("topic"))
-    return outbox
+    readings = stream_table(spark, data_dir, "telemetry_reading")
+
+    def as_messages(rows: DataFrame) -> DataFrame:
+        return rows.select(*COORDINATE, event_json().alias("message"))
+
+    outbox = OffsetTable(spark, warehouse.path("published_events"), as_messages(readings).schema)
+    filling, sending = warehouse.checkpoint("outbox"), warehouse.checkpoint("sent_events")
+    for_each_batch(readings, lambda new, _: outbox.merge(new, as_messages), filling).awaitTermination()
+    unsent = outbox.additions().select("message")
+    if topic:
+        for_each_batch(unsent, lambda batch, _: topic.send(batch), sending).awaitTermination()
+    else:
+        lines = unsent.writeStream.format("text").option("path", warehouse.path("topic"))
+        start(lines, sending).awaitTermination()
+    return outbox.read()
 
 
 def load_event_files(warehouse: Warehouse, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Replicas of the operational tables: the first full copy, and the change feeds after it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators.changes import ORDERS, REVIEWS, ChangeFeed
@@ -19,14 +19,38 @@ class IncompleteCopy(RuntimeError):
     """A replica was written with another number of rows than its source has."""
 
 
-def _copy_table(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
+def take_snapshot(
+    warehouse: Warehouse, name: str, source: DataFrame, cut: int | None = None
+) -> DataFrame:
+    """Store a full copy of a table, with `cut`: the last change of its feed that the copy holds.
+
+    The source is counted in the very read that copies it, since it may change at any time.
+    """
+    seen = Observation()
+
     def require_every_row(written: DataFrame) -> None:
-        if (copied := written.count()) != (expected := source.count()):
+        if (copied := written.count()) != (expected := seen.get["rows"]):
             raise IncompleteCopy(f"{name}: copied {copied} of {expected} rows")
 
     if "is_deleted" not in source.columns:
         source = source.withColumn("is_deleted", F.lit(False))
-    return warehouse.table(f"snapshot/{name}").replace(source, check=require_every_row).read()
+    counted = source.observe(seen, F.count("*").alias("rows"))
+    return warehouse.snapshot(name).replace(counted, position=cut, check=require_every_row).read()
+
+
+def bootstrap_replica(
+    warehouse: Warehouse, feed: ChangeFeed, source: DataFrame, cut: int | None, changes: DataFrame
+) -> DataFrame:
+    """Snapshot a source, start its replica from that, and apply the changes above the cut.
+
+    A rerun keeps the snapshot it has. Returns the replica, with `in_snapshot` for each row.
+    """
+    replica = Replica(warehouse, feed)
+    if not replica.snapshot.exists():
+        take_snapshot(warehouse, feed.table, source, cut)
+    replica.start().follow(changes).awaitTermination()
+    held = replica.snapshot.read().select(feed.key, F.lit(True).alias("in_snapshot"))
+    return replica.read().join(held, feed.key, "left").fillna({"in_snapshot": False})
 
 
 def _describe(name: str, replica: DataFrame) -> DataFrame:
@@ -42,9 +66,16 @@ def _describe(name: str, replica: DataFrame) -> DataFrame:
     )
 
 
-def copy_tables(warehouse: Warehouse, read_source: Callable[[str], DataFrame]) -> DataFrame:
-    """Replace the full copy of every operational table, and describe each as read back."""
-    copies = [partial(_copy_table, warehouse, name, read_source(name)) for name in OPERATIONAL]
+def copy_tables(
+    warehouse: Warehouse,
+    read_source: Callable[[str], DataFrame],
+    cuts: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Replace the snapshot of every operational table, and describe each as read back."""
+    copies = [
+        partial(take_snapshot, warehouse, name, read_source(name), (cuts or {}).get(name))
+        for name in OPERATIONAL
+    ]
     return stacked(map(_describe, OPERATIONAL, concurrently(warehouse.spark, *copies)))
 
 
@@ -57,7 +88,7 @@ def operational_snapshot(
 
 
 def _synced(warehouse: Warehouse, data_dir: str, feed: ChangeFeed, every: str | None) -> DataFrame:
-    replica = Replica(warehouse, feed).start_from(read_table(warehouse.spark, data_dir, feed.table))
+    replica = Replica(warehouse, feed).start(read_table(warehouse.spark, data_dir, feed.table))
     replica.follow(stream_table(warehouse.spark, data_dir, feed.changes), every).awaitTermination()
     return replica.read()
 

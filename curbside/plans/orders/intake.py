@@ -11,8 +11,10 @@ from curbside.operators.rows import filled
 from curbside.schemas import INT, LONG, MONEY, OPERATIONAL, extended
 from curbside.session import concurrently, materialize
 from curbside.sources.appended import AppendTable
-from curbside.sources.inputs import read_table, read_tables
+from curbside.sources.inputs import read_table, read_tables, stream_table
+from curbside.sources.jdbc import Database
 from curbside.sources.warehouse import Warehouse
+from curbside.streaming.running import for_each_batch
 
 _AMOUNTS = ["subtotal", "tax", "tip", "total"]
 
@@ -62,13 +64,30 @@ def delivery_candidates(requests: DataFrame) -> DataFrame:
 
 
 def stored_copy(warehouse: Warehouse, data_dir: str, name: str) -> AppendTable:
-    """The warehouse's copy of an operational table, topped up with any rows that it lacks."""
+    """The warehouse's copy of an operational table, topped up from the files that are new."""
     schema = extended(OPERATIONAL[name], **_ORIGIN_COLUMNS[name])
     copy = warehouse.append_table(f"booked/{name}", schema)
-    copy.insert_missing(read_table(warehouse.spark, data_dir, name), schema.names[:1])
+    for_each_batch(
+        stream_table(warehouse.spark, data_dir, name),
+        lambda batch, _: copy.insert_missing(batch, schema.names[:1]),
+        warehouse.checkpoint(f"booked_{name}"),
+    ).awaitTermination()
     return copy
 
 
+def write_back(warehouse: Warehouse, name: str, copy: AppendTable, database: Database) -> None:
+    """Insert the rows booked since the last time into the operational table of that name.
+
+    A batch that was stopped midway comes again, and the table's key must refuse its repeats.
+    """
+    booked = filled(copy.additions(), "request_id").select(*OPERATIONAL[name].names)
+    for_each_batch(
+        booked.drop("is_deleted"),
+        lambda batch, _: database.append(batch, name),
+        warehouse.checkpoint(f"written_back_{name}"),
+    ).awaitTermination()
+
+
 def book(
     valid: DataFrame,
     menu: DataFrame,
@@ -81,14 +100,22 @@ def book(
     Headers go in last and mark an order as done. After a stop before that, the same orders are
     chosen again, and only their missing lines and deliveries are added.
     """
-    chosen = materialize(first_requests(valid).join(headers.read(), "order_id", "left_anti"))
+    chosen = materialize(first_requests(headers.missing(valid, ["order_id"])))
     lines.insert_missing(priced_lines(chosen, menu), ["request_id", "line_no"])
     deliveries.insert_missing(delivery_candidates(chosen), ["order_id"])
     headers.append(chosen.withColumn("is_deleted", F.lit(False)))
 
 
-def order_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Book the valid requests, set the others aside, and return the headers booked so far."""
+def order_intake(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Book the valid requests, set the others aside, and return the headers booked so far.
+
+    Given the operational `database`, the new headers, lines and deliveries are added there too.
+    """
     warehouse = Warehouse(spark, output_dir)
     requests, menu = read_tables(spark, data_dir, "order_request", "menu_item")
     copies = [partial(stored_copy, warehouse, data_dir, name) for name in _ORIGIN_COLUMNS]
@@ -96,6 +123,9 @@ def order_intake(spark: SparkSession, data_dir: str, output_dir: str | None = No
     quoted = materialize(quote(requests, menu))
     warehouse.store("rejected_requests", filled(quoted, "reason").drop(*_AMOUNTS, "lines_cnt"))
     book(quoted.where(F.col("reason").isNull()), menu, headers, lines, deliveries)
+    if database:
+        for name, copy in zip(_ORIGIN_COLUMNS, (headers, lines, deliveries)):
+            write_back(warehouse, name, copy, database)
     return filled(headers.read(), "request_id").drop("is_deleted", "request_id")
 
 

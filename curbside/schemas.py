@@ -6,6 +6,7 @@ TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 FLAG = T.BooleanType()
+DATE = T.DateType()
 TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(10, 2)
 MONEY_TOTAL = T.DecimalType(20, 2)
@@ -55,6 +56,7 @@ _REVIEW = dict(
 MESSAGE = columns(**_TRANSPORT, payload=TEXT)
 BRONZE = columns(record_content=T.VariantType(), record_metadata=T.VariantType())
 READING = columns(event_ts=TIME, truck_id=TEXT, event_type=TEXT, amount=MONEY, **_TRANSPORT)
+TRUCK_CHANGE = columns(truck_id=TEXT, truck_name=TEXT, change_kind=TEXT, change_seq=LONG)
 
 # The tables of the operational database. The first column of each is its key.
 OPERATIONAL = {
@@ -96,4 +98,5 @@ INPUTS = {
     ),
     "order_change": columns(**_CHANGE, **_ORDER),
     "review_change": columns(**_CHANGE, **_REVIEW),
+    "analyst_question": columns(question_id=LONG, question=TEXT),
 }

@@ -24,14 +24,24 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# A local disk lists quickly but creates files slowly, so even small writes by day use every core.
+_LOCAL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Jobs give the same results without them."""
-    builder = SparkSession.builder.appName("curbside").config(map={**_DEFAULTS, **(conf or {})})
+    settings = _DEFAULTS | (_LOCAL_DEFAULTS if _is_local(master) else {}) | dict(conf or {})
+    builder = SparkSession.builder.appName("curbside").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str | None) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", master or ""))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -40,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="curbside-")
     if context.getCheckpointDir() is None:

@@ -5,49 +5,50 @@ is still missing. A table has one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.functions.days import month_name, month_of_day, on_days
+from curbside.functions.days import day_of_folder
 from curbside.operators.skew import fits_broadcast
-from curbside.schemas import LONG, OFFSET_FIRST, PARTITION, TEXT, extended
-from curbside.session import cached, no_rows
+from curbside.session import no_rows
 from curbside.sources import files
 
-_BLOCK_BITS = 22
-_SPAN = [*PARTITION, "offset_block"]
-_FILES_PER_TASK = 4
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds its own files to a folder, and no others.
+
+    By default all writes share one staging folder, and each publishes whatever lies in it,
+    including the finished tasks of an earlier write that was killed.
+    """
+    attempt = secrets.randbelow(2**31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 class AppendTable:
-    """A plain Parquet folder with a fixed schema, optionally partitioned by one column."""
+    """A plain Parquet folder with a fixed schema, optionally partitioned by a day."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, folder_column: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType, day_column: str | None = None
     ):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
-        self.folder_column = folder_column
+        self.day_column = day_column
         files.make_folder(spark, path)
 
-    def is_new(self) -> bool:
-        return not files.data_entries(self.spark, self.path)
-
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read_folders(self, values: Collection[str | int]) -> DataFrame:
-        """The rows with these values in the folder column. No other folder is even listed."""
-        wanted = {f"{self.folder_column}={value}" for value in values}
-        folders = sorted(wanted.intersection(files.data_entries(self.spark, self.path)))
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The rows of these days. No other day's folder is even listed."""
+        names = files.data_entries(self.spark, self.path)
+        folders = [f"{self.path}/{name}" for name in names if day_of_folder(name) in days]
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def additions(self) -> DataFrame:
         """The rows as a stream. Each consumer's checkpoint remembers what it has been given."""
@@ -56,78 +57,20 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows by column name. Columns that the rows lack are stored as null."""
         values = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
-        writer = rows.withColumns(values).to(self.schema).write.mode("append")
-        # By default all writes share one staging folder, and each publishes whatever lies in it,
-        # including the finished tasks of an earlier write that was killed.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.partitionBy(self.folder_column or []).parquet(self.path)
+        rows = rows.withColumns(values).to(self.schema)
+        if self.day_column:
+            rows = rows.hint("rebalance", self.day_column)
+        appending(rows).partitionBy(self.day_column or []).parquet(self.path)
+
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored. For a small batch, the stored keys are not shuffled."""
+        if not files.data_entries(self.spark, self.path):
+            return rows
+        stored = self.read().select(*key)
+        if fits_broadcast(rows.count()):
+            stored = stored.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
+        return rows.join(stored, list(key), "left_anti")
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored. Stored rows never change."""
-        self.append(rows if self.is_new() else rows.join(self.read(), list(key), "left_anti"))
-
-
-class DayLog:
-    """Rows with a `day`, appended in folders of a month and read back some days at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = AppendTable(spark, path, extended(schema, month=TEXT), "month")
-
-    def append(self, rows: DataFrame) -> None:
-        self._table.append(rows.hint("rebalance", "day").withColumn("month", month_name("day")))
-
-    def read(self, days: Collection[str]) -> DataFrame:
-        months = self._table.read_folders({month_of_day(day) for day in days})
-        return months.where(on_days("day", days)).drop("month")
-
-
-class OffsetTable:
-    """Rows identified by their topic coordinate, in folders of neighbouring offsets.
-
-    A batch covers a narrow span of offsets in each partition, so a merge reads the coordinates
-    in a few folders however much history the table holds.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.path = path
-        self._table = AppendTable(spark, path, extended(schema, offset_block=LONG), "offset_block")
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("offset_block")
-
-    def additions(self) -> DataFrame:
-        return self._table.additions().drop("offset_block")
-
-    def merge(
-        self,
-        rows: DataFrame,
-        convert: Callable[[DataFrame], DataFrame] | None = None,
-        keep_copies: bool = False,
-    ) -> None:
-        """Insert one row for each coordinate that is not stored, or all of its copies.
-
-        `convert` gives rows the table's columns. It runs last, so a replay costs no parsing.
-        """
-        bounds = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
-        with cached(self._with_block(rows).groupBy(*_SPAN).agg(*bounds)) as spans:
-            spans_per_block = dict(spans.groupBy("offset_block").count().collect())
-            new = rows if keep_copies else rows.dropDuplicates(OFFSET_FIRST)
-            if not self._table.is_new():
-                stored = self._stored_within(spans, spans_per_block)
-                new = new.join(stored, OFFSET_FIRST, "left_anti")
-            new = self._with_block(convert(new) if convert else new)
-            # Each task writes a file per block, which a backfill over many would multiply.
-            is_wide = len(spans_per_block) > _FILES_PER_TASK
-            self._table.append(new.hint("rebalance", "offset_block") if is_wide else new)
-
-    def _stored_within(self, spans: DataFrame, spans_per_block: dict[int, int]) -> DataFrame:
-        """The stored coordinates within the spans or, with very many spans, within their blocks."""
-        stored = self._table.read_folders(spans_per_block)
-        if fits_broadcast(sum(spans_per_block.values())):
-            in_span = F.col("offset_no").between(F.col("first"), F.col("last"))
-            stored = stored.join(F.broadcast(spans), _SPAN).where(in_span)
-        return stored.select(*OFFSET_FIRST)
-
-    @staticmethod
-    def _with_block(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("offset_block", F.shiftright("offset_no", _BLOCK_BITS))
+        self.append(self.missing(rows, key))

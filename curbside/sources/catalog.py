@@ -3,15 +3,17 @@
 Every table is registered as external, so no statement here can delete data.
 """
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbside.schemas import TEXT, extended
+from curbside.functions.days import NO_DAY
+from curbside.functions.text import sql_literal
 from curbside.sources import files
-from curbside.sources.versioned import NULL_FOLDER, VersionedTable
+from curbside.sources.versioned import Version, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -30,40 +32,24 @@ class Tags:
 UNTAGGED = Tags()
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def _pairs(keyword: str, values: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in values.items())
+    pairs = ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in values.items())
     return f"{keyword} ({pairs})" if values else ""
 
 
-def _folder_values(folder: str) -> dict[str, str]:
-    return dict(part.split("=") for part in folder.split("/"))
-
-
-def _partition(root: str, folder: str) -> str:
-    values = (
-        f"{column} = {'null' if value == NULL_FOLDER else _literal(value)}"
-        for column, value in _folder_values(folder).items()
-    )
-    return f"PARTITION ({', '.join(values)}) LOCATION {_literal(f'{root}/{folder}')}"
-
-
 class Catalog:
     """One database of the session's catalog. Publishing a name again replaces what it shows."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(location)}"
-        )
+        self._location = location
+        place = f"LOCATION {sql_literal(location)}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {place}")
 
     def full_name(self, name: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(name)}"
@@ -71,8 +57,11 @@ class Catalog:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name))
 
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
     def tags(self, name: str) -> Tags:
-        stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").collect())
+        stored = self._properties(name)
         return Tags(**{tag.name: stored.get(tag.name) for tag in fields(Tags)})
 
     def publish_view(self, name: str, query: str, tags: Tags = UNTAGGED) -> str:
@@ -81,61 +70,78 @@ class Catalog:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} {properties} AS {query}")
         return view
 
-    def publish_files(
-        self,
-        name: str,
-        path: str,
-        schema: StructType,
-        tags: Tags = UNTAGGED,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> str:
+    def publish_files(self, name: str, path: str, schema: StructType, tags: Tags = UNTAGGED) -> str:
         """Name the files at `path` as a table, and return the table's full name."""
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
         table = self.full_name(name)
-        location = f"LOCATION {_literal(files.qualified(self.spark, path))}"
+        location = f"LOCATION {sql_literal(files.qualified(self.spark, path))}"
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET {location}")
         else:
-            storage = f"USING {file_format} {_pairs('OPTIONS', options or {})} {location}"
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) {storage}")
+            columns = schema.toNullable().toDDL()
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {location}")
         self.tag(table, tags)
         return table
 
     def publish_table(self, name: str, stored: VersionedTable, tags: Tags = UNTAGGED) -> str:
-        """Point a name at the current version of a stored table, and return the full name.
-
-        A table that is kept by day spans several writes. Their folders become partitions of a
-        second table, and the name is a view of its current rows, so that it changes in one step.
-        """
+        """Point a name, in one step, at the current rows of a stored table; return the full name."""
         version = stored.version()
+        names = ", ".join(StructType.fromJson(version.schema).names)
+        table = self.register_version(name, stored, version)
+        return self.publish_view(name, f"SELECT {names} FROM {table}", tags)
+
+    def register_version(self, name: str, stored: VersionedTable, version: Version) -> str:
+        paths = {value: f"{stored.path}/{folder}" for value, folder in version.folders.items()}
         schema = StructType.fromJson(version.schema)
-        folders = sorted(set(version.folders.values()))
-        if stored.day_column is None:
-            return self.publish_files(name, f"{stored.path}/{folders[0]}", schema, tags)
-
-        table = self.full_name(f"{name}_writes")
-        layout = ["write", stored.folder_column]
-        hidden = {column: TEXT for column in ["stamp", *layout] if column not in schema.names}
-        columns = extended(schema, **hidden).toNullable().toDDL()
+        return self.register(name, schema, stored.partition_column, paths)
+
+    def register(
+        self,
+        name: str,
+        schema: StructType,
+        partition_column: str | None,
+        paths: Mapping[str, str],
+        file_format: str = "parquet",
+    ) -> str:
+        """The full name of a table of exactly these folders, for the view `name` to switch to.
+
+        Such tables are numbered. The one before stays for the view's readers, and older ones go.
+        """
+        digest = hashlib.sha256(repr(sorted(paths.items())).encode()).hexdigest()[:12]
+        listing = f"SHOW TABLES IN {_identifier(self.database)} LIKE '{name}__*'"
+        earlier = sorted(row.tableName for row in self.spark.sql(listing).collect())
+        if earlier and self._properties(earlier[-1]).get("folders") == digest:
+            return self.full_name(earlier[-1])
+
+        number = int(earlier[-1].rpartition("_")[2]) + 1 if earlier else 1
+        table = self.full_name(f"{name}__{number:09}")
+        layout, location = "", f"{self._location}/no_files"
+        files.make_folder(self.spark, location)
+        if partition_column:
+            layout = f"PARTITIONED BY ({partition_column})"
+        elif paths:
+            (location,) = paths.values()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet"
-            f" PARTITIONED BY ({', '.join(layout)}) LOCATION {_literal(stored.path)}"
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING {file_format} {layout}"
+            f" LOCATION {sql_literal(location)}"
         )
-        if folders:
-            partitions = " ".join(_partition(stored.path, folder) for folder in folders)
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        self.tag(table, tags)
-        writes = sorted({_literal(_folder_values(folder)["write"]) for folder in folders})
-        query = (
-            f"SELECT {', '.join(schema.names)} FROM {table}"
-            f" WHERE write IN ({', '.join(writes) or 'null'})"
-            f" AND {version.row_filter(version.folders)}"
-        )
-        return self.publish_view(name, query, tags)
+        if partition_column and paths:
+            partitions = " ".join(
+                f"PARTITION ({partition_column} = {'null' if key == NO_DAY else sql_literal(key)})"
+                f" LOCATION {sql_literal(path)}"
+                for key, path in paths.items()
+            )
+            self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (folders = '{digest}')")
+        for outdated in earlier[:-1]:
+            self.spark.sql(f"DROP TABLE {self.full_name(outdated)}")
+        return table
 
     def tag(self, table: str, tags: Tags) -> None:
         """Store tags with the table of that full name."""
         if tags != UNTAGGED:
             self.spark.sql(f"ALTER TABLE {table} SET {_pairs('TBLPROPERTIES', tags.properties())}")
+
+    def _properties(self, name: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").collect())

@@ -11,9 +11,17 @@ from pyspark.sql.streaming import DataStreamReader
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for file streams that takes a backfill in resumable batches of a terabyte.
 
-    It also takes files of any age; by default, one dated a week before the newest is ignored.
+    It remembers a week of file names, which is enough where files are written in order of time.
     """
-    return spark.readStream.options(maxBytesPerTrigger=2**40, maxFileAge="36500d")
+    return spark.readStream.option("maxBytesPerTrigger", 2**40)
+
+
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A `stream_reader` for folders into which others copy files that may bear any date.
+
+    So as to skip none, it remembers the name of every file that it was given.
+    """
+    return stream_reader(spark).option("maxFileAge", "36500d")
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -33,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A pattern that matches nothing would pass for a stream that has no files yet.
     if not files.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
-    reader = files.stream_reader(spark).schema(INPUTS[name])
+    reader = files.inbox_reader(spark).schema(INPUTS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 

@@ -1,86 +1,23 @@
-"""The telemetry lake: readings in an open file format, appended often and compacted now and then.
-
-Spark's streaming file sink appends each batch exactly once, to a folder named for the time of
-the load. Compaction folds those loads into a table laid out by event date and records the last
-one it took in. The lake is that table plus the later loads, so appends never wait for compaction.
-"""
+"""The telemetry lake: readings in an open file format, compacted by event date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.functions.days import days_in
 from curbside.functions.times import day_of
-from curbside.operators.offsets import count_lost
-from curbside.schemas import LONG, READING, extended
-from curbside.sources import files
+from curbside.schemas import READING
+from curbside.sources.loaded import LoadedTable
 from curbside.sources.versioned import VersionedTable
 
-LOADED_READING = extended(READING, load_id=LONG)
-
 
-class CompactionLostRows(RuntimeError):
-    """A rewritten lake lacks a coordinate that the old one holds."""
+class Lake(LoadedTable):
+    """One stream feeds a lake. Its appends never wait for a compaction."""
 
-
-class Lake:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.spark = spark
-        self.file_format = file_format
-        self.loads_path = f"{path}/loads"
-        self.compacted = VersionedTable(spark, f"{path}/compacted", "event_date", day_folders=True)
-        files.make_folder(spark, self.loads_path)
-
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
-        """A sink for a stream of readings. A batch keeps its load time when it is replayed."""
-        loads = readings.select(*READING.names, F.unix_millis(F.now()).alias("load_id"))
-        writer = loads.writeStream.format(self.file_format).partitionBy("load_id")
-        return writer.option("path", self.loads_path)
-
-    def additions(self) -> DataFrame:
-        """The appended rows as a stream, which compaction does not disturb."""
-        reader = files.stream_reader(self.spark).schema(LOADED_READING).format(self.file_format)
-        return reader.load(self.loads_path).select(*READING.names)
-
-    def newest_load(self, known: int = 0) -> DataFrame:
-        """One row with the `load_id` of the newest load that holds rows, at least `known`."""
-        later = self._loads().where(F.col("load_id") > known)
-        return later.agg(F.coalesce(F.max("load_id"), F.lit(known)).alias("load_id"))
-
-    def loaded_after(self, load_id: int) -> DataFrame:
-        return self._loads().where(F.col("load_id") > load_id).select(*READING.names)
-
-    def read(self) -> DataFrame:
-        version = self.compacted.version()
-        if version.position is None:
-            return self.loaded_after(0)
-        settled = self.compacted.read_version(version).select(*READING.names)
-        return settled.unionByName(self.loaded_after(version.position))
-
-    def compact(self) -> None:
-        """Fold the new loads into the dates they touch, keeping each coordinate once.
-
-        Rows of one coordinate are copies and so share their date; other dates stay as they are.
-        The result is published only after it was read back and found to hold every coordinate.
-        """
-        self.compacted.declare(self._dated(self._loads()).schema)
-        folded = self.compacted.version().position or 0
-        newest = self.newest_load(folded).first().load_id
-        if newest <= folded:
-            return
-        fresh = self._dated(self._loads().where(F.col("load_id").between(folded + 1, newest)))
-        days = days_in(fresh, "event_date")
-        before = self.compacted.read(days).unionByName(fresh)
-
-        def require_every_coordinate(after: DataFrame) -> None:
-            if lost := count_lost(before, after):
-                raise CompactionLostRows(f"Compaction would lose {lost} coordinates")
-
-        self.compacted.replace(before.distinct(), days, newest, require_every_coordinate)
-
-    def _loads(self) -> DataFrame:
-        return self.spark.read.schema(LOADED_READING).format(self.file_format).load(self.loads_path)
-
-    @staticmethod
-    def _dated(loads: DataFrame) -> DataFrame:
-        return loads.select(*READING.names, day_of("event_ts").alias("event_date"))
+        compacted = VersionedTable(spark, f"{path}/compacted", "event_date")
+        super().__init__(compacted, day_of("event_ts"), f"{path}/loads", READING, file_format)
+
+    def append(self, readings: DataFrame, batch_id: int) -> None:
+        """Store a batch as the load after its id. Given again, it adds only what a stop left out."""
+        readings = readings.select(*READING.names)
+        if self._loads_after(batch_id):
+            readings = readings.exceptAll(self._read_loads([batch_id + 1]))
+        self._add_to_load(batch_id + 1, readings)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.sources.files import stream_reader
+from curbside.sources.files import inbox_reader
 
 
 def _payloads(lines: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_lines`, as a stream that delivers each file once."""
-    return _payloads(stream_reader(spark).text(folder))
+    return _payloads(inbox_reader(spark).text(folder))
 
 
 def append_lines(rows: DataFrame, column: str, folder: str) -> None:

@@ -1,74 +1,50 @@
-"""Parquet tables that are replaced, in full or day by day, without ever being half written.
+"""Parquet tables that are replaced, whole or by partition, without ever being half written.
 
 Overwriting a Parquet folder in place loses the old rows before the new ones are safe. Here each
-write goes to a new folder, and a small version file written last says which write holds each day.
-A stop at any point leaves the previous version readable. A table has one writer at a time.
+write goes to a new folder, and a small file written last says which folders are current. A stop at
+any point leaves the previous ones readable. A table has one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.functions.days import NO_DAY, day_name, days_in, month_name, month_of_day
-from curbside.schemas import TEXT, extended
+from curbside.functions.days import day_of_folder
 from curbside.session import no_rows
 from curbside.sources import files
 
-# Spark's name for the partition folder of null values.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE = "all"
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder that holds each day, and how far its source was read."""
+    """One state of a table: the folder of each partition, and how far its source was read."""
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     position: Any = None
 
-    def row_filter(self, days: Collection[str]) -> str:
-        """The SQL condition for this version's rows of some days.
-
-        A folder can also hold days that a later write replaced, so each row is stamped with its
-        day and its write.
-        """
-        stamps = (f"'{day} {self.folders[day].partition('/')[0]}'" for day in sorted(days))
-        return f"stamp IN ({', '.join(stamps)})" if days else "false"
-
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at `path`, whose days can be replaced singly if it has a `day_column`.
+    """A table at `path`, with ordinary partition folders if it has a `partition_column`.
 
-    Its folders are months, or days with `day_folders`. Within a month a busy day fills files of
-    its own, which other days' readers skip, and quiet days share one instead of each making a
-    tiny file.
+    That is usually the day. Within a partition, files are sorted by `order`.
     """
 
     spark: SparkSession
     path: str
-    day_column: str | None = None
-    day_folders: bool = False
+    partition_column: str | None = None
+    order: Sequence[str] = ()
 
-    @property
-    def folder_column(self) -> str:
-        return self.day_column if self.day_folders else "month"
-
-    def version(self, number: int | None = None) -> Version:
-        """The version of that number, by default the current one. Number 0 means no table yet."""
-        number = self._current_number() if number is None else number
-        if number == 0:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+    def version(self) -> Version:
+        """The current version. Number 0 means that there is no table yet."""
+        return self._load(self._current_number())
 
     def exists(self) -> bool:
         return files.exists(self.spark, self._version_file(1))
@@ -78,86 +54,68 @@ class VersionedTable:
         if not self.exists():
             self._commit(Version(1, schema.jsonValue()))
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the given days only if any are named. Later writes don't show."""
-        return self.read_version(self.version(), days)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of the named partitions. Later writes don't show."""
+        return self.read_version(self.version(), partitions)
 
-    def read_version(self, version: Version, days: Collection[str] | None = None) -> DataFrame:
+    def read_version(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
-        wanted = version.folders.keys() if days is None else version.folders.keys() & days
-        paths = sorted({f"{self.path}/{version.folders[day]}" for day in wanted})
+        wanted = version.folders if partitions is None else version.folders.keys() & partitions
+        paths = sorted(f"{self.path}/{version.folders[value]}" for value in wanted)
         if not paths:
             return no_rows(self.spark, schema)
-        if _WHOLE_TABLE in wanted:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return self._stamped(schema, paths).where(version.row_filter(wanted)).select(*schema.names)
-
-    def days_changed_since(self, number: int) -> set[str]:
-        """The days that were written or emptied after that version."""
-        differing = self.version(number).folders.items() ^ self.version().folders.items()
-        return {day for day, _ in differing}
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
 
     def replace(
         self,
         rows: DataFrame,
-        days: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
         position: Any = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> "VersionedTable":
-        """Replace the table by `rows`, or only the given days, on which all `rows` must fall.
+        """Replace the table by `rows`, or only the named partitions, in which all `rows` must lie.
 
-        A given day without rows disappears. `position` is committed together with the rows, so
-        that a replayed batch can be recognised. `check` gets the rows as they were written and
+        A named partition without rows disappears. `position` is committed together with the rows,
+        so that a replayed batch can be recognised. `check` gets the rows as they were written and
         can raise to keep them from being published.
         """
         current = self.version()
         written = Version(current.number + 1, rows.schema.jsonValue(), self._write(rows))
-        if days is not None and (strays := written.folders.keys() - days):
-            raise ValueError(f"Rows fall outside the days being replaced: {sorted(strays)}")
+        if partitions is not None and (strays := written.folders.keys() - partitions):
+            raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
         if check:
             check(self.read_version(written))
-        replaced = current.folders if days is None else days
-        kept = {day: folder for day, folder in current.folders.items() if day not in replaced}
+        replaced = current.folders if partitions is None else partitions
+        kept = {value: folder for value, folder in current.folders.items() if value not in replaced}
         self._commit(Version(written.number, written.schema, kept | written.folders, position))
         return self
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use. They may be expired once no reader needs them."""
         current = self.version()
-        earlier = (self.version(number) for number in range(1, current.number))
+        earlier = map(self._load, range(1, current.number))
         used = {folder for version in earlier for folder in version.folders.values()}
         return sorted(f"{self.path}/{folder}" for folder in used - {*current.folders.values()})
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write the rows to a new folder, and return where each of their days went."""
-        write = f"write=w{uuid.uuid4().hex[:16]}"
+        """Write the rows to a new folder, and return where each of their partitions went."""
+        write, column = f"write=w{uuid.uuid4().hex[:16]}", self.partition_column
         target = f"{self.path}/{write}"
-        if self.day_column is None:
+        if column is None:
             rows.write.parquet(target)
-            return {_WHOLE_TABLE: write}
-        folder = F.col(self.day_column) if self.day_folders else month_name(self.day_column)
-        stamp = F.concat(day_name(self.day_column), F.lit(f" {write}"))
-        (
-            rows.hint("rebalance", self.day_column)
-            .withColumn(self.folder_column, folder)
-            .sortWithinPartitions(self.folder_column, self.day_column)
-            .withColumn("stamp", stamp)
-            .write.partitionBy(self.folder_column)
-            .parquet(target)
-        )
-        days = days_in(self._stamped(rows.schema, [target]), self.day_column)
-        return {day: f"{write}/{self.folder_column}={self._folder_value(day)}" for day in days}
-
-    def _folder_value(self, day: str) -> str:
-        if not self.day_folders:
-            return month_of_day(day)
-        return NULL_FOLDER if day == NO_DAY else day
-
-    def _stamped(self, schema: StructType, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(extended(schema, stamp=TEXT))
-        return reader.option("basePath", self.path).parquet(*paths)
+            return {"all": write}
+        arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *self.order)
+        arranged.write.partitionBy(column).parquet(target)
+        names = files.data_entries(self.spark, target)
+        return {day_of_folder(name): f"{write}/{name}" for name in names}
+
+    def _load(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def _commit(self, version: Version) -> None:
         description = json.dumps(asdict(version))

@@ -7,12 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from curbside.operators.daily import NPS_MEASURES, OPS_METRICS, REVENUE_MEASURES
 from curbside.schemas import BRONZE, READING
 from curbside.session import shared_folder
 from curbside.sources import files
-from curbside.sources.appended import AppendTable, DayLog, OffsetTable
+from curbside.sources.appended import AppendTable
 from curbside.sources.catalog import Catalog
+from curbside.sources.gold import DailyTable, TruckReplica
 from curbside.sources.lake import Lake
+from curbside.sources.merged import OffsetTable
 from curbside.sources.versioned import VersionedTable
 
 
@@ -31,9 +34,16 @@ class Warehouse:
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"curbside_{digest[:12]}"
 
-        self.revenue_daily = self.table("revenue_daily", "sales_date")
-        self.ops_daily = self.table("ops_daily", "ops_date")
-        self.nps_daily = self.table("nps_daily", "review_date")
+        self.trucks = TruckReplica(self.table("truck_replica"))
+        self.dailies = [
+            DailyTable(name, self.table(name, day_column), measures, self.trucks)
+            for name, day_column, measures in (
+                ("revenue_daily", "sales_date", REVENUE_MEASURES),
+                ("ops_daily", "ops_date", OPS_METRICS),
+                ("nps_daily", "review_date", NPS_MEASURES),
+            )
+        ]
+        self.revenue_daily, self.ops_daily, self.nps_daily = self.dailies
         self.scorecard = self.table("exec_scorecard")
 
     @cached_property
@@ -65,8 +75,12 @@ class Warehouse:
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
 
-    def day_log(self, name: str, schema: StructType) -> DayLog:
-        return DayLog(self.spark, self.path(name), schema)
+    def day_log(self, name: str, schema: StructType) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), schema, "day")
+
+    def snapshot(self, name: str) -> VersionedTable:
+        """The full copy of an operational table. Its position is the last change that it holds."""
+        return self.table(f"snapshot/{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

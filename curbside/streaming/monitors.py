@@ -1,13 +1,12 @@
 """Live fleet monitors over the stream of readings. None of them drops a reading as late."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.functions.days import days_in
+from curbside.functions.days import days_in, on_days, shifted
 from curbside.functions.numbers import exact_sum, ratio
 from curbside.functions.times import day_of, slot_of, slot_start
 from curbside.operators.ordered import running_total
@@ -18,7 +17,7 @@ from curbside.session import cached, materialize
 from curbside.settings import FRIDGE, IDLE, LIMITS, METRICS, Limits
 from curbside.sources.inputs import read_table, stream_table
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.incremental import accumulate, derive
+from curbside.streaming.incremental import accumulate
 from curbside.streaming.running import for_each_batch
 
 _PANE = timedelta(minutes=15)
@@ -114,10 +113,12 @@ def follow_fridge_windows(
     windows.declare(warm_windows(fridge_panes(fridge)).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        key = [*_TRUCK_DAY, "pane"]
-        accumulate(panes, fridge_panes(batch), key, batch_id, maxima=["max_temp_c"])
-        definition = partial(warm_windows, limits=limits)
-        derive(windows, panes, definition, days_ahead=1, context=f"over {limits.fridge_temp_c}")
+        with cached(fridge_panes(batch)) as arrived:
+            accumulate(panes, arrived, [*_TRUCK_DAY, "pane"], batch_id, maxima=["max_temp_c"])
+            # A window is filed under the day that it starts on, and can reach into the next.
+            days = shifted(days_in(arrived, "day"), (-1, 0))
+        warm = warm_windows(panes.read(shifted(days, (0, 1))), limits)
+        windows.replace(warm.where(on_days("day", days)), days)
 
     return for_each_batch(fridge, apply, warehouse.checkpoint("warm_windows"), every)
 
@@ -179,7 +180,7 @@ def follow_idle_alerts(
         with cached(batch), cached(batch.select(*_TRUCK_DAY).distinct()) as touched:
             if days := days_in(touched, "day"):
                 log.append(batch)
-                logged = _able_to_alert(log.read(days), touched, limits)
+                logged = _able_to_alert(log.read_days(days), touched, limits)
                 kept = alerts.read(days).join(touched, _TRUCK_DAY, "left_anti")
                 alerts.replace(kept.unionByName(idle_alerts(logged, limits)), days)
 

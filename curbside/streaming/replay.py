@@ -1,24 +1,26 @@
 """Reading a topic again from a point in time, for a backfill."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import EPOCH
+from curbside.operators.offsets import LAST_OFFSET, near_spans
 from curbside.operators.skew import lookup_join
 from curbside.schemas import MESSAGE, PARTITION
-from curbside.session import materialize
-from curbside.sources.appended import OffsetTable
+from curbside.session import cached
 from curbside.sources.inputs import read_table, stream_table
+from curbside.sources.merged import OffsetTable
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.running import for_each_batch
 
 
-def start_offsets(messages: DataFrame, start: datetime) -> DataFrame:
+def start_offsets(messages: DataFrame, start: date | datetime) -> DataFrame:
     """Each partition's least offset that was sent at or after `start`, a time in UTC."""
-    sent_since = F.col("create_time") >= (start - EPOCH) // timedelta(milliseconds=1)
+    since_epoch = datetime.fromisoformat(start.isoformat()) - EPOCH
+    sent_since = F.col("create_time") >= since_epoch // timedelta(milliseconds=1)
     partitions = messages.where(sent_since).groupBy(*PARTITION)
     return partitions.agg(F.min("offset_no").alias("start_offset"))
 
@@ -27,24 +29,38 @@ def topic_replay_from_time(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    start: datetime = datetime(2025, 6, 1),
+    start: date | datetime = datetime(2025, 6, 1),
     partitions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Deliver each message once, from the offset at which its partition reached `start`.
 
     As when a consumer seeks, offsets decide from there on, whatever the senders' clocks say.
-    `partitions` limits the replay to those partition numbers. Give each replay its own output.
+    The start offsets are stored. Only a batch that finds or lowers one looks at the topic again,
+    for the messages that were passed over. `partitions` limits the replay to those partition
+    numbers. Give each replay its own output.
     """
     warehouse = Warehouse(spark, output_dir)
-    delivered = OffsetTable(spark, warehouse.path("replayed_messages"), MESSAGE)
     is_chosen = F.lit(True) if partitions is None else F.col("partition_no").isin(list(partitions))
+    messages = stream_table(spark, data_dir, "telemetry_message").where(is_chosen)
+    delivered = OffsetTable(spark, warehouse.path("replayed_messages"), MESSAGE)
+    known = warehouse.table("replay_start_offsets")
+    known.declare(start_offsets(messages, start).schema)
 
-    def deliver(batch: DataFrame, _: int) -> None:
-        # Looked up for each batch, because a partition may only now have reached the start.
-        topic = read_table(spark, data_dir, "telemetry_message").where(is_chosen)
-        positioned = lookup_join(batch, materialize(start_offsets(topic, start)), PARTITION)
-        delivered.merge(positioned.where("offset_no >= start_offset").drop("start_offset"))
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        earlier = known.read().withColumnRenamed("start_offset", "earlier")
+        both = start_offsets(batch, start).join(earlier, PARTITION, "full")
+        with cached(both.withColumn("start_offset", F.least("start_offset", "earlier"))) as starts:
+            passed_over = starts.where("NOT start_offset <=> earlier").withColumns(
+                {"first": F.col("start_offset"), "last": F.coalesce("earlier", F.lit(LAST_OFFSET))}
+            )
+            has_moved = not passed_over.isEmpty()
+            if has_moved and batch_id > 0:
+                topic = read_table(spark, data_dir, "telemetry_message")
+                batch = batch.union(topic.where(near_spans(passed_over)))
+            due = lookup_join(batch, starts, PARTITION).where("offset_no >= start_offset")
+            delivered.merge(due.select(*MESSAGE.names))
+            if has_moved:
+                known.replace(starts.drop("earlier"))
 
-    messages = stream_table(spark, data_dir, "telemetry_message").where(is_chosen)
     for_each_batch(messages, deliver, warehouse.checkpoint("replay")).awaitTermination()
     return delivered.read()

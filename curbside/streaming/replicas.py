@@ -1,12 +1,17 @@
-"""Keeping a stored replica current from its change feed."""
+"""Keeping a stored replica current from its change feed.
 
-from collections.abc import Callable
+A replica is a large table by day, `settled`, and a small one, `recent`, with the current rows of
+the keys that have changed since. A batch writes only the small one, however many days it touches,
+and every so many batches that is folded into the large one.
+"""
+
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.functions.days import days_in
+from curbside.functions.days import days_in, on_days
 from curbside.operators.changes import (
     ChangeFeed,
     apply_changes,
@@ -16,40 +21,79 @@ from curbside.operators.changes import (
     replica_rows,
 )
 from curbside.operators.skew import broadcast_if_small
-from curbside.session import cached
+from curbside.schemas import DATE, LONG, columns
+from curbside.session import cached, no_rows
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.running import for_each_batch
 
+# A day's worth of batches, at one an hour.
+FOLD_AFTER_BATCHES = 24
 
-class Replica:
-    """A warehouse copy of an operational table, kept by the day of each row.
 
-    Keys are random, so any batch would touch every bucket of a layout by key. Most changes
-    concern recent rows, so it touches few days, and those are the days that gold must restate.
-    """
+class Replica:
+    """A warehouse copy of an operational table."""
 
     def __init__(self, warehouse: Warehouse, feed: ChangeFeed):
         self.feed = feed
-        self.table = warehouse.table(f"{feed.table}_replica", feed.day_column)
-        self._checkpoint = warehouse.checkpoint(feed.changes)
+        self.name = f"{feed.table}_replica"
+        self.snapshot = warehouse.snapshot(feed.table)
+        self.settled = warehouse.table(self.name, feed.day_column)
+        self.recent = warehouse.table(f"{self.name}_recent")
+        self._touched = warehouse.table(f"{self.name}_touched_days")
+        self._warehouse = warehouse
 
-    def read(self) -> DataFrame:
-        return replica_rows(self.table.read(), self.feed)
-
-    def start_from(self, snapshot: DataFrame) -> "Replica":
-        """Fill the replica with a full copy of the table, unless it was filled before."""
-        if not self.table.exists():
-            self.table.replace(as_replica(snapshot, self.feed))
+    def start(self, fallback: DataFrame | None = None) -> "Replica":
+        """Fill a new replica from the stored snapshot or, if there is none, from `fallback`."""
+        if not self.settled.exists():
+            snapshot = self.snapshot.version()
+            origin = fallback if snapshot.number == 0 else self.snapshot.read_version(snapshot)
+            if origin is None:
+                raise FileNotFoundError(f"No snapshot has been stored at {self.snapshot.path}")
+            rows = as_replica(origin, self.feed)
+            self.recent.declare(rows.schema)
+            self._touched.declare(columns(day=DATE, revision=LONG))
+            position = {"cut": snapshot.position, "revision": self.revision()}
+            self.settled.replace(rows, position=position)
         return self
 
+    def above_cut(self, changes: DataFrame) -> DataFrame:
+        """The changes that the snapshot did not hold yet; all, if it has no cut."""
+        cut = self.settled.version().position["cut"]
+        return changes if cut is None else changes.where(F.col("change_seq") > cut)
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some days."""
+        return replica_rows(self._rows(days), self.feed)
+
+    def revision(self) -> int:
+        """A number that rises with every batch that changes a row."""
+        return self.recent.version().number
+
+    def days_touched_after(self, revision: int) -> set[str]:
+        """The days that rows have changed on, left or entered since that revision."""
+        return days_in(self._touched.read().where(F.col("revision") > revision), "day")
+
     def upsert(self, changes: DataFrame) -> None:
-        """Apply a batch, rewriting the days that rows leave or enter. A replay writes nothing."""
+        """Apply a batch, less the changes that the snapshot held. A replay writes nothing."""
         with (
-            cached(net_changes(changes, self.feed)) as net,
-            cached(effective_changes(self.table.read(), net, self.feed)) as effective,
+            cached(net_changes(self.above_cut(changes), self.feed)) as net,
+            cached(effective_changes(self._rows(), net, self.feed)) as effective,
         ):
-            if days := days_in(effective.select(F.explode("days").alias("day")), "day"):
-                self.table.replace(self._merged(self.table.read(days), effective), days)
+            touched = effective.select(F.explode("days").alias("day"))
+            if days := days_in(touched, "day"):
+                # Noted first: after a stop, a day restated in vain is better than one missed.
+                marks = self._touched.read().union(touched.select("*", F.lit(self.revision() + 1)))
+                self._touched.replace(marks.groupBy("day").agg(F.max("revision").alias("revision")))
+                self.recent.replace(self._recent_after(effective, days))
+        if self.revision() - self.settled.version().position["revision"] > FOLD_AFTER_BATCHES:
+            self.fold()
+
+    def fold(self) -> None:
+        """Move the recent rows into their days. A stop between the two writes changes no row."""
+        position, revision = self.settled.version().position, self.revision()
+        days = self.days_touched_after(position["revision"])
+        self.settled.replace(self._rows(days), days, position | {"revision": revision})
+        self.recent.replace(no_rows(self.recent.spark, self.recent.read().schema))
 
     def follow(
         self,
@@ -64,11 +108,28 @@ class Replica:
             if after_batch:
                 after_batch()
 
-        return for_each_batch(changes, apply, self._checkpoint, every)
+        return for_each_batch(changes, apply, self._warehouse.checkpoint(self.feed.changes), every)
+
+    def publish(self) -> str:
+        """Point the replica's name at its current rows, and return the full name."""
+        catalog, names = self._warehouse.catalog, ", ".join(self.read(days=()).columns)
+        recent = catalog.register_version(f"{self.name}_recent", self.recent, self.recent.version())
+        settled = catalog.register_version(self.name, self.settled, self.settled.version())
+        return catalog.publish_view(
+            self.name,
+            f"SELECT {names} FROM {settled} ANTI JOIN {recent} USING ({self.feed.key})"
+            f" UNION ALL SELECT {names} FROM {recent}",
+        )
+
+    def _rows(self, days: Collection[str] | None = None) -> DataFrame:
+        # The recent rows are fixed first, so that a fold in between hides none.
+        recent = self.recent.read()
+        unchanged = self.settled.read(days).join(recent, self.feed.key, "left_anti")
+        changed = recent if days is None else recent.where(on_days(self.feed.day_column, days))
+        return unchanged.unionByName(changed)
 
-    def _merged(self, rows: DataFrame, net: DataFrame) -> DataFrame:
-        """The rows after the changes. Those that a small batch leaves alone skip the join."""
+    def _recent_after(self, net: DataFrame, days: Collection[str]) -> DataFrame:
         key = self.feed.key
-        changed_keys = broadcast_if_small(net.select(key))
-        changed = apply_changes(rows.join(changed_keys, key, "left_semi"), net, self.feed)
-        return rows.join(changed_keys, key, "left_anti").unionByName(changed)
+        keys = broadcast_if_small(net.select(key))
+        changed = apply_changes(self._rows(days).join(keys, key, "left_semi"), net, self.feed)
+        return self.recent.read().join(keys, key, "left_anti").unionByName(changed)

@@ -40,7 +40,7 @@ def stretches(readings: DataFrame) -> DataFrame:
 
 
 def join_up(pieces: DataFrame) -> DataFrame:
-    """Merge stretches and shifts that overlap or nearly touch, and file each by its last day.
+    """Merge stretches and shifts that overlap or nearly touch.
 
     However busy a truck is, it has at most a dozen pieces of each kind per day.
     """
@@ -58,34 +58,44 @@ def join_up(pieces: DataFrame) -> DataFrame:
             exact_sum("fuel_gallons").alias("fuel_gallons"),
         )
         .drop("shift_no")
-        .withColumn("day", day_of("shift_end"))
     )
 
 
+def _on_each_day(shifts: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Each shift once for every `day` that it comes within `margin` of."""
+    ends = F.col("shift_start") - F.lit(margin), F.col("shift_end") + F.lit(margin)
+    return shifts.withColumn("day", F.explode(F.sequence(*(end.cast("date") for end in ends))))
+
+
 def _extend_shifts(shifts: VersionedTable, arrived: DataFrame, batch_id: int) -> None:
-    """Merge a batch's shifts with the stored ones in reach, and rewrite the days they end on."""
-    reach = arrived.groupBy(F.col("truck_id").alias("reaching_truck")).agg(
-        (F.min("shift_start") - F.lit(LONGEST_PAUSE)).alias("reach_from"),
-        (F.max("shift_end") + F.lit(LONGEST_PAUSE)).alias("reach_to"),
-    )
+    """Merge a batch's shifts with the stored ones in reach. Only the days around them are read."""
+    reach = _on_each_day(arrived, LONGEST_PAUSE).alias("new")
     in_reach = [
-        F.col("truck_id") == F.col("reaching_truck"),
-        F.col("shift_end") >= F.col("reach_from"),
-        F.col("shift_start") <= F.col("reach_to"),
+        F.col("old.truck_id") == F.col("new.truck_id"),
+        F.col("old.day") == F.col("new.day"),
+        F.col("old.shift_end") >= F.col("new.shift_start") - F.lit(LONGEST_PAUSE),
+        F.col("old.shift_start") <= F.col("new.shift_end") + F.lit(LONGEST_PAUSE),
     ]
-    with cached(arrived.unionByName(shifts.read().join(reach, in_reach, "left_semi"))) as pieces:
-        if days := days_in(pieces, "day"):
-            kept = shifts.read(days).join(reach, in_reach, "left_anti")
-            shifts.replace(kept.unionByName(join_up(pieces)), days, batch_id)
+    nearby = shifts.read(days_in(reach, "day")).alias("old")
+    with (
+        cached(nearby.join(reach, in_reach, "left_semi").drop("day").distinct()) as reached,
+        cached(_on_each_day(join_up(arrived.unionByName(reached)))) as merged,
+    ):
+        if days := days_in(merged, "day"):
+            kept = shifts.read(days).join(reached, ["truck_id", "shift_start"], "left_anti")
+            shifts.replace(kept.unionByName(merged), days, batch_id)
 
 
 def follow_shifts(
     warehouse: Warehouse, readings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `truck_shifts` current. A late reading can extend a shift or join two."""
+    """Keep `truck_shifts` current. A late reading can extend a shift or join two.
+
+    A shift is filed under every day that it touches, so a reading finds it however long it is.
+    """
     placed = filled(readings, "truck_id", "event_ts").select(*EVENT_FIELDS)
     shifts = warehouse.table("truck_shifts", "day")
-    shifts.declare(join_up(stretches(placed)).schema)
+    shifts.declare(_on_each_day(join_up(stretches(placed))).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if is_replay(shifts, batch_id):
@@ -95,7 +105,7 @@ def follow_shifts(
             with cached(arrived):
                 _extend_shifts(shifts, arrived, batch_id)
         else:
-            shifts.replace(arrived, position=batch_id)
+            shifts.replace(_on_each_day(arrived), position=batch_id)
 
     return for_each_batch(placed, apply, warehouse.checkpoint("truck_shifts"), every)
 
@@ -107,4 +117,4 @@ def stream_truck_shifts(
     warehouse = Warehouse(spark, output_dir)
     readings = stream_table(spark, data_dir, "telemetry_reading")
     follow_shifts(warehouse, readings, every).awaitTermination()
-    return warehouse.read("truck_shifts").drop("day")
+    return warehouse.read("truck_shifts").where(F.col("day") == day_of("shift_end")).drop("day")

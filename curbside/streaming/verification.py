@@ -10,7 +10,8 @@ from curbside.functions.days import days_in, shifted
 from curbside.functions.times import day_of
 from curbside.operators.asof import with_latest
 from curbside.operators.rows import filled, live_rows, stacked
-from curbside.session import cached
+from curbside.operators.skew import lookup_join
+from curbside.session import cached, materialize
 from curbside.sources.inputs import stream_table
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.running import for_each_batch
@@ -34,14 +35,19 @@ def match_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _of_same_visits(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that share customer and truck with one of the others."""
+    return lookup_join(rows, materialize(others.select(*_VISIT).distinct()), _VISIT, "left_semi")
+
+
 def follow_review_matches(
     warehouse: Warehouse, reviews: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `review_matches` current from a stream of reviews and a stream of orders.
 
     An order may arrive any time after its review, which a stream-to-stream join would have to
-    wait for without end. So both sides are logged by day, and each batch matches anew the days
-    of its reviews and the days within the review period of its orders.
+    wait for without end. So both sides are logged by day, and each batch matches its own reviews
+    and those that its orders could verify: of the same customer and truck, within the period.
     """
     reviews = live_rows(reviews).select(
         "review_id", *_VISIT, "review_ts", "rating", day_of("review_ts").alias("day")
@@ -59,11 +65,14 @@ def follow_review_matches(
             new_reviews, new_orders = filled(batch, "review_id"), filled(batch, "order_id")
             review_log.append(new_reviews)
             order_log.append(new_orders)
-            days = days_in(new_reviews, "day") | shifted(days_in(new_orders, "day"), days_after)
-        # A replayed batch is logged twice, hence the distinct.
-        due = review_log.read(days).distinct()
-        candidates = order_log.read(shifted(days, days_before))
-        matches.replace(match_reviews(due, candidates), days)
+            reachable = review_log.read_days(shifted(days_in(new_orders, "day"), days_after))
+            reopened = _of_same_visits(reachable, new_orders)
+            # A replayed batch is logged twice, hence the distinct.
+            due = materialize(reopened.unionByName(new_reviews.select(*reviews.columns)).distinct())
+        if days := days_in(due, "day"):
+            candidates = _of_same_visits(order_log.read_days(shifted(days, days_before)), due)
+            kept = matches.read(days).join(due, "review_id", "left_anti")
+            matches.replace(kept.unionByName(match_reviews(due, candidates)), days)
 
     arrivals = stacked([reviews, orders])
     return for_each_batch(arrivals, apply, warehouse.checkpoint("review_matches"), every)

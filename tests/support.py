@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbside.schemas import INPUTS
+from curbside.sources.versioned import Version
 
 
 def sample_dir(scale: str) -> str:
@@ -79,6 +80,11 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(found, key=order)
 
 
+def rewritten(before: Version, after: Version) -> set[str]:
+    """The partitions that were written or emptied between two versions of a table."""
+    return {value for value, _ in before.folders.items() ^ after.folders.items()}
+
+
 def _same_value(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-12)

@@ -9,13 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbside import settings
 from curbside.jobs import find_jobs
+from curbside.operators.changes import ORDERS
 from curbside.plans.flows.platform import Platform
 from curbside.schemas import INPUTS
 from curbside.sources.catalog import Tags
 from curbside.sources.inputs import stream_table
 from curbside.statements import statement
+from curbside.streaming import replay, replicas
 from curbside.streaming.running import for_each_batch, run_stages
-from tests.support import assert_same_rows, sql_rows, tuples
+from tests.support import assert_same_rows, rewritten, sql_rows, tuples
 
 JOBS = find_jobs()
 FEEDS = {
@@ -23,6 +25,7 @@ FEEDS = {
     "telemetry_silver_merge": ["telemetry_message"],
     "telemetry_lake_append": ["telemetry_message"],
     "telemetry_to_exceptions": ["telemetry_message"],
+    "topic_replay_from_time": ["telemetry_message"],
     "ops_daily_refresh": ["telemetry_message"],
     "order_replica_sync": ["order_change"],
     "review_replica_sync": ["review_change"],
@@ -90,26 +93,64 @@ def test_a_moved_order_restates_only_its_two_days(spark, inputs, warehouse):
     inputs.add("truck", [{"truck_id": "a"}])
     inputs.add("order_header", [order("stays", "2025-06-01"), order("moves", "2025-06-02")])
     JOBS["revenue_daily_refresh"](spark, inputs.path, warehouse.root)
-    before = warehouse.revenue_daily.version().number
+    before = warehouse.revenue_daily.figures.version()
 
     inputs.add("order_change", [order("moves", None, change_seq=2, op="U")])
     inputs.add("order_change", [order("moves", "2025-06-09", change_seq=1, op="U")])
     revenue = JOBS["revenue_daily_refresh"](spark, inputs.path, warehouse.root)
     assert [str(day) for (day,) in tuples(revenue, "sales_date")] == ["None", "2025-06-01"]
-    assert warehouse.revenue_daily.days_changed_since(before) == {"2025-06-02", "undated"}
+    after = warehouse.revenue_daily.figures.version()
+    assert rewritten(before, after) == {"2025-06-02", "undated"}
+    assert tuples(warehouse.catalog.read("revenue_daily")) == tuples(revenue)
 
-    after = warehouse.revenue_daily.version()
     inputs.add("order_change", [order("moves", "2025-06-09", change_seq=1, op="U")])
     JOBS["revenue_daily_refresh"](spark, inputs.path, warehouse.root)
-    assert warehouse.revenue_daily.version() == after
+    assert warehouse.revenue_daily.figures.version() == after
 
 
 def test_a_truck_registered_late_brings_its_history_along(spark, inputs, warehouse):
     inputs.add("order_header", [order("early", "2025-06-01")])
     assert JOBS["revenue_daily_refresh"](spark, inputs.path, warehouse.root).isEmpty()
+    figures = warehouse.revenue_daily.figures.version()
     inputs.add("truck", [{"truck_id": "a", "truck_name": "New"}])
     revenue = JOBS["revenue_daily_refresh"](spark, inputs.path, warehouse.root)
     assert tuples(revenue, "truck_name", "revenue") == [("New", 10)]
+    assert warehouse.revenue_daily.figures.version() == figures
+
+
+def test_a_replica_batch_writes_only_its_own_rows_until_they_are_folded(
+    spark, inputs, warehouse, monkeypatch
+):
+    monkeypatch.setattr(replicas, "FOLD_AFTER_BATCHES", 2)
+    days = [f"2025-06-{day:02}" for day in range(1, 11)]
+    inputs.add("order_header", [order(f"{day}/{n}", day) for day in days for n in range(50)])
+    replica = replicas.Replica(warehouse, ORDERS)
+
+    def revenue_after(*changes):
+        inputs.add("order_change", changes)
+        return tuples(JOBS["revenue_daily_refresh"](spark, inputs.path, warehouse.root), "revenue")
+
+    inputs.add("truck", [{"truck_id": "a"}])
+    raised = [order(f"{day}/0", day, 11, change_seq=n, op="U") for n, day in enumerate(days[:9])]
+    assert revenue_after(*raised) == [(500,), *[(501,)] * 9]
+    settled = replica.settled.version()
+    assert (settled.number, replica.recent.read().count()) == (1, 9)
+
+    moved = order(f"{days[0]}/0", days[1], 12, change_seq=20, op="U")
+    assert revenue_after(moved) == [(490,), (500,), *[(501,)] * 7, (513,)]
+    assert rewritten(settled, replica.settled.version()) == set(days[:9])
+    assert replica.recent.read().isEmpty()
+    assert_same_rows(replica.read(), sql_rows(inputs.path, statement("order_replica_sync")))
+
+
+def test_the_published_operations_table_shows_each_refresh(spark, inputs, warehouse):
+    inputs.add("truck", [{"truck_id": "a"}])
+    for offset in (1, 2):
+        inputs.add("telemetry_message", [LONG_IDLE | {"offset_no": offset}])
+        JOBS["ops_daily_refresh"](spark, inputs.path, warehouse.root)
+        assert tuples(warehouse.catalog.read("ops_daily"), "idle_minutes") == [(300 * offset,)]
+    with pytest.raises(ValueError, match="A stream is adding"):
+        JOBS["ops_daily"](spark, inputs.path, warehouse.root)
 
 
 def test_two_jobs_that_share_a_warehouse_count_each_reading_once(spark, inputs, warehouse):
@@ -129,7 +170,31 @@ def test_a_late_reading_joins_two_shifts_across_midnight(spark, inputs, warehous
     assert shifts_after("2025-06-01T00:00") == [(3,)]
 
 
-def test_a_replay_starts_where_each_partition_reached_the_time(spark, inputs, warehouse):
+def test_a_reset_clock_rewrites_only_the_shifts_beside_its_readings(spark, inputs, warehouse):
+    def version_after(*times):
+        inputs.add("telemetry_reading", [{"truck_id": "a", "event_ts": time} for time in times])
+        JOBS["stream_truck_shifts"](spark, inputs.path, warehouse.root)
+        return warehouse.table("truck_shifts").version()
+
+    before = version_after(*(f"2025-06-0{day}T12:00" for day in range(1, 10)))
+    after = version_after("1970-01-01T12:00", "2025-06-08T13:00")
+    assert rewritten(before, after) == {"1970-01-01", "2025-06-08"}
+
+
+def test_a_late_order_rematches_only_its_own_customers_reviews(spark, inputs, warehouse):
+    visits = [{"customer_id": f"c{day}", "truck_id": "a"} for day in range(1, 4)]
+    reviews = [{"review_id": f"r{day}", "review_ts": f"2025-06-0{day}T12:00"} for day in range(1, 4)]
+    inputs.add("review", [review | visit for review, visit in zip(reviews, visits)])
+    JOBS["stream_review_order_match"](spark, inputs.path, warehouse.root)
+    before = warehouse.table("review_matches").version()
+
+    inputs.add("order_header", [order("late", "2025-06-01") | visits[1]])
+    matches = JOBS["stream_review_order_match"](spark, inputs.path, warehouse.root)
+    assert tuples(matches, "review_id", "order_id") == [("r1", None), ("r2", "late"), ("r3", None)]
+    assert rewritten(before, warehouse.table("review_matches").version()) == {"2025-06-02"}
+
+
+def test_a_replay_starts_where_each_partition_reached_the_time(spark, inputs, warehouse, monkeypatch):
     def replay_after(*messages):
         columns = ("topic", "partition_no", "offset_no", "create_time")
         inputs.add("telemetry_message", [dict(zip(columns, ("feed", *row))) for row in messages])
@@ -140,6 +205,18 @@ def test_a_replay_starts_where_each_partition_reached_the_time(spark, inputs, wa
     start = 1_748_736_000_000
     assert replay_after((0, 1, start - 1), (0, 2, start), (1, 1, 0), (2, 1, start)) == [(0, 2)]
     assert replay_after((0, 2, start), (0, 3, None), (1, 2, start)) == [(0, 2), (0, 3), (1, 2)]
+    # A start offset that drops brings in what was passed over, and no other batch reads the topic.
+    assert replay_after((1, 0, start))[2:] == [(1, 0), (1, 1), (1, 2)]
+    monkeypatch.delattr(replay, "read_table")
+    assert replay_after((1, 3, start))[-1] == (1, 3)
+
+
+def test_a_replay_delivers_messages_that_came_before_their_start_offset(spark, inputs, warehouse):
+    for arrivals in ({5: None, 6: 0}, {3: 1_748_736_000_000}):
+        rows = [LONG_IDLE | {"offset_no": at, "create_time": sent} for at, sent in arrivals.items()]
+        inputs.add("telemetry_message", rows)
+        delivered = JOBS["topic_replay_from_time"](spark, inputs.path, warehouse.root)
+    assert tuples(delivered, "offset_no") == [(3,), (5,), (6,)]
 
 
 def test_stages_on_an_interval_all_stop_when_one_fails(spark, inputs, warehouse):
@@ -191,4 +268,5 @@ def test_the_running_platform_carries_new_input_to_the_views(inputs, warehouse,
 
     Watched(warehouse, inputs.path).run_continuously(settings.AS_OF)
     assert (seen[0], seen[-1]) == ([], [(10,), (300,)])
+    assert warehouse.lake.compacted.read().count() == 1
     assert not warehouse.spark.streams.active

@@ -5,11 +5,13 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbside.plans.orders.assignment import assign_random_truck, assign_uniformly
 from curbside.plans.orders.intake import order_intake, quote
 from curbside.sources.appended import AppendTable
 from curbside.sources.inputs import read_table, read_tables
+from curbside.sources.jdbc import Database
 from curbside.sources.warehouse import Warehouse
 from curbside.statements import statement
 from tests.support import frame, sample_dir, sql_rows, tuples
@@ -75,6 +77,24 @@ def test_a_rerun_after_a_stop_doubles_nothing(spark, awkward_dir, warehouse, mon
         assert tuples(booked(warehouse, name)) == tuples(booked(undisturbed, name))
 
 
+def test_a_rerun_copies_no_source_again_and_writes_each_booking_back_once(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    inserted = Counter()
+
+    def insert(writer, url, table, properties):
+        inserted[table] += writer._df.count()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert)
+    order_intake(spark, awkward_dir, warehouse.root, Database("jdbc:unused"))
+    offered = []
+    monkeypatch.setattr(AppendTable, "append", lambda _, rows: offered.append(rows.columns))
+    order_intake(spark, awkward_dir, warehouse.root, Database("jdbc:unused"))
+    assert all("request_id" in columns for columns in offered)
+    for name in BOOKED_TABLES:
+        assert inserted[name] == booked(warehouse, name).where("request_id IS NOT NULL").count() > 0
+
+
 def test_trucks_are_drawn_uniformly_and_independently(spark):
     data_dir = sample_dir("sf0.1")
     orders, truck = read_tables(spark, data_dir, "order_header", "truck")

@@ -26,6 +26,9 @@ AMOUNTS = {
     '{"AMOUNT": 1.005}': "1.01",
     '{"AMOUNT": -1.005}': "-1.01",
     '{"AMOUNT": 1.00499999999999999999999}': "1.00",
+    '{"AMOUNT": 1.00499999999999999999e0}': "1.00",
+    '{"amount" : -1.004' + "9" * 40 + "}": "-1.00",
+    '{"AMOUNT": 9.99999999949999999999e7}': "99999999.99",
     '{"AMOUNT": 100.5e-2}': "1.01",
     '{"AMOUNT": "2.5E1"}': "25.00",
     '{"AMOUNT": "1e-999999999"}': "0.00",
@@ -73,7 +76,10 @@ def messages_of(spark, payloads):
 
 
 def parsed(spark, payloads, field):
-    readings = parse_messages(messages_of(spark, payloads))
+    """The field of each payload, which must be the same from the topic and through bronze."""
+    messages = messages_of(spark, payloads)
+    readings = parse_messages(messages)
+    assert tuples(to_readings(from_bronze(to_bronze(messages)))) == tuples(readings)
     return [value for _, value in tuples(readings, "offset_no", field)]
 
 
@@ -120,7 +126,8 @@ def test_a_published_reading_parses_back_to_itself(spark, awkward_dir):
     assert tuples(parse_messages(messages)) == tuples(readings)
 
 
-def test_published_messages_reach_the_topic_folder(spark, awkward_dir, warehouse):
+def test_published_messages_reach_the_topic_folder_once(spark, awkward_dir, warehouse):
+    publish_events(spark, awkward_dir, warehouse.root)
     published = publish_events(spark, awkward_dir, warehouse.root)
     assert tuples(read_lines(spark, warehouse.path("topic"))) == tuples(published, "message")
 

@@ -1,5 +1,6 @@
 """Stored tables, the lake, snapshots and the checks on inputs."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,15 +8,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from curbside.operators import offsets
 from curbside.plans.ingest.layers import compact_lake
-from curbside.plans.ingest.replication import operational_snapshot
+from curbside.plans.ingest.replication import operational_snapshot, take_snapshot
+from curbside.schemas import COORDINATE
+from curbside.sources import merged
 from curbside.sources.inputs import SchemaMismatch, read_table, require_columns, stream_table
-from curbside.sources.lake import CompactionLostRows, Lake
+from curbside.sources.lake import Lake
+from curbside.sources.loaded import CompactionLostRows
 from curbside.sources.versioned import VersionedTable
-from curbside.streaming.running import start
+from curbside.streaming.running import for_each_batch
 from curbside.streaming.telemetry import SILVER_TAGS, adopt_history, copy_to_table
-from tests.support import tuples
+from tests.support import frame, rewritten, tuples
 
 MAY, JUNE, LATE_JUNE = date(2025, 5, 1), date(2025, 6, 1), date(2025, 6, 30)
 
@@ -31,13 +37,14 @@ def table(spark, warehouse):
 
 
 def test_replacing_days_leaves_the_others_and_drops_emptied_ones(spark, table):
-    earlier_read = table.read()
+    earlier_read, before = table.read(), table.version()
     table.replace(dated(spark, (JUNE, 20)), {"2025-05-01", "2025-06-01"})
     assert tuples(table.read()) == [(None, 0), (JUNE, 20), (LATE_JUNE, 3)]
     some_days = {"undated", "2025-06-30", "2030-01-01"}
     assert tuples(table.read(some_days)) == [(None, 0), (LATE_JUNE, 3)]
-    assert table.days_changed_since(1) == {"2025-05-01", "2025-06-01"}
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["month=2025-05"]
+    assert rewritten(before, table.version()) == {"2025-05-01", "2025-06-01"}
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert superseded == ["day=2025-05-01", "day=2025-06-01"]
     assert earlier_read.count() == 4
 
 
@@ -66,6 +73,7 @@ def test_a_published_name_follows_the_table(spark, warehouse, table):
     assert published() == [(MAY, 1), (JUNE, 20), (LATE_JUNE, 3)]
     table.replace(dated(spark))
     assert published() == []
+    assert all(Path(folder.removeprefix("file:")).exists() for folder in table.superseded_folders())
 
 
 def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, warehouse, tmp_path):
@@ -82,7 +90,7 @@ def load(lake, inputs, checkpoint, *readings):
     columns = ("topic", "partition_no", "offset_no", "event_ts")
     inputs.add("telemetry_reading", [dict(zip(columns, ("feed", 0, *row))) for row in readings])
     stream = stream_table(lake.spark, inputs.path, "telemetry_reading")
-    start(lake.writer(stream), checkpoint).awaitTermination()
+    for_each_batch(stream, lake.append, checkpoint).awaitTermination()
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -93,14 +101,44 @@ def test_the_lake_takes_appends_between_compactions(spark, inputs, warehouse, fi
     report = tuples(compact_lake(warehouse), "event_date", "rows_before", "rows_after")
     assert report == [(None, 2, 1), (MAY, 1, 1), (JUNE, 1, 1)]
 
-    compacted = lake.compacted.version().number
+    compacted = lake.compacted.version()
     load(lake, inputs, checkpoint, (2, "2025-06-01"), (4, "2025-06-01"))
     assert tuples(lake.read(), "offset_no") == [(1,), (2,), (2,), (3,), (4,)]
     for _ in range(2):
         assert tuples(compact_lake(warehouse), "files_after") == [(1,)] * 3
         published = warehouse.catalog.read("telemetry_lake")
         assert tuples(published, "offset_no") == [(1,), (2,), (3,), (4,)]
-    assert lake.compacted.days_changed_since(compacted) == {"2025-06-01"}
+    assert rewritten(compacted, lake.compacted.version()) == {"2025-06-01"}
+
+
+def readings_at(spark, partitions, offset_range):
+    rows = [(number, offset) for number in partitions for offset in offset_range]
+    return frame(spark, "telemetry_reading", [dict(zip(COORDINATE, ("it's", *row))) for row in rows])
+
+
+def test_a_half_written_lake_load_is_completed_and_not_doubled(spark, warehouse):
+    batch = readings_at(spark, [0], [1, 1, 2])
+    for attempt in (batch.limit(1), batch, batch):
+        warehouse.lake.append(attempt, 0)
+    assert tuples(warehouse.lake.read(), "offset_no") == [(1,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("listed_spans", [offsets.LISTED_SPANS, 1])
+def test_what_a_merge_reads_does_not_grow_with_history(
+    spark, warehouse, monkeypatch, capsys, listed_spans
+):
+    monkeypatch.setattr(merged, "BLOCK_BITS", 6)
+    monkeypatch.setattr(merged, "COMPACT_AFTER_LOADS", 1)
+    monkeypatch.setattr(offsets, "LISTED_SPANS", listed_spans)
+    silver, files_read = warehouse.silver, []
+    for end in (64, 256):
+        silver.merge(readings_at(spark, range(12), range(end)))
+        overlap = silver.stored_within(merged.offset_spans(readings_at(spark, [3, 4], [end - 2, end])))
+        assert tuples(overlap, "partition_no", "offset_no") == [(3, end - 2), (4, end - 2)]
+        files_read.append(len(overlap.inputFiles()))
+    assert files_read == [2, 2] and silver.read().count() == 12 * 256
+    overlap.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset_no,254\)", capsys.readouterr().out)
 
 
 def test_a_compaction_that_loses_a_coordinate_is_not_published(inputs, warehouse, monkeypatch):
@@ -130,6 +168,13 @@ def test_a_snapshot_copies_every_value_and_a_rerun_replaces_it(spark, awkward_di
     assert set(tuples(warehouse.read("snapshot/truck"), "is_deleted")) == {(False,)}
 
 
+def test_a_snapshot_reads_its_source_once(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda number: rows_read.add(1) or number, "long")
+    take_snapshot(warehouse, "numbers", spark.range(5).select(tally("id").alias("id")), cut=7)
+    assert (rows_read.value, warehouse.snapshot("numbers").version().position) == (5, 7)
+
+
 def test_a_snapshot_of_empty_tables_has_zero_counts(spark, inputs):
     described = operational_snapshot(spark, inputs.path).drop("table_name")
     assert tuples(described) == [(0, 0, 0, None, None)] * 7
