@@ -1,133 +1,73 @@
 """Answering a table of analysts' questions from the scorecard.
 
-A question is understood by joining its phrases to the semantic models and to the trucks' names.
-It can name one measure, a period, and either trucks or one end of their ranking. Every answer
-says how its question was understood.
+A question can name one measure, a period, and either trucks or one end of their ranking. Every
+answer says how its question was understood, and a question that was not is refused with a reason.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.text import words
-from curbside.functions.times import window_start
+from curbside.functions.numbers import ratio
 from curbside.operators.ordered import first_rows
-from curbside.operators.rows import filled, stacked
-from curbside.plans.insights.semantics import MEASURES, RANKING_PHRASES
+from curbside.operators.rows import stacked
+from curbside.operators.skew import lookup_join
+from curbside.plans.gold.scorecard import exec_scorecard
+from curbside.plans.insights.semantics import MEASURES
+from curbside.plans.insights.wording import interpret
 from curbside.session import materialize
-from curbside.settings import SCORECARD_DAYS
+from curbside.settings import AS_OF
+from curbside.sources.inputs import read_tables
 
-_LONGEST_NAME_WORDS = 6
-# The length of a ranking, as in "top 5" or "the 3 slowest trucks".
-_PLACES = r" (?:(?<=top |bottom )|(?=\d+ (?:\w+ )?trucks ))(\d{1,3}) "
-_LONGEST_RANKING = 999
-_MONTHS = (
-    "january february march april may june july august september october november december"
-).split()
-_TRAILING_DAYS = {"week": 7, "fortnight": 14, "month": 30, "quarter": 90}
-_FIGURE = ["measure", "first_day", "last_day"]
+_FIGURE = ["subject", "measure", "first_day", "last_day"]
+_TRUCK = ["truck_id", "truck_name"]
 
 
-def _longest_match(text: Column, meanings: dict[str, tuple[str, ...]]) -> Column:
-    """The meaning of the longest listed phrase that the text holds as whole words."""
-    meaning_of = {phrase: meaning for meaning, phrases in meanings.items() for phrase in phrases}
-    phrases = sorted(meaning_of, key=len, reverse=True)
-    return F.coalesce(*(F.when(text.contains(f" {p} "), meaning_of[p]) for p in phrases))
+def _values(daily: DataFrame, asked: DataFrame, on: Sequence[str], as_of: date) -> DataFrame:
+    """The `value` of each figure asked for, from the `parts` of the days in its period.
 
-
-def _period(text: Column, as_of: date) -> Column:
-    """The first and last day asked about. As in the views, a trailing window has no last day."""
-
-    def span(first: Column, last: Column | None = None) -> Column:
-        return F.struct(first.alias("first_day"), F.lit(last).cast("date").alias("last_day"))
-
-    def found(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(text, f" {pattern} ", 1), F.lit(""))
-
-    day = F.translate(found(r"(\d{4} \d\d \d\d)"), " ", "-").try_cast("date")
-    day = F.coalesce(
-        day,
-        F.when(text.contains(" today "), as_of),
-        F.when(text.contains(" yesterday "), as_of - timedelta(days=1)),
-    )
-    month_no = F.array_position(F.lit(_MONTHS), found(f"(?:in|for|of) ({'|'.join(_MONTHS)})"))
-    month = F.make_date(as_of.year - (month_no > as_of.month).cast("int"), month_no, F.lit(1))
-    named_days = [
-        F.when(text.rlike(f" (?:last|past|this) {name} "), days)
-        for name, days in _TRAILING_DAYS.items()
-    ]
-    days = F.coalesce(found(r"(\d{1,4}) days").cast("int"), *named_days, F.lit(SCORECARD_DAYS))
+    Periods meet the rows in an equi-join on the day. All days after `as_of` share one key, so even
+    a period without an end has no more keys than the scorecard's window has days.
+    """
+    later = F.lit(as_of + timedelta(days=1))
+    keys = F.sequence(F.least("first_day", later), F.least("last_day", later))
+    periods = materialize(asked.select(*_FIGURE, *on).distinct().withColumn("key", F.explode(keys)))
+    part = F.col("parts")[F.col("measure")]
+    amount, per = F.sum(part["amount"]), F.sum(part["per"])
+    is_ratio = F.col("measure").isin([measure.name for measure in MEASURES if measure.per])
     return (
-        F.when(day.isNotNull(), span(day, day))
-        .when(month.isNotNull(), span(month, F.last_day(month)))
-        .otherwise(span(F.date_sub(F.lit(as_of), days)))
+        lookup_join(daily.withColumn("key", F.least("day", later)), periods, ["key", *on])
+        .where(F.col("day").between(F.col("first_day"), F.coalesce("last_day", "day")))
+        .groupBy(*_FIGURE, *(name for name in _TRUCK if name in daily.columns))
+        .agg(F.when(is_ratio, ratio(amount, per)).otherwise(amount.cast("double")).alias("value"))
+        .where(F.col("value").isNotNull())
     )
 
 
-def _named_trucks(questions: DataFrame, truck: DataFrame) -> DataFrame:
-    """The trucks whose id or whole name a question holds. Trucks that share a name all count."""
-    tokens = questions.select("question_id", words(F.col("question")).alias("words"))
-    phrases = (
-        tokens.select("*", F.posexplode("words").alias("start", "word"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_NAME_WORDS))))
-        .select("question_id", F.slice("words", F.col("start") + 1, F.col("length")).alias("name"))
+def _figures(scorecard: DataFrame, asked: DataFrame, as_of: date) -> DataFrame:
+    """Each figure that was asked for, computed once however many questions ask for it."""
+    parts = F.expr(f"map({', '.join(f'{one.name!r}, {one.parts()}' for one in MEASURES)})")
+    by_truck = scorecard.select("day", *_TRUCK, parts.alias("parts"))
+    sums = F.struct(*(F.sum(f"part.{name}").alias(name) for name in ("amount", "per")))
+    of_fleet = (
+        by_truck.select("day", F.explode("parts").alias("measure", "part"))
+        .groupBy("day", "measure")
+        .agg(F.create_map("measure", sums).alias("parts"))
     )
-    names = F.explode(F.array(words(F.col("truck_id")), words(F.col("truck_name"))))
-    known = truck.select("truck_id", names.alias("name"))
-    return phrases.join(known, "name").select("question_id", "truck_id").distinct()
-
-
-def _truck_subject() -> Column:
-    return F.concat(F.lit("truck "), F.col("truck_id"))
-
-
-def interpret(questions: DataFrame, truck: DataFrame, as_of: date) -> DataFrame:
-    """One row per question and `subject`: a truck, the fleet, or an end of the trucks' ranking."""
-    padded = F.concat(F.lit(" "), F.array_join(words(F.col("question")), " "), F.lit(" "))
-    text = F.col("text")
-    places = F.regexp_extract(text, _PLACES, 1)
-    ranking = _longest_match(text, RANKING_PHRASES)
-    return (
-        questions.withColumn("text", padded)
-        .join(_named_trucks(questions, truck), "question_id", "left")
-        .select(
-            "question_id",
-            "question",
-            _longest_match(text, {m.name: m.phrases for m in MEASURES}).alias("measure"),
-            F.inline(F.array(_period(text, as_of))),
-            F.coalesce(_truck_subject(), ranking, F.lit("fleet")).alias("subject"),
-            F.coalesce(places.try_cast("int"), F.lit(1)).alias("places"),
-        )
-    )
-
-
-def _figures(scorecard: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each measure and period that was asked for, for every subject, computed once."""
-    periods = asked.groupBy("first_day", "last_day").agg(F.collect_set("measure").alias("measures"))
-    # The calendar bounds the number of distinct periods, whatever the number of questions.
-    period_list = periods.agg(F.collect_list(F.struct("*"))).scalar()
-    in_period = F.col("day").between(F.col("first_day"), F.coalesce("last_day", "day"))
-    period = ["first_day", "last_day", "measures"]
-    per_truck = [*period, "truck_id", "truck_name"]
-    values = materialize(
-        scorecard.withColumn("periods", period_list)
-        .select("*", F.inline("periods"))
-        .where(in_period)
-        .groupingSets([per_truck, period], *per_truck)
-        .agg(*(measure.aggregate().alias(measure.name) for measure in MEASURES))
-        .unpivot(per_truck, None, "measure", "value")
-        .where(F.array_contains("measures", F.col("measure")) & F.col("value").isNotNull())
-        .drop("measures")
+    rankings = asked.where(F.col("subject").isin("highest", "lowest"))
+    longest = int(min(rankings.agg(F.max("places")).first()[0] or 1, 2**31 - 1))
+    order = F.when(F.col("subject") == "highest", -F.col("value")).otherwise(F.col("value"))
+    ranked = _values(by_truck, rankings, [], as_of)
+    named = _values(by_truck, asked.where("subject = 'truck'"), ["truck_id"], as_of)
+    return stacked(
+        [
+            named.withColumn("named", F.col("truck_id")),
+            _values(of_fleet, asked.where("subject = 'fleet'"), ["measure"], as_of),
+            first_rows(ranked, _FIGURE, [order, "truck_id"], longest, "place"),
+        ]
     )
-    direct = values.withColumn("subject", F.coalesce(_truck_subject(), F.lit("fleet")))
-    rankings = [
-        first_rows(
-            filled(values, "truck_id"), _FIGURE, [order, "truck_id"], _LONGEST_RANKING, "place"
-        ).withColumn("subject", F.lit(end))
-        for end, order in (("highest", F.desc("value")), ("lowest", F.asc("value")))
-    ]
-    return stacked([direct, *rankings])
 
 
 def answer_questions(
@@ -135,28 +75,38 @@ def answer_questions(
 ) -> DataFrame:
     """Answer each (`question_id`, `question`) with one row per figure, or say why there is none.
 
-    `status` is 'answered', 'unknown_measure', 'before_scorecard' or 'no_data'.
+    `status` is 'answered', or 'assumed_period' if the question named none. Without a figure it is
+    'no_data', 'before_scorecard', 'unknown_measure', 'several_measures', 'unknown_truck',
+    'ambiguous_truck', 'unknown_period' or 'not_understood'.
     """
     meanings = materialize(interpret(questions, truck, as_of))
-    is_covered = F.col("first_day") >= window_start(as_of, SCORECARD_DAYS)
-    figures = _figures(scorecard, filled(meanings, "measure").where(is_covered))
+    is_understood = F.col("refusal").isNull()
+    figures = _figures(scorecard, meanings.where(is_understood), as_of)
     figures = figures.toDF(*(f"found_{name}" for name in figures.columns))
-    matches = [F.col(name).eqNullSafe(F.col(f"found_{name}")) for name in [*_FIGURE, "subject"]]
-    is_wanted = F.coalesce("found_place", F.lit(0)) <= F.col("places")
-    status = (
-        F.when(F.col("measure").isNull(), "unknown_measure")
-        .when(~is_covered, "before_scorecard")
-        .when(F.col("found_value").isNull(), "no_data")
+    matches = [F.col(name).eqNullSafe(F.col(f"found_{name}")) for name in _FIGURE]
+    matches.append(F.col("truck_id").eqNullSafe(F.col("found_named")))
+    is_wanted = is_understood & (F.coalesce("found_place", F.lit(0)) <= F.col("places"))
+    outcome = (
+        F.when(F.col("found_value").isNull(), "no_data")
+        .when(F.col("is_period_assumed"), "assumed_period")
         .otherwise("answered")
     )
-    model = F.coalesce(*(F.when(F.col("measure") == m.name, m.model) for m in MEASURES))
-    found = ("place", "truck_id", "truck_name", "value")
+    model = F.coalesce(*(F.when(F.col("measure") == one.name, one.model) for one in MEASURES))
     return meanings.join(figures, [*matches, is_wanted], "left").select(
         "question_id",
         "question",
-        status.alias("status"),
+        F.coalesce("refusal", outcome).alias("status"),
         model.alias("model"),
-        *_FIGURE,
-        F.substring_index("subject", " ", 1).alias("subject"),
-        *(F.col(f"found_{name}").alias(name) for name in found),
+        "measure",
+        *(F.when(is_understood, F.col(name)).alias(name) for name in ("first_day", "last_day", "subject")),
+        *(F.col(f"found_{name}").alias(name) for name in ("place", *_TRUCK, "value")),
     )
+
+
+def kpi_question_answering(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Answer every question that analysts have asked, from a freshly stored scorecard."""
+    questions, truck = read_tables(spark, data_dir, "analyst_question", "truck")
+    scorecard = exec_scorecard(spark, data_dir, output_dir, as_of)
+    return answer_questions(questions, scorecard, truck, as_of)

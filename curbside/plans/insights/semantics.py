@@ -6,11 +6,6 @@ and days. The ratios are those of the published views.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from curbside.functions.numbers import ratio
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -19,14 +14,22 @@ class Measure:
     phrases: tuple[str, ...]
     amount: str
     per: str | None = None
+    more_is_better: bool = True
+
+    def parts(self) -> str:
+        """SQL for what one scorecard row adds to the `amount`, and to what that is divided by."""
+        parts = {"amount": self.amount, "per": self.per or "NULL"}
+        exact = (f"CAST({part} AS DECIMAL(28, 12)) AS {name}" for name, part in parts.items())
+        return f"struct({', '.join(exact)})"
 
-    def aggregate(self) -> Column:
-        total = F.sum(F.expr(self.amount))
-        return ratio(total, F.sum(F.expr(self.per))) if self.per else total.cast("double")
 
+def _daily_mean(model: str, column: str, *phrases: str, more_is_better: bool = True) -> Measure:
+    phrases += tuple(f"{mean} {phrase}" for phrase in phrases for mean in ("average", "mean"))
+    return Measure(model, column, phrases, column, f"int({column} IS NOT NULL)", more_is_better)
 
-def _daily_mean(model: str, column: str, *phrases: str) -> Measure:
-    return Measure(model, column, phrases, column, f"int({column} IS NOT NULL)")
+
+def _cost(column: str, *phrases: str) -> Measure:
+    return Measure("operations", column, phrases, column, more_is_better=False)
 
 
 MEASURES = (
@@ -35,19 +38,19 @@ MEASURES = (
     Measure(
         "revenue",
         "aov",
-        ("aov", "order value", "average order", "revenue per order"),
+        ("aov", "order value", "average order value", "revenue per order"),
         "revenue",
         per="orders_cnt",
     ),
     _daily_mean("operations", "avg_speed_kmh", "speed", "fast", "fastest", "slowest"),
-    _daily_mean("operations", "avg_fridge_temp_c", "fridge", "fridges", "temperature"),
-    Measure("operations", "idle_minutes", ("idle", "idled", "idling"), "idle_minutes"),
-    Measure("operations", "fuel_gallons", ("fuel", "gallons", "gas"), "fuel_gallons"),
-    Measure("operations", "maint_cost", ("maintenance", "repair", "repairs"), "maint_cost"),
+    _daily_mean("operations", "avg_fridge_temp_c", "fridge", "fridges", "temperature", "warm", more_is_better=False),
+    _cost("idle_minutes", "idle", "idled", "idling", "idle minutes", "idle time"),
+    _cost("fuel_gallons", "fuel", "gallons", "gas", "fuel use", "fuel consumption"),
+    _cost("maint_cost", "maintenance", "repair", "repairs", "maintenance cost", "maintenance costs"),
     Measure(
         "nps",
         "nps_score",
-        ("nps", "net promoter", "promoter score"),
+        ("nps", "net promoter score"),
         "nps_score * reviews_cnt",
         per="reviews_cnt",
     ),
@@ -64,13 +67,28 @@ MEASURES = (
     Measure(
         "scorecard",
         "revenue_after_maint",
-        ("after maintenance", "after repairs"),
+        tuple(f"{what} after maintenance" for what in ("revenue", "sales", "earn", "earned")),
         "revenue - coalesce(maint_cost, 0)",
     ),
 )
 
-# The words that ask for a ranking of trucks, by the end of the ranking that they ask for.
-RANKING_PHRASES = {
-    "highest": ("top", "best", "highest", "most", "largest", "busiest", "fastest", "warmest"),
-    "lowest": ("bottom", "worst", "lowest", "least", "fewest", "smallest", "slowest", "coldest"),
+# The words that ask for a ranking, and the end that each asks for. Which end is the best depends
+# on the measure.
+RANKING_WORDS = {
+    **dict.fromkeys("top highest most largest busiest fastest warmest".split(), "highest"),
+    **dict.fromkeys("bottom lowest least fewest smallest slowest coldest".split(), "lowest"),
+    "best": "best",
+    "worst": "worst",
 }
+_SMALL_NUMBERS = (
+    "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
+    " sixteen seventeen eighteen nineteen"
+)
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety hundred"
+NUMBER_WORDS = dict(zip(f"{_SMALL_NUMBERS} {_TENS}".split(), [*range(1, 20), *range(20, 101, 10)]))
+# The words that change nothing in what is asked.
+FILLER = (
+    "a across all an and are by compare did do does during fleet for get give had has have how in"
+    " is list make many me much of on our over please s show take tell the total truck trucks was"
+    " we were what which whole with"
+).split()

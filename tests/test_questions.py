@@ -6,20 +6,31 @@ import pytest
 
 from curbside.operators.scorecard import build_scorecard
 from curbside.plans.insights.questions import answer_questions
+from curbside.settings import IDLE
 from tests.support import frame, tuples
 
 TODAY = date(2025, 6, 30)
 ANSWERS = {
-    "What was our revenue?": [(None, 1117.0)],
     "Sales over the LAST 7 DAYS, please": [(None, 117.0)],
-    "How many orders did we take in May?": [(None, 1.0)],
+    "How many orders did we take in May?": [(None, 2.0)],
     "What was the revenue per order yesterday?": [(None, 55.0)],
     "How much did Noodle Café earn on 2025-06-29?": [("b", 100.0)],
     "Compare the sales of Noodle Café and taco van this week": [("a-1", 17.0), ("b", 100.0)],
     "What did truck a-1 earn today?": [("a-1", 7.0)],
-    "Which truck had the highest revenue?": [("a-1", 1017.0)],
-    "Which truck had the lowest takings last week?": [("a-1", 17.0)],
+    "Which truck had the lowest takings last week?": [("d", 0.0)],
     "Top 2 by revenue in the past 3 days": [("a-1", 17.0), ("b", 100.0)],
+    "Revenue in the last two weeks": [(None, 117.0)],
+    "Revenue from 2025-05-05 to 2025-06-29": [(None, 1110.0)],
+    "Revenue in May 2025 of The Big Red Taco Van Number Two": [("c", 5.0)],
+    "Idling in 2025-06-30 for truck Top Ten Orders": [("d", 90.0)],
+    "Top five trucks by revenue in June": [("a-1", 17.0), ("b", 100.0), ("d", 0.0)],
+    "Top 1000 trucks by idling since 2025-06-01": [("b", 20.0), ("d", 91.0)],
+    "Which truck has the worst idling today?": [("d", 90.0)],
+    "Which truck has the best idling today?": [("b", 20.0)],
+}
+WITHOUT_PERIOD = {
+    "What was our revenue?": [(None, 1122.0)],
+    "Which truck had the highest revenue?": [("a-1", 1017.0)],
     "Which 2 trucks were the busiest?": [("a-1", 3.0), ("b", 1.0)],
     "What is the fleet's NPS?": [(None, pytest.approx(100 / 3))],
 }
@@ -28,6 +39,20 @@ REFUSALS = {
     "": "unknown_measure",
     None: "unknown_measure",
     "What was the revenue in January?": "before_scorecard",
+    "Revenue in June 2024": "before_scorecard",
+    "Revenue in the last year": "before_scorecard",
+    "Revenue in the last 99999999999999999999 days": "before_scorecard",
+    "Revenue from 2025-06-15 to 2025-06-01": "unknown_period",
+    "Revenue on 2025-06-31": "unknown_period",
+    "Revenue in the last few days": "unknown_period",
+    "Revenue since the festival for truck Taco Van": "unknown_period",
+    "Revenue of truck Nosuch": "unknown_truck",
+    "Revenue today for truck Taco": "unknown_truck",
+    "Revenue today for truck The Small Taco Van": "unknown_truck",
+    "Revenue today for truck Twin": "ambiguous_truck",
+    "Revenue and fuel today": "several_measures",
+    "Revenue today without tips": "not_understood",
+    "Speeding fines today": "unknown_measure",
     "How warm were the fridges?": "no_data",
 }
 
@@ -35,20 +60,23 @@ REFUSALS = {
 @pytest.fixture(scope="module")
 def answers(spark):
     sales = [("a-1", "05-05", 1000), ("a-1", "06-29", 10), ("a-1", "06-30", 7), ("b", "06-29", 100)]
+    sales.append(("c", "05-01", 5))
     orders = [dict(truck_id=truck, order_ts=f"2025-{day}", total=n) for truck, day, n in sales]
     ratings = [("a-1", 10), ("a-1", 10), ("b", 1)]
     reviews = [dict(truck_id=truck, review_ts="2025-06-01", rating=n) for truck, n in ratings]
-    truck = spark.createDataFrame([("a-1", "Taco Van"), ("b", " NOODLE CAFÉ ")]).toDF(
-        "truck_id", "truck_name"
-    )
+    idling = [("b", "2025-06-30", 20), ("d", "2025-06-30", 90), ("d", "2031-01-01", 1)]
+    readings = [dict(zip(("truck_id", "event_ts", "amount"), row), event_type=IDLE) for row in idling]
+    names = {"a-1": "Taco Van", "b": " NOODLE CAFÉ ", "c": "The Big Red Taco Van Number Two"}
+    names |= {"d": "Top Ten Orders", "e": "Twin", "f": "twin", "g": None}
+    truck = spark.createDataFrame(names.items(), "truck_id string, truck_name string")
     scorecard = build_scorecard(
         frame(spark, "order_header", orders),
-        frame(spark, "telemetry_reading", []),
+        frame(spark, "telemetry_reading", readings),
         frame(spark, "review", reviews),
         truck,
         TODAY,
     )
-    asked = list(enumerate([*ANSWERS, *REFUSALS]))
+    asked = list(enumerate([*ANSWERS, *WITHOUT_PERIOD, *REFUSALS]))
     questions = spark.createDataFrame(asked, "question_id int, question string")
     return tuples(
         answer_questions(questions, scorecard, truck, TODAY),
@@ -62,6 +90,12 @@ def test_a_question_gets_its_figures(answers, question):
     assert [row for row in answers if row[0] == question] == expected
 
 
+@pytest.mark.parametrize("question", WITHOUT_PERIOD)
+def test_an_assumed_period_is_declared(answers, question):
+    expected = [(question, "assumed_period", *figure) for figure in WITHOUT_PERIOD[question]]
+    assert [row for row in answers if row[0] == question] == expected
+
+
 @pytest.mark.parametrize("question", REFUSALS)
 def test_an_unanswerable_question_is_told_why(answers, question):
     expected = [(question, REFUSALS[question], None, None)]
