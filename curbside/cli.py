@@ -7,7 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from curbside.jobs import find_jobs
+from curbside.plans.audits.stored import audit_layers
 from curbside.plans.flows.platform import Platform
 from curbside.plans.ingest.layers import compact_lake
 from curbside.plans.ingest.messages import load_event_files
@@ -17,7 +20,7 @@ from curbside.session import build_session
 from curbside.settings import AS_OF
 from curbside.sources.inputs import read_table
 from curbside.sources.jdbc import Database
-from curbside.sources.kafka import stream_topics, topic_options
+from curbside.sources.topics import BrokerTopic
 from curbside.sources.warehouse import Warehouse
 
 _SHOWN_ROWS = 50
@@ -32,8 +35,14 @@ _OPTIONS = {
     "--save": dict(help="a new folder for the whole result, instead of showing its start"),
     "--every": dict(metavar="INTERVAL", help="keep a streaming job running, as in '5 minutes'"),
     "--follow": dict(action="store_true", help="keep running once caught up"),
-    "--kafka": dict(nargs=2, metavar=("SERVERS", "TOPICS"), help="take the messages from Kafka"),
+    "--kafka": dict(nargs=2, metavar=("SERVERS", "TOPICS"), help="use these topics on Kafka"),
     "--jdbc": dict(required=True, metavar="URL", help="the operational database"),
+    "--write-back": dict(metavar="URL", help="an operational database for the booked orders"),
+    "--cut": dict(nargs=2, action="append", default=[], help="a table and its last change so far"),
+    "--lake-table": dict(metavar="NAME", help="a catalog table to use as the lake"),
+    "--lake-format": dict(help="that table's format; Iceberg by default"),
+    "--truck": dict(metavar="ID", help="look at this truck alone"),
+    "--start": dict(type=date.fromisoformat, help="look at the days from this one on"),
 }
 
 
@@ -41,6 +50,13 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse, arguments.database)
 
 
+def _topic(spark: SparkSession, arguments: argparse.Namespace) -> BrokerTopic | None:
+    if not arguments.kafka:
+        return None
+    servers, names = arguments.kafka
+    return BrokerTopic(spark, servers, names.split(","))
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in sorted(find_jobs().items()):
@@ -52,11 +68,22 @@ def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs().get(arguments.job)
     if job is None:
         raise SystemExit(f"There is no job called {arguments.job}; `curbside jobs` lists them")
-    given = {"output_dir": arguments.output, "as_of": arguments.as_of, "every": arguments.every}
+    spark = build_session()
+    given = {
+        "output_dir": arguments.output,
+        "as_of": arguments.as_of,
+        "every": arguments.every,
+        "truck_id": arguments.truck,
+        "start": arguments.start,
+        "topic": _topic(spark, arguments),
+        "database": arguments.write_back and Database(arguments.write_back),
+        "lake_table": arguments.lake_table,
+        "lake_format": arguments.lake_format,
+    }
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
-    result = job(build_session(), arguments.input, **options)
+    result = job(spark, arguments.input, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -65,22 +92,34 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _platform(arguments: argparse.Namespace) -> None:
     """Catch every layer up and publish the views."""
-    warehouse, messages = _warehouse(arguments), None
-    if arguments.kafka:
-        servers, topics = arguments.kafka
-        messages = stream_topics(warehouse.spark, topic_options(servers, topics.split(",")))
-    platform = Platform(warehouse, arguments.input, messages)
+    warehouse = _warehouse(arguments)
+    platform = Platform(warehouse, arguments.input, _topic(warehouse.spark, arguments))
     if arguments.follow:
         platform.run_continuously(arguments.as_of)
     else:
         platform.run_once(arguments.as_of or AS_OF)
 
 
+def _audit(arguments: argparse.Namespace) -> None:
+    """Compare every stored layer with what feeds it, and fail if any is out of step."""
+    warehouse = _warehouse(arguments)
+    platform = Platform(warehouse, arguments.input, _topic(warehouse.spark, arguments))
+    as_of = arguments.as_of or AS_OF
+    summary, faults = audit_layers(platform, as_of, arguments.truck, arguments.start)
+    summary.show()
+    if arguments.save:
+        faults.write.parquet(arguments.save)
+    if not faults.isEmpty():
+        faults.show(_SHOWN_ROWS, truncate=False)
+        raise SystemExit("Some layers are out of step")
+
+
 def _snapshot(arguments: argparse.Namespace) -> None:
     """Copy the operational tables out of their database."""
     warehouse = _warehouse(arguments)
     read_source = partial(Database(arguments.jdbc).read_table, warehouse.spark)
-    copy_tables(warehouse, read_source).show(truncate=False)
+    cuts = {table: int(change) for table, change in arguments.cut}
+    copy_tables(warehouse, read_source, cuts).show(truncate=False)
 
 
 def _load_lines(arguments: argparse.Namespace) -> None:
@@ -116,9 +155,12 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = ("--warehouse", "--database")
     add("jobs", _jobs)
-    add("run", _run, "job", "--input", "--output", "--as-of", "--every", "--save")
+    scope = ("--as-of", "--truck", "--start")
+    systems = ("--kafka", "--write-back", "--lake-table", "--lake-format")
+    add("run", _run, "job", "--input", "--output", *scope, "--every", *systems, "--save")
+    add("audit", _audit, "--input", *stored, *scope, "--kafka", "--save")
     add("platform", _platform, "--input", *stored, "--as-of", "--follow", "--kafka")
-    add("snapshot", _snapshot, "--jdbc", *stored)
+    add("snapshot", _snapshot, "--jdbc", "--cut", *stored)
     add("load-lines", _load_lines, "--input", *stored)
     add("compact", _compact, *stored)
     add("ask", _ask, "question", "--input", "--warehouse", "--as-of")

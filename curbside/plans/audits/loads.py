@@ -1,4 +1,8 @@
-"""Quick confirmations that a load has reached the replicas, the stored readings and the rollup."""
+"""Quick confirmations that a load has reached the replicas, the stored readings and the rollup.
+
+Given `output_dir`, a check reads the layers stored there, and otherwise the input tables. Given a
+`truck_id`, it looks at that truck alone.
+"""
 
 from datetime import date, datetime
 
@@ -7,11 +11,16 @@ from pyspark.sql import functions as F
 
 from curbside.functions.numbers import exact_sum, or_zero
 from curbside.functions.times import day_of, in_period
-from curbside.operators.daily import OPS_METRICS, ops_by_day, revenue_by_day
-from curbside.operators.ordered import first_rows
-from curbside.operators.rows import filled, of_known_trucks
+from curbside.operators.changes import ORDERS, REVIEWS
+from curbside.operators.daily import OPS_METRICS
+from curbside.operators.ordered import first_distinct_rows, first_rows
+from curbside.operators.rows import filled
+from curbside.plans.audits.layers import Layers
+from curbside.plans.gold.daily import revenue_daily
+from curbside.plans.gold.scorecard import exec_scorecard
 from curbside.schemas import COORDINATE
-from curbside.sources.inputs import read_table, read_tables
+from curbside.settings import AS_OF
+from curbside.sources.warehouse import Warehouse
 
 # The quarter that the volume checks cover by default. Its end is exclusive.
 QUARTER_START, QUARTER_END = date(2025, 4, 1), date(2025, 7, 1)
@@ -32,26 +41,51 @@ def summed_over_trucks(daily: DataFrame, day_column: str) -> DataFrame:
 
 
 def order_volume_daily(
-    spark: SparkSession, data_dir: str, start: date = QUARTER_START, end: date = QUARTER_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
+    start: date = QUARTER_START,
+    end: date = QUARTER_END,
 ) -> DataFrame:
     """Orders and revenue per day of a period, straight from the replica, oldest first."""
-    orders = read_table(spark, data_dir, "order_header")
+    orders = Layers(spark, data_dir, output_dir, truck_id).replica(ORDERS)
     return orders_per_day(orders.where(in_period("order_ts", start, end))).orderBy("day")
 
 
-def gold_totals_daily(spark: SparkSession, data_dir: str, start: date = QUARTER_START) -> DataFrame:
-    """Orders and revenue per day as the revenue table counts them, newest first."""
-    orders, truck = read_tables(spark, data_dir, "order_header", "truck")
-    gold = of_known_trucks(revenue_by_day(orders.where(in_period("order_ts", start))), truck)
-    return summed_over_trucks(gold, "sales_date").orderBy(F.desc("day"))
+def gold_totals_daily(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
+    start: date = QUARTER_START,
+    of_scorecard: bool = False,
+) -> DataFrame:
+    """Orders and revenue per day in the stored revenue table or the scorecard, newest first.
+
+    Without `output_dir` there is nothing stored yet, so the table is first built in a new folder.
+    """
+    if output_dir is None:
+        output_dir = Warehouse(spark).root
+        (exec_scorecard if of_scorecard else revenue_daily)(spark, data_dir, output_dir)
+    layers = Layers(spark, data_dir, output_dir, truck_id)
+    gold = layers.scorecard(AS_OF) if of_scorecard else layers.revenue_daily()
+    totals = summed_over_trucks(gold, "day" if of_scorecard else "sales_date")
+    return totals.where(F.col("day") >= start).orderBy(F.desc("day"))
 
 
 def review_volume_daily(
-    spark: SparkSession, data_dir: str, start: date = QUARTER_START, end: date = QUARTER_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
+    start: date = QUARTER_START,
+    end: date = QUARTER_END,
 ) -> DataFrame:
     """Reviews and their mean rating per day of a period, straight from the replica."""
     return (
-        read_table(spark, data_dir, "review")
+        Layers(spark, data_dir, output_dir, truck_id)
+        .replica(REVIEWS)
         .where(in_period("review_ts", start, end))
         .groupBy(day_of("review_ts").alias("day"))
         .agg(F.count("*").alias("reviews_cnt"), F.avg("rating").alias("avg_rating"))
@@ -62,11 +96,15 @@ def review_volume_daily(
 def truck_layer_probe(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
     start: datetime = datetime(2025, 6, 23),
     end: datetime = datetime(2025, 6, 30),
+    layer: str = "lake",
 ) -> DataFrame:
     """How much stored telemetry every truck has in a period, so that silent trucks stand out."""
-    readings, truck = read_tables(spark, data_dir, "telemetry_reading", "truck")
+    layers = Layers(spark, data_dir, output_dir, truck_id)
+    readings, truck = layers.readings(layer), layers.given("truck")
     heard = (
         readings.where(in_period("event_ts", start, end))
         .groupBy("truck_id")
@@ -80,16 +118,30 @@ def truck_layer_probe(
 
 
 def first_events(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 6, 1, 18), count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
+    start: datetime = datetime(2025, 6, 1, 18),
+    count: int = 10,
+    layer: str = "silver",
 ) -> DataFrame:
     """Each truck's earliest stored events from a time on; the coordinate settles equal times."""
-    readings = read_table(spark, data_dir, "telemetry_reading")
-    since = filled(readings.distinct(), "truck_id").where(in_period("event_ts", start))
-    return first_rows(since, ["truck_id"], ["event_ts", *COORDINATE], count, "event_pos")
+    readings = Layers(spark, data_dir, output_dir, truck_id).readings(layer)
+    since = filled(readings, "truck_id").where(in_period("event_ts", start))
+    return first_distinct_rows(since, ["truck_id"], ["event_ts", *COORDINATE], count, "event_pos")
 
 
-def latest_ops_days(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def latest_ops_days(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
+    start: date | None = None,
+    count: int = 10,
+) -> DataFrame:
     """Each truck's newest daily operations rows, to confirm that the rollup is current."""
-    readings, truck = read_tables(spark, data_dir, "telemetry_reading", "truck")
-    newest = first_rows(ops_by_day(readings), ["truck_id"], [F.desc("ops_date")], count, "recency")
-    return of_known_trucks(newest, truck).select("truck_id", "ops_date", "recency", *OPS_METRICS)
+    days = Layers(spark, data_dir, output_dir, truck_id).ops_daily()
+    since = days.where(F.col("ops_date") >= start) if start else days
+    newest = first_rows(since, ["truck_id"], [F.desc("ops_date")], count, "recency")
+    return newest.select("truck_id", "ops_date", "recency", *OPS_METRICS)

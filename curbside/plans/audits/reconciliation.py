@@ -1,4 +1,8 @@
-"""Comparing the same facts across layers."""
+"""Comparing the same facts across layers.
+
+Given `output_dir`, a comparison reads the layers stored there, and otherwise the input tables.
+Given a `truck_id`, it looks at that truck alone.
+"""
 
 from datetime import date
 from itertools import pairwise
@@ -9,15 +13,16 @@ from pyspark.sql import functions as F
 from curbside.functions.numbers import or_zero
 from curbside.functions.times import window_start
 from curbside.operators.changes import ORDERS, current_rows
-from curbside.operators.daily import revenue_by_day
-from curbside.operators.rows import live_rows, of_known_trucks, stacked
-from curbside.operators.scorecard import build_scorecard
-from curbside.operators.telemetry import parse_messages
+from curbside.operators.offsets import near_spans, offset_words
+from curbside.operators.rows import live_rows, stacked
+from curbside.operators.skew import lookup_join
+from curbside.operators.telemetry import to_readings
+from curbside.plans.audits.layers import Layers
 from curbside.plans.audits.loads import orders_per_day, summed_over_trucks
-from curbside.plans.gold.scorecard import SCORECARD_INPUTS
 from curbside.schemas import EVENT_FIELDS, OFFSET_FIRST, PARTITION
+from curbside.session import materialize
 from curbside.settings import AS_OF, SCORECARD_DAYS
-from curbside.sources.inputs import read_table, read_tables
+from curbside.sources.inputs import read_tables
 
 
 def _differs(layer: str, upstream: str) -> Column:
@@ -53,49 +58,77 @@ def compare_revenue(
     )
 
 
-def reconcile_revenue(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def reconcile_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
     """Where orders or revenue change between source, replica, revenue table and scorecard.
 
     The source is what the operational database holds now: the replica with all pending changes
     applied, less the deleted orders.
     """
-    orders, readings, reviews, truck = read_tables(spark, data_dir, *SCORECARD_INPUTS)
-    changes = read_table(spark, data_dir, ORDERS.changes)
+    layers = Layers(spark, data_dir, output_dir, truck_id)
+    source = current_rows(*read_tables(spark, data_dir, ORDERS.table, ORDERS.changes), ORDERS)
     return compare_revenue(
-        source=live_rows(current_rows(orders, changes, ORDERS)),
-        replica=orders,
-        gold=of_known_trucks(revenue_by_day(orders), truck),
-        scorecard=build_scorecard(orders, readings, reviews, truck, as_of),
+        source=layers.of_truck(live_rows(source)),
+        replica=layers.replica(ORDERS),
+        gold=layers.revenue_daily(),
+        scorecard=layers.scorecard(as_of),
         as_of=as_of,
     )
 
 
 def compare_readings(typed: DataFrame, lake: DataFrame) -> DataFrame:
-    """Per partition, how many typed messages the lake lacks, repeats or holds with other values."""
+    """Per partition, how many typed messages the lake lacks, repeats or holds with other values.
 
-    def per_coordinate(readings: DataFrame, layer: str) -> DataFrame:
-        return readings.groupBy(*OFFSET_FIRST).agg(
-            F.count("*").alias(f"{layer}_copies"), F.first(F.struct(*EVENT_FIELDS)).alias(layer)
+    The lake is counted through offset masks. Only its rows among the messages' offsets are shuffled.
+    """
+    reading = [*OFFSET_FIRST, *EVENT_FIELDS]
+    messages = materialize(typed.groupBy(*reading).agg(F.count("*").alias("copies")))
+    bounds = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
+    spans = materialize(messages.groupBy(*PARTITION).agg(*bounds))
+    held = (
+        lookup_join(lake.where(near_spans(spans)), spans, PARTITION)
+        .where(F.col("offset_no").between(F.col("first"), F.col("last")))
+        .select(*reading)
+        .distinct()
+        .select(*OFFSET_FIRST, F.struct(*EVENT_FIELDS).alias("held"))
+    )
+    of_messages = (
+        messages.join(held, OFFSET_FIRST, "left")
+        .groupBy(*PARTITION)
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            F.count("*").alias("typed_rows"),
+            F.count_if(F.col("held").isNull()).alias("missing_cnt"),
+            # Structs compare field by field, and two null fields are equal.
+            F.count_if(F.struct(*EVENT_FIELDS) != F.col("held")).alias("differing_cnt"),
+            F.min("event_ts").alias("typed_min_ts"),
+            F.max("event_ts").alias("typed_max_ts"),
         )
-
-    both = per_coordinate(typed, "typed").join(per_coordinate(lake, "lake"), OFFSET_FIRST, "full")
-    lake_rows = or_zero(F.sum("lake_copies"))
-    return both.groupBy(*PARTITION).agg(
-        or_zero(F.sum("typed_copies")).alias("raw_rows"),
-        F.count("typed_copies").alias("typed_rows"),
-        lake_rows.alias("lake_rows"),
-        (lake_rows - F.count("lake_copies")).alias("lake_repeats"),
-        F.count_if(F.col("lake_copies").isNull()).alias("missing_cnt"),
-        # Structs compare field by field, and two null fields are equal.
-        F.count_if(F.col("typed") != F.col("lake")).alias("differing_cnt"),
-        F.min("typed.event_ts").alias("typed_min_ts"),
-        F.max("typed.event_ts").alias("typed_max_ts"),
-        F.min("lake.event_ts").alias("lake_min_ts"),
-        F.max("lake.event_ts").alias("lake_max_ts"),
+    )
+    times = {"min_ts": F.min("event_ts"), "max_ts": F.max("event_ts")}
+    words = offset_words(lake, rows_cnt=F.count("*"), **times)
+    of_lake = words.groupBy(*PARTITION).agg(
+        F.sum("rows_cnt").alias("lake_rows"),
+        F.sum(F.col("rows_cnt") - F.bit_count("present")).alias("lake_repeats"),
+        F.min("min_ts").alias("lake_min_ts"),
+        F.max("max_ts").alias("lake_max_ts"),
+    )
+    counts = ("raw_rows", "typed_rows", "lake_rows", "lake_repeats", "missing_cnt", "differing_cnt")
+    return of_messages.join(of_lake, PARTITION, "full").select(
+        *PARTITION,
+        *(or_zero(name).alias(name) for name in counts),
+        *("typed_min_ts", "typed_max_ts", "lake_min_ts", "lake_max_ts"),
     )
 
 
-def reconcile_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, truck_id: str | None = None
+) -> DataFrame:
     """Whether each partition's messages reached the stored readings whole, once and unchanged."""
-    messages, stored = read_tables(spark, data_dir, "telemetry_message", "telemetry_reading")
-    return compare_readings(parse_messages(messages), stored)
+    layers = Layers(spark, data_dir, output_dir, truck_id)
+    return compare_readings(layers.of_truck(to_readings(layers.raw())), layers.readings())

@@ -1,4 +1,7 @@
-"""Looking into the message topics: positions, tails, searches, gaps and payload keys."""
+"""Looking into the message topics: positions, tails, searches, gaps and payload keys.
+
+The jobs read the input folder's messages or, given a `topic`, those on a broker.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,14 +12,20 @@ from curbside.operators.ordered import first_rows
 from curbside.operators.rows import stacked
 from curbside.operators.skew import lookup_join
 from curbside.operators.telemetry import with_content
+from curbside.plans.audits.layers import Layers
 from curbside.schemas import COORDINATE, PARTITION
 from curbside.session import materialize
-from curbside.sources.inputs import read_table, read_tables
+from curbside.sources.inputs import read_table
+from curbside.sources.topics import Topic
 
 # Readings from six in the evening in late June, and every maintenance bill.
 DEFAULT_SEARCH = r'2025-06-(2[0-9]|30)T18:|"MAINT_COST"'
 
 
+def _messages(spark: SparkSession, data_dir: str, topic: Topic | None) -> DataFrame:
+    return topic.read() if topic else read_table(spark, data_dir, "telemetry_message")
+
+
 def partition_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Each partition's span of offsets, and how many of them lie beyond what is stored."""
     stored_to = stored.groupBy(*PARTITION).agg(F.max("offset_no").alias("stored_offset"))
@@ -36,9 +45,10 @@ def partition_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_offsets(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Each topic partition's latest offset, and how far the stored readings lag behind it."""
-    return partition_lag(*read_tables(spark, data_dir, "telemetry_message", "telemetry_reading"))
+    stored = read_table(spark, data_dir, "telemetry_reading")
+    return partition_lag(_messages(spark, data_dir, topic), stored)
 
 
 def last_messages(messages: DataFrame, count: int) -> DataFrame:
@@ -49,17 +59,22 @@ def last_messages(messages: DataFrame, count: int) -> DataFrame:
     return first_rows(candidates, PARTITION, [F.desc("offset_no")], count, "tail_pos")
 
 
-def tail_partitions(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def tail_partitions(
+    spark: SparkSession, data_dir: str, count: int = 100, topic: Topic | None = None
+) -> DataFrame:
     """The last messages of every topic partition, numbered from the newest."""
-    return last_messages(read_table(spark, data_dir, "telemetry_message"), count)
+    return last_messages(_messages(spark, data_dir, topic), count)
 
 
 def message_search(
-    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_SEARCH, first: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = DEFAULT_SEARCH,
+    first: int | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Every message whose payload holds a match of a regular expression, or the `first` few."""
-    messages = read_table(spark, data_dir, "telemetry_message")
-    matches = messages.where(F.col("payload").rlike(pattern)).distinct()
+    matches = _messages(spark, data_dir, topic).where(F.col("payload").rlike(pattern)).distinct()
     return matches if first is None else matches.orderBy(*COORDINATE).limit(first)
 
 
@@ -102,15 +117,26 @@ def missing_offsets(present: DataFrame, level_bits: int = 21) -> DataFrame:
     )
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Runs of offsets that are neither stored nor still on the topic: evidence of lost messages."""
-    tables = read_tables(spark, data_dir, "telemetry_message", "telemetry_reading")
+    tables = _messages(spark, data_dir, topic), read_table(spark, data_dir, "telemetry_reading")
     return missing_offsets(stacked(table.select(*COORDINATE) for table in tables))
 
 
-def raw_probe(spark: SparkSession, data_dir: str, prefix: str = "2025-06") -> DataFrame:
-    """How many messages have an `EVENT_TS` text that starts with `prefix`, and the greatest."""
-    messages = with_content(read_table(spark, data_dir, "telemetry_message"))
+def raw_probe(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    truck_id: str | None = None,
+    prefix: str = "2025-06",
+) -> DataFrame:
+    """How many messages have an `EVENT_TS` text that starts with `prefix`, and the greatest.
+
+    Given `output_dir`, the messages are those that have landed in its bronze table.
+    """
+    messages = Layers(spark, data_dir, output_dir).raw()
+    if truck_id is not None:
+        messages = messages.where(string_member(F.col("content"), "TRUCK_ID") == truck_id)
     times = messages.select(string_member(F.col("content"), "EVENT_TS").alias("text"))
     matching = F.when(F.col("text").startswith(prefix), F.col("text"))
     return times.agg(F.count(matching).alias("raw_rows"), F.max(matching).alias("max_event_ts"))
@@ -132,6 +158,8 @@ def key_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_key_profile(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None
+) -> DataFrame:
     """Schema drift: the keys and value types on the topic, and which of them reach silver."""
-    return key_profile(read_table(spark, data_dir, "telemetry_message"))
+    return key_profile(_messages(spark, data_dir, topic))

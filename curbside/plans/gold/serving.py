@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curbside.operators import views
 from curbside.operators.ordered import first_rows
 from curbside.operators.rows import stacked
+from curbside.plans.audits.layers import Layers
 from curbside.plans.gold.scorecard import write_scorecard
 from curbside.schemas import INPUTS
 from curbside.settings import AS_OF, LIMITS, Limits
@@ -68,10 +69,16 @@ def latest_ops_exceptions(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = AS_OF,
+    truck_id: str | None = None,
+    start: date = date.min,
     per_truck: int = 20,
 ) -> DataFrame:
-    """Each truck's newest exceptions, for the person who follows that truck up."""
-    exceptions = ops_exceptions(spark, data_dir, output_dir, as_of)
+    """Each truck's newest exceptions, for the person who follows that truck up.
+
+    Given `output_dir`, they come from the scorecard that is stored there.
+    """
+    scorecard = Layers(spark, data_dir, output_dir, truck_id).scorecard(as_of)
+    exceptions = views.exceptions_view().over(scorecard.where(F.col("day") >= start))
     return first_rows(exceptions, ["truck_id"], [F.desc("day")], per_truck, "recency")
 
 

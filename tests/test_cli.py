@@ -6,7 +6,8 @@ import pytest
 
 from curbside import cli
 from curbside.jobs import find_jobs
-from tests.support import tuples
+from curbside.sources import kafka
+from tests.support import frame, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -33,6 +34,20 @@ def test_a_wrong_job_or_option_is_refused(awkward_dir, arguments):
         cli.main(["run", *arguments, "--input", awkward_dir])
 
 
+def test_jobs_reach_a_broker(spark, inputs, monkeypatch, capsys):
+    sent = []
+    monkeypatch.setattr(kafka, "send_messages", lambda rows, *to: sent.append((tuples(rows), *to)))
+    inputs.add("telemetry_reading", [{"topic": "old", "partition_no": 0, "offset_no": 1}])
+    options = ["--input", inputs.path, "--kafka", "broker:9092", "events,more"]
+    cli.main(["run", "publish_events", *options])
+    assert sent == [([("{}",)], "broker:9092", "events")]
+
+    on_broker = frame(spark, "telemetry_message", [{"payload": '{"NOVEL": 1}'}])
+    monkeypatch.setattr(kafka, "read_topics", lambda *_: on_broker)
+    cli.main(["run", "payload_key_profile", *options])
+    assert "NOVEL" in capsys.readouterr().out
+
+
 def test_a_warehouse_is_built_compacted_and_asked(spark, inputs, warehouse, capsys):
     inputs.add("truck", [{"truck_id": "a"}])
     inputs.add("order_header", [{"truck_id": "a", "order_ts": "2025-06-30", "total": "12.34"}])
@@ -41,5 +56,6 @@ def test_a_warehouse_is_built_compacted_and_asked(spark, inputs, warehouse, caps
     assert tuples(spark.table("fleet.top_trucks"), "window_days") == [(7,), (30,), (90,)]
     cli.main(["compact", *stored, "--database", "fleet"])
     assert spark.table("fleet.telemetry_lake").isEmpty()
+    cli.main(["audit", "--input", inputs.path, *stored, "--database", "fleet"])
     cli.main(["ask", "What were sales today?", "--input", inputs.path, *stored])
     assert "12.34" in capsys.readouterr().out

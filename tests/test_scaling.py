@@ -18,12 +18,14 @@ JOBS = find_jobs()
 @pytest.mark.parametrize(
     "name",
     [
+        "customer_erasure",
         "customer_identity_clusters",
         "frequent_menu_sets",
         "fridge_drift_alarms",
         "order_replica_sync",
         "partition_offsets",
         "reading_outliers",
+        "reconcile_events",
         "stream_idle_limit_alerts",
         "tail_partitions",
         "telemetry_quarantine",
@@ -44,11 +46,21 @@ def plan_of(spark, awkward_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["first_events", "tail_partitions", "latest_ops_days"])
+@pytest.mark.parametrize("name", ["tail_partitions", "latest_ops_days"])
 def test_groups_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_first_events_are_trimmed_before_any_shuffle(plan_of):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of("first_events"), re.MULTILINE)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_reconciling_events_shuffles_only_the_lake_near_the_messages(plan_of):
+    plan = plan_of("reconcile_events")
+    assert "SortAggregate" not in plan and re.search(r"PushedFilters: .*OrEqual\(offset_no", plan)
+
+
 @pytest.mark.parametrize("name", ["top_trucks", "customer_rfm_scores", "offset_gaps"])
 def test_rankings_use_no_single_task(plan_of, name):
     assert "SinglePartition" not in plan_of(name)
