@@ -1,6 +1,9 @@
 """Token ids of many texts, by a tokenizer of the `tokenizers` library."""
 
 import os
+import string
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -14,14 +17,19 @@ from curbside.llm.texts import chunks, split_words
 CACHE_BYTES = 64 * 2**20
 # The library keeps about a hundred bytes per token, so it is fed a little at a time.
 _ENCODED_BYTES = 2**18
-_PROBE = "It's  a\nPROBE,\t1 2 ́e ' s .\r\n"
+_PROBE = "It's  a\nPROBE,\t1 2 \u0301e ' s. Of-Three?!\r\n"
+_IS_LETTER, _IS_CAPITAL, _IS_PUNCTUATION = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.ascii_letters, string.ascii_uppercase, string.punctuation)
+)
 
 
 class Encoder:
     """Encodes texts without special tokens. Null texts count as empty.
 
-    Many tokenizers drop white space and encode each word on its own. With those, a word is
-    encoded only the first time it is met, which is several times faster and gives the same ids.
+    Some tokenizers ignore case and white space, and encode each word on its own with a marked last
+    token. With those, a word is encoded only the first time it is met, which is several times
+    faster and gives the same ids.
     """
 
     def __init__(self, definition: str):
@@ -30,17 +38,25 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._encode_each(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        self._words_stand_alone = whole.flatten() == by_word.flatten()
         self._forget_words()
 
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(mark or "")]] = True
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._simplify = partial(_simplified, special=[token.content.encode() for token in added])
+        probe = pa.array([_PROBE])
+        whole, by_word = map(self._encode_each, (probe, split_words(self._simplify(probe))[0]))
+        self._words_stand_alone = bool(mark) and whole.flatten() == by_word.flatten()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         texts = texts.fill_null("").cast(pa.string())
         if not self._words_stand_alone:
             return from_lists(self._encode_each(texts))
 
-        split = (split_words(texts[rows]) for rows in chunks(texts))
+        split = (split_words(self._simplify(texts[rows])) for rows in chunks(texts))
         coded = [(words.dictionary_encode(), counts) for words, counts in split]
         places = self._learn([words.dictionary for words, _ in coded])
         ids, lengths = [], []
@@ -57,7 +73,7 @@ class Encoder:
         known = len(self._words)
         # Places are given in order of first appearance, so the known words keep theirs.
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, *word_lists]))
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(coded.dictionary[known:])])
         self._words = coded.dictionary
         ends = known + np.cumsum([len(words) for words in word_lists])
         return [coded.indices[end - len(words) : end] for words, end in zip(word_lists, ends)]
@@ -66,6 +82,19 @@ class Encoder:
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Words of letters alone are encoded as one text, for half the cost, and cut at the marks."""
+        for rows in chunks(words, _ENCODED_BYTES):
+            is_plain = pc.utf8_is_alpha(words[rows]).to_numpy(zero_copy_only=False)
+            joined = " ".join(words[rows].filter(is_plain).to_pylist())
+            ids, _ = from_lists(self._encode_each(pa.array([joined])))
+            counts = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+            if len(counts) != is_plain.sum():
+                yield self._encode_each(words[rows])
+                continue
+            parts = [self._encode_each(words[rows].filter(~is_plain)), to_lists(ids, counts)]
+            yield pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for rows in chunks(texts, _ENCODED_BYTES):
@@ -75,3 +104,23 @@ class Encoder:
             flat = np.fromiter(chain.from_iterable(ids), np.uint32)
             parts.append(to_lists(flat, np.fromiter(map(len, ids), np.int64)))
         return pa.concat_arrays(parts)
+
+
+def _simplified(texts: pa.StringArray, special: list[bytes]) -> pa.StringArray:
+    """The texts with fewer distinct words: lower case, and a space between letter and punctuation.
+
+    Only ASCII is touched, and no capital that a combining mark could follow. Texts among which
+    a `special` token is spelt out stay as they are.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].copy()
+    if any(token in data.tobytes() for token in special):
+        return texts
+    offsets = offsets - offsets[0]
+    capitals = np.flatnonzero(_IS_CAPITAL[data[:-1]])
+    data[capitals[data[capitals + 1] < 128]] += ord("a") - ord("A")
+    marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+    gaps = marks[_IS_LETTER[data[marks - 1]]]
+    offsets += np.searchsorted(gaps, offsets)
+    buffers = map(pa.py_buffer, (offsets, np.insert(data, gaps, ord(" "))))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
