@@ -19,7 +19,11 @@ in_minute AS (
     WHERE date_trunc('minute', event_ts) = '2025-06-30 18:00:00'
     GROUP BY truck_id
 ),
-earlier AS (FROM (${ops_daily}) WHERE ops_date = '2025-06-30'),
+history AS (SELECT DISTINCT * FROM telemetry_reading),
+earlier AS (
+    FROM (WITH telemetry_reading AS (FROM history) FROM (${ops_daily}))
+    WHERE ops_date = '2025-06-30'
+),
 later AS (
     FROM (WITH telemetry_reading AS (FROM lake) FROM (${ops_daily})) WHERE ops_date = '2025-06-30'
 )
