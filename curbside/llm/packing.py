@@ -9,17 +9,18 @@ Documents are dealt by hash into pools of bounded size. One task tokenises and p
 the texts are shuffled once and the tokens not at all. A pool wastes about one sequence.
 """
 
-import math
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import ranges, run_numbers
 from curbside.llm.tokens import Encoder
+from curbside.operators.skew import lookup_join
+from curbside.session import materialize
 
 POOL_BYTES = 16 * 2**20
 # Every row is charged this much besides its text, which bounds the rows of a pool too.
@@ -31,13 +32,19 @@ _NO_SUCH_GAP = 2**40
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `capacity` tokens.
 
     A document is its text's ids and then `end_id`. Only one longer than `capacity` is cut, into
     full pieces and a rest. A piece has `doc_id`, its number `piece`, its `start` in the document,
     `length`, `ids` as little-endian unsigned 32-bit numbers, `sequence_id` and its `offset` there.
+    If the documents are in a training order, `stretch` names the part of it that each lies in, such
+    as its file. Pools then hold neighbouring stretches, and `sequence_id` follows their order.
 
     Only `doc_id` and `text` are read. A null or empty text is the single token `end_id`. Every
     row is packed, so a repeated row gives its pieces again, and a null `doc_id` stays null.
@@ -57,7 +64,8 @@ def pack_documents(
         ended = np.insert(ids, np.cumsum(counts), end_id)
         return _pieces(key[0].as_py(), pool["doc_id"], ended, counts + 1, capacity)
 
-    return _in_pools(docs).groupBy("pool").applyInArrow(pack_pool, _PIECES)
+    pooled = _in_pools(docs, F.lit(0) if stretch is None else stretch)
+    return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -95,12 +103,24 @@ def place_by_sum_of_squares(lengths: Sequence[int], capacity: int) -> list[tuple
     return places
 
 
-def _in_pools(docs: DataFrame) -> DataFrame:
-    charged = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    pools = math.ceil((docs.agg(F.sum(charged)).first()[0] or 1) / POOL_BYTES)
+def _in_pools(docs: DataFrame, stretch: Column) -> DataFrame:
+    """Lay the stretches end to end, put each row somewhere in its own, and cut into equal pools."""
     # The input partition spreads the repeats of one id, and is the same when a task is retried.
-    pool = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(pools))
-    return docs.select(F.col("doc_id").cast("long"), "text", pool.alias("pool"))
+    draw = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(2**40)) / 2**40
+    rows = docs.select(
+        F.col("doc_id").cast("long"),
+        "text",
+        draw.alias("draw"),
+        F.struct(stretch.alias("name")).alias("stretch"),
+    )
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)
+    total = F.sum(size).over(Window.partitionBy())
+    scale = F.ceil(total / POOL_BYTES) / total
+    before = F.sum(size).over(Window.orderBy("stretch")) - size
+    extent = (before * scale).alias("from"), (size * scale).alias("width")
+    spans = rows.groupBy("stretch").agg(*extent)
+    pool = F.floor(F.col("from") + F.col("draw") * F.col("width")).alias("pool")
+    return lookup_join(rows, materialize(spans), ["stretch"]).select("doc_id", "text", pool)
 
 
 def _pieces(

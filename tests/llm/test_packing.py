@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbside.llm import packing, tokens
@@ -93,5 +94,13 @@ def test_odd_rows_survive_packing_in_many_pools(spark, monkeypatch):
         assert sequences[sequence][4 * offset :].startswith(ids)
 
 
+def test_sequences_follow_the_order_of_the_stretches(spark, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_BYTES", 2000)
+    docs = documents(spark, [(number, "a b c") for number in range(300)])
+    pieces = packing.pack_documents(docs, tokenizer_file(), 16, stretch=F.floor(docs.doc_id / 10))
+    in_order = [doc_id for _, doc_id in tuples(pieces, "sequence_id", "doc_id")]
+    assert max(abs(doc_id - place) for place, doc_id in enumerate(in_order)) < 50
+
+
 def test_no_documents_give_no_pieces(spark):
     assert packing.pack_documents(documents(spark, []), tokenizer_file()).isEmpty()
