@@ -48,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces, with their ids and places; a null text is the end marker alone."""
-    pieces = pack_documents(docs, jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS)
+    """Every row's pieces, with their ids and places; a null text is the end marker alone.
+
+    Sequences are numbered in the order of the files that `docs` came from: the curriculum's.
+    """
+    tokenizer = jobs.tokenizer_file()
+    pieces = pack_documents(docs, tokenizer, jobs.SEQUENCE_TOKENS, stretch=F.input_file_name())
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
