@@ -24,13 +24,18 @@ def with_latest(
     `states` must hold one row per key and time. Events without a match, a key or a time are
     kept with nulls.
 
-    No pairs are formed: events and states are sorted together, and the latest state is carried
-    along. A busy key is sorted one time slot per task, each opened by the last earlier state.
+    No pairs are formed: the states are sorted together with the events' distinct times, and the
+    latest state is carried along. A busy key is sorted one time slot per task, each opened by the
+    last earlier state, and a bulk of events at one instant is sorted as a single row.
     """
     state_columns = [name for name in states.columns if name not in key]
     is_placed = all_filled(*key, event_time)
-    placed_events = events.where(is_placed).withColumns(
-        {"_time": F.col(event_time), "_is_event": F.lit(True)}
+    instant = [*key, event_time]
+    placed_events = (
+        events.where(is_placed)
+        .select(*instant)
+        .distinct()
+        .withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
     )
     placed_states = filled(states, *key, state_time).select(
         *key,
@@ -64,8 +69,9 @@ def with_latest(
         .withColumn("_state", F.max("_state").over(so_far))
         .where("_is_event")
         .select(
-            *events.columns,
+            *instant,
             *(F.when(is_recent, F.col("_state")[name]).alias(name) for name in state_columns),
         )
     )
-    return matched.unionByName(events.where(~is_placed), allowMissingColumns=True)
+    placed = events.join(matched, instant).select(*events.columns, *state_columns)
+    return placed.unionByName(events.where(~is_placed), allowMissingColumns=True)
