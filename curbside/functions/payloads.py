@@ -74,7 +74,7 @@ def as_sent(text: Column, payload: Column, field: str) -> Column:
 
 
 def amount_as_sent(text: Column, payload: Column) -> Column:
-    """The amount's text with all its digits, where those that a variant lost could tip a rounding."""
+    """The amount's text with all its digits, where those lost in a variant could tip a rounding."""
     quoted = F.try_parse_json(F.regexp_replace(payload, _LONG_AMOUNT, '$1"$2"'))
     return F.coalesce(F.when(text.rlike(r"\.\d{3}"), field_text(quoted, "amount")), text)
 

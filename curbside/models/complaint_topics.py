@@ -41,7 +41,7 @@ def complaint_sentences(reviews: DataFrame) -> DataFrame:
 
 
 def _with_themes(sentences: DataFrame, topics: int) -> DataFrame:
-    """Every sentence with its `topic_no`. Words are hashed, so there is no vocabulary to outgrow."""
+    """Every sentence with its `topic_no`. Words are hashed, so no vocabulary is outgrown."""
     has_terms = F.size("terms") > 0
     themeless = sentences.where(~has_terms).withColumn("topic_no", F.lit(NO_THEME))
     hasher = HashingTF(numFeatures=_HASHED_FEATURES, binary=True, inputCol="terms")

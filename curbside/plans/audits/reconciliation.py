@@ -84,7 +84,7 @@ def reconcile_revenue(
 def compare_readings(typed: DataFrame, lake: DataFrame) -> DataFrame:
     """Per partition, how many typed messages the lake lacks, repeats or holds with other values.
 
-    The lake is counted through offset masks. Only its rows among the messages' offsets are shuffled.
+    The lake is counted through offset masks. Only its rows near the messages are shuffled.
     """
     reading = [*OFFSET_FIRST, *EVENT_FIELDS]
     messages = materialize(typed.groupBy(*reading).agg(F.count("*").alias("copies")))

@@ -144,11 +144,15 @@ def raw_probe(
 
 def key_profile(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the payloads: how often, when, and whether it is read."""
-    members = with_content(messages.distinct()).select(
-        "create_time", F.explode(json_members(F.col("content"))).alias("json_key", "value")
+    types = F.transform_values(json_members(F.col("content")), lambda _, value: json_type(value))
+    # Copies are dropped once a message has shrunk to its keys, so no payload is shuffled.
+    shapes = with_content(messages).select(
+        *COORDINATE, "create_time", F.map_entries(types).alias("members")
     )
     return (
-        members.groupBy("json_key", json_type(F.col("value")).alias("json_type"))
+        shapes.distinct()
+        .select("create_time", F.inline("members").alias("json_key", "json_type"))
+        .groupBy("json_key", "json_type")
         .agg(
             F.count("*").alias("messages_cnt"),
             F.min("create_time").alias("first_create_time"),

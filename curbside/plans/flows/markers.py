@@ -67,13 +67,16 @@ def marker_event_trace(
     def published_ops() -> DataFrame:
         return warehouse.catalog.read("ops_daily").where(F.col("ops_date") == minute.date())
 
-    before, sent = (warehouse.table(f"markers/{minute:%Y%m%d%H%M}/{one}") for one in ("before", "sent"))
+    folder = f"markers/{minute:%Y%m%d%H%M}"
+    before, sent = warehouse.table(f"{folder}/before"), warehouse.table(f"{folder}/sent")
     if not before.exists():
         platform.adopt_history()
         run_stages(fill_lake, roll_up)
-        before.replace(published_ops().select("truck_id", F.col("idle_minutes").alias("idle_before")))
+        before.replace(published_ops().selectExpr("truck_id", "idle_minutes AS idle_before"))
     if not sent.exists():
-        sent.replace(marker_messages(truck, minute), check=platform.topic.send)
+        markers = marker_messages(truck, minute)
+        platform.topic.send(markers)
+        sent.replace(markers)
     run_stages(*platform.ingest_stages(), fill_lake, roll_up, every=every)
 
     content = F.col("record_content")

@@ -38,7 +38,7 @@ def without_personal_data(rows: DataFrame, name: str, erased: DataFrame) -> Data
 
 
 def erasable_values(rows: DataFrame, name: str, erased: DataFrame) -> DataFrame:
-    """Per erased customer with rows in the table: `rows_cnt`, and `cleared_cells` to set to null."""
+    """Per erased customer with rows in the table: `rows_cnt`, and the `cleared_cells` in them."""
     return (
         lookup_join(rows, erased, ["customer_id"], "left_semi")
         .groupBy("customer_id", F.lit(name).alias("table_name"))
@@ -49,7 +49,9 @@ def erasable_values(rows: DataFrame, name: str, erased: DataFrame) -> DataFrame:
     )
 
 
-def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_erasure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the six tables that name customers with the deleted ones erased; return the receipt.
 
     Values are erased on the way into the copies, so no version of a copy ever holds them. A copy

@@ -74,7 +74,8 @@ def publish_events(
 
     outbox = OffsetTable(spark, warehouse.path("published_events"), as_messages(readings).schema)
     filling, sending = warehouse.checkpoint("outbox"), warehouse.checkpoint("sent_events")
-    for_each_batch(readings, lambda new, _: outbox.merge(new, as_messages), filling).awaitTermination()
+    filled_up = for_each_batch(readings, lambda new, _: outbox.merge(new, as_messages), filling)
+    filled_up.awaitTermination()
     unsent = outbox.additions().select("message")
     if topic:
         for_each_batch(unsent, lambda batch, _: topic.send(batch), sending).awaitTermination()

@@ -92,13 +92,14 @@ def answer_questions(
         .otherwise("answered")
     )
     model = F.coalesce(*(F.when(F.col("measure") == one.name, one.model) for one in MEASURES))
+    scope = ("first_day", "last_day", "subject")
     return meanings.join(figures, [*matches, is_wanted], "left").select(
         "question_id",
         "question",
         F.coalesce("refusal", outcome).alias("status"),
         model.alias("model"),
         "measure",
-        *(F.when(is_understood, F.col(name)).alias(name) for name in ("first_day", "last_day", "subject")),
+        *(F.when(is_understood, F.col(name)).alias(name) for name in scope),
         *(F.col(f"found_{name}").alias(name) for name in ("place", *_TRUCK, "value")),
     )
 

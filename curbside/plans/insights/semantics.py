@@ -43,10 +43,15 @@ MEASURES = (
         per="orders_cnt",
     ),
     _daily_mean("operations", "avg_speed_kmh", "speed", "fast", "fastest", "slowest"),
-    _daily_mean("operations", "avg_fridge_temp_c", "fridge", "fridges", "temperature", "warm", more_is_better=False),
+    _daily_mean(
+        "operations",
+        "avg_fridge_temp_c",
+        *("fridge", "fridges", "temperature", "warm"),
+        more_is_better=False,
+    ),
     _cost("idle_minutes", "idle", "idled", "idling", "idle minutes", "idle time"),
     _cost("fuel_gallons", "fuel", "gallons", "gas", "fuel use", "fuel consumption"),
-    _cost("maint_cost", "maintenance", "repair", "repairs", "maintenance cost", "maintenance costs"),
+    _cost("maint_cost", "maintenance", "maintenance cost", "maintenance costs", "repairs"),
     Measure(
         "nps",
         "nps_score",

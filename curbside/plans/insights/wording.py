@@ -19,7 +19,8 @@ from curbside.session import materialize
 from curbside.settings import SCORECARD_DAYS
 
 _MEASURE_OF = {phrase: measure.name for measure in MEASURES for phrase in measure.phrases}
-_VOCABULARY = {*FILLER, *PERIOD_WORDS, *NUMBER_WORDS, *RANKING_WORDS, *" ".join(_MEASURE_OF).split()}
+_MEASURE_WORDS = " ".join(_MEASURE_OF).split()
+_VOCABULARY = {*FILLER, *PERIOD_WORDS, *NUMBER_WORDS, *RANKING_WORDS, *_MEASURE_WORDS}
 # The length of a ranking, as in "top 5" or "the 3 slowest trucks".
 _PLACES = r" (?:(?<= top | bottom | best | worst )|(?=\d+ (?:\w+ )?trucks ))(\d+) "
 # Stands for a truck that was named.
@@ -31,6 +32,10 @@ def _any_of(phrases: Iterable[str]) -> Column:
     return F.lit(f"(?<= )(?:{'|'.join(sorted(phrases, key=lambda one: (-len(one), one)))})(?= )")
 
 
+def _struck_out(text: Column, phrases: Iterable[str]) -> Column:
+    return F.regexp_replace(text, _any_of(phrases), F.lit(""))
+
+
 def _looked_up(meanings: Mapping[str, object], key: Column) -> Column:
     pairs = ", ".join(sql_literal(str(part)) for pair in meanings.items() for part in pair)
     return F.try_element_at(F.expr(f"map({pairs})"), key)
@@ -42,7 +47,8 @@ def _spaced(word_list: Column) -> Column:
 
 def _mentions(questions: DataFrame, truck: DataFrame) -> DataFrame:
     """Each question's `mentions` of an id or a whole name, except those inside a longer one."""
-    names = F.explode(F.array_distinct(F.array(words(F.col("truck_id")), words(F.col("truck_name")))))
+    spellings = F.array(words(F.col("truck_id")), words(F.col("truck_name")))
+    names = F.explode(F.array_distinct(spellings))
     known = materialize(
         truck.select("truck_id", names.alias("name"))
         .where(F.size("name") > 0)
@@ -59,7 +65,7 @@ def _mentions(questions: DataFrame, truck: DataFrame) -> DataFrame:
         F.get("words", F.col("start") - 1).eqNullSafe("truck").alias("is_announced"),
     )
     # A name such as "Top Ten Orders" is taken for one only after the word "truck".
-    is_unusual = F.trim(F.regexp_replace(_spaced(F.col("name")), _any_of(_VOCABULARY), F.lit(""))) != ""
+    is_unusual = F.trim(_struck_out(_spaced(F.col("name")), _VOCABULARY)) != ""
     found = F.col("found")
 
     def is_outermost(one: Column) -> Column:
@@ -85,7 +91,7 @@ def _plain_word(word: Column, place: Column) -> Column:
 def _refusal(as_of: date) -> Column:
     """The first reason not to answer; null if there is none."""
     text, period, ends = F.col("text"), F.col("period"), F.size("rankings")
-    unknown_words = F.regexp_replace(text, _any_of([*FILLER, _NAMED]), F.lit(""))
+    unknown_words = _struck_out(text, [*FILLER, _NAMED])
     names_trucks = F.size("mentions") > 0
     # The word "truck" that no name follows and no ranking explains, or an unknown word by a name.
     unknown = rf"(?!(?:{'|'.join([*FILLER, *PERIOD_WORDS, _NAMED])}) )\S+ "
@@ -134,7 +140,7 @@ def interpret(questions: DataFrame, truck: DataFrame, as_of: date) -> DataFrame:
                 "text": F.regexp_replace(text, _PLACES, " "),
             }
         )
-        .withColumn("text", F.regexp_replace(text, _any_of({*_MEASURE_OF, *RANKING_WORDS}), F.lit("")))
+        .withColumn("text", _struck_out(text, {*_MEASURE_OF, *RANKING_WORDS}))
     )
 
     measure, asked_end = F.get("measures", 0), F.get("rankings", 0)
@@ -142,10 +148,11 @@ def interpret(questions: DataFrame, truck: DataFrame, as_of: date) -> DataFrame:
     judged_end = F.when((asked_end == "best") == more_is_better, "highest").otherwise("lowest")
     end = F.when(asked_end.isin("best", "worst"), judged_end).otherwise(asked_end)
     trucks = F.when(F.isnull("refusal"), F.array_distinct(F.col("mentions.truck_id")))
+    earliest = F.lit(window_start(as_of, SCORECARD_DAYS))
     return parts.withColumn("refusal", _refusal(as_of)).select(
         *("question_id", "question", "refusal"),
         measure.alias("measure"),
-        F.coalesce("period.first_day", F.lit(window_start(as_of, SCORECARD_DAYS))).alias("first_day"),
+        F.coalesce("period.first_day", earliest).alias("first_day"),
         "period.last_day",
         F.isnull("period").alias("is_period_assumed"),
         F.coalesce(F.when(F.size("mentions") > 0, "truck"), end, F.lit("fleet")).alias("subject"),

@@ -4,6 +4,7 @@ Every table is registered as external, so no statement here can delete data.
 """
 
 import hashlib
+import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 
@@ -37,7 +38,7 @@ def _identifier(name: str) -> str:
 
 
 def _pairs(keyword: str, values: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in values.items())
+    pairs = ", ".join(" = ".join(map(sql_literal, pair)) for pair in values.items())
     return f"{keyword} ({pairs})" if values else ""
 
 
@@ -85,7 +86,7 @@ class Catalog:
         return table
 
     def publish_table(self, name: str, stored: VersionedTable, tags: Tags = UNTAGGED) -> str:
-        """Point a name, in one step, at the current rows of a stored table; return the full name."""
+        """Point a name, in one step, at a stored table's current rows; return the full name."""
         version = stored.version()
         names = ", ".join(StructType.fromJson(version.schema).names)
         table = self.register_version(name, stored, version)
@@ -110,7 +111,8 @@ class Catalog:
         """
         digest = hashlib.sha256(repr(sorted(paths.items())).encode()).hexdigest()[:12]
         listing = f"SHOW TABLES IN {_identifier(self.database)} LIKE '{name}__*'"
-        earlier = sorted(row.tableName for row in self.spark.sql(listing).collect())
+        similar = (row.tableName for row in self.spark.sql(listing).collect())
+        earlier = sorted(one for one in similar if re.fullmatch(rf"{name}__\d{{9}}", one))
         if earlier and self._properties(earlier[-1]).get("folders") == digest:
             return self.full_name(earlier[-1])
 

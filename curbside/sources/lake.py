@@ -16,7 +16,7 @@ class Lake(LoadedTable):
         super().__init__(compacted, day_of("event_ts"), f"{path}/loads", READING, file_format)
 
     def append(self, readings: DataFrame, batch_id: int) -> None:
-        """Store a batch as the load after its id. Given again, it adds only what a stop left out."""
+        """Store a batch as the load after its id. Given again, it adds only what is missing."""
         readings = readings.select(*READING.names)
         if self._loads_after(batch_id):
             readings = readings.exceptAll(self._read_loads([batch_id + 1]))

@@ -31,7 +31,7 @@ def _shard() -> Column:
 
 
 class OffsetTable(LoadedTable):
-    """Rows that are identified by their coordinate. The table compacts itself as it is merged into."""
+    """Rows that are identified by their coordinate. Merging compacts the table now and then."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         compacted = VersionedTable(spark, f"{path}/compacted", "shard", COORDINATE)

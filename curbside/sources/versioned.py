@@ -58,7 +58,9 @@ class VersionedTable:
         """The current rows, or those of the named partitions. Later writes don't show."""
         return self.read_version(self.version(), partitions)
 
-    def read_version(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+    def read_version(
+        self, version: Version, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)

@@ -26,7 +26,7 @@ from curbside.session import cached, no_rows
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.running import for_each_batch
 
-# A day's worth of batches, at one an hour.
+# About a day's worth of batches, at one an hour.
 FOLD_AFTER_BATCHES = 24
 
 
@@ -85,7 +85,7 @@ class Replica:
                 marks = self._touched.read().union(touched.select("*", F.lit(self.revision() + 1)))
                 self._touched.replace(marks.groupBy("day").agg(F.max("revision").alias("revision")))
                 self.recent.replace(self._recent_after(effective, days))
-        if self.revision() - self.settled.version().position["revision"] > FOLD_AFTER_BATCHES:
+        if self.revision() - self.settled.version().position["revision"] >= FOLD_AFTER_BATCHES:
             self.fold()
 
     def fold(self) -> None:

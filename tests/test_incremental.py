@@ -183,7 +183,7 @@ def test_a_reset_clock_rewrites_only_the_shifts_beside_its_readings(spark, input
 
 def test_a_late_order_rematches_only_its_own_customers_reviews(spark, inputs, warehouse):
     visits = [{"customer_id": f"c{day}", "truck_id": "a"} for day in range(1, 4)]
-    reviews = [{"review_id": f"r{day}", "review_ts": f"2025-06-0{day}T12:00"} for day in range(1, 4)]
+    reviews = [{"review_id": f"r{n}", "review_ts": f"2025-06-0{n}T12:00"} for n in range(1, 4)]
     inputs.add("review", [review | visit for review, visit in zip(reviews, visits)])
     JOBS["stream_review_order_match"](spark, inputs.path, warehouse.root)
     before = warehouse.table("review_matches").version()
@@ -194,7 +194,9 @@ def test_a_late_order_rematches_only_its_own_customers_reviews(spark, inputs, wa
     assert rewritten(before, warehouse.table("review_matches").version()) == {"2025-06-02"}
 
 
-def test_a_replay_starts_where_each_partition_reached_the_time(spark, inputs, warehouse, monkeypatch):
+def test_a_replay_starts_where_each_partition_reached_the_time(
+    spark, inputs, warehouse, monkeypatch
+):
     def replay_after(*messages):
         columns = ("topic", "partition_no", "offset_no", "create_time")
         inputs.add("telemetry_message", [dict(zip(columns, ("feed", *row))) for row in messages])

@@ -65,7 +65,9 @@ def answers(spark):
     ratings = [("a-1", 10), ("a-1", 10), ("b", 1)]
     reviews = [dict(truck_id=truck, review_ts="2025-06-01", rating=n) for truck, n in ratings]
     idling = [("b", "2025-06-30", 20), ("d", "2025-06-30", 90), ("d", "2031-01-01", 1)]
-    readings = [dict(zip(("truck_id", "event_ts", "amount"), row), event_type=IDLE) for row in idling]
+    readings = [
+        dict(truck_id=truck, event_ts=day, event_type=IDLE, amount=n) for truck, day, n in idling
+    ]
     names = {"a-1": "Taco Van", "b": " NOODLE CAFÉ ", "c": "The Big Red Taco Van Number Two"}
     names |= {"d": "Top Ten Orders", "e": "Twin", "f": "twin", "g": None}
     truck = spark.createDataFrame(names.items(), "truck_id string, truck_name string")

@@ -113,7 +113,8 @@ def test_the_lake_takes_appends_between_compactions(spark, inputs, warehouse, fi
 
 def readings_at(spark, partitions, offset_range):
     rows = [(number, offset) for number in partitions for offset in offset_range]
-    return frame(spark, "telemetry_reading", [dict(zip(COORDINATE, ("it's", *row))) for row in rows])
+    readings = [dict(zip(COORDINATE, ("it's", *row))) for row in rows]
+    return frame(spark, "telemetry_reading", readings)
 
 
 def test_a_half_written_lake_load_is_completed_and_not_doubled(spark, warehouse):
@@ -133,12 +134,14 @@ def test_what_a_merge_reads_does_not_grow_with_history(
     silver, files_read = warehouse.silver, []
     for end in (64, 256):
         silver.merge(readings_at(spark, range(12), range(end)))
-        overlap = silver.stored_within(merged.offset_spans(readings_at(spark, [3, 4], [end - 2, end])))
+        batch = readings_at(spark, [3, 4], [end - 2, end])
+        overlap = silver.stored_within(merged.offset_spans(batch))
         assert tuples(overlap, "partition_no", "offset_no") == [(3, end - 2), (4, end - 2)]
         files_read.append(len(overlap.inputFiles()))
     assert files_read == [2, 2] and silver.read().count() == 12 * 256
     overlap.explain("formatted")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset_no,254\)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset_no,254\)", plan)
 
 
 def test_a_compaction_that_loses_a_coordinate_is_not_published(inputs, warehouse, monkeypatch):

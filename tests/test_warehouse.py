@@ -142,8 +142,9 @@ def test_a_replica_takes_over_from_its_snapshot_at_the_cut(spark, inputs, wareho
 def test_erased_values_are_in_no_stored_file(spark, inputs, warehouse, tmp_path):
     # The people and what they wrote are made up for this test.
     people = [("gone", "Ann Erased", True), ("stays", "Bo Kept", None)]
-    inputs.add("fleet_customer", [dict(zip(("customer_id", "full_name", "is_deleted"), one)) for one in people])
-    reviews = [{"review_id": key, "customer_id": key, "review_text": name} for key, name, _ in people]
+    columns = ("customer_id", "full_name", "is_deleted")
+    inputs.add("fleet_customer", [dict(zip(columns, person)) for person in people])
+    reviews = [dict(review_id=key, customer_id=key, review_text=name) for key, name, _ in people]
     inputs.add("review", [*reviews, {"review_id": "mute", "customer_id": "gone", "rating": 3}])
     for _ in range(2):
         receipt = JOBS["customer_erasure"](spark, inputs.path, warehouse.root)

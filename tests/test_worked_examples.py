@@ -81,9 +81,10 @@ def test_references_match_exactly_and_deleted_parents_count(run):
 
 
 def test_each_lateness_class_includes_its_upper_end(run):
+    just_after_midnight = "2025-06-01T00:00:00.000999"
     delays = [-1, 0, 300_000, 300_001, 3_600_000, 3_600_001, 86_400_000]
     readings = [
-        at(n, truck_id="a", event_ts="2025-06-01T00:00:00.000999", create_time=JUNE_FIRST_MILLIS + ms)
+        at(n, truck_id="a", event_ts=just_after_midnight, create_time=JUNE_FIRST_MILLIS + ms)
         for n, ms in enumerate(delays)
     ]
     assert [row[1:] for row in run("telemetry_lateness", telemetry_reading=readings * 2)] == [
