@@ -70,7 +70,7 @@ def latest_ops_exceptions(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     truck_id: str | None = None,
-    start: date = date.min,
+    start: date | None = None,
     per_truck: int = 20,
 ) -> DataFrame:
     """Each truck's newest exceptions, for the person who follows that truck up.
@@ -78,7 +78,8 @@ def latest_ops_exceptions(
     Given `output_dir`, they come from the scorecard that is stored there.
     """
     scorecard = Layers(spark, data_dir, output_dir, truck_id).scorecard(as_of)
-    exceptions = views.exceptions_view().over(scorecard.where(F.col("day") >= start))
+    since = scorecard.where(F.col("day") >= start) if start else scorecard
+    exceptions = views.exceptions_view().over(since)
     return first_rows(exceptions, ["truck_id"], [F.desc("day")], per_truck, "recency")
 
 
