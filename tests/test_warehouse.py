@@ -95,7 +95,8 @@ def test_probes_and_reconciliations_read_what_is_stored(spark, small_fleet, dama
     assert check("reconcile_revenue", "gold_differs") == [(False,), (True,)]
     assert check("reconcile_events", "raw_rows", "missing_cnt", "lake_repeats") == [(3, 1, 1)]
     assert check("raw_probe", "raw_rows", truck_id="b") == [(2,)]
-    assert check("truck_layer_probe", "truck_id", "rows_cnt") == [("a", 2), ("b", 0)]
+    heard = check("truck_layer_probe", "truck_id", "rows_cnt", end=date(2025, 7, 1))
+    assert heard == [("a", 2), ("b", 0)]
     assert check("first_events", "offset_no", truck_id="b") == [(2,)]
     assert check("latest_ops_days", "truck_id", "idle_minutes", truck_id="b") == [("b", 5)]
     with pytest.raises(FileNotFoundError):
