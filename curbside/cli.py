@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from curbside.jobs import find_jobs
+from curbside.operators.scorecard import combine_dailies
 from curbside.plans.audits.stored import audit_layers
 from curbside.plans.flows.platform import Platform
 from curbside.plans.ingest.layers import compact_lake
@@ -134,12 +135,12 @@ def _compact(arguments: argparse.Namespace) -> None:
 
 
 def _ask(arguments: argparse.Namespace) -> None:
-    """Answer questions from the stored scorecard."""
+    """Answer questions from the stored daily tables."""
     spark = build_session()
     asked = spark.createDataFrame(enumerate(arguments.question, 1), ["question_id", "question"])
-    scorecard = Warehouse(spark, arguments.warehouse).scorecard.read()
-    truck = read_table(spark, arguments.input, "truck")
-    answers = answer_questions(asked, scorecard, truck, arguments.as_of or AS_OF)
+    figures = (table.figures.read() for table in Warehouse(spark, arguments.warehouse).dailies)
+    truck, as_of = read_table(spark, arguments.input, "truck"), arguments.as_of or AS_OF
+    answers = answer_questions(asked, combine_dailies(*figures, truck, as_of, None), truck, as_of)
     answers.orderBy("question_id", "place").drop("question").show(_SHOWN_ROWS, truncate=False)
 
 

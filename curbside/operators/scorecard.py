@@ -21,13 +21,13 @@ def combine_dailies(
     nps: DataFrame,
     truck: DataFrame,
     as_of: date,
-    days: int = SCORECARD_DAYS,
+    days: int | None = SCORECARD_DAYS,
 ) -> DataFrame:
     """One row for each known truck and day of the trailing window that any daily table has.
 
     Orders and revenue are 0 where nothing was sold; every other missing figure stays null. Each
     table has at most one row per truck-day, so stacking and grouping them joins all three in a
-    single shuffle.
+    single shuffle. With `days` None, the window is all of history.
     """
     figures = stacked(
         [
@@ -36,9 +36,10 @@ def combine_dailies(
             nps.select(F.col("review_date").alias("day"), "truck_id", *_REVIEWS),
         ]
     )
+    if days is not None:
+        figures = figures.where(F.col("day") >= window_start(as_of, days))
     combined = (
-        figures.where(F.col("day") >= window_start(as_of, days))
-        .groupBy("day", "truck_id")
+        figures.groupBy("day", "truck_id")
         .agg(*(F.max(name).alias(name) for name in [*_SALES, *OPS_METRICS, *_REVIEWS]))
         .withColumns({name: or_zero(name) for name in ("orders_cnt", "revenue")})
     )
@@ -46,11 +47,16 @@ def combine_dailies(
 
 
 def build_scorecard(
-    orders: DataFrame, readings: DataFrame, reviews: DataFrame, truck: DataFrame, as_of: date
+    orders: DataFrame,
+    readings: DataFrame,
+    reviews: DataFrame,
+    truck: DataFrame,
+    as_of: date,
+    days: int | None = SCORECARD_DAYS,
 ) -> DataFrame:
     """The scorecard straight from orders, readings and reviews, without stored daily tables."""
     dailies = revenue_by_day(orders), ops_by_day(readings), nps_by_day(reviews)
-    return combine_dailies(*dailies, truck, as_of)
+    return combine_dailies(*dailies, truck, as_of, days)
 
 
 def scorecard_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Answering a table of analysts' questions from the scorecard.
+"""Answering a table of analysts' questions from the daily figures.
 
 A question can name one measure, a period, and either trucks or one end of their ranking. Every
 answer says how its question was understood, and a question that was not is refused with a reason.
@@ -7,14 +7,15 @@ answer says how its question was understood, and a question that was not is refu
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import ratio
 from curbside.operators.ordered import first_rows
 from curbside.operators.rows import stacked
+from curbside.operators.scorecard import build_scorecard
 from curbside.operators.skew import lookup_join
-from curbside.plans.gold.scorecard import exec_scorecard
+from curbside.plans.gold.scorecard import SCORECARD_INPUTS
 from curbside.plans.insights.semantics import MEASURES
 from curbside.plans.insights.wording import interpret
 from curbside.session import materialize
@@ -23,22 +24,27 @@ from curbside.sources.inputs import read_tables
 
 _FIGURE = ["subject", "measure", "first_day", "last_day"]
 _TRUCK = ["truck_id", "truck_name"]
+_KEYED_DAYS = 366
 
 
 def _values(daily: DataFrame, asked: DataFrame, on: Sequence[str], as_of: date) -> DataFrame:
     """The `value` of each figure asked for, from the `parts` of the days in its period.
 
-    Periods meet the rows in an equi-join on the day. All days after `as_of` share one key, so even
-    a period without an end has no more keys than the scorecard's window has days.
+    Periods meet the rows in an equi-join on the day. The days after `as_of` share one key, and so
+    do those over a year before it, so that even an endless period has few keys.
     """
-    later = F.lit(as_of + timedelta(days=1))
-    keys = F.sequence(F.least("first_day", later), F.least("last_day", later))
+    earlier, later = (F.lit(as_of + timedelta(days=days)) for days in (-_KEYED_DAYS, 1))
+
+    def key_of(day: str) -> Column:
+        return F.greatest(F.least(day, later), earlier)
+
+    keys = F.sequence(key_of("first_day"), key_of("last_day"))
     periods = materialize(asked.select(*_FIGURE, *on).distinct().withColumn("key", F.explode(keys)))
     part = F.col("parts")[F.col("measure")]
     amount, per = F.sum(part["amount"]), F.sum(part["per"])
     is_ratio = F.col("measure").isin([measure.name for measure in MEASURES if measure.per])
     return (
-        lookup_join(daily.withColumn("key", F.least("day", later)), periods, ["key", *on])
+        lookup_join(daily.withColumn("key", key_of("day")), periods, ["key", *on])
         .where(F.col("day").between(F.col("first_day"), F.coalesce("last_day", "day")))
         .groupBy(*_FIGURE, *(name for name in _TRUCK if name in daily.columns))
         .agg(F.when(is_ratio, ratio(amount, per)).otherwise(amount.cast("double")).alias("value"))
@@ -46,10 +52,10 @@ def _values(daily: DataFrame, asked: DataFrame, on: Sequence[str], as_of: date)
     )
 
 
-def _figures(scorecard: DataFrame, asked: DataFrame, as_of: date) -> DataFrame:
+def _figures(history: DataFrame, asked: DataFrame, as_of: date) -> DataFrame:
     """Each figure that was asked for, computed once however many questions ask for it."""
     parts = F.expr(f"map({', '.join(f'{one.name!r}, {one.parts()}' for one in MEASURES)})")
-    by_truck = scorecard.select("day", *_TRUCK, parts.alias("parts"))
+    by_truck = history.select("day", *_TRUCK, parts.alias("parts"))
     sums = F.struct(*(F.sum(f"part.{name}").alias(name) for name in ("amount", "per")))
     of_fleet = (
         by_truck.select("day", F.explode("parts").alias("measure", "part"))
@@ -71,17 +77,18 @@ def _figures(scorecard: DataFrame, asked: DataFrame, as_of: date) -> DataFrame:
 
 
 def answer_questions(
-    questions: DataFrame, scorecard: DataFrame, truck: DataFrame, as_of: date
+    questions: DataFrame, history: DataFrame, truck: DataFrame, as_of: date
 ) -> DataFrame:
     """Answer each (`question_id`, `question`) with one row per figure, or say why there is none.
 
-    `status` is 'answered', or 'assumed_period' if the question named none. Without a figure it is
-    'no_data', 'before_scorecard', 'unknown_measure', 'several_measures', 'unknown_truck',
-    'ambiguous_truck', 'unknown_period' or 'not_understood'.
+    `history` is the scorecard without its window: a row for every truck and day. `status` is
+    'answered', or 'assumed_period' if the question named none. Without a figure it is 'no_data',
+    'unknown_measure', 'several_measures', 'unknown_truck', 'ambiguous_truck', 'unknown_period' or
+    'not_understood'.
     """
     meanings = materialize(interpret(questions, truck, as_of))
     is_understood = F.col("refusal").isNull()
-    figures = _figures(scorecard, meanings.where(is_understood), as_of)
+    figures = _figures(history, meanings.where(is_understood), as_of)
     figures = figures.toDF(*(f"found_{name}" for name in figures.columns))
     matches = [F.col(name).eqNullSafe(F.col(f"found_{name}")) for name in _FIGURE]
     matches.append(F.col("truck_id").eqNullSafe(F.col("found_named")))
@@ -104,10 +111,8 @@ def answer_questions(
     )
 
 
-def kpi_question_answering(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
-) -> DataFrame:
-    """Answer every question that analysts have asked, from a freshly stored scorecard."""
-    questions, truck = read_tables(spark, data_dir, "analyst_question", "truck")
-    scorecard = exec_scorecard(spark, data_dir, output_dir, as_of)
-    return answer_questions(questions, scorecard, truck, as_of)
+def kpi_question_answering(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Answer every question that analysts have asked, or give the reason for refusing it."""
+    questions, *facts, truck = read_tables(spark, data_dir, "analyst_question", *SCORECARD_INPUTS)
+    history = materialize(build_scorecard(*facts, truck, as_of, days=None))
+    return answer_questions(questions, history, truck, as_of)

@@ -88,7 +88,7 @@ def _plain_word(word: Column, place: Column) -> Column:
     return F.when(in_name, _NAMED).otherwise(F.coalesce(_looked_up(NUMBER_WORDS, word), word))
 
 
-def _refusal(as_of: date) -> Column:
+def _refusal() -> Column:
     """The first reason not to answer; null if there is none."""
     text, period, ends = F.col("text"), F.col("period"), F.size("rankings")
     unknown_words = _struck_out(text, [*FILLER, _NAMED])
@@ -102,12 +102,11 @@ def _refusal(as_of: date) -> Column:
     is_ranking_odd = (ends > 1) | F.when(ends == 1, names_trucks).otherwise(F.isnotnull("places"))
     return (
         F.when(F.size("measures") == 0, "unknown_measure")
-        .when(is_truck_unknown, "unknown_truck")
+        .when(is_truck_unknown | F.col("misnames_truck"), "unknown_truck")
         .when(F.array_contains(F.col("mentions.is_shared"), True), "ambiguous_truck")
         .when(F.size("measures") > 1, "several_measures")
         .when(F.coalesce(~period["is_real"], is_period_unknown), "unknown_period")
         .when((F.trim(unknown_words) != "") | is_ranking_odd, "not_understood")
-        .when(period["first_day"] < window_start(as_of, SCORECARD_DAYS), "before_scorecard")
     )
 
 
@@ -130,7 +129,8 @@ def interpret(questions: DataFrame, truck: DataFrame, as_of: date) -> DataFrame:
         .withColumn("text", _spaced(F.transform("words", _plain_word)))
     )
     parts = materialize(
-        plain.withColumn("period", named_period(text, as_of))
+        plain.withColumn("misnames_truck", text.rlike(f" (?:for|of) truck (?!{_NAMED})"))
+        .withColumn("period", named_period(text, as_of))
         .withColumn("text", F.coalesce(F.replace(text, "period.phrase", F.lit(" ")), text))
         .withColumns(
             {
@@ -149,7 +149,7 @@ def interpret(questions: DataFrame, truck: DataFrame, as_of: date) -> DataFrame:
     end = F.when(asked_end.isin("best", "worst"), judged_end).otherwise(asked_end)
     trucks = F.when(F.isnull("refusal"), F.array_distinct(F.col("mentions.truck_id")))
     earliest = F.lit(window_start(as_of, SCORECARD_DAYS))
-    return parts.withColumn("refusal", _refusal(as_of)).select(
+    return parts.withColumn("refusal", _refusal()).select(
         *("question_id", "question", "refusal"),
         measure.alias("measure"),
         F.coalesce("period.first_day", earliest).alias("first_day"),

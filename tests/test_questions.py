@@ -20,6 +20,10 @@ ANSWERS = {
     "Which truck had the lowest takings last week?": [("d", 0.0)],
     "Top 2 by revenue in the past 3 days": [("a-1", 17.0), ("b", 100.0)],
     "Revenue in the last two weeks": [(None, 117.0)],
+    "Revenue in the last year": [(None, 1124.0)],
+    "Revenue in June 2024": [(None, 2.0)],
+    "Revenue in 1970": [(None, 40.0)],
+    "Revenue in the last 99999999999999999999 days": [(None, 1164.0)],
     "Revenue from 2025-05-05 to 2025-06-29": [(None, 1110.0)],
     "Revenue in May 2025 of The Big Red Taco Van Number Two": [("c", 5.0)],
     "Idling in 2025-06-30 for truck Top Ten Orders": [("d", 90.0)],
@@ -38,10 +42,8 @@ REFUSALS = {
     "Will it rain?": "unknown_measure",
     "": "unknown_measure",
     None: "unknown_measure",
-    "What was the revenue in January?": "before_scorecard",
-    "Revenue in June 2024": "before_scorecard",
-    "Revenue in the last year": "before_scorecard",
-    "Revenue in the last 99999999999999999999 days": "before_scorecard",
+    "What was the revenue in January?": "no_data",
+    "Revenue in May 2024": "no_data",
     "Revenue from 2025-06-15 to 2025-06-01": "unknown_period",
     "Revenue on 2025-06-31": "unknown_period",
     "Revenue in the last few days": "unknown_period",
@@ -49,6 +51,7 @@ REFUSALS = {
     "Revenue of truck Nosuch": "unknown_truck",
     "Revenue today for truck Taco": "unknown_truck",
     "Revenue today for truck The Small Taco Van": "unknown_truck",
+    "Orders today for truck Top Five Orders": "unknown_truck",
     "Revenue today for truck Twin": "ambiguous_truck",
     "Revenue and fuel today": "several_measures",
     "Revenue today without tips": "not_understood",
@@ -62,6 +65,8 @@ def answers(spark):
     sales = [("a-1", "05-05", 1000), ("a-1", "06-29", 10), ("a-1", "06-30", 7), ("b", "06-29", 100)]
     sales.append(("c", "05-01", 5))
     orders = [dict(truck_id=truck, order_ts=f"2025-{day}", total=n) for truck, day, n in sales]
+    orders.append(dict(truck_id="c", order_ts="2024-06-30", total=2))
+    orders.append(dict(truck_id="c", order_ts="1970-01-01", total=40))
     ratings = [("a-1", 10), ("a-1", 10), ("b", 1)]
     reviews = [dict(truck_id=truck, review_ts="2025-06-01", rating=n) for truck, n in ratings]
     idling = [("b", "2025-06-30", 20), ("d", "2025-06-30", 90), ("d", "2031-01-01", 1)]
@@ -77,6 +82,7 @@ def answers(spark):
         frame(spark, "review", reviews),
         truck,
         TODAY,
+        days=None,
     )
     asked = list(enumerate([*ANSWERS, *WITHOUT_PERIOD, *REFUSALS]))
     questions = spark.createDataFrame(asked, "question_id int, question string")
