@@ -2,7 +2,8 @@
 
 Spark counts the n-grams of every text and estimates the model order by order; nothing is pruned.
 The model is kept in shards of two parallel arrays: sorted 64-bit hashes, and for each the
-logarithm of an n-gram's probability or of a context's back-off weight. A lookup is a binary search.
+logarithm of an n-gram's probability or of a context's back-off weight. Hashes are spread evenly, so
+a key's top bits lead to within a step or two of its place.
 
 A model of up to `BROADCAST_ENTRIES` is sent to every executor. A larger one stays distributed: the
 texts are dealt into blocks, and each block fetches the entries that it needs. The scores are equal.
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import (
@@ -30,14 +31,17 @@ from curbside.llm.arrays import (
     to_lists,
     windows,
 )
-from curbside.llm.texts import chunks, code_points, split_words, string_hashes, text_udf
+from curbside.llm.texts import chunks, code_points, portions, split_words, string_hashes, text_udf
 from curbside.operators.skew import broadcast_if_small
-from curbside.session import materialize
+from curbside.session import materialize, materialize_compactly
 
 # Twelve bytes each: some 70 MB.
 BROADCAST_ENTRIES = 6_000_000
 SHARD_ENTRIES = 2**18
 BLOCK_BYTES = 16 * 2**20
+# A task emits each of its n-grams once, so the more text it counts, the less is shuffled.
+COUNTED_BYTES = 256 * 2**20
+TALLIED_NGRAMS = 2**20
 
 _BEGIN, _END = -1, -2
 # The discounts of counts 1, 2 and above, for a corpus too small to estimate them from.
@@ -70,8 +74,10 @@ def train_ngram_model(
     if order < 1:
         raise ValueError("The order must be at least 1")
     names = [f"symbol_{place}" for place in range(order)]
+    tasks = max(portions(docs, COUNTED_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     counted = (
         docs.select("text", _language(lang))
+        .coalesce(tasks)
         .mapInArrow(
             partial(_count_ngrams, names=names, symbols=symbols),
             ", ".join(f"{name} long" for name in ("language", *names, "count")),
@@ -79,20 +85,23 @@ def train_ngram_model(
         .groupBy("language", *names)
         .agg(F.sum("count").alias("count"))
     )
-    counts = [materialize(counted)]
+    counts = [materialize_compactly(counted)]
     for first in range(1, order):
         # A shorter n-gram counts the symbols seen before it, unless it opens a text and has none.
         adjusted = F.sum(F.when(F.col(names[first]) == _BEGIN, F.col("count")).otherwise(1))
         shorter = counts[-1].groupBy("language", *names[first:]).agg(adjusted.alias("count"))
-        counts.append(materialize(shorter))
+        counts.append(materialize_compactly(shorter))
 
-    tables, lower = [], None
+    discounts = materialize(_discounts(counts))
+    lookup, tables, lower = broadcast_if_small(discounts), [], None
     for first in reversed(range(order)):
-        lower = materialize(_interpolate(counts[first], names[first:], lower))
+        of_order = lookup.where(F.col("first") == first)
+        ngrams = _interpolate(counts[first], names[first:], of_order, lower)
+        lower = materialize_compactly(ngrams) if first else ngrams
         tables.append(_hashed_entries(lower, names[first:]))
-    entries = materialize(reduce(DataFrame.union, tables))
-    size = entries.count()
-    return NgramModel(materialize(_sorted_shards(entries, size)), size, order, symbols)
+    types = discounts.agg(F.sum("types")).first()[0] or 0
+    shards = materialize(_sorted_shards(reduce(DataFrame.union, tables), types))
+    return NgramModel(shards, shards.agg(F.sum(F.size("keys"))).first()[0] or 0, order, symbols)
 
 
 def with_log_perplexity(
@@ -107,23 +116,34 @@ def with_log_perplexity(
     if model.entries > BROADCAST_ENTRIES:
         return _score_in_blocks(docs, model, lang)
     shards = model.shards.toArrow().sort_by("shard")
-    arrays = tuple(from_lists(shards[name])[0] for name in ("keys", "values"))
-    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {name: from_lists(shards[name])[0] for name in ("keys", "values")}
+    )
 
     def score(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        return _log_perplexities(_ngrams(texts, languages, order, symbols), *shared.value)
+        # A worker keeps a broadcast's value between tasks, and so builds its index once.
+        held = shared.value
+        if "index" not in held:
+            held["index"] = _searchable(held.pop("keys"), held.pop("values"))
+        return _log_perplexities(_ngrams(texts, languages, order, symbols), *held["index"])
 
     return docs.withColumn("log_perplexity", text_udf(score, "double")("text", _language(lang)))
 
 
 class _Ngrams(NamedTuple):
-    """The distinct n-grams of some texts, as columns, and which of them ends at each symbol."""
+    """Every window over some padded texts, as columns, and the places of those inside one text."""
 
     languages: np.ndarray
     columns: list[np.ndarray]
-    occurrences: np.ndarray
+    inside: np.ndarray
     lengths: np.ndarray
 
+    def keys(self, key_of: Callable, first: int, places: np.ndarray) -> np.ndarray:
+        """The keys of the windows at some places, less their `first` symbols."""
+        if len(places) > len(self.languages) // 4:
+            return key_of(self.languages, self.columns[first:])[places]
+        return key_of(self.languages[places], [column[places] for column in self.columns[first:]])
+
 
 def _language(lang: Column | str) -> Column:
     return F.xxhash64(lang).alias("language")
@@ -138,10 +158,7 @@ def _ngrams(texts: pa.Array, languages: pa.Array, order: int, symbols: Symbols)
 
     columns, inside = windows(padded, order), ranges(starts, counts + 1)
     seeds = np.repeat(languages.to_numpy(), counts + order)[: len(columns[0])]
-    occurrences, distinct = pd.factorize(combined_hash(seeds, columns)[inside], size_hint=2**16)
-    examples = np.empty(len(distinct), np.int64)
-    examples[occurrences] = inside
-    return _Ngrams(seeds[examples], [part[examples] for part in columns], occurrences, counts + 1)
+    return _Ngrams(seeds, columns, inside, counts + 1)
 
 
 def _ngram_key(languages: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
@@ -152,65 +169,105 @@ def _context_key(languages: np.ndarray, columns: list[np.ndarray]) -> np.ndarray
     return combined_hash(~languages, columns[:-1])
 
 
+class _Tally:
+    """Counts of distinct n-grams, numbered in order of arrival and found by their keys."""
+
+    def __init__(self):
+        self.counts = self._keys = self._numbers = np.empty(0, np.int64)
+        self._arrivals: list[list[np.ndarray]] = []
+
+    def add(self, ngrams: _Ngrams) -> None:
+        codes, keys = pd.factorize(ngrams.keys(_ngram_key, 0, ngrams.inside), True, size_hint=2**18)
+        examples, counts = np.empty(len(keys), np.int64), np.bincount(codes)
+        examples[codes] = ngrams.inside
+        is_known, places = find_sorted(self._keys, keys)
+        self.counts[self._numbers[places]] += counts[is_known]
+
+        keys, examples, counts = keys[~is_known], examples[~is_known], counts[~is_known]
+        gaps = np.searchsorted(self._keys, keys)
+        self._keys = np.insert(self._keys, gaps, keys)
+        self._numbers = np.insert(self._numbers, gaps, len(self.counts) + np.arange(len(keys)))
+        self.counts = np.append(self.counts, counts)
+        self._arrivals.append([column[examples] for column in (ngrams.languages, *ngrams.columns)])
+
+    def rows(self, names: list[str]) -> Iterator[pa.RecordBatch]:
+        ends = np.cumsum([len(columns[0]) for columns in self._arrivals], dtype=np.int64)
+        for columns, counts in zip(self._arrivals, np.split(self.counts, ends)):
+            yield pa.record_batch([*columns, counts], ["language", *names, "count"])
+
+
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], names: list[str], symbols: Symbols
 ) -> Iterator[pa.RecordBatch]:
-    """Partial counts. Chunks share most of their n-grams, so a batch's chunks are added up here."""
+    """A task's partial counts, handed on to Spark whenever the tally is full."""
+    tally = _Tally()
     for batch in batches:
-        keys = ["language", *names]
-        parts = []
         for rows in chunks(batch["text"]):
             texts = batch["text"][rows].fill_null("")
-            found = _ngrams(texts, batch["language"][rows], len(names), symbols)
-            columns = [found.languages, *found.columns, np.bincount(found.occurrences)]
-            parts.append(pa.table(columns, [*keys, "count"]))
-            if rows.stop == len(batch) or sum(map(len, parts)) > 4 * SHARD_ENTRIES:
-                summed = pa.concat_tables(parts).group_by(keys, use_threads=False)
-                totals = summed.aggregate([("count", "sum")]).rename_columns([*keys, "count"])
-                yield from totals.to_batches()
-                parts = []
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """Each language's number of `types`, and its three `discounts` from the counts of counts."""
+            tally.add(_ngrams(texts, batch["language"][rows], len(names), symbols))
+            if len(tally.counts) > TALLIED_NGRAMS:
+                yield from tally.rows(names)
+                tally = _Tally()
+    yield from tally.rows(names)
+
+
+def _discounts(counts: list[DataFrame]) -> DataFrame:
+    """Per language and table: its number of `types`, and `discounts` from the counts of counts."""
     seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     discounts = []
     for times, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
         estimate = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
         discounts.append(F.when((estimate > 0) & (estimate < times), estimate).otherwise(fallback))
-    found = counts.groupBy("language").agg(F.array(*discounts), F.count("*"))
-    return materialize(found.toDF("language", "discounts", "types"))
+    tables = (rows.select("language", "count", F.lit(first)) for first, rows in enumerate(counts))
+    return (
+        reduce(DataFrame.union, tables)
+        .toDF("language", "count", "first")
+        .groupBy("language", "first")
+        .agg(F.array(*discounts).alias("discounts"), F.count("*").alias("types"))
+    )
 
 
-def _interpolate(counts: DataFrame, names: list[str], lower: DataFrame | None) -> DataFrame:
+def _interpolate(
+    counts: DataFrame, names: list[str], discounts: DataFrame, lower: DataFrame | None
+) -> DataFrame:
     """The `probability` of each n-gram of one order. One per context also has its `backoff`."""
-    context = ["language", *names[:-1]]
-    discount = F.col("discounts")[F.least("count", F.lit(3)) - 1]
-    discounted = counts.join(broadcast_if_small(_discounts(counts)), "language")
-    totals = discounted.groupBy(*context).agg(
-        F.sum("count").alias("total"),
-        (F.sum(discount) / F.sum("count")).alias("left_over"),
-        F.min(names[-1]).alias("first_follower"),
-    )
-    ngrams = discounted.join(totals, context)
     if lower is None:
         # Below the unigrams lies an even share for each symbol, and one for all unseen symbols.
-        ngrams = ngrams.withColumn("below", 1 / (F.col("types") + 1))
-        backoff = F.col("left_over") * F.col("below")
+        below = unseen = 1 / (F.col("types") + 1)
     else:
-        suffix = ["language", *names[1:]]
-        ngrams = ngrams.join(lower.select(*suffix, F.col("probability").alias("below")), suffix)
-        backoff = F.col("left_over")
-    own_share = (F.col("count") - discount) / F.col("total")
-    return ngrams.select(
-        "language",
-        *names,
-        (own_share + F.col("left_over") * F.col("below")).alias("probability"),
-        F.when(F.col(names[-1]) == F.col("first_follower"), backoff).alias("backoff"),
+        counts = _with_suffix_probability(counts, names, lower)
+        below, unseen = F.col("probability"), 1
+    # A context has at most one row for each symbol.
+    context = Window.partitionBy("language", *names[:-1])
+    discount = F.col("discounts")[F.least("count", F.lit(3)) - 1]
+    total = F.sum("count").over(context)
+    left_over = F.sum("discount").over(context) / total
+    is_first = F.col(names[-1]) == F.min(names[-1]).over(context)
+    return (
+        counts.join(discounts, "language")
+        .withColumn("discount", discount)
+        .select(
+            "language",
+            *names,
+            ((F.col("count") - F.col("discount")) / total + left_over * below).alias("probability"),
+            F.when(is_first, left_over * unseen).alias("backoff"),
+        )
     )
 
 
+def _with_suffix_probability(counts: DataFrame, names: list[str], lower: DataFrame) -> DataFrame:
+    """Each n-gram with the `probability` that it has without its first symbol."""
+    suffix, middle = ["language", *names[1:]], names[1:-1]
+    both = counts.unionByName(lower.drop("backoff"), allowMissingColumns=True)
+    # Suffix and context share the middle. If that is long enough to spread the rows, one shuffle
+    # by it serves both this window and the one over contexts.
+    if len(middle) > 1:
+        both = both.repartition("language", *middle)
+    inherited = F.max("probability").over(Window.partitionBy(*suffix))
+    return both.withColumn("probability", inherited).where(F.col("count").isNotNull())
+
+
 def _hashed_entries(ngrams: DataFrame, names: list[str]) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,22 +294,39 @@ def _sorted_shards(entries: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _log_perplexities(ngrams: _Ngrams, keys: np.ndarray, values: np.ndarray) -> pa.Array:
+def _searchable(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted keys and a greatest one, their values, and where each run of top bits starts."""
+    bits = max(len(keys).bit_length() - 1, 1)
+    half = 2 ** (bits - 1)
+    starts = np.searchsorted(keys, np.arange(-half, half) << 64 - bits).astype(np.int32)
+    # Rolled, the table can be indexed by the signed top bits themselves.
+    starts = np.roll(starts, half)
+    return np.append(keys, np.iinfo(np.int64).max), np.append(values, np.float32(0)), starts
+
+
+def _log_perplexities(
+    ngrams: _Ngrams, keys: np.ndarray, values: np.ndarray, starts: np.ndarray
+) -> pa.Array:
     """Look each n-gram up, dropping its first symbol and paying the back-off until it is found."""
-    log_chances = np.zeros(len(ngrams.languages))
-    pending = np.arange(len(log_chances))
 
-    def add_entries(key_of: Callable, first: int) -> np.ndarray:
-        columns = [column[pending] for column in ngrams.columns[first:]]
-        found, places = find_sorted(keys, key_of(ngrams.languages[pending], columns))
-        log_chances[pending[found]] += values[places]
-        return found
+    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = starts.take(wanted >> 65 - len(starts).bit_length()).astype(np.int64)
+        behind = np.flatnonzero(keys.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[keys.take(places[behind]) < wanted[behind]]
+        found = keys.take(places) == wanted
+        return found, values.take(places) * found
 
+    log_chances, pending = np.zeros(len(ngrams.languages)), ngrams.inside
     for first in range(len(ngrams.columns)):
-        pending = pending[~add_entries(_ngram_key, first)]
-        knows_context = add_entries(_context_key, first)
+        found, chances = look_up(ngrams.keys(_ngram_key, first, pending))
+        log_chances[pending] += chances
+        pending = pending[~found]
+        knows_context, backoffs = look_up(ngrams.keys(_context_key, first, pending))
+        log_chances[pending] += backoffs
     log_chances[pending[~knows_context]] = np.nan
-    means = run_sums(log_chances[ngrams.occurrences], ngrams.lengths) / ngrams.lengths
+    means = run_sums(log_chances[ngrams.inside], ngrams.lengths) / ngrams.lengths
     return pa.array(-means, from_pandas=True)
 
 
@@ -266,21 +340,21 @@ def _score_in_blocks(docs: DataFrame, model: NgramModel, lang: Column | str) ->
 
     def wanted_keys(block: pa.Table) -> pa.Table:
         keys = [
-            np.unique(key_of(ngrams.languages, ngrams.columns[first:]))
+            pd.unique(ngrams.keys(key_of, first, ngrams.inside))
             for ngrams in ngrams_of(block)
             for first in range(order)
             for key_of in (_ngram_key, _context_key)
         ]
-        distinct = np.unique(np.concatenate(keys))
+        distinct = pd.unique(np.concatenate(keys))
         return pa.table({"asker": pa.repeat(block["block"][0], len(distinct)), "key": distinct})
 
     def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
         fetched = fetched.sort_by("key")
-        arrays = fetched["key"].to_numpy(), fetched["value"].to_numpy()
+        arrays = _searchable(fetched["key"].to_numpy(), fetched["value"].to_numpy())
         scores = [_log_perplexities(ngrams, *arrays) for ngrams in ngrams_of(block)]
         return pa.table({"row": block["row"], "log_perplexity": pa.concat_arrays(scores)})
 
-    count = math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BLOCK_BYTES)
+    count = portions(docs, BLOCK_BYTES)
     # The input partition spreads the copies of one text, and is the same when a task is retried.
     block = F.pmod(F.xxhash64("text", F.spark_partition_id()), F.lit(count)).alias("block")
     row = F.struct("*").dropFields("log_perplexity").alias("row")

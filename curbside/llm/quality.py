@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from curbside.llm.arrays import combined_hash, ranges, run_numbers, run_starts, run_sums, windows
 from curbside.llm.kneser_ney import Symbols, train_ngram_model, with_log_perplexity
 from curbside.llm.texts import WORD, code_points, split_words, text_udf
-from curbside.operators.ordered import histogram, nearest_rank, order_statistics
 from curbside.operators.skew import lookup_join
 from curbside.session import materialize
 
@@ -94,20 +93,14 @@ def judge_quality(
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's quartiles `low` and `high`, its reach beyond them, and its `usual_words`."""
+    # Rounded, the scores have few distinct values, and an exact percentile holds only their counts.
     step = 0.001
+    quartiles = F.percentile(F.floor(F.col("log_perplexity") / step), [0.25, 0.75])
+    low, high = quartiles[0] * step, (quartiles[1] + 1) * step
     # Copies score alike. Counted again, a large group of them would shrink the band to a point.
     distinct = scored.select("language", "log_perplexity", "n_words").distinct()
-    stepped = distinct.withColumn("steps", F.floor(F.col("log_perplexity") / step))
-
-    def ranked(value: str, **positions) -> DataFrame:
-        frequencies = histogram(stepped, ["language"], value)
-        return order_statistics(frequencies, ["language"], value, positions).drop("size")
-
-    quartiles = ranked("steps", first=nearest_rank(1, 4), third=nearest_rank(3, 4))
-    low, high = F.col("first") * step, (F.col("third") + 1) * step
-    return quartiles.join(ranked("n_words", usual_words=nearest_rank(1, 2)), "language").select(
-        "language",
-        "usual_words",
+    return distinct.groupBy("language").agg(
+        F.median("n_words").alias("usual_words"),
         low.alias("low"),
         high.alias("high"),
         (rules.reach_below * (high - low)).alias("below"),

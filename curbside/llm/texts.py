@@ -1,5 +1,6 @@
 """Working on a text column in chunks, so that a task's memory doesn't depend on its partition."""
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise, repeat
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import run_sums
@@ -27,6 +28,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def portions(docs: DataFrame, size: int) -> int:
+    """How many portions of about `size` bytes the `text` column makes; at least one."""
+    charged = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    return math.ceil((docs.agg(F.sum(charged)).first()[0] or 1) / size)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of about `size` bytes. A text is never cut, however long it is."""
     charged = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -35,6 +42,11 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker would otherwise keep it through all later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that calls `compute` on chunks of a text column and any further columns.
 
@@ -43,12 +55,12 @@ def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[...
 
     def by_chunk(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
-        return pa.concat_arrays(
-            [
-                compute(texts[rows].fill_null(""), *(other[rows] for other in others))
-                for rows in chunks(texts)
-            ]
-        )
+        results = [
+            compute(texts[rows].fill_null(""), *(other[rows] for other in others))
+            for rows in chunks(texts)
+        ]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(by_chunk, result_type)
 

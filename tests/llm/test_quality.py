@@ -62,8 +62,12 @@ class PlainModel:
     [(4, code_points, lambda text: list(text or "")), (2, kneser_ney.word_symbols, words_of)],
     ids=["characters", "words"],
 )
-def test_scores_equal_the_recursion_by_either_route(spark, monkeypatch, order, symbols, split):
+def test_scores_equal_the_recursion_by_either_route(
+    spark, session_conf, monkeypatch, order, symbols, split
+):
+    session_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     monkeypatch.setattr(kneser_ney, "SHARD_ENTRIES", 200)
+    monkeypatch.setattr(kneser_ney, "TALLIED_NGRAMS", 150)
     monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 100)
     draw = random.Random(4)
     corpus = [(prose(draw, 30, lang), lang) for lang in ("en", "de") for _ in range(10)]
@@ -76,11 +80,13 @@ def test_scores_equal_the_recursion_by_either_route(spark, monkeypatch, order, s
     context = (BEGIN,) * (order - 1)
     assert sum(plain["en"].probability((*context, one)) for one in vocabulary) == pytest.approx(1)
 
-    cases = [*corpus[8:12], *corpus[-8:], (prose(draw, 9, "de"), "en"), ("🌮 er th", "de"), ("a", "xx")]
+    cases = [*corpus[8:12], *corpus[-8:], (prose(draw, 9, "de"), "en")]
+    cases += [("🌮 er th", "de"), ("a", "xx")]
     expected = [plain[lang].log_perplexity(split(text)) for text, lang in cases[:-1]]
     numbered = [(number, *case) for number, case in enumerate(cases)]
     docs = with_clashes(documents(spark, numbered), "log_perplexity", "language", "block", "row")
-    model = kneser_ney.train_ngram_model(documents(spark, [(0, *row) for row in corpus]), order, symbols)
+    training = documents(spark, [(0, *row) for row in corpus])
+    model = kneser_ney.train_ngram_model(training, order, symbols)
     by_broadcast = kneser_ney.with_log_perplexity(docs, model)
     monkeypatch.setattr(kneser_ney, "BROADCAST_ENTRIES", 0)
     in_blocks = kneser_ney.with_log_perplexity(docs, model)
@@ -112,21 +118,25 @@ def test_statistics_equal_plain_counts(spark):
 
 def test_both_bands_reject_and_clean_text_stays(spark, tmp_path):
     draw = random.Random(6)
-    clean = [(prose(draw, draw.randint(60, 200), lang or "ru"), lang) for lang in ("en", "de", None) * 80]
+    languages = ("en", "de", None) * 80
+    clean = [(prose(draw, draw.randint(60, 200), lang or "ru"), lang) for lang in languages]
+    boilerplate = prose(draw, 120)
     planted = {
         "noise": (" ".join("".join(draw.choices("qxzjkvb", k=6)) for _ in range(90)), "en"),
         "wrong language": (prose(draw, 90, "de"), "en"),
-        "template": (" ".join("ing" * length for length in range(5, 60)), "en"),
+        "template": (boilerplate, "en"),
         "short": (prose(draw, 9), "en"),
         "loop": (prose(draw, 20) * 5, "en"),
         "null": (None, "de"),
     }
     rows = [(number, *row) for number, row in enumerate([*planted.values(), *clean])]
-    docs = with_clashes(documents(spark, [*rows, rows[0]]), "kept", "n_words", "statistics")
+    variants = [(-number, f"{boilerplate} {number}", "en") for number in range(1, 16)]
+    docs = documents(spark, [*rows, rows[0], *variants])
+    docs = with_clashes(docs, "kept", "n_words", "statistics")
     judged = perplexity_quality(spark, input_folder(tmp_path, documents=docs)).toPandas()
-    assert len(judged) == len(rows) + 1
+    assert len(judged) == len(rows) + 1 + len(variants)
 
-    judged = judged.drop_duplicates().set_index("doc_id").sort_index()
+    judged = judged[judged.doc_id >= 0].drop_duplicates().set_index("doc_id").sort_index()
     assert list(judged.base_failed[:6]) == [False] * 3 + [True] * 3 and not judged.kept[:6].any()
     assert (judged.perplexity > judged.upper_band)[:2].all()
     assert judged.perplexity[2] < judged.lower_band[2]
@@ -134,4 +144,5 @@ def test_both_bands_reject_and_clean_text_stays(spark, tmp_path):
 
 
 def test_no_documents_give_no_verdicts(spark, tmp_path):
-    assert perplexity_quality(spark, input_folder(tmp_path, documents=documents(spark, []))).isEmpty()
+    folder = input_folder(tmp_path, documents=documents(spark, []))
+    assert perplexity_quality(spark, folder).isEmpty()
