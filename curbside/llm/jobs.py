@@ -16,6 +16,7 @@ from curbside.llm.simhash import near_duplicate_groups
 from curbside.llm.texts import word_count
 from curbside.llm.toxicity import score_toxicity, train_toxicity_model
 from curbside.llm.urls import ALLOW, BLOCK, Rule, is_junk_page, judge_urls
+from curbside.session import materialize
 from curbside.sources.inputs import table_path
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
@@ -42,10 +43,10 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def production_mix(docs: DataFrame) -> DataFrame:
-    """The curriculum of `docs` under the production schedules, with sizes in words."""
-    schedules = cycle_schedules(docs, SCHEDULES)
-    return plan_curriculum(docs, schedules, word_count(F.col("text")), MIX_BUDGET, MAX_EPOCHS)
+def production_mix(docs: DataFrame, size: Column | None = None) -> DataFrame:
+    """The curriculum of `docs` under the production schedules; `size` defaults to the words."""
+    size = word_count(F.col("text")) if size is None else size
+    return plan_curriculum(docs, cycle_schedules(docs, SCHEDULES), size, MIX_BUDGET, MAX_EPOCHS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +72,15 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, in the order in which training meets them."""
-    plan = production_mix(read_corpus_table(spark, data_dir, "documents"))
-    taken = (F.col("size") * F.size("positions")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken, "positions").orderBy(
-        F.get("positions", 0).asc_nulls_last(), "doc_id"
-    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    plan = production_mix(materialize(sized), F.col("size"))
+    return plan.select(
+        *("doc_id", "size", "source_size", "target"),
+        (F.col("size") * F.size("positions")).alias("taken"),
+        F.array_min("positions").alias("first_position"),
+        F.array_max("positions").alias("last_position"),
+    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

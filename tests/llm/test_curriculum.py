@@ -20,7 +20,7 @@ def plain_targets(sizes):
     while True:
         rest = {source: weights[source] for source in sizes if source not in capped}
         level = (1.5 * sum(sizes.values()) - sum(capped.values())) / sum(rest.values())
-        over = {source: 2 * sizes[source] for source in rest if rest[source] * level > 2 * sizes[source]}
+        over = {one: 2 * sizes[one] for one in rest if rest[one] * level > 2 * sizes[one]}
         if not over:
             return capped | {source: weight * level for source, weight in rest.items()}
         capped |= over
@@ -29,7 +29,8 @@ def plain_targets(sizes):
 def test_each_source_gives_its_target_to_within_half_a_document(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(curriculum, "BLOCK_ROWS", 16)
     draw = random.Random(7)
-    sources = draw.choices(["B", "a", "a10", "a2", "\uffff", "🌮", None], [1, 9, 3, 2, 4, 3, 3], k=600)
+    names = ["B", "a", "a10", "a2", "\uffff", "🌮", None]
+    sources = draw.choices(names, [1, 9, 3, 2, 4, 3, 3], k=600)
     rows = [("w " * draw.randint(1, 40), source) for source in sources]
     rows += [*((text, "a") for text in ODD_TEXTS), ("", "wordless")]
     docs = documents(spark, [(at, text, None, source) for at, (text, source) in enumerate(rows)])
@@ -39,13 +40,13 @@ def test_each_source_gives_its_target_to_within_half_a_document(spark, tmp_path,
     targets = plain_targets(sizes)
 
     mix = tuples(curriculum_mix(spark, input_folder(tmp_path, documents=docs)))
-    for (text, source), (_, size, source_size, target, words, _) in zip(rows, mix, strict=True):
+    for (text, source), (_, size, source_size, target, words, *_) in zip(rows, mix, strict=True):
         assert (size, source_size) == (len(words_of(text)), sizes[source])
         assert target == pytest.approx(targets[source]) and words in (0, size, 2 * size)
         taken[source] += words
     assert all(abs(taken[source] - target) <= 20 for source, target in targets.items())
-    reshuffled = tuples(production_mix(docs.repartition(3)), "doc_id", "positions")
-    assert reshuffled == [(row[0], row[-1]) for row in mix]
+    again = production_mix(docs.repartition(3)).select("doc_id", F.array_max("positions"))
+    assert tuples(again) == [(row[0], row[-1]) for row in mix]
 
 
 def test_every_stretch_of_the_stream_has_the_scheduled_mix(spark):
