@@ -34,8 +34,8 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    reach_below: float = 1.5
-    reach_above: float = 1.5
+    reach_below: float = 2.0
+    reach_above: float = 2.0
 
 
 def text_statistics(text: Column) -> Column:
