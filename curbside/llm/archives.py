@@ -91,7 +91,7 @@ def write_archives(records: DataFrame, folder: str, extension: str, level: int =
         members = (gzip.compress(record.as_py(), level, mtime=0) for record in batch)
         # The text writer ends every row with a separator, so it supplies each member's last byte.
         # That byte, the top of the size, is zero below 16 MiB; else an empty member follows.
-        ended = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members)
+        ended = (one + gzip.compress(b"", mtime=0) if one[-1] else one for one in members)
         return pa.array((member[:-1] for member in ended), pa.binary())
 
     packed = records.select(F.arrow_udf(compress, "binary")("record").cast("string"))

@@ -64,7 +64,8 @@ def train_language_model(
     """Learn from `text` and `lang`, leaving out rows with a null `lang` or without a letter.
 
     The weights are fitted on at most `sample_rows` distinct whole texts, shared equally among the
-    languages. Without any usable row, the model knows no language.
+    languages. Without any usable row, the model knows no language. More than `MOST_LANGUAGES`
+    are refused as a mistake.
     """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     examples = usable.select(F.col("lang").alias("label"), "text")
@@ -190,7 +191,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _ngram_counts(texts: pa.Array) -> SparseRows:
     """How often each hashed n-gram occurs in each text of a chunk, lower-cased."""
     margin, nothing = (pa.scalar(" " * n, texts.type) for n in (_LONGEST_NGRAM - 1, 0))
-    points, lengths = code_points(pc.binary_join_element_wise(pc.utf8_lower(texts), margin, nothing))
+    spaced = pc.binary_join_element_wise(pc.utf8_lower(texts), margin, nothing)
+    points, lengths = code_points(spaced)
     # Each text's margin is the next one's opening, so no n-gram holds characters of two texts.
     # ASCII digits and punctuation say little of the language, and become spaces too.
     points = points.astype(np.uint32)

@@ -63,7 +63,8 @@ PARTS = (
     ),
     Part(
         "endpoint",
-        rf"(?i)(?:(?<![a-z0-9+])[a-z][a-z0-9+]*+://|(?:host(?:name)?|server|endpoint){_IS}){_VALUE}+",
+        r"(?i)(?:(?<![a-z0-9+])[a-z][a-z0-9+]*+://"
+        rf"|(?:host(?:name)?|server|endpoint){_IS}){_VALUE}+",
         partners=("assign", "access", "passphrase"),
     ),
 )

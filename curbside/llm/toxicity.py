@@ -177,8 +177,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batch["text"], 2**22):
             terms, owners, numbers = _term_uses(batch["text"][rows])
             confirmed = batch["confirmed"][rows].to_numpy(zero_copy_only=False)[owners]
-            toxic_uses = np.bincount(numbers[confirmed], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "uses": np.bincount(numbers), "toxic": toxic_uses})
+            in_toxic = np.bincount(numbers[confirmed], minlength=len(terms))
+            yield pa.record_batch({"term": terms, "uses": np.bincount(numbers), "toxic": in_toxic})
 
 
 def _telling_terms(texts: DataFrame, chance: float, prior: float, limit: int) -> np.ndarray:

@@ -20,8 +20,9 @@ _URL_NAMESPACE = bytes.fromhex("6ba7b8119dad11d180b400c04fd430c8")
 def sha1_base32(content: Column) -> Column:
     """The SHA-1 in upper-case base 32, as web archives state digests."""
     groups = F.regexp_extract_all(F.sha1(content), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(groups, lambda hexes: F.lpad(F.conv(hexes, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = F.transform(groups, lambda hexes: F.lpad(F.conv(hexes, 16, 32), 8, "0"))
+    alphabets = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.array_join(digits, ""), *alphabets)
 
 
 def convert_to_warc(

@@ -29,7 +29,8 @@ def test_held_out_languages_are_found_despite_false_labels_there(spark, tmp_path
         for at, lang in enumerate(truth)
     ]
     # The language of the long text is that of its bulk, not that of its opening.
-    rows += [(400, f"{prose(draw, 2000)} {prose(draw, 200_000, 'de')}"), (401, prose(draw, 9).upper())]
+    rows.append((400, f"{prose(draw, 2000)} {prose(draw, 200_000, 'de')}"))
+    rows.append((401, prose(draw, 9).upper()))
     rows += [(402, None, "en"), (403, "", "en"), (404, "12 3 ?! 🌮", "digits")]
     folder = input_folder(tmp_path, documents=documents(spark, rows))
     ids, held_out, guesses, scores = zip(*tuples(language_predictions(spark, folder)))
@@ -63,7 +64,8 @@ def test_without_labels_no_language_is_claimed(spark):
 def test_a_texts_features_do_not_depend_on_its_neighbours():
     texts, idf = ["Abc", "", "дом ok", "z"], np.ones(2**18, np.float32)
     together = language._tf_idf(pa.array(texts), idf).to_arrow().to_pylist()
-    assert together == [language._tf_idf(pa.array([one]), idf).to_arrow()[0].as_py() for one in texts]
+    apart = [language._tf_idf(pa.array([one]), idf).to_arrow()[0].as_py() for one in texts]
+    assert together == apart
 
 
 def test_a_stronger_penalty_leaves_only_the_telling_features():
@@ -128,7 +130,8 @@ def test_the_gradient_is_that_of_the_non_negative_risk(shift):
         assert (clean_risk < 0) == (shift < 0)
         return -clean_risk if clean_risk < 0 else prior * (1 - chances[:2]).mean() + clean_risk
 
-    slopes = [(objective(logits + step) - objective(logits - step)) / 2e-6 for step in np.eye(5) * 1e-6]
+    steps = np.eye(5) * 1e-6
+    slopes = [(objective(logits + step) - objective(logits - step)) / 2e-6 for step in steps]
     found = np.concatenate(toxicity.risk_gradient(logits[:2], logits[2:], prior))
     assert found == pytest.approx(slopes, abs=1e-8)
 

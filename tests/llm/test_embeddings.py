@@ -22,8 +22,12 @@ def clustered(count, dimensions):
     return vectors.astype(np.float32).astype(np.float64), random.integers(0, 2, count)
 
 
-@pytest.mark.parametrize(("dimensions", "tile_rows", "shuffle_cost"), [(64, 1024, 2000), (100, 20, 1)])
-def test_links_equal_those_of_all_pairs(spark, tmp_path, monkeypatch, dimensions, tile_rows, shuffle_cost):
+@pytest.mark.parametrize(
+    ("dimensions", "tile_rows", "shuffle_cost"), [(64, 1024, 2000), (100, 20, 1)]
+)
+def test_links_equal_those_of_all_pairs(
+    spark, tmp_path, monkeypatch, dimensions, tile_rows, shuffle_cost
+):
     monkeypatch.setattr(embeddings, "TILE_ROWS", tile_rows)
     monkeypatch.setattr(embeddings, "SHUFFLE_COST", shuffle_cost)
     assert (embeddings.table_layout(256, embeddings.Search())[0] > 1) == (shuffle_cost == 1)

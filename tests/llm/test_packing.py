@@ -42,7 +42,8 @@ def fill_of_sequences(pieces):
 def test_the_encoder_gives_the_librarys_ids(monkeypatch, name, cache_bytes):
     monkeypatch.setattr(tokens, "CACHE_BYTES", cache_bytes)
     definition = (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
-    plain, encoder, draw = Tokenizer.from_str(definition), tokens.Encoder(definition), random.Random(0)
+    plain, encoder = Tokenizer.from_str(definition), tokens.Encoder(definition)
+    draw = random.Random(0)
     tricky = ["ΟΔΟΣ e\u0301 \u0301x it 's", "a<|endoftext|>b <|endoftext|>", "\u2003", "x" * 5000]
     tricky += ["J\u030c İ. İİ a<\u0338 é. 🌮. IT'S don't'", "ends in a", ".starts with a mark"]
     for texts in ([None], ODD_TEXTS, tricky, [prose(draw, 50) for _ in range(9)], ODD_TEXTS):
@@ -59,7 +60,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         counts = Counter(gap - length * (at == chosen) for at, gap in enumerate(gaps))
         return sum(count**2 for gap, count in counts.items() if gap), gaps[chosen]
 
-    for length, (chosen, offset) in zip(lengths, packing.place_by_sum_of_squares(lengths, capacity)):
+    places = packing.place_by_sum_of_squares(lengths, capacity)
+    for length, (chosen, offset) in zip(lengths, places):
         if fitting := [at for at, gap in enumerate(gaps) if gap >= length]:
             assert squares_after(chosen, length) == min(squares_after(at, length) for at in fitting)
         else:
@@ -71,7 +73,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 def test_the_job_needs_hardly_more_sequences_than_its_tokens_fill(spark, tmp_path):
     draw = random.Random(3)
     rows = list(enumerate(prose(draw, int(draw.lognormvariate(5, 1.2))) for _ in range(300)))
-    pieces = packed_sequences(spark, input_folder(tmp_path, documents=documents(spark, rows))).toArrow()
+    folder = input_folder(tmp_path, documents=documents(spark, rows))
+    pieces = packed_sequences(spark, folder).toArrow()
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(rows, 2048)]
     assert tuples(pieces, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     filled = fill_of_sequences(pieces).values()

@@ -11,9 +11,10 @@ from tests.support import tuples
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     draw = random.Random(13)
     origins = [(lang, source) for lang in ("en", "de") for source in ("books", "web", None)]
-    clean = [(at, prose(draw, 200, lang), lang, source) for at, (lang, source) in enumerate(origins * 10)]
+    clean = [(at, prose(draw, 200, origin[0]), *origin) for at, origin in enumerate(origins * 10)]
     long_text, leaky = prose(draw, 30_000), prose(draw, 50)
-    rows = [*clean, clean[0], (100, clean[1][1].upper()), (101, long_text), (102, f"{long_text} th")]
+    rows = [*clean, clean[0], (100, clean[1][1].upper())]
+    rows += [(101, long_text), (102, f"{long_text} th")]
     rows += [(103, f"{leaky} password=madeup-secret", "en", "books"), (None, prose(draw, 50))]
     rows += [(200, None, "en"), (201, "", "en"), (202, "123 456", "en")]
     docs = with_clashes(documents(spark, rows), "score", "secrets", "position", "size")
@@ -22,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == list(corpus_pipeline.COLUMNS) for stage in stages)
-    identified, distinct, redacted, mixed = (Counter(tuples(one, "doc_id", "text")) for one in stages)
+    contents = (Counter(tuples(stage, "doc_id", "text")) for stage in stages)
+    identified, distinct, redacted, mixed = contents
     assert identified == Counter(row[:2] for row in rows[:-3])
     assert sorted(doc_id for doc_id, _ in (identified - distinct).elements()) == [0, 100, 102]
     assert list(redacted - distinct) == [(103, f"{leaky} [REDACTED]")]

@@ -40,8 +40,13 @@ REDACTIONS = {
 
 
 def plain_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assign, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     found = [
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
@@ -53,8 +58,8 @@ def plain_spans(text):
 
 def test_strong_spans_equal_a_plain_scan_without_python_tasks(spark, tmp_path, capsys):
     draw = random.Random(8)
-    bits = ["ToKen", "api_key", "secret", "ſecret", "=", ": ", "'", " ", "\n\n", "🌮", "AKIA", "ABC123"]
-    bits += ["0123456789abcdef", "short", ACCESS, "user=ann"]
+    bits = ["ToKen", "api_key", "secret", "ſecret", "=", ": ", "'", " ", "\n\n", "🌮", "AKIA"]
+    bits += ["ABC123", "0123456789abcdef", "short", ACCESS, "user=ann"]
     texts = [*ODD_TEXTS, "token=secret: abcdefghij", f"{ACCESS} filler é " * 20_000]
     texts += ["".join(draw.choices(bits, k=40)) for _ in range(150)]
     folder = input_folder(tmp_path, documents=documents(spark, enumerate(texts)))

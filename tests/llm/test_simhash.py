@@ -59,7 +59,7 @@ def test_crowded_buckets_lose_no_link(spark, beyond_broadcast, monkeypatch, dist
         for _ in range(300)
     }
     signed = {value: value - (value >> 63 << 64) for value in unsigned}
-    near = [pair for pair in combinations(unsigned, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    near = [(a, b) for a, b in combinations(unsigned, 2) if (a ^ b).bit_count() <= distance]
     expected = least_reachable(signed.values(), [(signed[a], signed[b]) for a, b in near])
 
     prints = spark.createDataFrame([(value,) for value in signed.values()], "fingerprint long")

@@ -43,7 +43,9 @@ def test_hosts_lean_on_their_registered_domain(spark, beyond_broadcast):
     counts = {f"h{n}.farm.co.uk": (18 + n % 3, 20) for n in range(8)}
     counts |= {f"h{n}.site{n // 3}.co.uk": (n % 3, 20) for n in range(18)}
     counts |= {"unlucky.site1.co.uk": (2, 2), "huge.site2.co.uk": (2900, 3000)}
-    labelled = [(f"http://{host}/", at < bad) for host, (bad, n) in counts.items() for at in range(n)]
+    labelled = [
+        (f"http://{host}/", at < bad) for host, (bad, n) in counts.items() for at in range(n)
+    ]
     expected = {
         "ann@new.farm.co.uk.:8080": "block",
         "huge.site2.co.uk": "block",

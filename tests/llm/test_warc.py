@@ -35,9 +35,9 @@ FIRST = b"".join(
 SECOND = b"".join(
     [
         record("filedesc://b.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 b.arc", b"2 0 test\n"),
-        record("http://b.example/ 192.0.2.2 20010101000001 text/html 200 9a - 77 b.arc", HEAD + TRICKY),
-        record("http://b.example/e 192.0.2.2 20010101000002123 text/html 302 - /x 99 b.arc", HEAD) * 2,
-        record("http://b.example/cut 192.0.2.2 20010101000003 text/html 200 - - 9 b.arc", HEAD + b"abc")[:-3],
+        record("http://b.example/ 192.0.2.2 20010101000001 text/html 200 9a - 77 b", HEAD + TRICKY),
+        record("http://b.example/e 192.0.2.2 20010101000002123 text/html 302 - /x 99 b", HEAD) * 2,
+        record("http://b.example/cut - 20010101000003 text/html 200 - - 9 b", HEAD + b"abc")[:-3],
     ]
 )
 
@@ -77,7 +77,9 @@ def test_each_version_has_its_own_fields(legacy):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [warc.BROADCAST_BYTES, -1])
-def test_every_record_becomes_a_sound_warc_record(spark, legacy, tmp_path, monkeypatch, broadcast_bytes):
+def test_every_record_becomes_a_sound_warc_record(
+    spark, legacy, tmp_path, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(warc, "BROADCAST_BYTES", broadcast_bytes)
     warc.convert_to_warc(with_clashes(legacy, "type", "original", "digest"), str(tmp_path / "out"))
     written = {}
