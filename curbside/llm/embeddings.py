@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import from_lists, to_lists
-from curbside.llm.forests import join_trees
-from curbside.operators.components import connected_components
+from curbside.llm.forests import join_trees, link_components
 from curbside.operators.skew import SaltedRows, lookup_join
 from curbside.session import materialize
 
@@ -74,7 +73,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     edges = found.where(F.col("node") != F.col("root")).select("node", "root")
     labelled = materialize(
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(edges.toDF("node", "neighbour")), "node", "left")
+        .join(link_components(edges.toDF("node", "neighbour")), "node", "left")
         .select(
             "content",
             "least",
@@ -228,7 +227,7 @@ def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
     cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
     rows, columns = np.nonzero(doubtful & (cosines >= search.threshold))
     one, other = left[rows], right[columns]
-    links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
+    links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(nodes))
     roots = nodes[join_trees(np.arange(len(nodes)), one, other)]
     found = pa.table({"node": nodes, "links": links.astype(np.int64), "root": roots})
     return found.filter(links > 0)

@@ -1,6 +1,25 @@
 """Replacing the links that a task has found by at most one per node, before they are shuffled."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from curbside.operators.components import connected_components
+
+
+def link_components(edges: DataFrame) -> DataFrame:
+    """Each `node` of the edges (`node`, `neighbour`), all whole numbers, with its `component`."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remnant = pa.Table.from_batches(batches)
+        links = spanning_links(remnant["node"].to_numpy(), remnant["neighbour"].to_numpy())
+        yield pa.record_batch(list(links), names=["node", "leader"])
+
+    return connected_components(
+        edges, lambda remnant: remnant.repartition(1).mapInArrow(label, "node long, leader long")
+    )
 
 
 def join_trees(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

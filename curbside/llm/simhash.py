@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import from_lists, ranges, run_numbers, run_starts, to_lists
-from curbside.llm.forests import spanning_links
+from curbside.llm.forests import link_components, spanning_links
 from curbside.llm.texts import split_words, string_hashes, text_udf
-from curbside.operators.components import connected_components
 from curbside.operators.ordered import first_rows
 from curbside.operators.skew import SaltedRows, lookup_join
 from curbside.session import materialize
@@ -134,7 +133,7 @@ def _with_least_member(
     """`prints` with the `least` value of `member` in each row's component."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(member).alias("least")))
     links = fingerprint_links(distinct, max_distance, segments)
-    components = connected_components(links).toDF("fingerprint", "component")
+    components = link_components(links).toDF("fingerprint", "component")
     labelled = materialize(
         distinct.join(components, "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint")
