@@ -17,8 +17,8 @@ _WALL_CLOCK = (
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 # A variant keeps a number with an exponent, or a very long one, as a double of about 15 digits.
 _LONG_AMOUNT = r'("(?:AMOUNT|amount)"\s*:\s*)(-?[\d.]{16,}(?:[eE][+-]?\d+)?)'
-# An id or type that is a number, array or object, or an escape that could hide such a key.
-_STRUCTURED_ID = r'_(?:ID|id|TYPE|type)"\s*:\s*[-\d\[{]|\\u00[4-7]'
+# After a key: a long number or, if the key ends like an id or a type, a number, array or object.
+_ALTERED_VALUE = r'"(?:\s*:\s*-?[\d.]{16}|(?<=[DdEe]")\s*:\s*[-\d\[{])'
 
 
 def json_content(payload: Column) -> Column:
@@ -81,7 +81,8 @@ def amount_as_sent(text: Column, payload: Column) -> Column:
 
 def outgrows_variant(payload: Column) -> Column:
     """Whether typing a payload might need its text, and not only its content as a variant."""
-    return payload.rlike(f"{_LONG_AMOUNT}|{_STRUCTURED_ID}")
+    has_escaped_letter = payload.contains("\\u004") | payload.contains("\\u006")
+    return payload.rlike(_ALTERED_VALUE) | has_escaped_letter
 
 
 def parse_time(text: Column) -> Column:

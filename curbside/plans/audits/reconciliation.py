@@ -87,9 +87,9 @@ def compare_readings(typed: DataFrame, lake: DataFrame) -> DataFrame:
     The lake is counted through offset masks. Only its rows near the messages are shuffled.
     """
     reading = [*OFFSET_FIRST, *EVENT_FIELDS]
-    messages = materialize(typed.groupBy(*reading).agg(F.count("*").alias("copies")))
+    messages = typed.groupBy(*reading).agg(F.count("*").alias("copies"))
     bounds = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
-    spans = materialize(messages.groupBy(*PARTITION).agg(*bounds))
+    spans = materialize(typed.groupBy(*PARTITION).agg(*bounds))
     held = (
         lookup_join(lake.where(near_spans(spans)), spans, PARTITION)
         .where(F.col("offset_no").between(F.col("first"), F.col("last")))

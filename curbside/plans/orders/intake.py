@@ -101,8 +101,11 @@ def book(
     chosen again, and only their missing lines and deliveries are added.
     """
     chosen = materialize(first_requests(headers.missing(valid, ["order_id"])))
-    lines.insert_missing(priced_lines(chosen, menu), ["request_id", "line_no"])
-    deliveries.insert_missing(delivery_candidates(chosen), ["order_id"])
+    concurrently(
+        valid.sparkSession,
+        partial(lines.insert_missing, priced_lines(chosen, menu), ["request_id", "line_no"]),
+        partial(deliveries.insert_missing, delivery_candidates(chosen), ["order_id"]),
+    )
     headers.append(chosen.withColumn("is_deleted", F.lit(False)))
 
 
@@ -119,10 +122,14 @@ def order_intake(
     warehouse = Warehouse(spark, output_dir)
     requests, menu = read_tables(spark, data_dir, "order_request", "menu_item")
     copies = [partial(stored_copy, warehouse, data_dir, name) for name in _ORIGIN_COLUMNS]
-    headers, lines, deliveries = concurrently(spark, *copies)
-    quoted = materialize(quote(requests, menu))
-    warehouse.store("rejected_requests", filled(quoted, "reason").drop(*_AMOUNTS, "lines_cnt"))
-    book(quoted.where(F.col("reason").isNull()), menu, headers, lines, deliveries)
+
+    def valid_requests() -> DataFrame:
+        quoted = materialize(quote(requests, menu))
+        warehouse.store("rejected_requests", filled(quoted, "reason").drop(*_AMOUNTS, "lines_cnt"))
+        return quoted.where(F.col("reason").isNull())
+
+    valid, headers, lines, deliveries = concurrently(spark, valid_requests, *copies)
+    book(valid, menu, headers, lines, deliveries)
     if database:
         for name, copy in zip(_ORIGIN_COLUMNS, (headers, lines, deliveries)):
             write_back(warehouse, name, copy, database)
