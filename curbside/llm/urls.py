@@ -6,7 +6,7 @@ from the data by the method of moments (Kleinman, JASA 1973). A host is blocked
 bound of its posterior rate is too high. So a few unlucky pages block no host, while a new host
 under a domain of bad hosts is blocked unseen.
 
-Pages are counted per host before any shuffle, and only a few sums reach the driver.
+Pages are counted per host before any shuffle, and only a few sums are collected.
 """
 
 from collections.abc import Sequence
