@@ -18,17 +18,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import ranges, run_numbers
+from curbside.llm.texts import release_memory
 from curbside.llm.tokens import Encoder
 from curbside.operators.skew import lookup_join
 from curbside.session import materialize
 
-POOL_BYTES = 16 * 2**20
+POOL_BYTES = 8 * 2**20
 # Every row is charged this much besides its text, which bounds the rows of a pool too.
 _ROW_BYTES = 64
 _PIECES = (
     "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 )
 _NO_SUCH_GAP = 2**40
+_BATCH_TOKENS = 2**20
 
 
 def pack_documents(
@@ -58,11 +60,7 @@ def pack_documents(
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        # Rows arrive in any order. Sorted, a retried task repeats the lost one exactly.
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, counts = shared.value["encoder"].encode(pool["text"].combine_chunks())
-        ended = np.insert(ids, np.cumsum(counts), end_id)
-        return _pieces(key[0].as_py(), pool["doc_id"], ended, counts + 1, capacity)
+        return _packed_pool(key[0].as_py(), pool, shared.value["encoder"], capacity, end_id)
 
     pooled = _in_pools(docs, F.lit(0) if stretch is None else stretch)
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
@@ -123,9 +121,18 @@ def _in_pools(docs: DataFrame, stretch: Column) -> DataFrame:
     return lookup_join(rows, materialize(spans), ["stretch"]).select("doc_id", "text", pool)
 
 
-def _pieces(
-    pool: int, doc_ids: pa.ChunkedArray, ids: np.ndarray, counts: np.ndarray, capacity: int
+def _tokenised(texts: pa.Array, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = encoder.encode(texts)
+    release_memory()
+    return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+
+def _packed_pool(
+    pool: int, docs: pa.Table, encoder: Encoder, capacity: int, end_id: int
 ) -> pa.Table:
+    # Rows arrive in any order. Sorted, a retried task repeats the lost one exactly.
+    docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    ids, counts = _tokenised(docs["text"].chunk(0), encoder, end_id)
     piece_counts = -(-counts // capacity)
     owners, numbers = run_numbers(piece_counts), ranges(0, piece_counts)
     lengths = np.minimum(counts[owners] - numbers * capacity, capacity)
@@ -136,9 +143,9 @@ def _pieces(
 
     byte_offsets = np.append(0, 4 * np.cumsum(lengths)).astype(np.int32)
     buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
-    return pa.table(
+    pieces = pa.table(
         {
-            "doc_id": doc_ids.take(owners),
+            "doc_id": docs["doc_id"].take(owners),
             "piece": numbers.astype(np.int32),
             "start": numbers * capacity,
             "length": lengths,
@@ -147,3 +154,5 @@ def _pieces(
             "offset": places[:, 1],
         }
     )
+    # The executor holds each batch outside its heap, so they are kept small.
+    return pa.Table.from_batches(pieces.to_batches(_BATCH_TOKENS // capacity + 1))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from curbside.llm.arrays import from_lists, run_sums, to_lists
-from curbside.llm.texts import chunks, split_words
+from curbside.llm.texts import chunks, release_memory, split_words
 
 CACHE_BYTES = 64 * 2**20
 # The library keeps about a hundred bytes per token, so it is fed a little at a time.
@@ -43,7 +43,8 @@ class Encoder:
         mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(mark or "")]] = True
+        marked = [number for token, number in vocabulary.items() if token.endswith(mark or "")]
+        self._ends_word[marked] = True
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._simplify = partial(_simplified, special=[token.content.encode() for token in added])
         probe = pa.array([_PROBE])
@@ -59,6 +60,7 @@ class Encoder:
         split = (split_words(self._simplify(texts[rows])) for rows in chunks(texts))
         coded = [(words.dictionary_encode(), counts) for words, counts in split]
         places = self._learn([words.dictionary for words, _ in coded])
+        release_memory()
         ids, lengths = [], []
         for (words, word_counts), known_as in zip(coded, places):
             found, counts = from_lists(self._ids.take(known_as).take(words.indices))
@@ -66,24 +68,27 @@ class Encoder:
             lengths.append(run_sums(counts, word_counts))
         return np.concatenate(ids), np.concatenate(lengths)
 
-    def _learn(self, word_lists: list[pa.Array]) -> list[pa.Array]:
+    def _learn(self, word_lists: list[pa.Array]) -> list[np.ndarray]:
         """Encode the words that are new, and return each word's place among the known ones."""
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget_words()
-        known = len(self._words)
-        # Places are given in order of first appearance, so the known words keep theirs.
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, *word_lists]))
-        self._ids = pa.concat_arrays([self._ids, *self._encode_words(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        ends = known + np.cumsum([len(words) for words in word_lists])
-        return [coded.indices[end - len(words) : end] for words, end in zip(word_lists, ends)]
+        coded = pc.dictionary_encode(pa.concat_arrays(word_lists))
+        # The known words probe a table of the words at hand, which is much the smaller of the two.
+        met_as = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[met_as.drop_null()] = pc.indices_nonzero(met_as.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return np.split(places[coded.indices], np.cumsum([len(words) for words in word_lists])[:-1])
 
     def _forget_words(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """Words of letters alone are encoded as one text, for half the cost, and cut at the marks."""
+        """Words of letters alone go through as one text, at half the cost, cut at the marks."""
         for rows in chunks(words, _ENCODED_BYTES):
             is_plain = pc.utf8_is_alpha(words[rows]).to_numpy(zero_copy_only=False)
             joined = " ".join(words[rows].filter(is_plain).to_pylist())
