@@ -27,20 +27,35 @@ def _messages(spark: SparkSession, data_dir: str, topic: Topic | None) -> DataFr
 
 
 def partition_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each partition's span of offsets, and how many of them lie beyond what is stored."""
+    """Each partition's span of offsets, and how many of them lie beyond what is stored.
+
+    Offsets are counted as bits of masks, so copies count once and 64 messages shuffle as one row.
+    """
     stored_to = stored.groupBy(*PARTITION).agg(F.max("offset_no").alias("stored_offset"))
-    offsets = messages.select(*COORDINATE, "create_time").distinct()
-    is_waiting = F.col("stored_offset").isNull() | (F.col("offset_no") > F.col("stored_offset"))
+    words = offset_words(
+        messages,
+        first=F.min("offset_no"),
+        last=F.max("offset_no"),
+        last_time=F.max_by("create_time", "offset_no"),
+    )
+    waiting = (
+        F.when(F.col("stored_offset") >= F.col("last"), 0)
+        .when(
+            F.col("stored_offset") >= F.col("first"),
+            F.expr("present & shiftleft(-2L, int(stored_offset & 63))"),
+        )
+        .otherwise(F.col("present"))
+    )
     return (
-        lookup_join(offsets, materialize(stored_to), PARTITION, "left")
+        lookup_join(words, materialize(stored_to), PARTITION, "left")
         .groupBy(*PARTITION)
         .agg(
-            F.count("*").alias("messages_cnt"),
-            F.min("offset_no").alias("first_offset"),
-            F.max("offset_no").alias("latest_offset"),
-            F.max_by("create_time", "offset_no").alias("latest_create_time"),
+            F.sum(F.bit_count("present")).alias("messages_cnt"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("latest_offset"),
+            F.max_by("last_time", "last").alias("latest_create_time"),
             F.max("stored_offset").alias("stored_offset"),
-            F.count_if(is_waiting).alias("backlog_cnt"),
+            F.sum(F.bit_count(waiting)).alias("backlog_cnt"),
         )
     )
 

@@ -66,6 +66,18 @@ def test_rankings_use_no_single_task(plan_of, name):
     assert "SinglePartition" not in plan_of(name)
 
 
+def test_the_ranking_scans_the_scorecard_once(spark, awkward_dir, capsys):
+    ranking = JOBS["top_trucks"](spark, awkward_dir)
+    ranking.collect()
+    ranking.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
+def test_offsets_are_counted_in_masks_before_the_shuffle(plan_of):
+    assert not re.search(r"hashpartitioning\([^)]*offset_no", plan_of("partition_offsets"))
+
+
 @pytest.mark.parametrize("name", ["latest_ops_days", "truck_rolling_kpis", "top_menu_items"])
 def test_the_truck_table_is_never_forced_into_a_broadcast(plan_of, beyond_broadcast, name):
     assert "Broadcast" not in plan_of(name)
