@@ -5,9 +5,9 @@ a retried task leaves no stray file. A task holds its files as stored, by custom
 each, and unpacks them a few megabytes at a time.
 """
 
-import gzip
 import io
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -27,9 +27,12 @@ ARC_FIELDS = {
 _LOOSE_FIELDS = {"url": ".+?", "date": r"\d{8,17}", "content_type": ".*"}
 _ARC_HEADER = re.compile(rb"\S.*? \S+ \d{8,17} .* (\d{1,12})\r?\n")
 _HTTP_HEAD = re.compile(rb"HTTP/.*?\r?\n\r?\n", re.DOTALL)
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 16 + zlib.MAX_WBITS
+_PADDING = re.compile(rb"\0*")
 
 _BATCH_BYTES = 4 * 2**20
+# What is fed beyond a member's end is copied, so members are fed in small steps.
+_STEP_BYTES = 2**13
 _RECORD = "file string, offset long, version int, header string, http_head binary, payload binary"
 
 
@@ -39,7 +42,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     A record has its `file`, its `offset` in the unpacked file, the `version`, the `ARC_FIELDS`
     (null where its version lacks one), and its block split into `http_head` and `payload`. Blocks
     are cut by their declared length, whatever they hold; `is_truncated` says that the file ended
-    first. A line that belongs to no record becomes a row's payload, with a null `url`.
+    first, if need be inside a gzip member. A line that belongs to no record becomes a row's
+    payload, with a null `url`. A garbled gzip member raises an error that names its file.
     """
 
     def field(name: str) -> Column:
@@ -88,10 +92,11 @@ def write_archives(records: DataFrame, folder: str, extension: str, level: int =
     """Write the bytes of `record` to a new folder, a file per partition and a gzip member each."""
 
     def compress(batch: pa.Array) -> pa.Array:
-        members = (gzip.compress(record.as_py(), level, mtime=0) for record in batch)
+        members = (zlib.compress(record.as_py(), level, _GZIP_FORMAT) for record in batch)
         # The text writer ends every row with a separator, so it supplies each member's last byte.
         # That byte, the top of the size, is zero below 16 MiB; else an empty member follows.
-        ended = (one + gzip.compress(b"", mtime=0) if one[-1] else one for one in members)
+        empty = zlib.compress(b"", level, _GZIP_FORMAT)
+        ended = (member + empty if member[-1] else member for member in members)
         return pa.array((member[:-1] for member in ended), pa.binary())
 
     packed = records.select(F.arrow_udf(compress, "binary")("record").cast("string"))
@@ -105,6 +110,39 @@ def _header_pattern(names: tuple[str, ...]) -> str:
     return "(?s)^" + " ".join("(" + _LOOSE_FIELDS.get(name, r"\S+") + ")" for name in names) + "$"
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of a file's gzip members. If the last is cut off, the content just ends there."""
+
+    def __init__(self, file: str, stored: memoryview):
+        self._file, self._rest, self._member = file, stored, zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            if self._member.eof:
+                self._member = zlib.decompressobj(_GZIP_FORMAT)
+                self._rest = self._rest[_PADDING.match(self._rest).end() :]
+            step = self._rest[:_STEP_BYTES]
+            try:
+                content = self._member.decompress(step, len(buffer))
+            except zlib.error as error:
+                raise ValueError(f"{self._file} is damaged: {error}") from error
+            unread = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            self._rest = self._rest[len(step) - len(unread) :]
+            if content or not step:
+                buffer[: len(content)] = content
+                return len(content)
+
+
+def _unpacked(file: str, stored: pa.Buffer) -> BinaryIO:
+    """A file's content, plain or gzipped, as a stream that makes no copy of the file."""
+    view = memoryview(stored).cast("B")
+    is_gzipped = view[: len(_GZIP_MAGIC)] == _GZIP_MAGIC
+    return io.BufferedReader(_GzipMembers(file, view) if is_gzipped else pa.BufferReader(stored))
+
+
 def _read_records(spark: SparkSession, path: str, split: Callable) -> DataFrame:
     types = (pa.string(), pa.int64(), pa.int32(), pa.string(), pa.binary(), pa.binary())
 
@@ -115,10 +153,8 @@ def _read_records(spark: SparkSession, path: str, split: Callable) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for name, content in (pair for batch in batches for pair in zip(*batch.columns)):
-            file, stored = name.as_py(), content.as_py()
-            stream = io.BytesIO(stored)
-            unpacked = gzip.GzipFile(fileobj=stream) if stored.startswith(_GZIP_MAGIC) else stream
-            for offset, version, header, block in split(unpacked):
+            file = name.as_py()
+            for offset, version, header, block in split(_unpacked(file, content.as_buffer())):
                 cut = head.end() if (head := _HTTP_HEAD.match(block)) else 0
                 text = header.decode(errors="replace").strip()
                 rows.append((file, offset, version, text, block[:cut], block[cut:]))

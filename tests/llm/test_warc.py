@@ -3,10 +3,12 @@
 import base64
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from curbside.llm import warc
@@ -76,6 +78,25 @@ def test_each_version_has_its_own_fields(legacy):
     ]
 
 
+def test_a_gzip_file_that_is_cut_off_gives_all_that_it_still_holds(spark, tmp_path):
+    fields = "http://a.example/{} 192.0.2.1 19961104142103 text/html"
+    noise, filler = random.Random(14).randbytes(100_000), b"x" * 3_000_000
+    whole, cut = (
+        gzip.compress(record(fields.format(at), HEAD + payload))
+        for at, payload in enumerate([filler, noise])
+    )
+    (tmp_path / "a.arc.gz").write_bytes(whole + bytes(20_000) + cut[:50_000])
+    first, second = tuples(read_arc(spark, str(tmp_path)), "is_truncated", "payload")
+    assert first == (False, filler)
+    assert second[0] and len(second[1]) > 49_000 and noise.startswith(second[1])
+
+
+def test_a_garbled_gzip_file_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "garbled.arc.gz").write_bytes(gzip.compress(FIRST)[:-8] + b"checksum")
+    with pytest.raises(PythonException, match="garbled.arc.gz is damaged"):
+        read_arc(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [warc.BROADCAST_BYTES, -1])
 def test_every_record_becomes_a_sound_warc_record(
     spark, legacy, tmp_path, monkeypatch, broadcast_bytes
