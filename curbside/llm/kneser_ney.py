@@ -5,14 +5,16 @@ The model is kept in shards of two parallel arrays: sorted 64-bit hashes, and fo
 logarithm of an n-gram's probability or of a context's back-off weight. Hashes are spread evenly, so
 a key's top bits lead to within a step or two of its place.
 
-A model of up to `BROADCAST_ENTRIES` is sent to every executor. A larger one stays distributed: the
-texts are dealt into blocks, and each block fetches the entries that it needs. The scores are equal.
+A model of up to `BROADCAST_ENTRIES` is sent to every executor. Of a larger one only the commonest
+n-grams are, which settle most of a text where it is read. The rare n-grams are dealt into blocks,
+and each block fetches the entries that it needs from the distributed model. The scores are equal.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbside.llm.arrays import (
     combined_hash,
@@ -38,7 +41,7 @@ from curbside.session import materialize, materialize_compactly
 # Twelve bytes each: some 70 MB.
 BROADCAST_ENTRIES = 6_000_000
 SHARD_ENTRIES = 2**18
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 64 * 2**20
 # A task emits each of its n-grams once, so the more text it counts, the less is shuffled.
 COUNTED_BYTES = 256 * 2**20
 TALLIED_NGRAMS = 2**20
@@ -46,6 +49,12 @@ TALLIED_NGRAMS = 2**20
 _BEGIN, _END = -1, -2
 # The discounts of counts 1, 2 and above, for a corpus too small to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Logarithms are stored as multiples of this, so that their sums are exact in any order.
+_LOG_STEP = 2.0**-20
+_REST = (
+    "language long, settled double, length long, "
+    "symbols array<long>, opens array<byte>, bytes long"
+)
 
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -59,9 +68,13 @@ def word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`shards` has `shard`, `keys` and `values`; in order of `shard`, all keys are sorted."""
+    """`shards` has `shard`, `keys` and `values`; in order of `shard`, all keys are sorted.
+
+    `counts` has the `count` of each of the longest n-grams, by `language` and symbols.
+    """
 
     shards: DataFrame
+    counts: DataFrame
     entries: int
     order: int
     symbols: Symbols
@@ -73,7 +86,7 @@ def train_ngram_model(
     """Estimate a model for each `lang`, null being one, from all of `text`, null being empty."""
     if order < 1:
         raise ValueError("The order must be at least 1")
-    names = [f"symbol_{place}" for place in range(order)]
+    names = _symbol_names(order)
     tasks = max(portions(docs, COUNTED_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     counted = (
         docs.select("text", _language(lang))
@@ -101,33 +114,23 @@ def train_ngram_model(
         tables.append(_hashed_entries(lower, names[first:]))
     types = discounts.agg(F.sum("types")).first()[0] or 0
     shards = materialize(_sorted_shards(reduce(DataFrame.union, tables), types))
-    return NgramModel(shards, shards.agg(F.sum(F.size("keys"))).first()[0] or 0, order, symbols)
+    entries = shards.agg(F.sum(F.size("keys"))).first()[0] or 0
+    return NgramModel(shards, counts[0], entries, order, symbols)
 
 
 def with_log_perplexity(
-    docs: DataFrame, model: NgramModel, lang: Column | str = "lang"
+    docs: DataFrame, model: NgramModel, lang: Column | str = "lang", keep_text: bool = True
 ) -> DataFrame:
     """`docs` with `log_perplexity`: the mean surprise, in nats, of `text` under its `lang`.
 
     The end of the text counts as a symbol, so null and empty texts get a score too. It is null for
-    a language that the model lacks. A column of the same name is replaced; the others stay.
+    a language that the model lacks. A column of the same name is replaced; the others stay. Without
+    `keep_text` the result lacks `text`, which then enters no shuffle, however large the model is.
     """
-    order, symbols = model.order, model.symbols
-    if model.entries > BROADCAST_ENTRIES:
-        return _score_in_blocks(docs, model, lang)
-    shards = model.shards.toArrow().sort_by("shard")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {name: from_lists(shards[name])[0] for name in ("keys", "values")}
-    )
-
-    def score(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        # A worker keeps a broadcast's value between tasks, and so builds its index once.
-        held = shared.value
-        if "index" not in held:
-            held["index"] = _searchable(held.pop("keys"), held.pop("values"))
-        return _log_perplexities(_ngrams(texts, languages, order, symbols), *held["index"])
-
-    return docs.withColumn("log_perplexity", text_udf(score, "double")("text", _language(lang)))
+    dropped = ["log_perplexity"] if keep_text else ["log_perplexity", "text"]
+    rows = docs.select(F.struct("*").dropFields(*dropped).alias("row"), "text", _language(lang))
+    score = _score_at_once if model.entries <= BROADCAST_ENTRIES else _score_in_blocks
+    return score(rows, model).select("row.*", "log_perplexity")
 
 
 class _Ngrams(NamedTuple):
@@ -145,6 +148,10 @@ class _Ngrams(NamedTuple):
         return key_of(self.languages[places], [column[places] for column in self.columns[first:]])
 
 
+def _symbol_names(order: int) -> list[str]:
+    return [f"symbol_{place}" for place in range(order)]
+
+
 def _language(lang: Column | str) -> Column:
     return F.xxhash64(lang).alias("language")
 
@@ -274,8 +281,8 @@ def _hashed_entries(ngrams: DataFrame, names: list[str]) -> DataFrame:
             for key_of, value in ((_ngram_key, "probability"), (_context_key, "backoff")):
                 rows = batch.filter(batch[value].is_valid())
                 keys = key_of(rows["language"].to_numpy(), [rows[n].to_numpy() for n in names])
-                logarithms = np.log(rows[value].to_numpy()).astype(np.float32)
-                yield pa.record_batch({"key": keys, "value": logarithms})
+                steps = np.rint(np.log(rows[value].to_numpy()) / _LOG_STEP).astype(np.float32)
+                yield pa.record_batch({"key": keys, "value": steps * _LOG_STEP})
 
     return ngrams.mapInArrow(hashed, "key long, value float")
 
@@ -294,77 +301,171 @@ def _sorted_shards(entries: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _searchable(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The sorted keys and a greatest one, their values, and where each run of top bits starts."""
-    bits = max(len(keys).bit_length() - 1, 1)
-    half = 2 ** (bits - 1)
-    starts = np.searchsorted(keys, np.arange(-half, half) << 64 - bits).astype(np.int32)
-    # Rolled, the table can be indexed by the signed top bits themselves.
-    starts = np.roll(starts, half)
-    return np.append(keys, np.iinfo(np.int64).max), np.append(values, np.float32(0)), starts
+class _Index:
+    """Sorted keys and their values, with the place where each run of top bits starts."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = max(len(keys).bit_length() - 1, 1)
+        half = 2 ** (bits - 1)
+        self._shift = 64 - bits
+        starts = np.searchsorted(keys, np.arange(-half, half) << self._shift).astype(np.int32)
+        # Rolled, the table can be indexed by the signed top bits themselves.
+        self._starts = np.roll(starts, half)
+        # A greatest key ends every search.
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+        self._values = np.append(values, np.float32(0))
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is present, and its value or else 0."""
+        places = self._starts.take(wanted >> self._shift).astype(np.int64)
+        behind = np.flatnonzero(self._keys.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys.take(places[behind]) < wanted[behind]]
+        found = self._keys.take(places) == wanted
+        return found, self._values.take(places) * found
 
 
-def _log_perplexities(
-    ngrams: _Ngrams, keys: np.ndarray, values: np.ndarray, starts: np.ndarray
-) -> pa.Array:
-    """Look each n-gram up, dropping its first symbol and paying the back-off until it is found."""
+def _broadcast_index(shards: DataFrame) -> Callable[[], _Index]:
+    """A way for tasks to get the index of shards that hold at most `BROADCAST_ENTRIES`."""
+    table = shards.toArrow().sort_by("shard")
+    shared = shards.sparkSession.sparkContext.broadcast(
+        {name: from_lists(table[name])[0] for name in ("keys", "values")}
+    )
 
-    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = starts.take(wanted >> 65 - len(starts).bit_length()).astype(np.int64)
-        behind = np.flatnonzero(keys.take(places) < wanted)
-        while len(behind):
-            places[behind] += 1
-            behind = behind[keys.take(places[behind]) < wanted[behind]]
-        found = keys.take(places) == wanted
-        return found, values.take(places) * found
+    def index() -> _Index:
+        # A worker keeps a broadcast's value between tasks, and so builds its index once.
+        held = shared.value
+        if "index" not in held:
+            held["index"] = _Index(held.pop("keys"), held.pop("values"))
+        return held["index"]
+
+    return index
+
+
+def _log_chances(ngrams: _Ngrams, index: _Index) -> np.ndarray:
+    """The sum over each text's n-grams; NaN for an unknown language.
 
+    An n-gram drops its first symbol and pays the back-off until it is found.
+    """
     log_chances, pending = np.zeros(len(ngrams.languages)), ngrams.inside
     for first in range(len(ngrams.columns)):
-        found, chances = look_up(ngrams.keys(_ngram_key, first, pending))
+        found, chances = index.look_up(ngrams.keys(_ngram_key, first, pending))
         log_chances[pending] += chances
         pending = pending[~found]
-        knows_context, backoffs = look_up(ngrams.keys(_context_key, first, pending))
+        knows_context, backoffs = index.look_up(ngrams.keys(_context_key, first, pending))
         log_chances[pending] += backoffs
     log_chances[pending[~knows_context]] = np.nan
-    means = run_sums(log_chances[ngrams.inside], ngrams.lengths) / ngrams.lengths
-    return pa.array(-means, from_pandas=True)
+    return run_sums(log_chances[ngrams.inside], ngrams.lengths)
+
+
+def _score_at_once(rows: DataFrame, model: NgramModel) -> DataFrame:
+    order, symbols, index = model.order, model.symbols, _broadcast_index(model.shards)
+
+    def score(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        ngrams = _ngrams(texts, languages, order, symbols)
+        return pa.array(-_log_chances(ngrams, index()) / ngrams.lengths, from_pandas=True)
+
+    return rows.withColumn("log_perplexity", text_udf(score, "double")("text", "language"))
 
 
-def _score_in_blocks(docs: DataFrame, model: NgramModel, lang: Column | str) -> DataFrame:
-    order, symbols = model.order, model.symbols
+def _score_in_blocks(rows: DataFrame, model: NgramModel) -> DataFrame:
+    order = model.order
 
-    def ngrams_of(block: pa.Table) -> Iterator[_Ngrams]:
-        texts = block["row"].combine_chunks().field("text").fill_null("")
-        languages = block["language"].combine_chunks()
-        return (_ngrams(texts[rows], languages[rows], order, symbols) for rows in chunks(texts))
+    def rare_ngrams(block: pa.Table) -> _Ngrams:
+        (symbols, counts), (opens, _) = from_lists(block["symbols"]), from_lists(block["opens"])
+        columns = windows(symbols, order)
+        seeds = np.repeat(block["language"].to_numpy(), counts)[: len(columns[0])]
+        return _Ngrams(seeds, columns, np.flatnonzero(opens), run_sums(opens, counts))
 
     def wanted_keys(block: pa.Table) -> pa.Table:
-        keys = [
-            pd.unique(ngrams.keys(key_of, first, ngrams.inside))
-            for ngrams in ngrams_of(block)
-            for first in range(order)
-            for key_of in (_ngram_key, _context_key)
-        ]
-        distinct = pd.unique(np.concatenate(keys))
-        return pa.table({"asker": pa.repeat(block["block"][0], len(distinct)), "key": distinct})
+        ngrams = rare_ngrams(block)
+        keys = np.concatenate(
+            [
+                pd.unique(ngrams.keys(key_of, first, ngrams.inside))
+                for first in range(order)
+                for key_of in (_ngram_key, _context_key)
+            ]
+        )
+        return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
     def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
         fetched = fetched.sort_by("key")
-        arrays = _searchable(fetched["key"].to_numpy(), fetched["value"].to_numpy())
-        scores = [_log_perplexities(ngrams, *arrays) for ngrams in ngrams_of(block)]
-        return pa.table({"row": block["row"], "log_perplexity": pa.concat_arrays(scores)})
-
-    count = portions(docs, BLOCK_BYTES)
-    # The input partition spreads the copies of one text, and is the same when a task is retried.
-    block = F.pmod(F.xxhash64("text", F.spark_partition_id()), F.lit(count)).alias("block")
-    row = F.struct("*").dropFields("log_perplexity").alias("row")
-    blocks = materialize(docs.select(row, _language(lang), block))
-    entries = model.shards.select(F.inline(F.arrays_zip("keys", "values")).alias("key", "value"))
-    wanted = blocks.groupBy("block").applyInArrow(wanted_keys, "asker long, key long")
+        index = _Index(fetched["key"].to_numpy(), fetched["value"].to_numpy())
+        sums = block["settled"].to_numpy() + _log_chances(rare_ngrams(block), index)
+        scores = pa.array(-sums / block["length"].to_numpy(), from_pandas=True)
+        return pa.table({"row": block["row"], "log_perplexity": scores})
+
+    rests = materialize_compactly(_settle_common_ngrams(rows, model))
+    count = math.ceil((rests.agg(F.sum("bytes")).first()[0] or 1) / BLOCK_BYTES)
+    blocks = rests.withColumn("block", F.pmod("draw", F.lit(count)))
+    wanted = (
+        blocks.select("block", "language", "symbols", "opens")
+        .groupBy("block")
+        .applyInArrow(wanted_keys, "asker long, key long")
+    )
     scored = blocks.select("row", F.lit(None).cast("double").alias("log_perplexity")).schema
     return (
         blocks.groupBy("block")
-        .cogroup(wanted.join(entries, "key").groupBy("asker"))
+        .cogroup(wanted.join(_entries(model), "key").groupBy("asker"))
         .applyInArrow(score, scored)
-        .select("row.*", "log_perplexity")
     )
+
+
+def _entries(model: NgramModel) -> DataFrame:
+    return model.shards.select(F.inline(F.arrays_zip("keys", "values")).alias("key", "value"))
+
+
+def _common_shards(model: NgramModel) -> DataFrame:
+    """The entries of the most frequent longest n-grams: as many octaves of counts as fit."""
+    names = _symbol_names(model.order)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[name].to_numpy() for name in names]
+            yield pa.record_batch({"key": _ngram_key(batch["language"].to_numpy(), columns)})
+
+    octave = F.floor(F.log2("count"))
+    sizes = dict(sorted(model.counts.groupBy(octave).count().collect(), reverse=True))
+    totals = zip(sizes, accumulate(sizes.values()))
+    fitting = [number for number, total in totals if total <= BROADCAST_ENTRIES]
+    keys = model.counts.where(octave.isin(fitting)).mapInArrow(hashed, "key long")
+    return _sorted_shards(_entries(model).join(keys, "key", "left_semi"), BROADCAST_ENTRIES)
+
+
+def _settle_common_ngrams(rows: DataFrame, model: NgramModel) -> DataFrame:
+    """Each `row` with the `settled` sum over its common n-grams, and what is left of its text.
+
+    Left are the `symbols` that lie in a rare n-gram; `opens` marks those at which one begins.
+    `length` counts all n-grams, and `bytes` is what the row and its rare n-grams' keys take.
+    """
+    order, symbols, index = model.order, model.symbols, _broadcast_index(_common_shards(model))
+
+    def settle(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        ngrams = _ngrams(chunk["text"].fill_null(""), chunk["language"], order, symbols)
+        found, chances = index().look_up(ngrams.keys(_ngram_key, 0, ngrams.inside))
+        rare, size = ngrams.inside[~found], len(ngrams.languages) + order - 1
+        padded, is_left, opens = (np.zeros(size, kind) for kind in (np.int64, bool, np.int8))
+        for shift, column in enumerate(ngrams.columns):
+            padded[rare + shift], is_left[rare + shift] = column[rare], True
+        opens[rare] = 1
+        counts = run_sums(is_left, ngrams.lengths + order - 1)
+        return pa.record_batch(
+            {
+                "row": chunk["row"],
+                "language": chunk["language"],
+                "settled": run_sums(chances, ngrams.lengths),
+                "length": ngrams.lengths.astype(np.int64),
+                "symbols": to_lists(padded[is_left], counts),
+                "opens": to_lists(opens[is_left], counts),
+                "bytes": (counts + 1) * 16 * order + chunk["row"].nbytes // len(chunk),
+            }
+        )
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (settle(batch[part]) for batch in batches for part in chunks(batch["text"]))
+
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(_REST)])
+    # Each row draws its own number, so copies are spread. Store the result before using it.
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    return rows.mapInArrow(by_chunk, schema).withColumn("draw", draw)

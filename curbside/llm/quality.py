@@ -63,9 +63,10 @@ def judge_quality(
     half = F.xxhash64("text") < 0
     model = train_ngram_model(docs, order, symbols, F.struct("lang", half))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    statistics = text_statistics(F.col("text")).alias("statistics")
+    measured = docs.select("doc_id", "text", "lang", statistics)
     scored = materialize(
-        with_log_perplexity(docs.select("doc_id", "text", "lang"), model, F.struct("lang", ~half))
-        .withColumn("statistics", text_statistics(F.col("text")))
+        with_log_perplexity(measured, model, F.struct("lang", ~half), keep_text=False)
         .select(
             "doc_id",
             "statistics.*",

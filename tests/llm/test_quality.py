@@ -90,9 +90,13 @@ def test_scores_equal_the_recursion_by_either_route(
     by_broadcast = kneser_ney.with_log_perplexity(docs, model)
     monkeypatch.setattr(kneser_ney, "BROADCAST_ENTRIES", 0)
     in_blocks = kneser_ney.with_log_perplexity(docs, model)
+    monkeypatch.setattr(kneser_ney, "BROADCAST_ENTRIES", model.counts.where("count > 1").count())
+    common_first = kneser_ney.with_log_perplexity(docs, model, keep_text=False)
+    assert set(in_blocks.columns) - set(common_first.columns) == {"text"}
 
     found = tuples(by_broadcast, "doc_id", "log_perplexity", "language", "row")
     assert tuples(in_blocks, "doc_id", "log_perplexity", "language", "row") == found
+    assert tuples(common_first, "doc_id", "log_perplexity", "language", "row") == found
     *scores, of_unknown_language = (row[1] for row in found)
     assert scores == pytest.approx(expected, rel=1e-5) and of_unknown_language is None
 
