@@ -127,10 +127,12 @@ def with_log_perplexity(
     a language that the model lacks. A column of the same name is replaced; the others stay. Without
     `keep_text` the result lacks `text`, which then enters no shuffle, however large the model is.
     """
-    dropped = ["log_perplexity"] if keep_text else ["log_perplexity", "text"]
-    rows = docs.select(F.struct("*").dropFields(*dropped).alias("row"), "text", _language(lang))
-    score = _score_at_once if model.entries <= BROADCAST_ENTRIES else _score_in_blocks
-    return score(rows, model).select("row.*", "log_perplexity")
+    dropped = [] if keep_text else ["text"]
+    if model.entries <= BROADCAST_ENTRIES:
+        return docs.withColumn("log_perplexity", _score_at_once(model, lang)).drop(*dropped)
+    row = F.struct("*").dropFields("log_perplexity", *dropped).alias("row")
+    scored = _score_in_blocks(docs.select(row, "text", _language(lang)), model)
+    return scored.select("row.*", "log_perplexity")
 
 
 class _Ngrams(NamedTuple):
@@ -359,14 +361,14 @@ def _log_chances(ngrams: _Ngrams, index: _Index) -> np.ndarray:
     return run_sums(log_chances[ngrams.inside], ngrams.lengths)
 
 
-def _score_at_once(rows: DataFrame, model: NgramModel) -> DataFrame:
+def _score_at_once(model: NgramModel, lang: Column | str) -> Column:
     order, symbols, index = model.order, model.symbols, _broadcast_index(model.shards)
 
     def score(texts: pa.Array, languages: pa.Array) -> pa.Array:
         ngrams = _ngrams(texts, languages, order, symbols)
         return pa.array(-_log_chances(ngrams, index()) / ngrams.lengths, from_pandas=True)
 
-    return rows.withColumn("log_perplexity", text_udf(score, "double")("text", "language"))
+    return text_udf(score, "double")("text", _language(lang))
 
 
 def _score_in_blocks(rows: DataFrame, model: NgramModel) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.llm import kneser_ney
+from curbside.llm import kneser_ney, quality
 from curbside.llm.jobs import perplexity_quality
 from curbside.llm.quality import STATISTICS, text_statistics
 from curbside.llm.texts import code_points
@@ -147,6 +147,15 @@ def test_both_bands_reject_and_clean_text_stays(spark, tmp_path):
     assert judged.kept[6:].mean() > 0.95
 
 
+def test_statistics_and_scores_share_one_pass_through_python(spark, tmp_path, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(quality, "materialize", lambda rows: stored.append(rows) or rows)
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    perplexity_quality(spark, input_folder(tmp_path, documents=docs))
+    stored[0].explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_no_documents_give_no_verdicts(spark, tmp_path):
     folder = input_folder(tmp_path, documents=documents(spark, []))
     assert perplexity_quality(spark, folder).isEmpty()
