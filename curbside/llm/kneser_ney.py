@@ -34,7 +34,16 @@ from curbside.llm.arrays import (
     to_lists,
     windows,
 )
-from curbside.llm.texts import chunks, code_points, portions, split_words, string_hashes, text_udf
+from curbside.llm.texts import (
+    chunks,
+    code_points,
+    portions,
+    release_memory,
+    small_batches,
+    split_words,
+    string_hashes,
+    text_udf,
+)
 from curbside.operators.skew import broadcast_if_small
 from curbside.session import materialize, materialize_compactly
 
@@ -98,7 +107,8 @@ def train_ngram_model(
         .groupBy("language", *names)
         .agg(F.sum("count").alias("count"))
     )
-    counts = [materialize_compactly(counted)]
+    with small_batches(docs.sparkSession):
+        counts = [materialize_compactly(counted)]
     for first in range(1, order):
         # A shorter n-gram counts the symbols seen before it, unless it opens a text and has none.
         adjusted = F.sum(F.when(F.col(names[first]) == _BEGIN, F.col("count")).otherwise(1))
@@ -217,6 +227,7 @@ def _count_ngrams(
             if len(tally.counts) > TALLIED_NGRAMS:
                 yield from tally.rows(names)
                 tally = _Tally()
+        release_memory()
     yield from tally.rows(names)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.arrays import combined_hash, ranges, run_numbers, run_starts, run_sums, windows
 from curbside.llm.kneser_ney import Symbols, train_ngram_model, with_log_perplexity
-from curbside.llm.texts import WORD, code_points, split_words, text_udf
+from curbside.llm.texts import WORD, code_points, small_batches, split_words, text_udf
 from curbside.operators.skew import lookup_join
 from curbside.session import materialize
 
@@ -65,7 +65,7 @@ def judge_quality(
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     statistics = text_statistics(F.col("text")).alias("statistics")
     measured = docs.select("doc_id", "text", "lang", statistics)
-    scored = materialize(
+    scored = (
         with_log_perplexity(measured, model, F.struct("lang", ~half), keep_text=False)
         .select(
             "doc_id",
@@ -76,6 +76,8 @@ def judge_quality(
         )
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
     )
+    with small_batches(docs.sparkSession):
+        scored = materialize(scored)
     bands = materialize(_bands(scored.where(~F.col("base_failed")), rules))
     # A mean over few symbols is noisy, so a text shorter than the usual gets a wider band.
     noise = F.sqrt(F.greatest(F.lit(1.0), F.try_divide("usual_words", "n_words")))

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import run_sums
@@ -21,6 +22,8 @@ CHUNK_BYTES = 2**20
 # Every row is charged this much besides its text, which bounds the rows of a chunk too.
 _ROW_BYTES = 256
 CHUNK_ROWS = CHUNK_BYTES // _ROW_BYTES
+BATCH_BYTES = 4 * CHUNK_BYTES
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def word_count(text: Column) -> Column:
@@ -42,6 +45,23 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have a block's actions hand Python about `BATCH_BYTES` at a time, in whole rows.
+
+    A task holds several copies of its batch outside the JVM's heap, and by default a batch of texts
+    takes tens of megabytes. A limit that the session has set for itself is left alone.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_LIMIT)
+
+
 def release_memory() -> None:
     """Hand back what Arrow has freed. A worker would otherwise keep it through all later tasks."""
     pa.default_memory_pool().release_unused()

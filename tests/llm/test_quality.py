@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbside.llm import kneser_ney, quality
 from curbside.llm.jobs import perplexity_quality
 from curbside.llm.quality import STATISTICS, text_statistics
-from curbside.llm.texts import code_points
+from curbside.llm.texts import chunks, code_points
 from tests.llm.corpus import ODD_TEXTS, documents, input_folder, prose, with_clashes, words_of
 from tests.support import tuples
 
@@ -156,6 +156,24 @@ def test_statistics_and_scores_share_one_pass_through_python(spark, tmp_path, mo
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def chunks_of_a_small_batch(texts):
+        if texts.nbytes > 5 * 2**20:
+            raise MemoryError(f"A batch of {texts.nbytes} bytes")
+        return chunks(texts)
+
+    monkeypatch.setattr("curbside.llm.texts.chunks", chunks_of_a_small_batch)
+    monkeypatch.setattr(kneser_ney, "chunks", chunks_of_a_small_batch)
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit_before = spark.conf.get(limit)
+    docs = spark.range(100, numPartitions=1).selectExpr(
+        "id AS doc_id", "concat(repeat('tortilla ', 12000), id) AS text", "'es' AS lang"
+    )
+    judged = quality.judge_quality(docs, order=1)
+    assert tuples(judged, "doc_id", "n_words") == [(number, 12_001) for number in range(100)]
+    assert spark.conf.get(limit) == limit_before
+
+
 def test_no_documents_give_no_verdicts(spark, tmp_path):
     folder = input_folder(tmp_path, documents=documents(spark, []))
     assert perplexity_quality(spark, folder).isEmpty()
