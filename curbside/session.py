platform_full_run: count the large layers from their footers

Symptom: The closing report of rows per layer went over every row of bronze, silver, the lake and the scorecard again.
Evidence: On 0.09 GB of input those four counts made up 8.08 M of the 23.24 M rows read.
Fix: Let Spark push the counts down to the Parquet footers, part by part so that it also works on a compacted table. An empty layer still reports 0.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1415 -> 1264 s, shuffle 4.77 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.30 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 5892 -> 4532 s, shuffle 39.63 -> 28.92 GB, spill 0.78 -> 0.00 GB, read 44.43 -> 36.56 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 772 -> 306 MB; with hot keys, at 1 GB of input CPU 1276 -> 1302 s, shuffle 4.48 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.25 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -30,6 +30,11 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
+# Parquet is left off the list, since only its newer reader can hand a count down to the files.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,6 +93,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def counting_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a plain count of Parquet files opened there reads only their footers."""
+    before = {name: spark.conf.get(name) for name in _FOOTER_COUNTS}
+    try:
+        for name, value in _FOOTER_COUNTS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from curbside.functions.days import days_in
 from curbside.operators.offsets import count_lost
+from curbside.operators.rows import stacked
 from curbside.schemas import LONG, extended
 from curbside.session import no_rows
 from curbside.sources import files
@@ -48,11 +49,15 @@ class LoadedTable:
 
     def read(self, partitions: set[str] | None = None) -> DataFrame:
         """All rows or, if some partitions are named, at least theirs."""
+        return stacked(self.parts(partitions))
+
+    def parts(self, partitions: set[str] | None = None) -> list[DataFrame]:
+        """What `read` stacks: the compacted rows, if any, and the loads that came after."""
         version = self.compacted.version()
         if version.position is None:
-            return self.loaded_after(0)
+            return [self.loaded_after(0)]
         settled = self.compacted.read_version(version, partitions).select(*self.schema.names)
-        return settled.unionByName(self.loaded_after(version.position))
+        return [settled, self.loaded_after(version.position)]
 
     def additions(self) -> DataFrame:
         """The loaded rows as a stream, which compaction does not disturb."""
