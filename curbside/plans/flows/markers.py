marker_event_trace: lay out silver and the lake so that lookups can skip

Symptom: Looking for one minute of markers read all of silver and all of the lake a second time.
Evidence: On 0.06 GB of input the two lookups read 3.55 M rows each, of 20.44 M in all. Parquet can't skip by a zone-less time, and the merge scattered neighbouring offsets over all files.
Fix: The merge keeps runs of neighbouring offsets in one file, with one sort instead of three. Files of readings also hold the event's day, and the lookups filter on it. Published columns are unchanged, and older files without the day are still searched.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1181 -> 1056 s, shuffle 3.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.44 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 4739 -> 4557 s, shuffle 25.96 -> 18.00 GB, spill 0.27 -> 0.00 GB, read 43.51 -> 26.41 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 1127 -> 1147 s, shuffle 3.73 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.43 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -88,8 +88,10 @@ def marker_event_trace(
     if lake_table:
         spark.catalog.refreshTable(lake_table)
     in_minute = in_period("event_ts", minute, minute + timedelta(minutes=1))
-    silver = warehouse.silver.read().where(in_minute)
-    lake = (spark.table(lake_table) if lake_table else warehouse.lake.read()).where(in_minute)
+    day = minute.date()
+    silver = warehouse.silver.read(day=day).where(in_minute)
+    lake = spark.table(lake_table) if lake_table else warehouse.lake.read({str(day)}, day)
+    lake = lake.where(in_minute)
     bounds = F.min("event_ts").alias("min_ts"), F.max("event_ts").alias("max_ts")
     for found in (
         raw.agg(F.count("*").alias("raw_rows")),

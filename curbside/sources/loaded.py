@@ -3,8 +3,12 @@
 Such a table is its compacted part plus the loads that came after. Streams follow the folder of
 loads. A load that has been compacted, and that every stream has passed, is never read again and
 may be expired.
+
+Parquet can't skip by a zone-less time, so files of readings also hold each row's `event_day`. It is
+no column of the table, and is null only in files that were written without it.
 """
 
+from datetime import date
 from itertools import count, takewhile
 from threading import Lock
 
@@ -13,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.functions.days import days_in
+from curbside.functions.times import EPOCH, day_of
 from curbside.operators.offsets import count_lost
 from curbside.operators.rows import stacked
-from curbside.schemas import LONG, extended
+from curbside.schemas import DATE, LONG, extended
 from curbside.session import no_rows
 from curbside.sources import files
 from curbside.sources.appended import appending
@@ -47,25 +52,25 @@ class LoadedTable:
         self._publishing = Lock()
         files.make_folder(self.spark, loads_path)
 
-    def read(self, partitions: set[str] | None = None) -> DataFrame:
-        """All rows or, if some partitions are named, at least theirs."""
-        return stacked(self.parts(partitions))
+    def read(self, partitions: set[str] | None = None, day: date | None = None) -> DataFrame:
+        """All rows or, if some partitions or an event day are named, at least theirs."""
+        return stacked(self.parts(partitions, day))
 
-    def parts(self, partitions: set[str] | None = None) -> list[DataFrame]:
+    def parts(self, partitions: set[str] | None = None, day: date | None = None) -> list[DataFrame]:
         """What `read` stacks: the compacted rows, if any, and the loads that came after."""
         version = self.compacted.version()
         if version.position is None:
-            return [self.loaded_after(0)]
-        settled = self.compacted.read_version(version, partitions).select(*self.schema.names)
-        return [settled, self.loaded_after(version.position)]
+            return [self.loaded_after(0, day)]
+        settled = self._from_files(self.compacted.read_version(version, partitions), day)
+        return [settled, self.loaded_after(version.position, day)]
 
     def additions(self) -> DataFrame:
         """The loaded rows as a stream, which compaction does not disturb."""
         reader = files.stream_reader(self.spark).schema(extended(self.schema, load_id=LONG))
         return reader.format(self.file_format).load(self.loads_path).drop("load_id")
 
-    def loaded_after(self, load_id: int) -> DataFrame:
-        return self._read_loads(self._loads_after(load_id))
+    def loaded_after(self, load_id: int, day: date | None = None) -> DataFrame:
+        return self._read_loads(self._loads_after(load_id), day)
 
     def compacted_load(self) -> int:
         """The number of the last load that compaction has taken in; 0 before the first."""
@@ -87,14 +92,14 @@ class LoadedTable:
         if newest == folded:
             return
         touched = days_in(fresh, self.compacted.partition_column)
-        before = self.compacted.read(touched).unionByName(fresh)
+        before = self.compacted.read(touched).select(*fresh.columns).unionByName(fresh)
 
         def require_every_coordinate(written: DataFrame) -> None:
             if lost := count_lost(before, written):
                 raise CompactionLostRows(f"Compaction would lose {lost} coordinates")
 
         after = before.distinct() if drop_copies else before
-        self.compacted.replace(after, touched, newest, require_every_coordinate)
+        self.compacted.replace(self._for_files(after), touched, newest, require_every_coordinate)
 
     def publish(self, catalog: Catalog, name: str, tags: Tags) -> str:
         """Name the table: a view of its compacted part, if any, and the loads that came after."""
@@ -110,7 +115,17 @@ class LoadedTable:
 
     def _add_to_load(self, load_id: int, rows: DataFrame) -> None:
         shaped = rows.select(*(F.col(one.name).cast(one.dataType) for one in self.schema))
-        appending(shaped).format(self.file_format).save(self._folder(load_id))
+        appending(self._for_files(shaped)).format(self.file_format).save(self._folder(load_id))
+
+    def _for_files(self, rows: DataFrame) -> DataFrame:
+        if "event_ts" not in self.schema.names:
+            return rows
+        return rows.withColumn("event_day", F.coalesce(day_of("event_ts"), F.lit(EPOCH.date())))
+
+    def _from_files(self, stored: DataFrame, day: date | None) -> DataFrame:
+        if day and "event_day" in stored.columns:
+            stored = stored.where((F.col("event_day") == day) | F.col("event_day").isNull())
+        return stored.select(*self.schema.names)
 
     def _folder(self, load_id: int) -> str:
         return f"{self.loads_path}/load_id={load_id}"
@@ -123,8 +138,9 @@ class LoadedTable:
 
         return list(takewhile(exists, count(load_id + 1)))
 
-    def _read_loads(self, load_ids: range | list[int]) -> DataFrame:
+    def _read_loads(self, load_ids: range | list[int], day: date | None = None) -> DataFrame:
         if not load_ids:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load([self._folder(load_id) for load_id in load_ids])
+        reader = self.spark.read.schema(extended(self.schema, event_day=DATE))
+        folders = [self._folder(load_id) for load_id in load_ids]
+        return self._from_files(reader.format(self.file_format).load(folders), day)

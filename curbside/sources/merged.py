@@ -3,6 +3,9 @@
 A batch covers a narrow span of offsets in each topic partition. The compacted rows lie in folders
 by partition bucket and block of offsets, and all files are sorted by coordinate. So a merge lists
 only the folders of its spans, and Parquet skips what lies outside their bounds.
+
+A load keeps runs of neighbouring offsets in one file, so that a page covers few offsets and a short
+stretch of time, however many files there are.
 """
 
 from collections.abc import Callable
@@ -13,13 +16,16 @@ from pyspark.sql.types import StructType
 
 from curbside.functions.days import days_in
 from curbside.operators.offsets import near_spans
+from curbside.operators.rows import stacked
 from curbside.operators.skew import lookup_join
 from curbside.schemas import COORDINATE, OFFSET_FIRST, PARTITION
-from curbside.session import cached
+from curbside.session import cached, no_rows
 from curbside.sources.loaded import LoadedTable
 from curbside.sources.versioned import VersionedTable
 
 BLOCK_BITS = 22
+# A run of offsets roughly fills one Parquet page, of 20,000 rows.
+RUN_BITS = 14
 PARTITION_BUCKETS = 64
 # An hour's worth of loads, at one a minute.
 COMPACT_AFTER_LOADS = 60
@@ -48,10 +54,14 @@ class OffsetTable(LoadedTable):
         `convert` gives rows the table's columns. It runs last, so a replay costs no parsing.
         """
         load_id = self.newest_load() + 1
-        new = rows if keep_copies else rows.dropDuplicates(OFFSET_FIRST)
         with cached(offset_spans(rows)) as spans:
+            stored = no_rows(self.spark, self.schema).select(*OFFSET_FIRST)
             if load_id > 1 or self._loads_after(0):
-                new = new.join(self.stored_within(spans), OFFSET_FIRST, "left_anti")
+                stored = self.stored_within(spans)
+            if keep_copies:
+                new = rows.join(stored, OFFSET_FIRST, "left_anti")
+            else:
+                new = once_unless_stored(rows, stored)
             new = convert(new) if convert else new
             self._add_to_load(load_id, new.sortWithinPartitions(*COORDINATE))
         if load_id - self.compacted_load() >= COMPACT_AFTER_LOADS:
@@ -66,6 +76,23 @@ class OffsetTable(LoadedTable):
         return lookup_join(near, spans, [*PARTITION, "block"]).where(in_span).select(*OFFSET_FIRST)
 
 
+def once_unless_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row for each coordinate that `stored` lacks, with each run of offsets in one partition.
+
+    The two are stacked and grouped, since a join would scatter the runs again.
+    """
+    values = [F.first(name).alias(name) for name in rows.columns if name not in COORDINATE]
+    return (
+        stacked([rows, stored.withColumn("_stored", F.lit(True))])
+        .withColumn("_run", F.shiftright("offset_no", RUN_BITS))
+        .repartition(*PARTITION, "_run")
+        .groupBy(*COORDINATE, "_run")
+        .agg(*values, F.count("_stored").alias("_stored"))
+        .where(F.col("_stored") == 0)
+        .select(*rows.columns)
+    )
+
+
 def offset_spans(rows: DataFrame) -> DataFrame:
     """The `first` and `last` offset of the rows in each topic partition and `block` of offsets."""
     bounds = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")

@@ -2,14 +2,19 @@
 
 import re
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from curbside.plans.flows.markers import marker_event_trace
 from curbside.plans.flows.platform import Platform
+from curbside.schemas import READING
 from curbside.session import counting_from_footers
 from curbside.settings import AS_OF
-from tests.support import tuples
+from curbside.sources import merged
+from tests.support import frame, tuples
 
 
 def at(offset, **fields):
@@ -47,3 +52,71 @@ def test_counting_from_footers_leaves_the_session_as_it_was(spark):
     with pytest.raises(InterruptedError), counting_from_footers(spark):
         raise InterruptedError
     assert [spark.conf.get(name) for name in names] == before
+
+
+def rows_scanned(rows):
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_reading_one_day_skips_the_pages_of_others(spark, warehouse, session_conf):
+    session_conf("spark.sql.shuffle.partitions", "16")
+    session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    time = F.expr("TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 MINUTE")
+    template = frame(spark, "telemetry_reading", [at(0)])
+    fields = {"offset_no": F.col("id"), "event_ts": F.when(F.col("id") % 10 > 0, time)}
+    warehouse.silver.merge(spark.range(200_000).crossJoin(template).withColumns(fields).drop("id"))
+    warehouse.lake.append(warehouse.silver.read(), 0)
+    for layer in (warehouse.silver, warehouse.lake):
+        rows = layer.read(day=date(2025, 7, 16))
+        assert rows.count() == 1296 and rows_scanned(rows) <= 40_000
+
+
+def test_markers_are_looked_for_on_their_day_only(spark, inputs, warehouse, capsys):
+    times = [None, "0001-01-01", "2025-06-29T18:00", "2025-06-30T18:00:59", "2025-06-30T18:01"]
+    readings = [at(offset, truck_id="a", event_ts=time) for offset, time in enumerate(times)]
+    inputs.add("truck", [{"truck_id": "a"}])
+    inputs.add("telemetry_reading", [*readings, *readings, at(9, event_ts="2025-06-30T18:00")])
+    trace = marker_event_trace(spark, inputs.path, warehouse.root)
+    assert tuples(trace, "truck_id", "raw_rows", "silver_rows", "lake_rows") == [("a", 5, 6, 6)]
+    trace.explain("formatted")
+    assert capsys.readouterr().out.count("EqualTo(event_day,2025-06-30)") == 2
+
+
+@pytest.mark.parametrize("compacted_first", [False, True])
+def test_files_without_a_day_are_still_searched(spark, warehouse, monkeypatch, compacted_first):
+    silver = warehouse.silver
+
+    def merge(offset, time):
+        silver.merge(frame(spark, "telemetry_reading", [at(offset, event_ts=time)]))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(silver, "_for_files", lambda rows: rows)
+        merge(1, "2025-06-30")
+        if compacted_first:
+            silver.compact()
+    for offset, time in {2**30: "2025-06-30", 2**30 + 1: "2025-06-29"}.items():
+        merge(offset, time)
+        assert tuples(silver.read(day=AS_OF), "offset_no") == [(1,), (2**30,)]
+        silver.compact()
+    assert tuples(silver.read(day=AS_OF), "offset_no") == [(1,), (2**30,)]
+    assert (silver.read().columns, silver.read().count()) == (READING.names, 3)
+
+
+@pytest.mark.parametrize("keep_copies", [False, True])
+def test_a_merge_keeps_stored_rows_and_never_matches_a_null(spark, warehouse, keep_copies):
+    def merge(*offsets, truck_id):
+        rows = frame(spark, "telemetry_reading", [at(one, truck_id=truck_id) for one in offsets])
+        warehouse.silver.merge(rows, keep_copies=keep_copies)
+
+    edge = 2**merged.RUN_BITS
+    merge(None, -1, edge, truck_id=None)
+    merge(truck_id="none")
+    merge(None, None, -1, edge - 1, edge - 1, edge, edge, truck_id="")
+    copies = 2 if keep_copies else 1
+    assert tuples(warehouse.silver.read(), "truck_id", "offset_no") == [
+        *[(None, None), (None, -1), (None, edge)],
+        *[("", None)] * copies,
+        *[("", edge - 1)] * copies,
+    ]
