reading_outliers: gather each truck's readings in one shuffle

Symptom: The job shuffled about ten times what it read.
Evidence: On 0.04 GB of input, dropping copies, counting amounts and the two medians each shuffled nearly every reading with its long sensor key: 125, 108, 80 and 89 MB.
Fix: One shuffle by truck now serves both dropping copies and counting. It leaves a sensor's rows together, so the medians' shuffles compress far better, and their blocks are sorted once. Busy trucks, of which at most 10,000 are broadcast, are spread by offset.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 766 -> 728 s, shuffle 4.36 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.62 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 571 -> 436 MB; at 6 GB of input CPU 3880 -> 2598 s, shuffle 38.69 -> 13.38 GB, spill 1.51 -> 1.69 GB, read 3.70 -> 4.35 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 2049 -> 1612 MB; with hot keys, at 1 GB of input CPU 675 -> 680 s, shuffle 3.80 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.61 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 471 -> 436 MB.

@@ -35,13 +35,21 @@ def first_distinct_rows(
 
 
 def running_total(
-    rows: DataFrame, group: Sequence[str], order: str, block: Column, amount: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    block: Column,
+    amount: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add `running_total` of `amount` along `order` within each group, and its `group_total`.
 
     `block` must never fall as `order` rises, and no key may be null. Each block is summed on
     its own; only one row per block meets the rest of its group, to learn what came before it.
     Rows that are equal in `order` enter the total together.
+
+    Give `partitions` for rows that compress very well. Spark sizes tasks by their compressed
+    bytes, and would leave each too many rows to sort.
     """
     # A block that can't be null keeps the join from adding a filter to only one of its sides,
     # which would stop the two from sharing the work that produced `rows`.
@@ -58,10 +66,13 @@ def running_total(
         )
     )
     within_block = F.sum(amount).over(Window.partitionBy(*blocks).orderBy(order))
+    dealt = blocked.repartition(partitions, *blocks) if partitions else blocked
+    # Summed before the join, which then needs no sort of its own.
     return (
-        blocked.join(carried, blocks)
-        .withColumn("running_total", F.col("_before") + within_block)
-        .drop("_block", "_before")
+        dealt.withColumn("_within", within_block)
+        .join(carried, blocks)
+        .withColumn("running_total", F.col("_before") + F.col("_within"))
+        .drop("_block", "_before", "_within")
     )
 
 
@@ -77,11 +88,15 @@ def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 
 def order_statistics(
-    frequencies: DataFrame, group: Sequence[str], value: str, positions: Mapping[str, Position]
+    frequencies: DataFrame,
+    group: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each group of a histogram with its `size` and the value at each named position, from 1."""
     block = F.floor(F.col(value).cast("double") / VALUE_BLOCK)
-    ranked = running_total(frequencies, group, value, block, "frequency")
+    ranked = running_total(frequencies, group, value, block, "frequency", partitions)
     reached, size = F.col("running_total"), F.col("group_total")
     picks = [
         F.min(F.when(reached >= position(size), F.col(value))).alias(name)
@@ -90,9 +105,15 @@ def order_statistics(
     return ranked.groupBy(*group).agg(F.max(size).alias("size"), *picks)
 
 
-def medians(frequencies: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+def medians(
+    frequencies: DataFrame,
+    group: Sequence[str],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
     """The `size` and exact median of each group of a histogram: the mean of its middle values."""
     middle = {"_low": lambda n: F.shiftright(n + 1, 1), "_high": lambda n: F.shiftright(n, 1) + 1}
     median = (F.col("_low") + F.col("_high")) * Decimal("0.5")
-    found = order_statistics(frequencies, group, value, middle)
+    found = order_statistics(frequencies, group, value, middle, partitions)
     return found.select(*group, "size", median.alias(name))

@@ -64,3 +64,16 @@ def lookup_join(
     if fits_broadcast(lookup.count()):
         return rows.join(F.broadcast(lookup), list(key), how)
     return SaltedRows(rows, key).join(lookup, how)
+
+
+def gathered(rows: DataFrame, key: Sequence[str], spread_by: str, partitions: int) -> DataFrame:
+    """The rows partitioned by `key` and a new column `shard`, which is null unless the key is busy.
+
+    A key is busy if it would fill over a hundredth of a task. Its rows are dealt out by the column
+    `spread_by`, and those of any other key all meet in one task.
+    """
+    busy = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_TASK // 100)
+    busiest = busy.orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    shard = F.when(F.col("count").isNotNull(), F.hash(spread_by)).alias("shard")
+    marked = rows.join(F.broadcast(busiest), list(key), "left").select(*rows.columns, shard)
+    return marked.repartition(partitions, *key, "shard")

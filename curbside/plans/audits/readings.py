@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbside.functions.times import day_of, day_of_millis, epoch_millis
 from curbside.operators.ordered import histogram, medians
 from curbside.operators.rows import filled
-from curbside.operators.skew import lookup_join
+from curbside.operators.skew import gathered, lookup_join
 from curbside.schemas import COORDINATE, EVENT_FIELDS, MONEY_TOTAL
 from curbside.session import materialize
 from curbside.settings import METRICS
@@ -79,17 +79,33 @@ def telemetry_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(read_table(spark, data_dir, "telemetry_reading"))
 
 
+def _sensor_amounts(readings: DataFrame, partitions: int) -> DataFrame:
+    """Each sensor's histogram of amounts, in which copies of a reading count once.
+
+    One shuffle by truck serves both steps. It also leaves a sensor's rows in one partition, so that
+    its long key compresses well in later shuffles. Only busy trucks' counts need adding up.
+    """
+    narrow = readings.select(*COORDINATE, *_SENSOR, "amount")
+    once = gathered(narrow, ["truck_id"], "offset_no", partitions).distinct()
+    counts = materialize(histogram(once, [*_SENSOR, "shard"], "amount"))
+    whole = counts.where(F.col("shard").isNull()).drop("shard")
+    split = filled(counts, "shard").groupBy(*_SENSOR, "amount")
+    return whole.unionByName(materialize(split.agg(F.sum("frequency").alias("frequency"))))
+
+
 def _sensor_norms(readings: DataFrame) -> DataFrame:
     """Each sensor's exact median and median absolute deviation, where both are meaningful."""
-    once = readings.select(*COORDINATE, *_SENSOR, "amount").distinct()
-    amounts = materialize(histogram(once, _SENSOR, "amount"))
-    centres = medians(amounts, _SENSOR, "amount", "median_amount")
+    # A task holds both its distinct readings and their counts, so it gets a smaller share of them.
+    partitions = 3 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    amounts = _sensor_amounts(readings, partitions)
+    centres = medians(amounts, _SENSOR, "amount", "median_amount", partitions)
     centres = materialize(centres.where(F.col("size") >= _MIN_SENSOR_READINGS).drop("size"))
     centred = [*_SENSOR, "median_amount"]
     deviations = lookup_join(amounts, centres, _SENSOR).select(
         *centred, F.abs(F.col("amount") - F.col("median_amount")).alias("deviation"), "frequency"
     )
-    return medians(deviations, centred, "deviation", "mad").where(F.col("mad") > 0).drop("size")
+    norms = medians(deviations, centred, "deviation", "mad", partitions)
+    return norms.where(F.col("mad") > 0).drop("size")
 
 
 def outliers(readings: DataFrame, deviations: int = 8) -> DataFrame:
