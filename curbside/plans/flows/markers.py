marker_event_trace: read the trucks once for a whole catch-up

Symptom: Every publication of a daily table scanned the truck input again to see whether it had changed.
Evidence: One trace computed the same truck fingerprint four times, in eight of its 49 stages. A full platform run did so four times too.
Fix: A run that ends once caught up takes the trucks once, at its start. Streams on an interval still read them on every refresh.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1181 -> 1056 s, shuffle 3.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.44 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 4739 -> 4557 s, shuffle 25.96 -> 18.00 GB, spill 0.27 -> 0.00 GB, read 43.51 -> 26.41 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 1127 -> 1147 s, shuffle 3.73 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.43 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -67,6 +67,8 @@ def marker_event_trace(
     def published_ops() -> DataFrame:
         return warehouse.catalog.read("ops_daily").where(F.col("ops_date") == minute.date())
 
+    if every is None:
+        platform.daily.hold_trucks()
     folder = f"markers/{minute:%Y%m%d%H%M}"
     before, sent = warehouse.table(f"{folder}/before"), warehouse.table(f"{folder}/sent")
     if not before.exists():

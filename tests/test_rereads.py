@@ -14,6 +14,7 @@ from curbside.schemas import READING
 from curbside.session import counting_from_footers
 from curbside.settings import AS_OF
 from curbside.sources import merged
+from curbside.sources.gold import TruckReplica
 from tests.support import frame, tuples
 
 
@@ -120,3 +121,19 @@ def test_a_merge_keeps_stored_rows_and_never_matches_a_null(spark, warehouse, ke
         *[("", None)] * copies,
         *[("", edge - 1)] * copies,
     ]
+
+
+def test_a_catch_up_reads_the_trucks_once(spark, inputs, warehouse, monkeypatch):
+    copies, copy = [], TruckReplica.copy
+    monkeypatch.setattr(TruckReplica, "copy", lambda *arguments: copies.append(copy(*arguments)))
+    inputs.add("truck", [{"truck_id": "a"}])
+    inputs.add("order_header", [{"order_id": "early", "truck_id": "b"}])
+    marker_event_trace(spark, inputs.path, warehouse.root)
+    assert len(copies) == 1
+    platform = Platform(warehouse, inputs.path)
+    platform.run_once(AS_OF)
+    assert len(copies) == 2
+
+    inputs.add("truck", [{"truck_id": "b", "truck_name": "Late"}])
+    platform.catch_up_orders()
+    assert tuples(warehouse.catalog.read("revenue_daily"), "truck_name") == [("Late",)]
