platform_full_run: stop fetching order rows that are overwritten whole

Symptom: Each batch of order changes scanned the order replica twice.
Evidence: On 0.09 GB of input the second scan read all 268,800 orders at full width and joined them to the changes, although every order change carries its whole row.
Fix: Fetch the earlier rows only for feeds whose deletes carry no values, such as the reviews.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1415 -> 1264 s, shuffle 4.77 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.30 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 5892 -> 4532 s, shuffle 39.63 -> 28.92 GB, spill 0.78 -> 0.00 GB, read 44.43 -> 36.56 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 772 -> 306 MB; with hot keys, at 1 GB of input CPU 1276 -> 1302 s, shuffle 4.48 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.25 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -131,5 +131,7 @@ class Replica:
     def _recent_after(self, net: DataFrame, days: Collection[str]) -> DataFrame:
         key = self.feed.key
         keys = broadcast_if_small(net.select(key))
-        changed = apply_changes(self._rows(days).join(keys, key, "left_semi"), net, self.feed)
+        # If even deletes carry the whole row, nothing is kept of the rows that changes replace.
+        earlier = self._rows(() if self.feed.deletes_carry_values else days)
+        changed = apply_changes(earlier.join(keys, key, "left_semi"), net, self.feed)
         return self.recent.read().join(keys, key, "left_anti").unionByName(changed)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.operators.changes import ORDERS, apply_changes, current_rows
 from curbside.plans.flows.markers import marker_event_trace
 from curbside.plans.flows.platform import Platform
 from curbside.schemas import READING
@@ -15,7 +16,8 @@ from curbside.session import counting_from_footers
 from curbside.settings import AS_OF
 from curbside.sources import merged
 from curbside.sources.gold import TruckReplica
-from tests.support import frame, tuples
+from curbside.streaming import replicas
+from tests.support import assert_same_rows, frame, tuples
 
 
 def at(offset, **fields):
@@ -137,3 +139,26 @@ def test_a_catch_up_reads_the_trucks_once(spark, inputs, warehouse, monkeypatch)
     inputs.add("truck", [{"truck_id": "b", "truck_name": "Late"}])
     platform.catch_up_orders()
     assert tuples(warehouse.catalog.read("revenue_daily"), "truck_name") == [("Late",)]
+
+
+def test_changed_orders_are_not_fetched_to_be_overwritten(spark, warehouse, monkeypatch):
+    fetched = []
+
+    def counted(earlier, *rest):
+        fetched.append(earlier.count())
+        return apply_changes(earlier, *rest)
+
+    def changes(rows):
+        columns = ("order_id", "change_seq", "op", "total")
+        return frame(spark, "order_change", [dict(zip(columns, row)) for row in rows])
+
+    monkeypatch.setattr(replicas, "apply_changes", counted)
+    held = dict(truck_id="a", order_ts="2025-06-01", total=1, is_deleted=True)
+    orders = frame(spark, "order_header", [held | {"order_id": key} for key in ("x", "y", "z", "")])
+    replica = replicas.Replica(warehouse, ORDERS).start(orders)
+    first = [("x", 5, "U", None), ("x", 5, "U", None), ("y", 6, "D", 2), (None, 7, "I", 3)]
+    late = [("x", 4, "D", 4), ("y", 8, "I", 5), ("", 9, None, 6), ("new", 3, "D", 7)]
+    for batch in (first, [], late, late):
+        replica.upsert(changes(batch))
+    assert fetched == [0, 0]
+    assert_same_rows(replica.read(), current_rows(orders, changes(first + late), ORDERS).toArrow())
